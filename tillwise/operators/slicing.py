@@ -1,0 +1,97 @@
+"""Cut large ordered groups into slices, so that no task has to sort a whole group.
+
+A window function sends each group to one task, and a window without groups sends everything there.
+``Slicing`` samples the sort keys and picks evenly spaced cut points inside the large groups. The
+cut points are literals, so a row falls in the same slice however often a task is retried. The sample
+only decides how even the slices are, never what is computed from them.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+from tillwise.session import shuffle_partitions
+
+SLICES_PER_PARTITION = 4
+MIN_SLICES = 128
+MAX_SLICES = 8192
+SAMPLES_PER_SLICE = 8
+
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def sort_key(*fields: Column | str) -> Column:
+    """Fields packed into one value that compares field by field, ascending, nulls first."""
+    columns = [F.col(field) if isinstance(field, str) else field for field in fields or [F.lit(0)]]
+    return F.struct(*(column.alias(f"k{index}") for index, column in enumerate(columns)))
+
+
+def collect_sorted(rows: DataFrame, value: Column) -> tuple[Column, int]:
+    """A struct from each of a bounded number of rows, as a constant sorted array, and its length."""
+    values = rows.select(value.alias("value"))
+    texts = [row[0] for row in values.select(F.to_json("value", _LOSSLESS_JSON)).collect()]
+    return F.sort_array(_constant_array(texts, values.schema["value"].dataType)), len(texts)
+
+
+def count_up_to(sorted_keys: Column, length: int, key: Column) -> Column:
+    """How many elements of a sorted array are at or before ``key``, by binary search."""
+    steps = [1 << bit for bit in reversed(range(max(1, length.bit_length())))]
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(sorted_keys, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
+
+
+class Slicing:
+    """Slices for the groups of ``rows`` under an ascending ``order`` that has few ties.
+
+    Attributes:
+        group: the row's group as one value, in which nulls equal each other.
+        is_large: whether the group is cut. At most ``MAX_SLICES`` groups are, and between them they
+            have at most twice as many slices, whatever the size of the data.
+        slice: a number that never falls along the order of a group; 0 in groups that are not cut.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
+        self.group = sort_key(*by)
+        group_hash = F.xxhash64(self.group)
+        key = sort_key(*by, *order)
+        keyed = rows.select(group_hash.alias("group_hash"), key.alias("key"))
+
+        sample = _sorted_sample(keyed)
+        samples_of = Counter(row.group_hash for row in sample)
+        large = {group for group, samples in samples_of.items() if samples >= SAMPLES_PER_SLICE}
+        cuts = [row.text for row in sample[::SAMPLES_PER_SLICE] if row.group_hash in large]
+
+        self.has_large_groups = bool(large)
+        self.is_large = group_hash.isin(sorted(large)) if large else F.lit(False)
+        position = count_up_to(_constant_array(cuts, keyed.schema["key"].dataType), len(cuts), key)
+        self.slice = F.when(self.is_large, position).otherwise(0)
+
+
+def _sorted_sample(keyed: DataFrame) -> list:
+    """A uniform sample of fixed size in one pass: keys are hashed to lots, and each lot keeps one."""
+    slices = SLICES_PER_PARTITION * shuffle_partitions(keyed.sparkSession)
+    size = SAMPLES_PER_SLICE * min(max(slices, MIN_SLICES), MAX_SLICES)
+    fields = keyed.schema["key"].dataType.names
+    return (
+        keyed.select("group_hash", "key.*", F.xxhash64("key").alias("draw"))
+        .groupBy(F.pmod("draw", F.lit(size)))
+        .agg(*(F.min_by(name, "draw").alias(name) for name in ["group_hash", *fields]))
+        .orderBy(*fields)
+        .limit(size)
+        .select("group_hash", F.to_json(F.struct(*fields), _LOSSLESS_JSON).alias("text"))
+        .collect()
+    )
+
+
+def _constant_array(texts: Sequence[str], element_type: DataType) -> Column:
+    """JSON values as one array literal; building thousands of ``F.lit`` calls would be far slower."""
+    return F.from_json(F.lit("[" + ",".join(texts) + "]"), ArrayType(element_type), _LOSSLESS_JSON)

@@ -1,0 +1,64 @@
+"""Listing and small text files on any storage that Spark can reach, through Hadoop's file system API."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from tillwise.session import shared_folder
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Folder":
+        """A new folder in the shared checkpoint folder, which goes away when the application ends."""
+        folder = cls(spark, shared_folder(spark)) / f"tillwise-{uuid4().hex}"
+        file_system, path = folder._resolve()
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        return folder
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def names(self) -> list[str]:
+        """The sorted names of what lies directly in the folder; none if it does not exist."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name lies in the folder."""
+        file_system, path = (self / name)._resolve()
+        return file_system.exists(path)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        file_system, path = (self / name)._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        file_system, target = (self / name)._resolve()
+        _, draft = (self / f".{uuid4().hex}.draft")._resolve()
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} already exists")
+
+    def _resolve(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
