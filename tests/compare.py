@@ -1,15 +1,25 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwise.sources.schemas import RAW_SCHEMAS
 
 
+def sql_of(job: Callable) -> str | None:
+    """The SQL that states a job's result: the constant of its name in the ``sql`` module beside it."""
+    module = job.__module__.rpartition(".")[0] + ".sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables of a data folder."""
     with duckdb.connect() as connection:
@@ -45,6 +55,12 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(_is_close(got[name], wanted[name]) for name in got), (got, wanted)
 
 
+def pairwise_auc(rows: list[dict], score: str, label: str) -> float:
+    """The area under the ROC curve by its definition, from every pair of a positive and a negative."""
+    positives, negatives = (np.array([row[score] for row in rows if row[label] == side]) for side in (1, 0))
+    return (np.sign(positives[:, None] - negatives).mean() + 1) / 2
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.text import UNKNOWN
 
 
-def moment(value: datetime) -> Column:
-    """A wall-clock literal. ``F.lit`` alone would read the value in the local time zone."""
+def moment_sql(value: datetime) -> str:
+    """A wall-clock literal, as SQL."""
     if value.tzinfo is not None:
         raise ValueError(f"The shop's times have no time zone, but {value} has one")
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+
+
+def moment(value: datetime) -> Column:
+    """A wall-clock literal. ``F.lit`` would read the value in the local time zone."""
+    return F.expr(moment_sql(value))
 
 
 def whole_days(start: Column, end: Column) -> Column:

@@ -32,8 +32,8 @@ RISK_BANDS = {LOW_RISK: 0.3, MEDIUM_RISK: 0.6, HIGH_RISK: 1.0}
 
 def segment(r_score: str, f_score: str) -> Column:
     """The segment of a pair of scores. The monetary score plays no part in it."""
-    cells = F.lit([name for row in SEGMENT_GRID for name in row])
-    return F.get(cells, (F.col(r_score) - 1) * SCORE_LEVELS + F.col(f_score) - 1)
+    cells = ", ".join(f"'{name}'" for row in SEGMENT_GRID for name in row)
+    return F.expr(f"get(array({cells}), ({r_score} - 1) * {SCORE_LEVELS} + {f_score} - 1)")
 
 
 def risk_band(probability: str) -> Column:

@@ -27,10 +27,5 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_double(numerator), _double(denominator))
 
 
-def quotient(dividend: Column, divisor: int) -> Column:
-    """Integer division, exact over the whole range of ``bigint``."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def _double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")

@@ -2,7 +2,13 @@
 
 from tillwise.plans.admin.demo import load_demo_shop, synthetic_order_history
 from tillwise.plans.admin.full_run import analytics_full_run, run_against_database
-from tillwise.plans.admin.lifecycle import raw_load_replace, reset_warehouse, warehouse_check
+from tillwise.plans.admin.lifecycle import (
+    list_unused_folders,
+    query_warehouse,
+    raw_load_replace,
+    reset_warehouse,
+    warehouse_check,
+)
 from tillwise.plans.admin.order_files import order_export_ingest
 from tillwise.plans.approx.sketches import (
     approx_active_customers,
@@ -57,10 +63,15 @@ from tillwise.plans.customers.cohorts import (
 from tillwise.plans.customers.modelling import customer_lifetime_model, rfm_clusters
 from tillwise.plans.customers.value import revenue_concentration, winback_targets
 from tillwise.plans.quality.accounts import dq_shared_emails
-from tillwise.plans.quality.checks import dq_duplicate_keys, dq_orphan_references, raw_quality_suite
+from tillwise.plans.quality.checks import (
+    dq_duplicate_keys,
+    dq_nonpositive_amounts,
+    dq_orphan_references,
+    raw_quality_suite,
+)
 from tillwise.plans.quality.orders import dq_order_total_mismatch, orders_quarantine
 from tillwise.plans.rfm.history import rfm_monthly_snapshots, rfm_segment_migration
-from tillwise.plans.rfm.mart import mart_rfm, rfm_base, rfm_by_state, rfm_recent_first
+from tillwise.plans.rfm.mart import mart_rfm, rfm_base, rfm_by_state, rfm_recent_first, rfm_segment_counts
 from tillwise.plans.rfm.reports import (
     rfm_score_boundaries,
     rfm_segment_summary,
@@ -86,6 +97,8 @@ JOBS_BY_SUBJECT = {
         order_export_ingest,
         analytics_full_run,
         run_against_database,
+        query_warehouse,
+        list_unused_folders,
     ),
     "Staging": (
         stg_customers,
@@ -97,6 +110,7 @@ JOBS_BY_SUBJECT = {
         raw_quality_suite,
         dq_duplicate_keys,
         dq_orphan_references,
+        dq_nonpositive_amounts,
         orders_quarantine,
         dq_order_total_mismatch,
         dq_shared_emails,
@@ -112,6 +126,7 @@ JOBS_BY_SUBJECT = {
     "RFM": (
         mart_rfm,
         rfm_base,
+        rfm_segment_counts,
         rfm_recent_first,
         rfm_by_state,
         rfm_monthly_snapshots,

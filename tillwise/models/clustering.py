@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import SEED
-from tillwise.session import checkpointed, concurrently
+from tillwise.session import concurrently, shared_folder
 
 ROWS_PER_TASK = 200_000
 RESTARTS = 3
@@ -28,7 +28,8 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], id_column: str, k: in
         return rows.withColumn("cluster_id", F.lit(1))
     # The starting centres are drawn per partition, so the layout must follow from the data alone.
     laid_out = rows.repartition(math.ceil(size / ROWS_PER_TASK), id_column).sortWithinPartitions(id_column)
-    points = checkpointed(laid_out.select(array_to_vector(F.array(*columns)).alias("features")))
+    shared_folder(rows.sparkSession)
+    points = laid_out.select(array_to_vector(F.array(*columns)).alias("features")).checkpoint()
     runs = concurrently(rows.sparkSession, lambda start: _fit(points, k, seed + start), range(RESTARTS))
     _, centres = min(runs, key=lambda run: float(f"{run[0]:.9g}"))
 

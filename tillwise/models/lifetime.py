@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import checkpointed
+from tillwise.storage import materialized
 
 # Parameters are fitted as logarithms within these bounds; data without any dropout pushes them outward.
 LOG_BOUND = 18.0
@@ -45,7 +45,7 @@ def fit_lifetime_model(customers: DataFrame) -> Parameters:
     Customers with the same three figures are counted once. Every step of Newton's method is one pass
     over these counts that evaluates the likelihood at all the points that the step needs.
     """
-    cells = checkpointed(customers.groupBy("repeat_days", "span_days", "age_days").count())
+    cells = materialized(customers.groupBy("repeat_days", "span_days", "age_days").count())
     # One row per number of purchase days, which the length of the calendar bounds.
     by_repeats = dict(cells.groupBy("repeat_days").agg(F.sum("count")).collect())
     if not by_repeats:

@@ -1,57 +1,24 @@
 """Joins that stay balanced when one key, or one row in many copies, holds much of a table."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillwise.functions.numbers import or_zero, total
+from tillwise.operators.skew import HotKeys, hot_keys, salt_count, scatter
 from tillwise.operators.windows import SlicedWindow, last_known
-from tillwise.session import shuffle_partitions
+from tillwise.session import fits_broadcast
 
-BROADCAST_BYTES = "spark.tillwise.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key counts as hot from about a thousand rows. Keys beyond the heaviest few hundred each hold a
-# negligible share and are joined as usual.
-HOT_KEY_SAMPLE = 0.02
-HOT_KEY_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 256
-
-# Hot key values, heaviest first, each with the number of tasks to spread its rows over.
-HotKeys = Mapping[Any, int]
-
-
-def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Find the hot values of ``key``, null included, from a sample. They affect speed, never results."""
-    heaviest = (
-        rows.select(key)
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= HOT_KEY_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    tasks = shuffle_partitions(rows.sparkSession)
-    return {value: min(4 * tasks, 1 + sampled // HOT_KEY_SAMPLED_ROWS) for value, sampled in heaviest}
-
-
-def is_hot(key: str, hot: HotKeys) -> Column:
-    """Whether a non-null key is among the hot ones."""
-    values = [value for value in hot if value is not None]
-    return F.col(key).isin(values) if values else F.lit(False)
-
-
-def scatter(rows: DataFrame) -> Column:
-    """A hash that sets rows apart, even exact copies in different partitions.
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``table`` of any size that has few rows per key.
 
-    Unlike ``rand()`` it does not depend on row order, so a retried task sends each row the same way.
+    Spark broadcasts a table that is within its threshold, and then hot keys do no harm. Beyond the
+    threshold the join shuffles, and the hot keys are salted.
     """
-    return F.hash(F.spark_partition_id(), *rows.columns)
+    if fits_broadcast(table):
+        return rows.join(table, key, how)
+    return salted_join(rows, table, key, how, hot_keys(rows, key))
 
 
 def salted_join(
@@ -71,40 +38,13 @@ def salted_join(
         raise ValueError(f"A {how} join would repeat the rows that salting copies")
     if not hot_left and not hot_right:
         return left.join(right, key, how)
-    spread_right = {value: tasks for value, tasks in hot_right.items() if tasks > hot_left.get(value, 0)}
-    spread_left = {value: tasks for value, tasks in hot_left.items() if value not in spread_right}
+    spread_right = {value: salts for value, salts in hot_right.items() if salts > hot_left.get(value, 0)}
+    spread_left = {value: salts for value, salts in hot_left.items() if value not in spread_right}
     salted_left = _salted(left, key, spread=spread_left, copied=spread_right)
     salted_right = _salted(right, key, spread=spread_right, copied=spread_left)
     return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
 
 
-def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` of any size that has few rows per key."""
-    return salted_join(rows, table, key, how, hot_keys(rows, key))
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A ``balanced_join`` that first measures ``table``, and broadcasts it if it is small.
-
-    Measuring reads ``table`` once more, so it should be stored or checkpointed.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    if size_in_bytes(table) < limit:
-        return rows.join(F.broadcast(table), key, how)
-    return balanced_join(rows, table, key, how)
-
-
-def size_in_bytes(table: DataFrame) -> int:
-    """The memory that the table's rows take in a hash table, measured on the rows themselves."""
-    size = F.lit(32 + 8 * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += or_zero(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            size += 4 * or_zero(F.octet_length(F.to_json(field.name)))
-    return table.agg(total(size)).collect()[0][0]
-
-
 def as_of_join(
     events: DataFrame,
     versions: DataFrame,
@@ -118,7 +58,7 @@ def as_of_join(
     ``versions`` has one row per key and time; a null time means "from the beginning". Both sides are
     merged into one timeline, so the cost follows the number of rows, not of event-version pairs.
     """
-    timeline = events.withColumns({"_is_event": F.lit(True), "_scatter": scatter(events)}).unionByName(
+    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
         versions.select(
             key,
             F.col(version_time).alias(event_time),
@@ -127,25 +67,14 @@ def as_of_join(
         ),
         allowMissingColumns=True,
     )
-    window = SlicedWindow(timeline, [key], [event_time, "_is_event", "_scatter"])
-    return (
-        window.with_columns(timeline, _in_force=last_known(F.col("_version")))
-        .where("_is_event")
-        .select(*events.columns, "_in_force.*")
-    )
+    window = SlicedWindow.per_key(timeline, key, [event_time, "_is_event"], hot_keys(timeline, key))
+    in_force = window.with_columns(_in_force=last_known(F.col("_version"))).rows
+    return in_force.where("_is_event").select(*events.columns, "_in_force.*")
 
 
 def _salted(rows: DataFrame, key: str, spread: HotKeys, copied: HotKeys) -> DataFrame:
-    own_salt = F.pmod(scatter(rows), _tasks(key, spread)) if spread else F.lit(0)
+    own_salt = F.pmod(scatter(rows), salt_count(key, spread)) if spread else F.lit(0)
     salted = rows.withColumn("_salt", own_salt)
     if not copied:
         return salted
-    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + _tasks(key, copied) - 1)))
-
-
-def _tasks(key: str, hot: HotKeys) -> Column:
-    entries = [F.lit(part) for value, tasks in hot.items() if value is not None for part in (value, tasks)]
-    tasks = F.when(F.col(key).isNull(), hot.get(None, 1))
-    if entries:
-        tasks = tasks.when(is_hot(key, hot), F.try_element_at(F.create_map(*entries), F.col(key)))
-    return tasks.otherwise(1)
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + salt_count(key, copied) - 1)))

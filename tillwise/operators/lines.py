@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import HotKeys, hot_keys, is_hot, salted_join
-from tillwise.session import concurrently
+from tillwise.operators.joins import salted_join
+from tillwise.operators.skew import HotKeys, hot_keys_of_each, is_hot
 
 # Item columns that add up. All other columns of both sides only describe a pair.
 ITEM_AMOUNTS = ("quantity", "subtotal")
@@ -14,7 +14,7 @@ ITEM_AMOUNTS = ("quantity", "subtotal")
 
 def hot_order_ids(orders: DataFrame, items: DataFrame) -> list[HotKeys]:
     """The hot order ids of the orders and of the items."""
-    return concurrently(orders.sparkSession, lambda rows: hot_keys(rows, "order_id"), [orders, items])
+    return hot_keys_of_each([orders, items], "order_id")
 
 
 def weighted_lines(orders: DataFrame, items: DataFrame, hot: Sequence[HotKeys] | None = None) -> DataFrame:

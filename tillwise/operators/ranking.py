@@ -1,111 +1,98 @@
-"""Exact rank bands, such as quintiles, without a global sort.
+"""Exact rank bands, such as quintiles, over tables of any size.
 
 ``NTILE`` over a whole table runs in one task. A band, however, is settled by the key of its first row.
-Those few keys are found by counting the rows of each slice and sorting only the slices that hold one.
-Every row then gets its band by comparison, and the table itself is never shuffled.
+So only the sort keys are sorted, across the cluster, and the few keys at which a band starts are looked
+up by position. Every row then gets its band by comparison, and the rows themselves are never shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import quotient
-from tillwise.operators.slicing import Slicing, collect_sorted, count_up_to, sort_key
+from tillwise.functions.ordering import Order, sort_key
+from tillwise.operators.skew import hot_keys, is_hot
+from tillwise.operators.unions import labelled_union
+from tillwise.session import small_frame
+from tillwise.storage import materialized
 
 # Given the size of a group: how many of its rows come before the second band, the third, and so on.
-BandEdges = Callable[[Column], list[Column]]
-
-
-def ascending_nulls_last(column: str) -> list[Column]:
-    """Sort fields for a column in ascending order with nulls at the end."""
-    return [F.col(column).isNull(), F.col(column)]
-
-
-def ascending_nulls_first(column: str) -> list[Column]:
-    """Sort fields for a column in ascending order with nulls at the start."""
-    return [F.col(column).isNotNull(), F.col(column)]
-
-
-def descending_nulls_first(column: str) -> list[Column]:
-    """Sort fields for a numeric column in descending order with nulls at the start."""
-    return [F.col(column).isNotNull(), -F.col(column)]
+BandEdges = Callable[[int], list[int]]
 
 
 def equal_tiles(tiles: int) -> BandEdges:
     """The bands of ``NTILE``: sizes differ by one at most, and the larger ones come first."""
-    return lambda size: [
-        quotient(size, tiles) * done + F.least(size % tiles, F.lit(done)) for done in range(1, tiles)
-    ]
+    return lambda size: [size // tiles * done + min(size % tiles, done) for done in range(1, tiles)]
 
 
-def with_bands(
-    rows: DataFrame,
-    orders: Mapping[str, Sequence[Column | str]],
-    edges: BandEdges,
-    by: Sequence[str] = (),
-) -> DataFrame:
+def with_bands(rows: DataFrame, orders: Mapping[str, Order], edges: BandEdges, by: Sequence[str] = ()) -> DataFrame:
     """Add a column for each named order: the band, from 1, of the row's rank within its group.
 
-    Each order must tell all rows of a group apart, and the orders must have fields of compatible
-    types. ``rows`` is read several times, so checkpoint it if it is costly.
-    """
-    keys = {name: sort_key(F.lit(index), *order) for index, (name, order) in enumerate(orders.items())}
-    stacked = rows.select(*by, F.explode(F.array(*keys.values())).alias("_key"))
-    key_type = stacked.schema["_key"].dataType
-    slicing = Slicing(stacked, by, [f"_key.{field}" for field in key_type.names])
-    if not slicing.has_large_groups:
-        return _bands_by_window(rows, keys, edges, slicing.group)
-
-    start = F.struct(sort_key("_group", "_key").alias("key"), "band")
-    starts, count = collect_sorted(_band_starts(stacked, slicing, edges), start)
-    bands = {
-        name: F.get(starts["band"], count_up_to(starts["key"], count, sort_key(slicing.group, key.cast(key_type))) - 1)
-        for name, key in keys.items()
-    }
-    banded = rows.where(slicing.is_large).withColumns(bands)
-    if not by:
-        return banded
-    return banded.unionByName(_bands_by_window(rows.where(~slicing.is_large), keys, edges, slicing.group))
-
-
-def _band_starts(stacked: DataFrame, slicing: Slicing, edges: BandEdges) -> DataFrame:
-    """The first key of every band, for each large group and order.
-
-    The result and the side broadcast here are bounded by the number of slices, not of rows.
+    Each order must tell all rows of a group apart. The groups must be few and not null, since one row
+    for each is broadcast; ``with_tiles_per_key`` takes any number. ``rows`` is read several times.
     """
-    cell = ["_group", "_order", "_slice"]
-    sliced = stacked.where(slicing.is_large).select(
-        slicing.group.alias("_group"), F.col("_key.k0").alias("_order"), slicing.slice.alias("_slice"), "_key"
-    )
-    ranking = Window.partitionBy("_group", "_order").orderBy("_slice")
-    whole_ranking = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = [edge - F.col("before") for edge in [F.lit(0), *edges(F.col("size"))]]
-    wanted = (
-        sliced.groupBy(*cell)
-        .count()
-        .withColumns(
-            {
-                "before": F.sum("count").over(ranking) - F.col("count"),
-                "size": F.sum("count").over(whole_ranking),
-            }
-        )
-        .withColumn("offsets", F.array(*offsets))
-        .where(F.exists("offsets", lambda offset: (offset >= 0) & (offset < F.col("count"))))
-        .select(*cell, "offsets")
-    )
-    return (
-        sliced.join(F.broadcast(wanted), cell)
-        .withColumn("offset", F.row_number().over(Window.partitionBy(*cell).orderBy("_key")) - 1)
-        .where(F.array_contains("offsets", F.col("offset")))
-        .withColumn("band", F.size(F.filter("offsets", lambda offset: offset <= F.col("offset"))))
-    )
-
-
-def _bands_by_window(rows: DataFrame, keys: Mapping[str, Column], edges: BandEdges, group: Column) -> DataFrame:
-    """Bands for groups that are no larger than a slice."""
-    window = Window.partitionBy(group)
-    ranks = {name: F.row_number().over(window.orderBy(key)) for name, key in keys.items()}
-    limits = edges(F.col("_size"))
-    bands = {name: sum(((F.col(name) > limit).cast("int") for limit in limits), F.lit(1)) for name in keys}
-    return rows.withColumns(ranks | {"_size": F.count("*").over(window)}).withColumns(bands).drop("_size")
+    keys = {name: sort_key(order) for name, order in orders.items()}
+    starts = _band_starts(_sorted_keys(rows, orders, by), list(orders), edges, by)
+    if by:
+        compared = rows.join(F.broadcast(starts), list(by))
+    else:
+        compared = rows.withColumn("_starts", starts.scalar())
+    bands = [_band(name, later_bands=len(edges(0))) for name in orders]
+    return compared.withColumns(keys).select(*rows.columns, *bands)
+
+
+def with_tiles_per_key(rows: DataFrame, orders: Mapping[str, Order], tiles: int, key: str) -> DataFrame:
+    """``NTILE`` within each value of ``key``, for any number of values, some of which may be hot."""
+    plain = {name: F.ntile(tiles).over(Window.partitionBy(key).orderBy(*order)) for name, order in orders.items()}
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.withColumns(plain)
+    large = with_bands(rows.where(is_hot(key, hot)), orders, equal_tiles(tiles), [key])
+    return large.unionByName(rows.where(~is_hot(key, hot)).withColumns(plain))
+
+
+def _sorted_keys(rows: DataFrame, orders: Mapping[str, Order], by: Sequence[str]) -> DataFrame:
+    """The keys of every ``_order``, sorted. ``_row`` rises along the order, without gaps inside a ``_slice``."""
+
+    def in_order(name: str) -> DataFrame:
+        fields = [f"field_{index}" for index in range(len(orders[name]))]
+        narrow = rows.select(*by, *orders[name]).toDF(*by, *fields)
+        ordered = narrow.repartitionByRange(*by, *fields).sortWithinPartitions(*by, *fields)
+        return ordered.select(*by, sort_key(fields).alias(name))
+
+    keys = labelled_union("_order", {name: in_order(name) for name in orders})
+    return materialized(keys.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+
+
+def _band_starts(keys: DataFrame, names: Sequence[str], edges: BandEdges, by: Sequence[str]) -> DataFrame:
+    """One row per group, whose ``_starts`` holds for each order the first keys of the later bands."""
+    # One run for each shuffle partition, and one more for each group.
+    runs = keys.groupBy(*by, "_order", "_slice").agg(F.min("_row"), F.count("*")).collect()
+    rankings = defaultdict(list)
+    for *group, name, _, first, length in sorted(runs, key=lambda run: run["_slice"]):
+        rankings[tuple(group), name].append(range(first, first + length))
+
+    wanted = {ranking: _rows_at(spans, edges(sum(map(len, spans)))) for ranking, spans in rankings.items()}
+    numbers = ", ".join(str(number) for rows in wanted.values() for number in rows)
+    found = {key["_row"]: key[key["_order"]] for key in keys.where(f"_row IN ({numbers or 'NULL'})").collect()}
+
+    groups = {group for group, _ in rankings}
+    starts = [(*group, tuple([found[row] for row in wanted[group, name]] for name in names)) for group in groups]
+    shape = keys.select(*by, F.struct(*(F.array(name).alias(name) for name in names)).alias("_starts"))
+    return small_frame(keys.sparkSession, starts, shape.schema)
+
+
+def _rows_at(spans: Sequence[range], positions: Sequence[int]) -> list[int]:
+    """The row numbers at ascending positions, from 0, of the joined spans. Positions past the end have none."""
+    rows, before = [], 0
+    for span in spans:
+        rows += [span[position - before] for position in positions if before <= position < before + len(span)]
+        before += len(span)
+    return rows
+
+
+def _band(name: str, later_bands: int) -> Column:
+    """1 plus the number of band starts that the key in column ``name`` has reached."""
+    reached = [f"if(`{name}` >= get(_starts.`{name}`, {index}), 1, 0)" for index in range(later_bands)]
+    return F.expr(f"{' + '.join(['1', *reached])} AS `{name}`")

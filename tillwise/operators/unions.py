@@ -1,4 +1,4 @@
-"""Several results of one shape as one report."""
+"""Several frames as one, with a label that tells them apart."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_union(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, with the name of each row's part in a new first ``column``."""
-    return reduce(DataFrame.unionByName, (part.select(F.lit(name).alias(column), "*") for name, part in parts.items()))
+def labelled_union(column: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, with the name of each row's part in a new first ``column``.
+
+    A column that a part lacks is null in its rows.
+    """
+    labelled = (part.select(F.lit(name).alias(column), "*") for name, part in parts.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)

@@ -1,21 +1,25 @@
 """Window functions over groups of any size, including the whole table.
 
-Each function runs inside the slices of a group. A one-row summary of every slice then tells the other
-slices what to add. Only large groups have summaries, so their number is bounded and can be broadcast.
+A plain window sends each group to one task. Here large groups are first cut into slices by range
+partitioning. Each function runs inside the slices, and a one-row summary of every slice tells the other
+slices what to add. There is one summary per shuffle partition, plus one per large group, so the
+summaries can be broadcast whatever the size of the data.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero
-from tillwise.operators.slicing import Slicing, sort_key
+from tillwise.functions.ordering import Order, sort_key
+from tillwise.operators.skew import HotKeys, is_hot, scatter
+from tillwise.storage import materialized
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_BEFORE = (Window.unboundedPreceding, -1)
-_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+BEFORE = (Window.unboundedPreceding, -1)
+WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -38,9 +42,9 @@ class WindowFunction:
 def running_sum(value: Column) -> WindowFunction:
     """The sum of a non-null value up to and including the row."""
     return WindowFunction(
-        within=lambda rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(*SO_FAR)),
         summary=lambda key: F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_BEFORE)),
+        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*BEFORE)),
         combine=lambda own, others: own + or_zero(others),
     )
 
@@ -53,9 +57,9 @@ def row_number() -> WindowFunction:
 def group_sum(value: Column) -> WindowFunction:
     """The sum of a non-null value over the whole group."""
     return WindowFunction(
-        within=lambda rows: F.sum(value).over(rows.rowsBetween(*_WHOLE)),
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(*WHOLE)),
         summary=lambda key: F.sum(value),
-        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_WHOLE)) - summary,
+        across=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*WHOLE)) - summary,
         combine=lambda own, others: own + or_zero(others),
     )
 
@@ -81,40 +85,74 @@ def following(value: Column) -> WindowFunction:
 def last_known(value: Column) -> WindowFunction:
     """The latest non-null value up to and including the row."""
     return WindowFunction(
-        within=lambda rows: F.last(value, ignorenulls=True).over(rows.rowsBetween(*_SO_FAR)),
+        within=lambda rows: F.last(value, ignorenulls=True).over(rows.rowsBetween(*SO_FAR)),
         summary=lambda key: F.max_by(value, F.when(value.isNotNull(), key)),
-        across=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.rowsBetween(*_BEFORE)),
+        across=lambda summary, slices: F.last(summary, ignorenulls=True).over(slices.rowsBetween(*BEFORE)),
     )
 
 
+@dataclass(frozen=True)
 class SlicedWindow:
-    """``Window.partitionBy(*by).orderBy(*order)`` for groups that may not fit in one task.
+    """Rows under ``Window.partitionBy(*by).orderBy(*order)``. Make one with ``over`` or ``per_key``.
 
-    The order is ascending with nulls first. The slices are fitted to ``rows`` once and stay valid for
-    any frame with the same key columns. Frames are read more than once, so checkpoint costly ones.
+    Rows of a group that is cut carry their ``_slice``; it is null or missing for the others.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]):
-        self._by = list(by)
-        self._order = list(order)
-        self._slicing = Slicing(rows, by, order)
-
-    def with_columns(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
-        """Add one column to ``rows`` for each named function."""
-        if not self._slicing.has_large_groups:
-            group = Window.partitionBy(*self._by).orderBy(*self._order)
-            return rows.withColumns({name: function.within(group) for name, function in functions.items()})
-
-        cell = ["_group", "_slice"]
-        sliced = rows.withColumns({"_group": self._slicing.group, "_slice": self._slicing.slice})
-        in_slice = Window.partitionBy(*cell).orderBy(*self._order)
-        over_slices = Window.partitionBy("_group").orderBy("_slice")
-        summaries, contributions, own, results = [], [], {}, []
-        for name, function in functions.items():
-            summaries.append(function.summary(sort_key(*self._order)).alias(name))
-            contributions.append(function.across(F.col(name), over_slices).alias(f"_others_{name}"))
-            own[name] = function.within(in_slice)
-            results.append(function.combine(F.col(name), F.col(f"_others_{name}")).alias(name))
-
-        others = sliced.where(self._slicing.is_large).groupBy(*cell).agg(*summaries).select(*cell, *contributions)
-        return sliced.withColumns(own).join(F.broadcast(others), cell, "left").select(*rows.columns, *results)
+    sliced: DataFrame
+    by: Sequence[str]
+    order: Order
+
+    @classmethod
+    def over(cls, rows: DataFrame, order: Order, by: Sequence[str] = ()) -> "SlicedWindow":
+        """A window over the whole table, or over a few non-null groups, all of which are cut."""
+        return cls(_cut(rows, [*by, *order]), by, order)
+
+    @classmethod
+    def per_key(cls, rows: DataFrame, key: str, order: Order, hot: HotKeys) -> "SlicedWindow":
+        """A window over any number of groups, of which only the ``hot`` ones are cut."""
+        if not hot:
+            return cls(rows, [key], order)
+        is_large = is_hot(key, hot)
+        large = _cut(rows.where(is_large), [key, *order])
+        return cls(large.unionByName(rows.where(~is_large), allowMissingColumns=True), [key], order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns added so far."""
+        return self.sliced.drop("_slice")
+
+    def where(self, condition: Column) -> "SlicedWindow":
+        """Keep some rows for further functions, without cutting them again."""
+        return replace(self, sliced=self.sliced.where(condition))
+
+    def with_columns(self, **functions: WindowFunction) -> "SlicedWindow":
+        """Add one column for each named function."""
+        is_cut = "_slice" in self.sliced.columns
+        cell = [*self.by, "_slice"] if is_cut else list(self.by)
+        in_cell = Window.partitionBy(*cell).orderBy(*self.order)
+        rows = self.sliced.withColumns({name: function.within(in_cell) for name, function in functions.items()})
+        if is_cut:
+            results = [
+                function.combine(F.col(name), F.col(f"_others_{name}")).alias(name)
+                for name, function in functions.items()
+            ]
+            rows = rows.join(F.broadcast(self._contributions(functions)), cell, "left")
+            rows = rows.select(*self.sliced.columns, *results)
+        return replace(self, sliced=rows)
+
+    def _contributions(self, functions: dict[str, WindowFunction]) -> DataFrame:
+        """Per slice of a group, what the group's other slices add to each function."""
+        key, slices = sort_key(self.order), Window.partitionBy(*self.by).orderBy("_slice")
+        summaries = [function.summary(key).alias(name) for name, function in functions.items()]
+        others = [function.across(F.col(name), slices).alias(f"_others_{name}") for name, function in functions.items()]
+        cut = self.sliced.where("_slice IS NOT NULL")
+        return cut.groupBy(*self.by, "_slice").agg(*summaries).select(*self.by, "_slice", *others)
+
+
+def _cut(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_slice``, which never falls along the order. Rows that tie may lie in different slices.
+
+    Spark draws new range bounds on every evaluation, so the result is stored before it is read twice.
+    """
+    ranged = rows.withColumn("_scatter", scatter(rows)).repartitionByRange(*order, "_scatter")
+    return materialized(ranged.select(*rows.columns, F.spark_partition_id().alias("_slice")))

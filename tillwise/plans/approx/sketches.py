@@ -12,8 +12,8 @@ from tillwise.functions.text import ALL
 from tillwise.operators.unions import labelled_union
 from tillwise.plans.rfm.scoring import MEASURES, as_published, purchase_totals, with_recency
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.session import checkpointed
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialized
 
 DAILY_SKETCHES = "daily_customer_sketches"
 
@@ -32,7 +32,7 @@ MERGE_TASKS = 64
 def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Score by approximate quintile thresholds. Unlike in the mart, equal values get equal scores."""
     totals = with_recency(purchase_totals(Shop(spark, data_dir).orders), as_of)
-    measures = checkpointed(as_published(totals).select("customer_id", *MEASURES.values()))
+    measures = materialized(as_published(totals).select("customer_id", *MEASURES.values()))
     quintiles = [level / SCORE_LEVELS for level in range(1, SCORE_LEVELS)]
     thresholds = measures.approxQuantile(list(MEASURES.values()), quintiles, 1 / THRESHOLD_ACCURACY)
 
@@ -104,16 +104,14 @@ def frequent_ids(rows: DataFrame, column: str, min_share: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col(column), F.lit(TRACKED_IDS)).alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row, instead of an error, when there is nothing to merge.
+    merged = sketches.groupBy(F.lit(column)).agg(
         F.sum("rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_IDS)).alias("sketch"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(TRACKED_IDS))
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(leaders).alias("key_value", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
-    )
+    estimates = merged.select(F.inline(leaders).alias("key_value", "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, *, min_share: float = 0.0045) -> DataFrame:

@@ -8,10 +8,11 @@ from tillwise.functions.numbers import money_total
 from tillwise.functions.text import UNKNOWN, state_code
 from tillwise.operators.changes import deciding_changes
 from tillwise.operators.joins import as_of_join
+from tillwise.operators.skew import hot_keys
 from tillwise.operators.windows import SlicedWindow, following, previous, running_sum
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.session import checkpointed
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialized
 
 CUSTOMER_HISTORY = "customer_history"
 PROFILE_COLUMNS = ("nome", "email", "cidade", "estado", "signup_date", "is_active")
@@ -33,18 +34,15 @@ def profile_events(raw_customers: DataFrame, changes: DataFrame, columns: tuple[
 
 def profile_versions(raw_customers: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per version of each profile, with the period in which it held. Idle edits open none."""
-    events = checkpointed(profile_events(raw_customers, changes, PROFILE_COLUMNS))
-    timeline = SlicedWindow(events, ["customer_id"], ["changed_at"])
-    effective = (
-        timeline.with_columns(events, earlier=previous(F.struct("profile")))
-        .where(~F.col("profile").eqNullSafe(F.col("earlier.profile")))
-        .drop("earlier")
-    )
+    events = profile_events(raw_customers, changes, PROFILE_COLUMNS)
     opens_version = F.col("profile").isNotNull()
-    periods = timeline.with_columns(
-        effective, version=running_sum(opens_version.cast("int")), valid_to=following(F.col("changed_at"))
+    periods = (
+        SlicedWindow.per_key(events, "customer_id", ["changed_at"], hot_keys(changes, "customer_id"))
+        .with_columns(earlier=previous(F.struct("profile")))
+        .where(~F.col("profile").eqNullSafe(F.col("earlier.profile")))
+        .with_columns(version=running_sum(opens_version.cast("int")), valid_to=following(F.col("changed_at")))
     )
-    return periods.where(opens_version).select(
+    return periods.rows.where(opens_version).select(
         "customer_id",
         F.col("version").cast("int"),
         "profile.*",
@@ -68,7 +66,7 @@ def revenue_by_state_at_order_time(spark: SparkSession, data_dir: str) -> DataFr
     states = moves.select("customer_id", "changed_at", state_code("profile.estado").alias("state"))
     orders = completed(shop.dated_orders).select("customer_id", "order_date", "order_total")
     return (
-        as_of_join(orders, checkpointed(states), "customer_id", "order_date", "changed_at", ["state"])
+        as_of_join(orders, materialized(states), "customer_id", "order_date", "changed_at", ["state"])
         .groupBy(month_of("order_date").alias("order_month"), F.coalesce("state", F.lit(UNKNOWN)).alias("state"))
         .agg(
             F.count("*").alias("orders"),

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame
 
 from tillwise.operators.changes import apply_changes, fresh_changes, touched_rows
-from tillwise.session import checkpointed
 from tillwise.sources.tables import Table
+from tillwise.storage import materialized
 
 
 class PendingChanges:
     """The part of a change feed that a job has yet to apply.
 
     The ``ledger`` holds the deciding change of every key applied so far, so feeds may come in any order
-    and any number of times. A job updates its own table first and calls ``mark_applied`` last; if it
-    stops in between, the next run repeats the same update.
+    and any number of times. Changes stay pending until the job calls ``mark_applied``.
     """
 
     def __init__(self, ledger: Table, feed: DataFrame, key: str):
         self._ledger = ledger
         self._key = key
         self._applied = ledger.read() if ledger.exists() else None
-        self.changes = checkpointed(fresh_changes(feed, self._applied, key))
+        self.changes = materialized(fresh_changes(feed, self._applied, key))
 
     def replay(self, original: DataFrame) -> tuple[DataFrame, DataFrame]:
         """From the rows before any change: the rows after all of them, and the ``touched_rows`` of the pending."""

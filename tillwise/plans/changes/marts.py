@@ -3,10 +3,11 @@
 What is stored per customer does not depend on the as-of time, so moving that time rewrites nothing.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.config import CHURN_DAYS, DEFAULT_REFRESH_AS_OF
 from tillwise.operators.joins import lookup
@@ -15,8 +16,10 @@ from tillwise.plans.churn.features import features_as_of, profiles
 from tillwise.plans.rfm.mart import publish_rfm_mart
 from tillwise.plans.rfm.scoring import purchase_totals
 from tillwise.plans.staging.models import CUSTOMERS, ORDERS, Shop
-from tillwise.session import checkpointed
+from tillwise.session import side_by_side
+from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialized
 
 RFM_TOTALS = "rfm_totals"
 CHURN_PROFILES = "churn_profiles"
@@ -30,15 +33,16 @@ def rfm_incremental_refresh(
     Scores are ranks, so one customer's change can move another's. The result equals a full rebuild.
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, warehouse_dir)
-    totals = warehouse.table(RFM_TOTALS)
-    if not totals.exists():
-        totals.replace(purchase_totals(shop.orders))
-
-    pending = PendingChanges(warehouse.table(f"{RFM_TOTALS}_applied"), shop.raw("raw_order_changes"), "order_id")
+    totals, ledger = warehouse.table(RFM_TOTALS), warehouse.table(f"{RFM_TOTALS}_applied")
+    _, pending = side_by_side(
+        spark,
+        lambda: totals.create_if_absent(lambda: purchase_totals(shop.orders)),
+        lambda: PendingChanges(ledger, shop.raw("raw_order_changes"), "order_id"),
+    )
     orders, touched = pending.replay(shop.raw("raw_orders"))
-    affected = _distinct_customers(touched)
-    totals.upsert(purchase_totals(_of_customers(ORDERS.stage(orders), affected)), "customer_id", cleared=affected)
-    pending.mark_applied()
+    with _stale_customers(warehouse.table(f"{RFM_TOTALS}_stale"), touched) as stale:
+        updated = purchase_totals(_of_customers(ORDERS.stage(orders), stale))
+        side_by_side(spark, lambda: totals.upsert(updated, "customer_id", cleared=stale), pending.mark_applied)
     return publish_rfm_mart(warehouse, totals.read(), as_of)
 
 
@@ -56,31 +60,38 @@ def churn_features_incremental(
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, warehouse_dir)
     stored = warehouse.table(CHURN_PROFILES)
-    if not stored.exists():
-        stored.replace(profiles(shop.customers, shop.orders, shop.items))
-
-    order_changes = PendingChanges(
-        warehouse.table(f"{CHURN_PROFILES}_applied_orders"), shop.raw("raw_order_changes"), "order_id"
-    )
-    account_changes = PendingChanges(
-        warehouse.table(f"{CHURN_PROFILES}_applied_customers"), shop.raw("raw_customer_changes"), "customer_id"
+    order_ledger = warehouse.table(f"{CHURN_PROFILES}_applied_orders")
+    account_ledger = warehouse.table(f"{CHURN_PROFILES}_applied_customers")
+    _, order_changes, account_changes = side_by_side(
+        spark,
+        lambda: stored.create_if_absent(lambda: profiles(shop.customers, shop.orders, shop.items)),
+        lambda: PendingChanges(order_ledger, shop.raw("raw_order_changes"), "order_id"),
+        lambda: PendingChanges(account_ledger, shop.raw("raw_customer_changes"), "customer_id"),
     )
     orders, touched_orders = order_changes.replay(shop.raw("raw_orders"))
     customers, _ = account_changes.replay(shop.raw("raw_customers"))
-    affected = _distinct_customers(touched_orders.unionByName(account_changes.changes, allowMissingColumns=True))
-    updated = profiles(
-        _of_customers(CUSTOMERS.stage(customers), affected),
-        checkpointed(_of_customers(ORDERS.stage(orders), affected)),
-        shop.items,
-    )
-    stored.upsert(updated, "customer_id", cleared=affected)
-    order_changes.mark_applied()
-    account_changes.mark_applied()
+    touched = touched_orders.select("customer_id").union(account_changes.changes.select("customer_id"))
+    with _stale_customers(warehouse.table(f"{CHURN_PROFILES}_stale"), touched) as stale:
+        # Once stored, these orders have a known size, and if they are few the items are not shuffled to meet them.
+        their_orders = materialized(_of_customers(ORDERS.stage(orders), stale).drop("order_month", "is_completed"))
+        updated = profiles(_of_customers(CUSTOMERS.stage(customers), stale), their_orders, shop.items)
+        side_by_side(
+            spark,
+            lambda: stored.upsert(updated, "customer_id", cleared=stale),
+            order_changes.mark_applied,
+            account_changes.mark_applied,
+        )
     return features_as_of(stored.read(), as_of, churn_days)
 
 
-def _distinct_customers(rows: DataFrame) -> DataFrame:
-    return checkpointed(rows.select("customer_id").where(F.col("customer_id").isNotNull()).distinct())
+@contextmanager
+def _stale_customers(notice: Table, touched: DataFrame) -> Iterator[DataFrame]:
+    """The customers to recompute. They stay on record until the block succeeds, so a stop loses none of them."""
+    customers = touched.select("customer_id").where("customer_id IS NOT NULL")
+    if notice.exists():
+        customers = customers.union(notice.read())
+    yield notice.replace(customers.distinct())
+    notice.drop()
 
 
 def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:

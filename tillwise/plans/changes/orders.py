@@ -33,8 +33,7 @@ def orders_upsert(spark: SparkSession, data_dir: str, *, warehouse_dir: str | No
     """
     target = Warehouse(spark, warehouse_dir).table(CURRENT_ORDERS)
     orders, changes = read_raw(spark, data_dir, "raw_orders"), read_raw(spark, data_dir, "raw_order_changes")
-    if not target.exists():
-        target.replace(orders.withColumn("is_deleted", F.lit(False)).to(changes.schema))
+    target.create_if_absent(lambda: orders.withColumn("is_deleted", F.lit(False)).to(changes.schema))
     merge_order_changes(target, changes)
     return target.read().where(~F.col("is_deleted")).select(*orders.columns, "change_id")
 

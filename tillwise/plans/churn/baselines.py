@@ -13,16 +13,16 @@ from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF
 from tillwise.functions.dates import settled_cutoff
 from tillwise.functions.numbers import ratio
 from tillwise.models.logistic import LogisticModel
-from tillwise.operators.metrics import area_under_roc, classification_report, roc_points
+from tillwise.operators.metrics import classification_report, roc_curve
 from tillwise.operators.ranking import equal_tiles, with_bands
+from tillwise.operators.windows import WHOLE
+from tillwise.plans.churn.features import ABSENCE
 from tillwise.plans.churn.snapshots import OUTCOME, order_snapshots
 from tillwise.plans.staging.models import Shop
-from tillwise.session import checkpointed
+from tillwise.storage import materialized
 
 log = logging.getLogger(__name__)
 
-ABSENCE = "days_since_last_order"
-
 
 def settled_customers(shop: Shop, as_of: datetime) -> DataFrame:
     """The ``order_snapshots`` at the latest monthly cutoff whose outcome is known by ``as_of``."""
@@ -31,7 +31,7 @@ def settled_customers(shop: Shop, as_of: datetime) -> DataFrame:
 
 def gains_table(customers: DataFrame, score: str) -> DataFrame:
     """Churners, lift and cumulative capture by decile of a score, the highest scores first."""
-    ranked = checkpointed(customers.select("customer_id", score, OUTCOME))
+    ranked = materialized(customers.select("customer_id", score, OUTCOME))
     deciles = (
         with_bands(ranked, {"decile": [-F.col(score), "customer_id"]}, equal_tiles(10))
         .groupBy("decile")
@@ -45,7 +45,7 @@ def gains_table(customers: DataFrame, score: str) -> DataFrame:
     )
     # The windows run over the ten deciles.
     so_far = Window.orderBy("decile")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    overall = so_far.rowsBetween(*WHOLE)
     all_churners = F.sum("churners").over(overall)
     return deciles.select(
         "*",
@@ -56,15 +56,8 @@ def gains_table(customers: DataFrame, score: str) -> DataFrame:
 
 def churn_baseline_roc(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Give the exact ROC curve and AUC of the days since the last order as a churn score."""
-    points = checkpointed(roc_points(settled_customers(Shop(spark, data_dir), as_of), ABSENCE, OUTCOME))
-    return points.select(
-        F.col("threshold").alias("threshold_days"),
-        "true_positives",
-        "false_positives",
-        ratio("true_positives", "all_positives").alias("true_positive_rate"),
-        ratio("false_positives", "all_negatives").alias("false_positive_rate"),
-        points.agg(area_under_roc()).scalar().alias("auc"),
-    )
+    curve = roc_curve(settled_customers(Shop(spark, data_dir), as_of), ABSENCE, OUTCOME)
+    return curve.withColumnRenamed("threshold", "threshold_days")
 
 
 def churn_baseline_report(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -87,7 +80,7 @@ def churn_logistic_baseline(
         "failed_share": ratio(F.col("cancelled_orders") + F.col("returned_orders"), "total_orders"),
     }
     customers = settled_customers(Shop(spark, data_dir), as_of)
-    rows = checkpointed(customers.withColumns(inputs).select("customer_id", OUTCOME, *inputs))
+    rows = materialized(customers.withColumns(inputs).select("customer_id", OUTCOME, *inputs))
     model = LogisticModel.fit(rows, list(inputs), OUTCOME, penalty)
     log.info("Logistic baseline: intercept %.4f, weights %s", model.intercept, model.weights)
     return model.with_probability(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF, NEVER_ORDERED_DAYS, STATUS_COUNTS
-from tillwise.functions.dates import moment, whole_days
+from tillwise.functions.dates import moment, moment_sql, whole_days
 from tillwise.functions.numbers import or_zero, ratio, total
 from tillwise.operators.lines import weighted_lines
 from tillwise.plans.staging.models import Shop
@@ -30,21 +30,21 @@ FEATURES = (
     "unique_products",
 )
 LABEL = "is_churned"
+ABSENCE = "days_since_last_order"
 
+_ORDER_TOTALS = {
+    "last_order_date": "max(order_date)",
+    "total_orders": "count(*)",
+    "priced_orders": "count(order_total)",
+    "spent": "sum(order_total)",
+    **{name: f"count_if(status = '{status}')" for name, status in STATUS_COUNTS.items()},
+}
 
-def order_aggregates(counted: Column | None = None) -> list[Column]:
-    """The order part of a profile, as aggregates over the ``counted`` orders or over all of them."""
 
-    def of_counted(column: str) -> Column:
-        return F.col(column) if counted is None else F.when(counted, F.col(column))
-
-    return [
-        F.max(of_counted("order_date")).alias("last_order_date"),
-        F.count(of_counted("customer_id")).alias("total_orders"),
-        F.count(of_counted("order_total")).alias("priced_orders"),
-        F.sum(of_counted("order_total")).alias("spent"),
-        *(F.count_if(of_counted("status") == status).alias(name) for name, status in STATUS_COUNTS.items()),
-    ]
+def order_aggregates(before: datetime | None = None) -> list[Column]:
+    """The order part of a profile, as aggregates over all orders or over those placed ``before`` a time."""
+    only = f"FILTER (WHERE order_date < {moment_sql(before)})" if before else ""
+    return [F.expr(f"{aggregate} {only} AS {name}") for name, aggregate in _ORDER_TOTALS.items()]
 
 
 def customer_lines(orders: DataFrame, items: DataFrame, *order_columns: str) -> DataFrame:

@@ -4,10 +4,12 @@ The model learns at one cutoff and is applied at a later one, so no feature can
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,17 +19,19 @@ from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF
 from tillwise.functions.dates import moment, settled_cutoff
 from tillwise.functions.labels import HIGH_RISK, RISK_BANDS, risk_band
 from tillwise.functions.numbers import MONEY_TOTAL, total
-from tillwise.models.boosting import PROBABILITY, Boosting, class_sizes, fit_classifier, with_probability
+from tillwise.functions.ordering import by_number
+from tillwise.models.boosting import PROBABILITY, Boosting, fit_classifier, with_probability
 from tillwise.models.explain import feature_effects
-from tillwise.operators.metrics import area_under_roc, roc_auc, roc_points
+from tillwise.operators.metrics import roc_areas
 from tillwise.operators.sampling import with_folds
+from tillwise.operators.unions import labelled_union
 from tillwise.operators.windows import SlicedWindow, row_number
-from tillwise.plans.churn.baselines import ABSENCE
-from tillwise.plans.churn.features import FEATURES
+from tillwise.plans.churn.features import ABSENCE, FEATURES
 from tillwise.plans.churn.snapshots import OUTCOME, at_cutoff, feature_snapshots
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.session import checkpointed, concurrently, small_frame
+from tillwise.session import concurrently, small_frame
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialized
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +54,20 @@ class Forecast:
     scored: DataFrame
 
 
+class Trial(NamedTuple):
+    """How trees of one depth did on one fold."""
+
+    depth: int
+    fold: int
+    customers: int = 0
+    churners: int = 0
+    auc: float | None = None
+
+
 def forecast_at(shop: Shop, cutoff: datetime, boosting: Boosting = FORECAST_BOOSTING) -> Forecast:
     """Score the customers at ``cutoff`` with a model trained only on outcomes that were known by then."""
     training_cutoff = settled_cutoff(cutoff, CHURN_DAYS)
-    snapshots = checkpointed(feature_snapshots(shop, [training_cutoff, cutoff]))
+    snapshots = materialized(feature_snapshots(shop, [training_cutoff, cutoff]))
     earlier = at_cutoff(snapshots, training_cutoff)
     model = fit_classifier(earlier, FEATURES, OUTCOME, boosting)
     return Forecast(model, earlier, with_probability(model, at_cutoff(snapshots, cutoff)))
@@ -73,9 +87,9 @@ def churn_forward_model(
     """
     forecast = forecast_at(Shop(spark, data_dir), settled_cutoff(as_of, CHURN_DAYS), boosting)
     Warehouse(spark, warehouse_dir).model(FORECAST_MODEL).save(forecast.model)
-    scored = checkpointed(forecast.scored.select("customer_id", OUTCOME, ABSENCE, PROBABILITY))
+    scored = materialized(forecast.scored.select("customer_id", OUTCOME, ABSENCE, PROBABILITY))
     rivals = scored.unpivot(OUTCOME, [PROBABILITY, ABSENCE], "rival", "score")
-    areas = dict(roc_points(rivals, "score", OUTCOME, by=["rival"]).groupBy("rival").agg(area_under_roc()).collect())
+    areas = {area.rival: area.auc for area in roc_areas(rivals, "score", OUTCOME, by=["rival"]).collect()}
     log.info("AUC in the later month: model %s, days since last order %s", areas.get(PROBABILITY), areas.get(ABSENCE))
     return scored
 
@@ -106,6 +120,26 @@ def churn_band_calibration(
     return band_calibration(forecast_at(Shop(spark, data_dir), settled_cutoff(as_of, CHURN_DAYS), boosting).scored)
 
 
+def cross_validate(snapshot: DataFrame, depths: Sequence[int], folds: int, boosting: Boosting) -> list[Trial]:
+    """Test each depth on each stratified fold, with trees that learned from the other folds only.
+
+    MLlib's ``CrossValidator`` keeps only the mean of a binned AUC, so the folds are run here.
+    """
+    dealt = with_folds(snapshot, "customer_id", OUTCOME, folds, boosting.seed)
+
+    def scores(setting: tuple[int, int]) -> DataFrame:
+        depth, fold = setting
+        model = fit_classifier(dealt.where(F.col("fold") != fold), FEATURES, OUTCOME, replace(boosting, depth=depth))
+        return with_probability(model, dealt.where(F.col("fold") == fold)).select(OUTCOME, PROBABILITY)
+
+    settings = list(product(depths, range(1, folds + 1)))
+    tested = labelled_union("setting", dict(enumerate(concurrently(snapshot.sparkSession, scores, settings))))
+    trials = [Trial(*setting) for setting in settings]
+    for index, churners, stayers, auc in roc_areas(tested, PROBABILITY, OUTCOME, by=["setting"]).collect():
+        trials[index] = Trial(*settings[index], churners + stayers, churners, auc)
+    return trials
+
+
 def churn_model_tuning(
     spark: SparkSession,
     data_dir: str,
@@ -116,35 +150,22 @@ def churn_model_tuning(
     folds: int = 3,
     boosting: Boosting = TUNING_BOOSTING,
 ) -> DataFrame:
-    """Choose the forecast's tree depth by stratified cross-validation, then refit and save the best.
-
-    MLlib's ``CrossValidator`` keeps only the mean of a binned AUC, so the folds are run here.
-    """
-    snapshot = checkpointed(feature_snapshots(Shop(spark, data_dir), [settled_cutoff(as_of, CHURN_DAYS)]))
-    dealt = checkpointed(with_folds(snapshot, "customer_id", OUTCOME, folds, boosting.seed))
-
-    def trial(setting: tuple[int, int]) -> tuple[int, int, float | None]:
-        depth, fold = setting
-        model = fit_classifier(dealt.where(F.col("fold") != fold), FEATURES, OUTCOME, replace(boosting, depth=depth))
-        tested = dealt.where(F.col("fold") == fold)
-        stayers, churners = class_sizes(tested, OUTCOME)
-        return stayers + churners, churners, roc_auc(with_probability(model, tested), PROBABILITY, OUTCOME)
-
-    settings = list(product(depths, range(1, folds + 1)))
-    trials = dict(zip(settings, concurrently(spark, trial, settings), strict=True))
+    """Choose the forecast's tree depth by stratified cross-validation, then refit and save the best."""
+    snapshot = materialized(feature_snapshots(Shop(spark, data_dir), [settled_cutoff(as_of, CHURN_DAYS)]))
+    trials = cross_validate(snapshot, depths, folds, boosting)
 
     def mean_auc(depth: int) -> float | None:
-        areas = [auc for (tried, _), (_, _, auc) in trials.items() if tried == depth and auc is not None]
+        areas = [trial.auc for trial in trials if trial.depth == depth and trial.auc is not None]
         return fmean(areas) if areas else None
 
     best = max(sorted(depths), key=lambda depth: mean_auc(depth) or 0.0)
-    refitted = fit_classifier(dealt, FEATURES, OUTCOME, replace(boosting, depth=best))
+    refitted = fit_classifier(snapshot, FEATURES, OUTCOME, replace(boosting, depth=best))
     Warehouse(spark, warehouse_dir).model(TUNED_MODEL).save(refitted)
 
-    customers = dealt.count()
+    customers = snapshot.count()
     return small_frame(
         spark,
-        [(depth, fold, customers, *result, mean_auc(depth), depth == best) for (depth, fold), result in trials.items()],
+        [(depth, fold, customers, *figures, mean_auc(depth), depth == best) for depth, fold, *figures in trials],
         "max_depth int, fold int, customers bigint, fold_customers bigint, fold_churners bigint, "
         "auc double, mean_auc double, is_best boolean",
     )
@@ -162,14 +183,14 @@ def churn_revenue_at_risk(
         .groupBy("customer_id")
         .agg(F.sum("order_total").alias("revenue"))
     )
-    exposed = checkpointed(
+    exposed = (
         forecast_at(shop, as_of, boosting)
         .scored.join(recent, "customer_id", "left")
         .select("customer_id", F.greatest("revenue", F.lit(0)).cast(MONEY_TOTAL).alias("revenue_90d"), PROBABILITY)
         .withColumn("revenue_at_risk", F.col(PROBABILITY) * F.col("revenue_90d") / REVENUE_MONTHS)
     )
-    by_risk = SlicedWindow(exposed, [], [-F.col("revenue_at_risk"), "customer_id"])
-    return by_risk.with_columns(exposed, risk_rank=row_number())
+    by_risk = SlicedWindow.over(exposed, [*by_number("revenue_at_risk", descending=True), "customer_id"])
+    return by_risk.with_columns(risk_rank=row_number()).rows
 
 
 def churn_reason_codes(
@@ -192,7 +213,7 @@ def churn_reason_codes(
     at_risk = forecast.scored.where(risk_band(PROBABILITY) == HIGH_RISK).select("customer_id", PROBABILITY, *FEATURES)
     by_effect = Window.partitionBy("customer_id").orderBy(F.desc("probability_increase"), "feature")
     return (
-        feature_effects(forecast.model, checkpointed(at_risk), typical)
+        feature_effects(forecast.model, materialized(at_risk), typical)
         .withColumn("reason_rank", F.row_number().over(by_effect))
         .where(F.col("reason_rank") <= reasons)
         .withColumn("raises_risk", F.col("probability_increase") > 0)

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF, INACTIVE_DAYS, SEED
 from tillwise.functions.dates import moment, month_starts
 from tillwise.functions.numbers import or_zero, ratio, total
+from tillwise.functions.ordering import by_number
 from tillwise.models.scaling import Scaler
-from tillwise.operators.metrics import area_under_roc, roc_points
+from tillwise.operators.metrics import roc_areas
 from tillwise.operators.sampling import with_train_flag
 from tillwise.operators.windows import SlicedWindow, group_sum, running_sum
 from tillwise.plans.churn.features import FEATURES, LABEL, churn_label, churn_labels, last_orders, shop_features
 from tillwise.plans.churn.mart import split_features
 from tillwise.plans.churn.snapshots import order_snapshots
 from tillwise.plans.staging.models import Shop
-from tillwise.session import checkpointed
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialized
 
 FEATURE_SCALES = "churn_feature_scales"
 
@@ -55,7 +56,7 @@ def churn_stratified_split(
 ) -> DataFrame:
     """Show the classifier's split: a repeatable random fifth of each class is ``test``, the rest ``train``."""
     shop = Shop(spark, data_dir)
-    labels = checkpointed(churn_labels(shop.customers, shop.orders, as_of))
+    labels = materialized(churn_labels(shop.customers, shop.orders, as_of))
     split = F.when(F.col("is_train"), "train").otherwise("test")
     return with_train_flag(labels, "customer_id", LABEL, seed=seed).select("customer_id", LABEL, split.alias("split"))
 
@@ -72,7 +73,7 @@ def churn_features_standardized(
 
 def churn_feature_leakage(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Measure how well each feature alone separates the classes, to expose those that give the label away."""
-    features = checkpointed(shop_features(Shop(spark, data_dir), as_of))
+    features = materialized(shop_features(Shop(spark, data_dir), as_of))
     filled = features.select(LABEL, *(or_zero(name).cast("double").alias(name) for name in FEATURES))
     values = filled.unpivot(LABEL, list(FEATURES), "feature", "value")
     means = values.groupBy("feature").agg(
@@ -80,8 +81,8 @@ def churn_feature_leakage(spark: SparkSession, data_dir: str, *, as_of: datetime
         F.avg(F.when(F.col(LABEL) == 0, F.col("value"))).alias("mean_retained"),
     )
     # Rounding makes ties of averages that differ only in their last bits.
-    points = roc_points(values.withColumn("value", F.round("value", 6)), "value", LABEL, by=["feature"])
-    areas = points.groupBy("feature").agg(area_under_roc().alias("auc"))
+    rounded = F.when(F.col("feature") == "avg_order_value", F.round("value", 6)).otherwise(F.col("value"))
+    areas = roc_areas(values.withColumn("value", rounded), "value", LABEL, by=["feature"]).select("feature", "auc")
     is_leaky = (F.col("auc") <= LEAKY_AUC[0]) | (F.col("auc") >= LEAKY_AUC[1])
     return means.join(areas, "feature").withColumn("is_leaky", is_leaky.eqNullSafe(True))
 
@@ -92,13 +93,11 @@ def population_stability(values: DataFrame) -> DataFrame:
     ``values`` has a ``feature``, a ``value`` and ``is_base``. A value lies above the k-th decile edge
     exactly when k tenths of the base values lie below it, so a running count gives the bin.
     """
-    tally = checkpointed(
-        values.groupBy("feature", "value").agg(
-            F.count_if("is_base").alias("base"), F.count_if(~F.col("is_base")).alias("current")
-        )
+    tally = values.groupBy("feature", "value").agg(
+        F.count_if("is_base").alias("base"), F.count_if(~F.col("is_base")).alias("current")
     )
-    ranked = SlicedWindow(tally, ["feature"], ["value"]).with_columns(
-        tally, base_so_far=running_sum(F.col("base")), all_base=group_sum(F.col("base"))
+    ranked = SlicedWindow.over(tally, by_number("value"), by=["feature"]).with_columns(
+        base_so_far=running_sum(F.col("base")), all_base=group_sum(F.col("base"))
     )
     tenths_below = F.call_function("div", DRIFT_BINS * (F.col("base_so_far") - F.col("base")), F.col("all_base"))
 
@@ -106,7 +105,7 @@ def population_stability(values: DataFrame) -> DataFrame:
         return total(F.when(F.col("bin") == F.col("own_bin"), F.col(population))).alias(f"{population}_customers")
 
     bins = (
-        ranked.where(F.col("all_base") > 0)
+        ranked.rows.where(F.col("all_base") > 0)
         .groupBy("feature", F.least(tenths_below, F.lit(DRIFT_BINS - 1)).alias("own_bin"))
         .agg(F.sum("base").alias("base"), F.sum("current").alias("current"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(DRIFT_BINS - 1))))

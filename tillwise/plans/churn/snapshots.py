@@ -28,7 +28,7 @@ def order_snapshots(shop: Shop, cutoffs: Sequence[datetime], horizon_days: int =
 
     def around(cutoff: datetime) -> list[Column]:
         came_back = F.bool_or((date >= moment(cutoff)) & (date < moment(cutoff + horizon)))
-        return [*order_aggregates(date < moment(cutoff)), (~came_back).cast("int").alias(OUTCOME)]
+        return [*order_aggregates(before=cutoff), (~came_back).cast("int").alias(OUTCOME)]
 
     relevant = shop.orders.where(date < moment(max(cutoffs) + horizon))
     return (

@@ -13,7 +13,7 @@ from tillwise.models.scaling import Scaler
 from tillwise.plans.customers.activity import purchase_days
 from tillwise.plans.rfm.scoring import purchase_totals, with_recency
 from tillwise.plans.staging.models import Shop
-from tillwise.session import checkpointed
+from tillwise.storage import materialized
 
 CLUSTER_AXES = {"z_recency": "recency_days", "z_frequency": "frequency", "z_monetary": "monetary"}
 
@@ -27,7 +27,7 @@ def rfm_clusters(
     """
     orders = Shop(spark, data_dir).orders.where(F.col("order_date") < moment(as_of))
     axes = [F.log1p(F.greatest(measure, F.lit(0))).alias(axis) for axis, measure in CLUSTER_AXES.items()]
-    logged = checkpointed(with_recency(purchase_totals(orders), as_of).select("customer_id", *axes))
+    logged = materialized(with_recency(purchase_totals(orders), as_of).select("customer_id", *axes))
     points = Scaler.fit(logged, list(CLUSTER_AXES)).transform(logged)
     return with_clusters(points, list(CLUSTER_AXES), "customer_id", groups, seed)
 
@@ -38,7 +38,7 @@ def customer_lifetime_model(spark: SparkSession, data_dir: str, *, as_of: dateti
     A month of silence means little from a yearly buyer and much from a daily one, which a fixed churn
     threshold cannot express.
     """
-    buyers = checkpointed(
+    buyers = materialized(
         purchase_days(Shop(spark, data_dir).orders, as_of)
         .groupBy("customer_id")
         .agg(

@@ -8,28 +8,28 @@ from pyspark.sql import functions as F
 from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF
 from tillwise.functions.dates import moment
 from tillwise.functions.numbers import MONEY_TOTAL, ratio
+from tillwise.functions.ordering import by_number
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import weighted_lines
 from tillwise.operators.windows import SlicedWindow, group_sum, row_number, running_sum
 from tillwise.plans.churn.features import absence_days
 from tillwise.plans.rfm.scoring import purchase_totals
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.session import checkpointed
+from tillwise.storage import materialized
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all paying customers by completed revenue, with the cumulative shares of a Pareto curve."""
     monetary = F.col("monetary")
     totals = purchase_totals(Shop(spark, data_dir).orders)
-    paying = checkpointed(totals.where(monetary > 0).select("customer_id", "monetary"))
-    ranked = SlicedWindow(paying, [], [-monetary, "customer_id"]).with_columns(
-        paying,
+    paying = totals.where(monetary > 0).select("customer_id", "monetary")
+    ranked = SlicedWindow.over(paying, [*by_number("monetary", descending=True), "customer_id"]).with_columns(
         revenue_rank=row_number(),
         cumulative_revenue=running_sum(monetary),
         all_revenue=group_sum(monetary),
         all_customers=group_sum(F.lit(1)),
     )
-    return ranked.select(
+    return ranked.rows.select(
         "customer_id",
         "monetary",
         "revenue_rank",
@@ -50,7 +50,7 @@ def winback_targets(
     """Pick the churned, still active accounts that spent most, with the category they bought most often."""
     shop = Shop(spark, data_dir)
     by_spend = [F.desc("completed_spend"), F.asc("customer_id")]
-    chosen = checkpointed(
+    chosen = materialized(
         shop.orders.groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_order_date"),

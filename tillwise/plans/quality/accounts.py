@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.ordering import sort_key
 from tillwise.functions.text import email_key
-from tillwise.operators.joins import balanced_join
-from tillwise.operators.ranking import ascending_nulls_last
-from tillwise.operators.slicing import sort_key
+from tillwise.operators.joins import lookup
 from tillwise.plans.staging.models import Shop
 
 
 def shared_emails(customers: DataFrame) -> DataFrame:
     """The accounts that share an email up to case and outer spaces, each with the oldest of them."""
     keyed = customers.where(F.col("email").contains("@")).withColumn("email_key", email_key("email"))
-    seniority = sort_key(*ascending_nulls_last("signup_date"), "customer_id")
+    seniority = sort_key([F.isnull("signup_date"), "signup_date", "customer_id"])
     shared = (
         keyed.groupBy("email_key")
         .agg(F.count("*").alias("accounts"), F.min_by("customer_id", seniority).alias("primary_customer_id"))
         .where(F.col("accounts") > 1)
     )
-    members = balanced_join(keyed.select("customer_id", "email_key"), shared, "email_key", "inner")
+    members = lookup(keyed.select("customer_id", "email_key"), shared, "email_key", "inner")
     return members.select("customer_id", "email_key", "accounts", "primary_customer_id")
 
 

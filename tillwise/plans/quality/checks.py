@@ -43,7 +43,7 @@ def check_unique(rows: DataFrame, key: str) -> DataFrame:
 
 def check_positive(rows: DataFrame, column: str) -> DataFrame:
     """Count the rows whose ``column`` is null or not above 0."""
-    return _verdict(rows, F.col(column).isNull() | (F.col(column) <= 0), F.lit(1))
+    return _verdict(rows, _is_not_positive(column), F.lit(1))
 
 
 def check_has_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -104,13 +104,31 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("relation", {name: orphans(link) for name, link in FOREIGN_KEYS.items()})
 
 
+def dq_nonpositive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products and orders behind failed value checks: a price or total that is missing, zero or negative."""
+
+    def offenders(table: str, column: str) -> DataFrame:
+        amount = F.col("amount")
+        problem = F.when(amount.isNull(), "missing").when(amount == 0, "zero").otherwise("negative")
+        rows = read_raw(spark, data_dir, table).select(CORE_TABLES[table], column).toDF("key_value", "amount")
+        return rows.where(_is_not_positive("amount")).withColumn("problem", problem)
+
+    amounts = {"raw_products": "preco", "raw_orders": "total"}
+    return labelled_union("table_name", {table: offenders(table, column) for table, column in amounts.items()})
+
+
+def _is_not_positive(column: str) -> Column:
+    return F.col(column).isNull() | (F.col(column) <= 0)
+
+
 def _keys_with_parents(rows: DataFrame, parents: DataFrame, key: str, *amounts: str) -> DataFrame:
     """Per key of either table: its ``rows``, their amounts, and ``has_parent``.
 
     One aggregate over both tables in place of a join: repeated keys on either side shrink before the shuffle.
     """
     parent_keys = parents.select(key, F.lit(True).alias("is_parent"))
-    both = rows.select(key, *amounts, F.lit(False).alias("is_parent")).unionByName(parent_keys, True)
+    children = rows.select(key, *amounts, F.lit(False).alias("is_parent"))
+    both = children.unionByName(parent_keys, allowMissingColumns=True)
     return both.groupBy(key).agg(
         F.count_if(~F.col("is_parent")).alias("rows"),
         F.bool_or("is_parent").alias("has_parent"),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_AS_OF, STATUSES
 from tillwise.functions.dates import moment
 from tillwise.functions.numbers import MONEY_TOTAL, or_zero
-from tillwise.operators.joins import balanced_join, lookup
+from tillwise.operators.joins import lookup
 from tillwise.plans.staging.models import Shop
-from tillwise.session import checkpointed, concurrently
+from tillwise.session import concurrently
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialized
 
 CLEAN_ORDERS = "orders_clean"
 REJECTED_ORDERS = "orders_quarantine"
@@ -29,7 +30,7 @@ def with_reasons(raw_orders: DataFrame, raw_customers: DataFrame, as_of: datetim
     unknown = buyers.join(raw_customers, "customer_id", "left_anti")
     repeated, unknown = concurrently(
         raw_orders.sparkSession,
-        checkpointed,
+        materialized,
         [repeated.select("order_id", F.lit(True).alias("repeated")), unknown.withColumn("unknown", F.lit(True))],
     )
     # Each reason, with the condition that a row must meet to escape it. Null does not meet a condition.
@@ -70,7 +71,7 @@ def dq_order_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(difference != 0, "differs")
     )
     return (
-        balanced_join(shop.orders.select("order_id", "order_total"), item_sums, "order_id")
+        lookup(shop.orders.select("order_id", "order_total"), item_sums, "order_id")
         .withColumn("item_rows", or_zero("item_rows"))
         .withColumn("difference", (F.col("order_total") - F.col("items_total")).cast(MONEY_TOTAL))
         .where(~difference.eqNullSafe(0))

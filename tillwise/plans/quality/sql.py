@@ -47,6 +47,13 @@ DQ_ORPHAN_REFERENCES = " UNION ALL ".join(
     ]
 )
 
+DQ_NONPOSITIVE_AMOUNTS = """
+SELECT *, coalesce(['negative', 'zero'][sign(amount) + 2], 'missing') AS problem
+FROM (SELECT 'raw_products' AS table_name, product_id AS key_value, preco AS amount FROM raw_products
+      UNION ALL SELECT 'raw_orders', order_id, total FROM raw_orders)
+WHERE coalesce(amount, 0) <= 0
+"""
+
 ORDERS_QUARANTINE = f"""
 FROM (
     SELECT *, concat_ws(',',

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF
 from tillwise.functions.labels import NO_SEGMENT
 from tillwise.functions.numbers import money_total, ratio, total
-from tillwise.operators.joins import balanced_join
+from tillwise.operators.joins import lookup
 from tillwise.operators.lines import hot_order_ids, weighted_lines
+from tillwise.operators.windows import WHOLE
 from tillwise.plans.churn.features import churn_labels
 from tillwise.plans.rfm.scoring import MEASURES, customer_segments, purchase_totals, with_recency, with_scores
 from tillwise.plans.staging.models import Shop, completed
@@ -34,7 +35,7 @@ def rfm_segment_summary(
     )
     # The windows run over one row per segment.
     by_size = Window.orderBy(F.desc("customers"), "segment")
-    everyone = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    everyone = by_size.rowsBetween(*WHOLE)
     summary = segments.select(
         "segment",
         "customers",
@@ -79,7 +80,7 @@ def segment_top_products(
     orders = completed(shop.orders).select("order_id", "customer_id")
     items = shop.items.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "quantity", "subtotal")
     segments = customer_segments(shop.orders, as_of).select("customer_id", "segment")
-    segmented = balanced_join(orders, segments, "customer_id", "inner").drop("customer_id")
+    segmented = lookup(orders, segments, "customer_id", "inner").drop("customer_id")
     by_revenue = Window.partitionBy("segment").orderBy(F.desc("revenue"), "product_id")
     leaders = (
         weighted_lines(segmented, items, hot_order_ids(orders, items))

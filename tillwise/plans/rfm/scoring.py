@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_before
 from tillwise.functions.labels import SCORE_LEVELS, segment
-from tillwise.operators.ranking import (
-    ascending_nulls_first,
-    ascending_nulls_last,
-    descending_nulls_first,
-    equal_tiles,
-    with_bands,
-)
+from tillwise.functions.ordering import Order, by_number
+from tillwise.operators.ranking import equal_tiles, with_bands, with_tiles_per_key
 from tillwise.plans.staging.models import completed
-from tillwise.session import checkpointed
+from tillwise.storage import materialized
 
 MEASURES = {"r_score": "recency_days", "f_score": "frequency", "m_score": "monetary"}
 ALL_SCORES = tuple(MEASURES)
@@ -53,14 +48,13 @@ def with_scores(
     By default every measure ranks ascending with nulls last, so the *longest absent* customers get
     recency score 5. With ``recent_first`` the most recent do, and unknown measures score lowest.
     """
+    scored = with_bands(materialized(measures), _score_orders(scores, recent_first), equal_tiles(SCORE_LEVELS), by)
+    return scored.withColumn("segment", segment(*SEGMENT_SCORES))
 
-    def order(measure: str) -> list:
-        if not recent_first:
-            return ascending_nulls_last(measure)
-        return descending_nulls_first(measure) if measure == "recency_days" else ascending_nulls_first(measure)
 
-    orders = {score: [*order(MEASURES[score]), "customer_id"] for score in scores}
-    scored = with_bands(checkpointed(measures), orders, equal_tiles(SCORE_LEVELS), by)
+def with_scores_per_key(measures: DataFrame, key: str) -> DataFrame:
+    """``with_scores`` within each value of a column that may have any number of values."""
+    scored = with_tiles_per_key(materialized(measures), _score_orders(ALL_SCORES), SCORE_LEVELS, key)
     return scored.withColumn("segment", segment(*SEGMENT_SCORES))
 
 
@@ -81,3 +75,11 @@ def mart_rows(totals: DataFrame, as_of: datetime, recent_first: bool = False) ->
     return as_published(scored).select(
         *totals.columns, "recency_days", *ALL_SCORES, rfm_total.alias("rfm_total"), "segment"
     )
+
+
+def _score_orders(scores: Sequence[str], recent_first: bool = False) -> dict[str, Order]:
+    def order(score: str) -> Order:
+        descending = recent_first and score == "r_score"
+        return [*by_number(MEASURES[score], descending, nulls_first=recent_first), "customer_id"]
+
+    return {score: order(score) for score in scores}

@@ -53,6 +53,8 @@ RFM_BASE = f"WITH {STAGED} SELECT * REPLACE (monetary::DOUBLE AS monetary) FROM
 
 MART_RFM = f"{_WITH_MART} SELECT * REPLACE (monetary::DOUBLE AS monetary) FROM mart"
 
+RFM_SEGMENT_COUNTS = f"{_WITH_MART} SELECT segment, count(*) AS customers FROM mart GROUP BY ALL"
+
 RFM_RECENT_FIRST = f"""
 WITH {STAGED}
 SELECT customer_id, recency_days, frequency, monetary::DOUBLE AS monetary, r_score, f_score, m_score, {_SEGMENT}

@@ -1,46 +1,49 @@
 """Products that are bought together.
 
-A basket is the set of products of a completed order. Pairs are counted in the task that holds the
-basket, so only one running count per pair is shuffled, never a row per basket and pair.
+A basket is the set of products of a completed order. The pairs of an ordinary basket are counted in the
+task that holds it, so only one running count per pair is shuffled, never a row per basket and pair.
 
-An order id with a large share of all items would still cost the square of its size. But a pair must
-share ``min_baskets`` baskets, so if fewer baskets than that are set aside, every such pair still turns
-up in one of the others. The heaviest baskets are therefore never paired up: what they add to a pair is
-found by checking which of them hold both products. The counts stay exact.
+A heavy basket, one under a hot order id, would cost the square of its size, so it is never gathered in a
+task. Each product notes the heavy baskets that hold it, and what they add to a pair is the overlap of the
+two notes. Pairs that occur in heavy baskets alone are found by prefix filtering (Chaudhuri, Ganti and
+Kaushik, ICDE 2006). All counts are exact.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import ratio
-from tillwise.operators.joins import hot_keys, lookup, salted_join
+from tillwise.operators.joins import lookup, salted_join
+from tillwise.operators.skew import HotKeys, hot_keys, is_hot
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.session import checkpointed
+from tillwise.session import shuffle_partitions
+from tillwise.storage import materialized
 
 
 def pair_affinity(orders: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
     """Support, confidence and lift of the product pairs that share at least ``min_baskets`` of the orders."""
-    baskets = checkpointed(_baskets(orders, items, set_aside=min_baskets - 1))
-    products = checkpointed(
-        baskets.select(F.explode("products").alias("product"), "heavy_order")
+    contents = items.select("order_id", "product_id").where("product_id IS NOT NULL")
+    hot = hot_keys(contents, "order_id")
+    baskets = materialized(_baskets(orders, contents, hot))
+    products = materialized(
+        baskets.select(F.explode("products").alias("product"), "heavy_basket")
         .groupBy("product")
-        .agg(F.count("*").alias("baskets"), F.collect_set("heavy_order").alias("heavy"))
-    )
-    pairs = (
-        baskets.select("products", F.posexplode("products").alias("place", "product_a"))
-        .select("product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b"))
-        .groupBy("product_a", "product_b")
-        .count()
+        .agg(F.count("*").alias("baskets"), F.sort_array(F.collect_set("heavy_basket")).alias("heavy"))
+        .where(F.col("baskets") >= min_baskets)
     )
-    frequent = products.where(F.col("baskets") >= min_baskets)
+
+    sightings = _ordinary_pairs(baskets)
+    if len(hot) >= min_baskets:
+        sightings = sightings.unionByName(_heavy_candidates(products, min_baskets))
+    pairs = sightings.groupBy("product_a", "product_b").agg(F.sum("ordinary").alias("ordinary"))
     for side in "ab":
-        figures = frequent.toDF(*(f"{column}_{side}" for column in frequent.columns))
+        figures = products.toDF(*(f"{column}_{side}" for column in products.columns))
         pairs = lookup(pairs, figures, f"product_{side}", "inner")
 
-    all_baskets = baskets.agg(F.count_if(F.col("heavy_order").isNull()) + F.count_distinct("heavy_order")).scalar()
+    all_baskets = baskets.agg(F.count_if(F.isnull("heavy_basket")) + F.count_distinct("heavy_basket")).scalar()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
-        pairs.withColumn("pair_baskets", F.col("count") + F.size(F.array_intersect("heavy_a", "heavy_b")))
+        pairs.withColumn("pair_baskets", F.col("ordinary") + F.size(F.array_intersect("heavy_a", "heavy_b")))
         .where(F.col("pair_baskets") >= min_baskets)
         .select(
             "product_a",
@@ -61,14 +64,32 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, *, min_baskets: in
     return pair_affinity(completed(shop.orders), shop.items, min_baskets)
 
 
-def _baskets(orders: DataFrame, items: DataFrame, set_aside: int) -> DataFrame:
-    """Sorted ``products`` per order. A ``heavy_order`` comes as one row per product, and so yields no pair."""
-    contents = items.select("order_id", "product_id").dropna()
-    hot = hot_keys(contents, "order_id")
-    is_heavy = F.col("order_id").isin(list(hot)[:set_aside])
+def _baskets(orders: DataFrame, contents: DataFrame, hot: HotKeys) -> DataFrame:
+    """Sorted ``products`` per order. A ``heavy_basket``, numbered from the heaviest, has a row per product."""
+    is_heavy = is_hot("order_id", hot)
+    place = F.array_position(F.lit(list(hot)).cast("array<bigint>"), F.col("order_id"))
     return (
         salted_join(contents, orders.select("order_id").distinct(), "order_id", "left_semi", hot)
         .groupBy("order_id", F.when(is_heavy, F.col("product_id")))
         .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        .select("products", F.when(is_heavy, F.col("order_id")).alias("heavy_order"))
+        .select("products", F.when(is_heavy, place).alias("heavy_basket"))
     )
+
+
+def _ordinary_pairs(baskets: DataFrame) -> DataFrame:
+    later_products = F.slice("products", F.col("place") + 2, F.size("products"))
+    firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    return firsts.select("product_a", F.explode(later_products).alias("product_b"), F.lit(1).alias("ordinary"))
+
+
+def _heavy_candidates(products: DataFrame, min_baskets: int) -> DataFrame:
+    """Pairs that may share ``min_baskets`` heavy baskets.
+
+    Such a pair still meets in the lightest of them after each product has dropped its ``min_baskets - 1``
+    heaviest, so the heaviest baskets of all are never paired up.
+    """
+    lighter = F.slice("heavy", F.lit(min_baskets), F.size("heavy"))
+    members = products.select(F.explode(lighter).alias("basket"), "product")
+    firsts = members.repartition(shuffle_partitions(products.sparkSession), "product").toDF("basket", "product_a")
+    met = lookup(firsts, members.toDF("basket", "product_b"), "basket", "inner")
+    return met.where("product_a < product_b").select("product_a", "product_b", F.lit(0).alias("ordinary"))

@@ -1,14 +1,12 @@
 """The three staging models, and ``Shop``, through which the other jobs read them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import COMPLETED
-from tillwise.functions.dates import month_of
 from tillwise.sources.raw import read_raw
 
 
@@ -21,31 +19,28 @@ class StagingModel:
         source: the raw table.
         required: the two columns that a row must have to be kept.
         renamed: analytical names by raw name.
-        derived: added columns, in terms of the analytical names.
+        derived: added columns, as SQL in terms of the analytical names.
     """
 
     name: str
     source: str
     required: tuple[str, str]
     renamed: Mapping[str, str]
-    derived: Callable[[], dict[str, Column]] = dict
+    derived: tuple[str, ...] = ()
 
-    def keeps(self) -> Column:
-        """Whether a raw row is staged."""
-        first, second = self.required
-        return F.col(first).isNotNull() & F.col(second).isNotNull()
+    @property
+    def condition(self) -> str:
+        """What a row must meet to be staged, as SQL."""
+        return " AND ".join(f"{column} IS NOT NULL" for column in self.required)
+
+    def shape(self, raw: DataFrame) -> DataFrame:
+        """All raw rows in the staged columns. Columns that the model does not know pass through."""
+        names = [f"{column} AS {self.renamed[column]}" if column in self.renamed else column for column in raw.columns]
+        return raw.selectExpr(*names).selectExpr("*", *self.derived)
 
     def stage(self, raw: DataFrame) -> DataFrame:
         """Stage raw rows, from a table or a stream."""
-        derived = [column.alias(name) for name, column in self.derived().items()]
-        return raw.where(self.keeps()).withColumnsRenamed(dict(self.renamed)).select("*", *derived)
-
-
-def _order_extras() -> dict[str, Column]:
-    return {
-        "order_month": month_of("order_date").cast("timestamp_ntz"),
-        "is_completed": F.col("status").eqNullSafe(COMPLETED),
-    }
+        return self.shape(raw.where(self.condition))
 
 
 CUSTOMERS = StagingModel(
@@ -59,7 +54,10 @@ ORDERS = StagingModel(
     source="raw_orders",
     required=("order_id", "customer_id"),
     renamed={"total": "order_total", "created_at": "order_date"},
-    derived=_order_extras,
+    derived=(
+        "CAST(trunc(DATE(order_date), 'month') AS TIMESTAMP_NTZ) AS order_month",
+        f"status <=> '{COMPLETED}' AS is_completed",
+    ),
 )
 ORDER_ITEMS = StagingModel(
     name="stg_order_items",
@@ -72,7 +70,7 @@ STAGING_MODELS = (CUSTOMERS, ORDERS, ORDER_ITEMS)
 
 def completed(orders: DataFrame) -> DataFrame:
     """The delivered orders. The test is on ``status`` itself, which Parquet can filter on."""
-    return orders.where(F.col("status") == COMPLETED)
+    return orders.where(f"status = '{COMPLETED}'")
 
 
 class Shop:
@@ -103,7 +101,7 @@ class Shop:
     @cached_property
     def dated_orders(self) -> DataFrame:
         """The staged orders that have a date."""
-        return self.orders.where(F.col("order_date").isNotNull())
+        return self.orders.where("order_date IS NOT NULL")
 
     @cached_property
     def items(self) -> DataFrame:

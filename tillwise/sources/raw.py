@@ -7,9 +7,9 @@ the raw tables were loaded into serves as a data folder too.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
-from tillwise.sources.folders import Folder
 from tillwise.sources.schemas import CORE_TABLES, RAW_SCHEMAS, require_schema
 from tillwise.sources.tables import Table
+from tillwise.storage import Folder
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

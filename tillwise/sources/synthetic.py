@@ -17,8 +17,9 @@ from tillwise.functions.dates import moment
 from tillwise.operators.joins import lookup
 from tillwise.operators.sampling import with_sample_flag
 from tillwise.operators.windows import SlicedWindow, row_number
-from tillwise.session import checkpointed, small_frame
+from tillwise.session import small_frame
 from tillwise.sources.schemas import RAW_SCHEMAS, raw_schema
+from tillwise.storage import materialized
 
 # The shape of the shop: shares in percent, and the most lines per order and units per line.
 STATUS_PERCENT = {COMPLETED: 75, CANCELLED: 10, OPEN: 10, RETURNED: 5}
@@ -76,7 +77,7 @@ def generate_orders(
     total is the sum of its items.
     """
     buyers, buyer_count = _numbered(customers.select("customer_id").dropna(), "customer_id", "buyer")
-    goods, goods_count = _numbered(products.where(F.col("preco") > 0).select("product_id", "preco"), "product_id", "good")
+    goods, goods_count = _numbered(products.where("preco > 0").select("product_id", "preco"), "product_id", "good")
     if not buyer_count or not goods_count:
         raise ValueError("Orders need at least one customer and one product with a price")
 
@@ -132,6 +133,6 @@ def _distinct_draws(count: Column, limit: int, seed: int) -> Column:
 
 def _numbered(rows: DataFrame, id_column: str, name: str) -> tuple[DataFrame, int]:
     """The rows numbered from 0 in the order of their ids, and how many there are."""
-    ranked = SlicedWindow(rows, [], [id_column]).with_columns(rows, **{name: row_number()})
-    numbered = checkpointed(ranked.withColumn(name, F.col(name) - 1))
+    ranked = SlicedWindow.over(rows, [id_column]).with_columns(**{name: row_number()}).rows
+    numbered = materialized(ranked.withColumn(name, F.col(name) - 1))
     return numbered, numbered.count()

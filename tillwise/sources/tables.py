@@ -7,7 +7,7 @@ read the table it replaces, and no file is ever overwritten or removed. One job
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
 from tillwise.session import small_frame
-from tillwise.sources.folders import Folder
+from tillwise.storage import Folder
 
 POINTERS = "_pointers"
+IS_REMOVAL = "_is_removal"
 # Upserts are kept beside the table and applied on reading. At this many, they are folded into it.
 MAX_PENDING_UPSERTS = 32
 # This many appended folders are merged into one, this many of those again, and so on.
@@ -112,8 +113,15 @@ class Table(Stored):
         self._switch_to(contents)
         return self._rows(contents)
 
+    def create_if_absent(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Give the table its first rows, unless it exists already."""
+        if not self.exists():
+            self.replace(first_rows())
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows, creating the table if need be."""
+        """Add rows, creating the table if need be. A streaming ``batch`` is added only once."""
+        if batch is not None and not self.lacks_batch(batch):
+            return
         contents = self._current() or Contents(_ddl(rows))
         folders, appends = [*contents.folders, self._write(rows)], contents.appends + 1
         merged_appends = APPENDS_PER_MERGE
@@ -125,15 +133,19 @@ class Table(Stored):
     def upsert(self, rows: DataFrame, key: str, cleared: DataFrame | None = None, batch: int | None = None) -> None:
         """Put ``rows`` in place of all rows that share a key with them or with ``cleared``.
 
-        Only the changed rows are written. Keys must not be null and should have few rows each.
+        Only the changed rows are written. Keys must not be null and should have few rows each. A row with
+        a true ``IS_REMOVAL`` column only clears its key. A streaming ``batch`` is applied only once.
         """
+        if batch is not None and not self.lacks_batch(batch):
+            return
+        changed = rows if IS_REMOVAL in rows.columns else rows.withColumn(IS_REMOVAL, F.lit(False))
         contents = self._current()
         if contents is None:
-            self.append(rows, batch)
+            self.append(changed.where(f"NOT {IS_REMOVAL}").drop(IS_REMOVAL), batch)
             return
-        changed = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
-            changed = changed.unionByName(cleared.select(key), allowMissingColumns=True)
+            removals = cleared.select(key, F.lit(True).alias(IS_REMOVAL))
+            changed = changed.unionByName(removals, allowMissingColumns=True)
         contents = replace(contents, key=key, upserts=[*contents.upserts, self._write(changed)], batch=batch)
         if len(contents.upserts) >= MAX_PENDING_UPSERTS:
             contents = replace(contents, folders=[self._write(self._rows(contents))], upserts=[])
@@ -181,7 +193,7 @@ class Table(Stored):
         return reduce(DataFrame.unionByName, scans, small_frame(self.folder.spark, [], contents.schema))
 
     def _with_upserts(self, rows: DataFrame, contents: Contents) -> DataFrame:
-        schema = f"{contents.schema}, _is_row boolean"
+        schema = f"{contents.schema}, {IS_REMOVAL} boolean"
         upserts = [
             self._scan(schema, [name]).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(contents.upserts)
         ]
@@ -190,7 +202,7 @@ class Table(Stored):
         if len(upserts) > 1:
             last_turn = F.max("_turn").over(Window.partitionBy(contents.key))
             changed = changed.withColumn("_last", last_turn).where(F.col("_turn") == F.col("_last"))
-        return changed.where("_is_row").select(*rows.columns).unionByName(untouched)
+        return changed.where(f"NOT {IS_REMOVAL}").select(*rows.columns).unionByName(untouched)
 
     def _scan(self, schema: str, names: list[str], base: str | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(schema)

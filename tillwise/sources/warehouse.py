@@ -7,8 +7,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
-from tillwise.sources.folders import Folder
 from tillwise.sources.tables import POINTERS, Contents, Stored, Table
+from tillwise.storage import Folder, scratch_folder
 
 TABLE, VIEW, ABSENT = "table", "view", "absent"
 
@@ -36,7 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, path) if path else Folder.scratch(spark)
+        self.folder = Folder(spark, path) if path else scratch_folder(spark)
 
     @property
     def path(self) -> str:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.changes import deciding_changes
 from tillwise.plans.staging.models import CUSTOMERS, Shop
-from tillwise.session import checkpointed
 from tillwise.sources.raw import stream_raw
+from tillwise.sources.tables import IS_REMOVAL
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.runner import once_into, run_stream
 
@@ -28,13 +28,11 @@ def stream_customers_upsert(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     customers = warehouse.table(LIVE_CUSTOMERS)
-    if not customers.exists():
-        customers.replace(Shop(spark, data_dir).customers.withColumn("change_id", F.lit(None).cast("bigint")))
+    customers.create_if_absent(lambda: Shop(spark, data_dir).customers.selectExpr("*", "bigint(NULL) AS change_id"))
 
     def merge(changed: DataFrame, batch: int) -> None:
-        changed = checkpointed(changed)
-        remaining = CUSTOMERS.stage(changed.where(~F.col("is_deleted"))).drop("changed_at", "is_deleted")
-        customers.upsert(remaining, "customer_id", cleared=changed, batch=batch)
+        edited = CUSTOMERS.shape(changed).withColumn(IS_REMOVAL, F.expr(f"is_deleted OR NOT ({CUSTOMERS.condition})"))
+        customers.upsert(edited.drop("changed_at", "is_deleted"), "customer_id", batch=batch)
 
     deciding = deciding_changes(stream_raw(spark, data_dir, "raw_customer_changes", files_per_batch), "customer_id")
     run_stream(deciding, warehouse.stream_checkpoint(LIVE_CUSTOMERS), once_into(customers, merge), every)

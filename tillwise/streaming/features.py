@@ -1,5 +1,7 @@
 """Churn features and scores that grow with each batch, without going back over a customer's history."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,11 @@ from tillwise.models.boosting import PROBABILITY, Boosting, with_probability
 from tillwise.plans.churn.features import customer_lines, features_as_of, order_aggregates, shop_features
 from tillwise.plans.churn.mart import CHURN_MODEL, MART_BOOSTING, train, with_risk
 from tillwise.plans.staging.models import ORDER_ITEMS, Shop
-from tillwise.session import checkpointed, concurrently
+from tillwise.session import side_by_side
 from tillwise.sources.raw import stream_raw
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import cached
 from tillwise.streaming.orders import order_stream
 from tillwise.streaming.runner import of_same_customers, run_stream, within_id_range
 
@@ -42,23 +45,22 @@ def stream_customer_items(
         warehouse.table(f"{LIVE_CUSTOMER_ITEMS}_{part}") for part in ("products", "orders", "items")
     )
 
+    def new_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+        if not seen_orders.exists():
+            return customer_lines(orders, items)
+        all_items = items.unionByName(within_id_range(seen_items.read(), orders, "order_id"))
+        earlier_orders = within_id_range(seen_orders.read(), items, "order_id")
+        return customer_lines(orders, all_items).unionByName(customer_lines(earlier_orders, items))
+
     def update(arrivals: DataFrame, batch: int) -> None:
         is_order = F.col("customer_id").isNotNull()
         orders = arrivals.where(is_order).select("order_id", "customer_id")
         items = arrivals.where(~is_order).drop("customer_id")
-        additions = [(seen_orders, orders), (seen_items, items)]
         if owned.lacks_batch(batch):
-            lines = customer_lines(orders, items)
-            if seen_orders.exists():
-                late_orders = customer_lines(orders, within_id_range(seen_items.read(), orders, "order_id"))
-                late_items = customer_lines(within_id_range(seen_orders.read(), items, "order_id"), items)
-                lines = lines.unionByName(late_orders).unionByName(late_items)
-            purchases = _purchases(lines, owned)
-            if totals.lacks_batch(batch):
+            with _purchases(new_lines(orders, items), owned) as purchases:
                 totals.upsert(_added_to_stored(_item_increments(purchases), totals), "customer_id", batch=batch)
-            owned.append(purchases.where("is_first").select(*_PURCHASE), batch)
-        due = [(table, rows) for table, rows in additions if table.lacks_batch(batch)]
-        concurrently(spark, lambda addition: addition[0].append(addition[1], batch), due)
+                owned.append(purchases.where("is_first").select(*_PURCHASE), batch)
+        side_by_side(spark, lambda: seen_orders.append(orders, batch), lambda: seen_items.append(items, batch))
 
     orders = order_stream(spark, data_dir, files_per_batch).select("order_id", "customer_id")
     items = ORDER_ITEMS.stage(stream_raw(spark, data_dir, ORDER_ITEMS.source, files_per_batch))
@@ -89,17 +91,16 @@ def stream_churn_scores(
         if not owned.lacks_batch(batch):
             return
         shop = Shop(orders.sparkSession, data_dir)
-        purchases = _purchases(customer_lines(orders, within_id_range(shop.items, orders, "order_id")), owned)
-        increments = orders.groupBy("customer_id").agg(*order_aggregates())
-        increments = increments.join(_item_increments(purchases), "customer_id", "left")
-        updated = checkpointed(_added_to_stored(increments, totals))
-        if scores.lacks_batch(batch):
-            accounts = of_same_customers(shop.customers.select("customer_id", "signup_date"), updated)
-            features = features_as_of(updated.join(accounts, "customer_id"), as_of)
-            scores.upsert(with_risk(model, features), "customer_id", batch=batch)
-        if totals.lacks_batch(batch):
-            totals.upsert(updated, "customer_id", batch=batch)
-        owned.append(purchases.where("is_first").select(*_PURCHASE), batch)
+        lines = customer_lines(orders, within_id_range(shop.items, orders, "order_id"))
+        accounts = of_same_customers(shop.customers.select("customer_id", "signup_date"), orders)
+        order_increments = orders.groupBy("customer_id").agg(*order_aggregates())
+        with _purchases(lines, owned) as purchases:
+            increments = order_increments.join(_item_increments(purchases), "customer_id", "left")
+            with cached(_added_to_stored(increments, totals)) as updated:
+                features = features_as_of(updated.join(accounts, "customer_id"), as_of)
+                scores.upsert(with_risk(model, features), "customer_id", batch=batch)
+                totals.upsert(updated, "customer_id", batch=batch)
+            owned.append(purchases.where("is_first").select(*_PURCHASE), batch)
 
     orders = order_stream(spark, data_dir, files_per_batch).drop("order_month", "is_completed")
     run_stream(orders, warehouse.stream_checkpoint(LIVE_CHURN_SCORES), update, every)
@@ -132,15 +133,18 @@ def stream_churn_scoring(
     )
 
 
-def _purchases(lines: DataFrame, owned: Table) -> DataFrame:
+@contextmanager
+def _purchases(lines: DataFrame, owned: Table) -> Iterator[DataFrame]:
     """A batch's lines per customer and product; ``is_first`` if the customer never bought it before."""
-    purchases = lines.groupBy(*_PURCHASE).agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
-    purchases = checkpointed(purchases.withColumn("is_first", F.col("product_id").isNotNull()))
-    if not owned.exists():
-        return purchases
-    earlier = of_same_customers(owned.read(), purchases).withColumn("is_owned", F.lit(True))
-    is_first = F.col("is_first") & F.col("is_owned").isNull()
-    return checkpointed(purchases.join(earlier, _PURCHASE, "left").withColumn("is_first", is_first).drop("is_owned"))
+    summed = lines.groupBy(*_PURCHASE).agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
+    with cached(summed.withColumn("is_first", F.isnotnull("product_id"))) as purchases:
+        if not owned.exists():
+            yield purchases
+            return
+        earlier = of_same_customers(owned.read(), purchases).withColumn("is_owned", F.lit(True))
+        is_first = F.col("is_first") & F.isnull("is_owned")
+        with cached(purchases.join(earlier, _PURCHASE, "left").withColumn("is_first", is_first)) as compared:
+            yield compared
 
 
 def _item_increments(purchases: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running a stream into warehouse tables exactly once.
 
-After a stop Spark replays the last batch. Every table records the latest batch that it includes, so
-a replay is skipped by the tables that already have it. A batch that writes several tables writes the
+After a stop Spark replays the last batch. Every table records the latest batch that it includes, and
+ignores a write for a batch that it already has. A batch that writes several tables writes the
 ones that it also reads last; the earlier steps of a replay therefore see what they saw the first time.
 """
 
