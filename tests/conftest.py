@@ -50,7 +50,7 @@ def small_shop() -> str:
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
-    """A sample data set with enough customers to judge a model by."""
+    """A sample data set with enough customers to test a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

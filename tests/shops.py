@@ -139,7 +139,8 @@ class _OddShop:
         email = self.odd(self.random.choice(["shared@example.com", f"buyer{number}@example.com"]), _ODD_EMAILS)
         state = self.odd(self.random.choice(["SP", "SP", "SP", "RJ"]), _ODD_STATES)
         signup = self.odd(days_ago((number or 0) % 700), [*_ODD_TIMES, datetime(1970, 1, 1)])
-        return number, self.odd("Buyer", [None, 'A "B"\nC']), email, "City", state, signup, self.odd(True, [False, None])
+        name = self.odd("Buyer", [None, 'A "B"\nC'])
+        return number, name, email, "City", state, signup, self.odd(True, [False, None])
 
     def order(self, number: int | None) -> tuple:
         status = self.odd(self.random.choice([*STATUSES, *[COMPLETED] * 6]), _ODD_STATUSES)

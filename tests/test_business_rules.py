@@ -70,7 +70,8 @@ def test_every_pair_of_scores_has_its_segment(spark):
 
 
 def test_risk_bands_include_their_upper_edge(spark):
-    bands = {0.0: None, 1e-9: "Baixo Risco", 0.3: "Baixo Risco", 0.6: "Medio Risco", 0.61: "Alto Risco", 1: "Alto Risco"}
+    low, medium, high = "Baixo Risco", "Medio Risco", "Alto Risco"
+    bands = {0.0: None, 1e-9: low, 0.3: low, 0.31: medium, 0.6: medium, 0.61: high, 1.0: high}
     rows = small_frame(spark, [(probability,) for probability in bands], "p double")
     assert dict(rows.select("p", risk_band("p")).collect()) == bands
 

@@ -65,9 +65,11 @@ def test_one_class_is_refused(spark, make_shop):
         mart_churn(spark, make_shop(raw_customers=[customer(number) for number in range(9)]))
 
 
-def test_model_without_the_absence_is_judged_on_a_fifth_of_each_class(spread_spark, odd_shop, warehouse_dir):
+def test_model_without_the_absence_is_tested_on_a_fifth_of_each_class(spread_spark, odd_shop, warehouse_dir):
     honest = tuple(name for name in FEATURES if name != ABSENCE)
-    trained = churn_model_train(spread_spark, odd_shop, warehouse_dir=warehouse_dir, features=honest, boosting=FEW_TREES)
+    trained = churn_model_train(
+        spread_spark, odd_shop, warehouse_dir=warehouse_dir, features=honest, boosting=FEW_TREES
+    )
     report, sizes = by_key(trained, "label"), Counter(run_sql(LABELS, odd_shop)["is_churned"].to_pylist())
     for label, size in sizes.items():
         assert (report[str(label)]["customers"], report[str(label)]["support"]) == (size, round(size / 5))

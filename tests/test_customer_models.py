@@ -29,8 +29,8 @@ def k_means_cost(points: np.ndarray, seed: int) -> float:
 
 
 def log_odds_of_leaving(row: dict, r, alpha, a, b) -> float:
-    x = row["repeat_days"]
-    return log(a / (b + x - 1)) + (r + x) * log((alpha + row["age_days"]) / (alpha + row["span_days"])) if x else -np.inf
+    x, span, age = row["repeat_days"], row["span_days"], row["age_days"]
+    return log(a / (b + x - 1)) + (r + x) * log((alpha + age) / (alpha + span)) if x else -np.inf
 
 
 def log_likelihood(row: dict, r, alpha, a, b) -> float:
@@ -50,12 +50,13 @@ def test_clusters_are_a_good_and_settled_k_means_grouping(spark, medium_shop):
     sizes, distances = np.bincount(groups).tolist(), distances_to_means(points, groups)
     assert len(sizes) == 6 and sizes == sorted(sizes, reverse=True)
     assert (distances.argmin(1) == groups).mean() >= 0.99
-    assert distances[np.arange(len(groups)), groups].sum() <= 1.1 * min(k_means_cost(points, seed) for seed in range(10))
+    best_cost = min(k_means_cost(points, seed) for seed in range(10))
+    assert distances[np.arange(len(groups)), groups].sum() <= 1.1 * best_cost
 
 
 def test_few_distinct_buyers_give_few_clusters(spark, make_shop):
-    totals = {1: 10, 2: 50, 3: 50, 4: 900}
-    clusters = rfm_clusters(spark, make_shop(raw_orders=[order(1, buyer, total=total) for buyer, total in totals.items()]))
+    orders = [order(1, buyer, total=total) for buyer, total in {1: 10, 2: 50, 3: 50, 4: 900}.items()]
+    clusters = rfm_clusters(spark, make_shop(raw_orders=orders))
     assert dict(clusters.select("customer_id", "cluster_id").collect()) == {2: 1, 3: 1, 1: 2, 4: 3}
 
 

@@ -1,4 +1,4 @@
-"""Forecasts of next month's churn, judged on months and folds that the models did not learn from."""
+"""Forecasts of next month's churn, tested on months and folds that the models did not learn from."""
 
 from dataclasses import replace
 from datetime import datetime

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, rows_of
 from tillwise.operators.joins import as_of_join, lookup, salted_join
 from tillwise.operators.lines import weighted_lines
-from tillwise.operators.skew import hot_keys
+from tillwise.operators.skew import hot_keys, with_serial
 from tillwise.session import fits_broadcast
 
 
@@ -31,12 +31,21 @@ def test_lookup_equals_a_plain_join(spread_spark, how):
     assert_same(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
-def test_lookup_spreads_hot_keys_when_it_cannot_broadcast(spread_spark):
-    joined = lookup(skewed(spread_spark, 60_000), dimension(spread_spark), "key")
+@pytest.mark.parametrize("columns", [["key", "value"], ["key"]], ids=["different rows", "exact copies"])
+def test_lookup_spreads_hot_keys_when_it_cannot_broadcast(spread_spark, columns):
+    joined = lookup(skewed(spread_spark, 60_000).coalesce(1).select(*columns), dimension(spread_spark), "key")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.45 * sum(sizes)
 
 
+def test_serial_numbers_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    def numbered(ids):
+        rows = ids.selectExpr("nullif(id % 3, 0) AS a", "nullif(id % 4, 0) AS b", "id % 5 > 0 AS needed")
+        return with_serial(rows, F.col("needed")).where("needed")
+
+    assert_same(numbered(spark.range(0, 500, 1, 1)), numbered(spark.range(499, -1, -1, 1)))
+
+
 def test_only_a_table_within_the_threshold_counts_as_small(spark, spread_spark):
     assert fits_broadcast(dimension(spark))
     assert not fits_broadcast(spark.range(10**9))

@@ -13,6 +13,7 @@ from tillwise.plans.admin.lifecycle import (
     list_unused_folders,
     query_warehouse,
     raw_load_replace,
+    register_in_catalog,
     reset_warehouse,
     warehouse_check,
 )
@@ -69,6 +70,14 @@ def test_sql_sees_tables_and_staging_views(loaded):
     assert staged == complete > 0
 
 
+def test_catalog_views_follow_the_published_tables(spark, warehouse_dir):
+    mart = Warehouse(spark, warehouse_dir).table("mart_rfm")
+    for size in (2, 3):
+        mart.replace(spark.range(size))
+        register_in_catalog(spark, warehouse_dir=warehouse_dir, database="dashboard")
+        assert spark.newSession().table("dashboard.mart_rfm").count() == size
+
+
 def test_reset_drops_each_object_by_its_kind_and_spares_other_tables(loaded):
     staging_layer_build(loaded.spark, loaded.path)
     loaded.table("notes").replace(loaded.spark.range(3))

@@ -6,6 +6,7 @@ from tillwise.plans.admin.lifecycle import (
     list_unused_folders,
     query_warehouse,
     raw_load_replace,
+    register_in_catalog,
     reset_warehouse,
     warehouse_check,
 )
@@ -98,6 +99,7 @@ JOBS_BY_SUBJECT = {
         analytics_full_run,
         run_against_database,
         query_warehouse,
+        register_in_catalog,
         list_unused_folders,
     ),
     "Staging": (

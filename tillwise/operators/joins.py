@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.skew import HotKeys, hot_keys, salt_count, scatter
+from tillwise.operators.skew import HotKeys, hot_keys, salt_count, with_serial
 from tillwise.operators.windows import SlicedWindow, last_known
 from tillwise.session import fits_broadcast
 
@@ -73,8 +73,13 @@ def as_of_join(
 
 
 def _salted(rows: DataFrame, key: str, spread: HotKeys, copied: HotKeys) -> DataFrame:
-    own_salt = F.pmod(scatter(rows), salt_count(key, spread)) if spread else F.lit(0)
-    salted = rows.withColumn("_salt", own_salt)
-    if not copied:
-        return salted
-    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + salt_count(key, copied) - 1)))
+    """Add ``_salt``. The rows of a ``spread`` key take its salts in turn; those of a ``copied`` key take all."""
+    if spread:
+        numbered = with_serial(rows.withColumn("_salts", salt_count(key, spread)), F.col("_salts") > 1)
+        salted = numbered.select(*rows.columns, F.expr("int(_serial % _salts) AS _salt"))
+    else:
+        salted = rows.withColumn("_salt", F.lit(0))
+    if copied:
+        last_salt = F.col("_salt") + salt_count(key, copied) - 1
+        salted = salted.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
+    return salted

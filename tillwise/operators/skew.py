@@ -63,9 +63,11 @@ def salt_count(key: str, hot: HotKeys) -> Column:
     return count.otherwise(1)
 
 
-def scatter(rows: DataFrame) -> Column:
-    """A hash that sets rows apart, even exact copies in different partitions.
+def with_serial(rows: DataFrame, needed: Column) -> DataFrame:
+    """Add ``_serial``, a running number that tells even exact copies of a row apart.
 
-    Unlike ``rand()`` it does not depend on row order, so a retried task sends each row the same way.
+    Like Spark's own ``repartition(n)``, and unlike ``rand()``, this is safe when a task is retried: the
+    rows for which the number is ``needed`` are put in a fixed order within their partition first.
     """
-    return F.hash(F.spark_partition_id(), *rows.columns)
+    fixed_order = [F.when(needed, key) for key in (F.xxhash64(*rows.columns), F.struct(*rows.columns))]
+    return rows.sortWithinPartitions(*fixed_order).withColumn("_serial", F.monotonically_increasing_id())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import or_zero
 from tillwise.functions.ordering import Order, sort_key
-from tillwise.operators.skew import HotKeys, is_hot, scatter
+from tillwise.operators.skew import HotKeys, is_hot, with_serial
 from tillwise.storage import materialized
 
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -104,16 +104,16 @@ class SlicedWindow:
 
     @classmethod
     def over(cls, rows: DataFrame, order: Order, by: Sequence[str] = ()) -> "SlicedWindow":
-        """A window over the whole table, or over a few non-null groups, all of which are cut."""
+        """A window over the whole table or a few non-null groups, all of them cut. The order needs few ties."""
         return cls(_cut(rows, [*by, *order]), by, order)
 
     @classmethod
     def per_key(cls, rows: DataFrame, key: str, order: Order, hot: HotKeys) -> "SlicedWindow":
-        """A window over any number of groups, of which only the ``hot`` ones are cut."""
+        """A window over any number of groups. Only the ``hot`` ones are cut, if need be between rows that tie."""
         if not hot:
             return cls(rows, [key], order)
         is_large = is_hot(key, hot)
-        large = _cut(rows.where(is_large), [key, *order])
+        large = _cut(with_serial(rows.where(is_large), F.lit(True)), [key, *order, "_serial"])
         return cls(large.unionByName(rows.where(~is_large), allowMissingColumns=True), [key], order)
 
     @property
@@ -150,9 +150,8 @@ class SlicedWindow:
 
 
 def _cut(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``_slice``, which never falls along the order. Rows that tie may lie in different slices.
+    """Add ``_slice``, which never falls along the order.
 
     Spark draws new range bounds on every evaluation, so the result is stored before it is read twice.
     """
-    ranged = rows.withColumn("_scatter", scatter(rows)).repartitionByRange(*order, "_scatter")
-    return materialized(ranged.select(*rows.columns, F.spark_partition_id().alias("_slice")))
+    return materialized(rows.repartitionByRange(*order).drop("_serial").withColumn("_slice", F.spark_partition_id()))

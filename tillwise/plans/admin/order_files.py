@@ -1,6 +1,6 @@
 """Ingest the order files that stores send in: unquoted comma-separated lines in the raw order columns.
 
-Spark's CSV reader is too forgiving for this: it rounds a third decimal and accepts signs and other date
+Spark's CSV reader is too forgiving for this: it accepts a third decimal, plus signs and other date
 forms. Each field is therefore matched against its exact form before it is cast.
 """
 

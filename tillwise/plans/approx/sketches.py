@@ -78,7 +78,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     monthly = (
         completed(Shop(spark, data_dir).orders)
         .where(F.col("order_total").isNotNull())
-        .groupBy(month_of("order_date").alias("month"))
+        .groupBy(month_of("order_date").alias("month"), _merge_task())
         .agg(F.kll_sketch_agg_bigint((F.col("order_total") * 100).cast("bigint"), KLL_SIZE).alias("cents"))
     )
 
@@ -98,7 +98,7 @@ def frequent_ids(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The ids whose estimated count is at least ``min_share`` of the rows, without a shuffle by id."""
     sketches = (
         rows.where(F.col(column).isNotNull())
-        .groupBy((F.spark_partition_id() % MERGE_TASKS).alias("merge_task"))
+        .groupBy(_merge_task())
         .agg(
             F.count("*").alias("rows"),
             F.call_function("approx_top_k_accumulate", F.col(column), F.lit(TRACKED_IDS)).alias("sketch"),
@@ -125,3 +125,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, *, min_share: float
         "customer": frequent_ids(shop.orders, "customer_id", min_share),
     }
     return labelled_union("dimension", dimensions)
+
+
+def _merge_task() -> Column:
+    return (F.spark_partition_id() % MERGE_TASKS).alias("merge_task")

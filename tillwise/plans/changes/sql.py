@@ -36,7 +36,8 @@ FROM both_sides GROUP BY order_month
 """
 
 _PROFILE_EVENTS = f"""
-SELECT customer_id, NULL::TIMESTAMP AS changed_at, {_PROFILE} AS profile FROM raw_customers WHERE customer_id IS NOT NULL
+SELECT customer_id, NULL::TIMESTAMP AS changed_at, {_PROFILE} AS profile
+FROM raw_customers WHERE customer_id IS NOT NULL
 UNION ALL
 SELECT customer_id, changed_at, if(is_deleted, NULL, {_PROFILE}) FROM raw_customer_changes
 QUALIFY row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY change_id DESC) = 1

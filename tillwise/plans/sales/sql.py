@@ -60,7 +60,8 @@ PRODUCT_PAIR_AFFINITY = f"""
 WITH {STAGED},
 contents AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets
-    FROM (SELECT DISTINCT order_id, product_id FROM delivered JOIN items USING (order_id) WHERE product_id IS NOT NULL)),
+    FROM (SELECT DISTINCT order_id, product_id FROM delivered JOIN items USING (order_id)
+          WHERE product_id IS NOT NULL)),
 pairs AS (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_baskets,
            a.baskets AS baskets_a, b.baskets AS baskets_b

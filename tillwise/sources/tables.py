@@ -162,6 +162,12 @@ class Table(Stored):
         kept = {value: contents.partitions[value] for value in contents.partitions.keys() - set(cleared)}
         self._switch_to(replace(contents, partitions=kept | dict.fromkeys(written, folder)))
 
+    def location(self) -> str | None:
+        """The folder of plain Parquet files that is the table, or None if the table is in several parts."""
+        contents = self._required()
+        is_plain = len(contents.folders) == 1 and not contents.upserts
+        return (self.folder / contents.folders[0]).path if is_plain else None
+
     def partitions(self) -> list[str]:
         """The values of the partitions that hold rows."""
         return sorted((self._current() or Contents()).partitions)

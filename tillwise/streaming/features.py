@@ -19,7 +19,7 @@ from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import cached
 from tillwise.streaming.orders import order_stream
-from tillwise.streaming.runner import of_same_customers, run_stream, within_id_range
+from tillwise.streaming.runner import run_stream, sharing_key, within_id_range
 
 LIVE_CUSTOMER_ITEMS = "live_customer_items"
 LIVE_CHURN_SCORES = "live_churn_scores"
@@ -92,10 +92,10 @@ def stream_churn_scores(
             return
         shop = Shop(orders.sparkSession, data_dir)
         lines = customer_lines(orders, within_id_range(shop.items, orders, "order_id"))
-        accounts = of_same_customers(shop.customers.select("customer_id", "signup_date"), orders)
+        accounts = sharing_key(shop.customers.select("customer_id", "signup_date"), orders, "customer_id")
         order_increments = orders.groupBy("customer_id").agg(*order_aggregates())
         with _purchases(lines, owned) as purchases:
-            increments = order_increments.join(_item_increments(purchases), "customer_id", "left")
+            increments = order_increments.unionByName(_item_increments(purchases), allowMissingColumns=True)
             with cached(_added_to_stored(increments, totals)) as updated:
                 features = features_as_of(updated.join(accounts, "customer_id"), as_of)
                 scores.upsert(with_risk(model, features), "customer_id", batch=batch)
@@ -141,7 +141,7 @@ def _purchases(lines: DataFrame, owned: Table) -> Iterator[DataFrame]:
         if not owned.exists():
             yield purchases
             return
-        earlier = of_same_customers(owned.read(), purchases).withColumn("is_owned", F.lit(True))
+        earlier = sharing_key(owned.read(), purchases, "customer_id").withColumn("is_owned", F.lit(True))
         is_first = F.col("is_first") & F.isnull("is_owned")
         with cached(purchases.join(earlier, _PURCHASE, "left").withColumn("is_first", is_first)) as compared:
             yield compared
@@ -157,10 +157,10 @@ def _item_increments(purchases: DataFrame) -> DataFrame:
 
 def _added_to_stored(increments: DataFrame, totals: Table) -> DataFrame:
     """The new totals of the customers among ``increments``. Every column adds up, except the latest date."""
-    if not totals.exists():
-        return increments
     merged = [
         (F.max(name) if name == "last_order_date" else F.sum(name)).cast(data_type).alias(name)
         for name, data_type in increments.drop("customer_id").dtypes
     ]
-    return increments.unionByName(of_same_customers(totals.read(), increments)).groupBy("customer_id").agg(*merged)
+    if totals.exists():
+        increments = increments.unionByName(sharing_key(totals.read(), increments, "customer_id"))
+    return increments.groupBy("customer_id").agg(*merged)

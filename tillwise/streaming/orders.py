@@ -11,7 +11,7 @@ from tillwise.plans.sales.orders import outcome_aggregates
 from tillwise.plans.staging.models import ORDERS
 from tillwise.sources.raw import stream_raw
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.runner import once_into, run_stream, upsert_into, within_id_range
+from tillwise.streaming.runner import once_into, run_stream, sharing_key, upsert_into, within_id_range
 
 LIVE_ORDERS = "live_orders"
 LIVE_RFM_TOTALS = "live_rfm_totals"
@@ -38,7 +38,8 @@ def stream_stg_orders(
     def append_unseen(orders: DataFrame, batch: int) -> None:
         unseen = orders.distinct()
         if staged.exists():
-            unseen = unseen.subtract(within_id_range(staged.read(), orders, "order_id"))
+            nearby = within_id_range(staged.read(), orders, "order_id")
+            unseen = unseen.subtract(sharing_key(nearby, orders, "order_id"))
         staged.append(unseen, batch)
 
     orders = order_stream(spark, data_dir, files_per_batch)

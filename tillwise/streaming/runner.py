@@ -51,6 +51,6 @@ def within_id_range(stored: DataFrame, arrivals: DataFrame, column: str) -> Data
     return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
-def of_same_customers(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows of the customers among the arrivals; a small batch does not shuffle the table."""
-    return lookup(stored, arrivals.select("customer_id").distinct(), "customer_id", "left_semi")
+def sharing_key(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is among the arrivals. A small batch does not shuffle the table."""
+    return lookup(stored, arrivals.select(key).distinct(), key, "left_semi").select(*stored.columns)

@@ -14,7 +14,7 @@ from tillwise.functions.dates import day_of, moment
 from tillwise.functions.numbers import money_total
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.orders import order_stream
-from tillwise.streaming.runner import of_same_customers, once_into, run_stream
+from tillwise.streaming.runner import once_into, run_stream, sharing_key
 
 LIVE_SPELLS = "live_activity_spells"
 
@@ -75,7 +75,7 @@ def stream_churn_episodes(
     def update_spells(orders: DataFrame, batch: int) -> None:
         pieces = spell_pieces(orders, gap)
         if spells.exists():
-            pieces = pieces.unionByName(of_same_customers(spells.read(), orders))
+            pieces = pieces.unionByName(sharing_key(spells.read(), orders, "customer_id"))
         spells.upsert(merge_spells(pieces, gap), "customer_id", batch=batch)
 
     dated = order_stream(spark, data_dir, files_per_batch).dropna(subset="order_date")
