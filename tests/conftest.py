@@ -26,8 +26,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={folder / 'derby.log'}",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
     }
     return build_session("local[*]", settings)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from statistics import fmean
 
 import numpy as np
@@ -26,7 +27,7 @@ from tillwise.plans.churn.forecast import (
 from tillwise.plans.churn.sql import CHURN_TRAINING_SNAPSHOTS
 from tillwise.plans.staging.models import Shop
 from tillwise.plans.staging.sql import STAGED
-from tillwise.session import small_frame
+from tillwise.session import concurrently, small_frame
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -43,15 +44,33 @@ def december(medium_shop):
     return snapshot(medium_shop, "2025-12-01")
 
 
-def test_forecast_holds_up_in_the_following_month(spark, medium_shop, warehouse_dir, december):
-    forecast = churn_forward_model(spark, medium_shop, warehouse_dir=warehouse_dir).toArrow()
+@pytest.fixture(scope="module")
+def warehouse(spark) -> Warehouse:
+    return Warehouse(spark)
+
+
+@pytest.fixture(scope="module")
+def results(spark, spread_spark, medium_shop, warehouse):
+    """The result of each job that trains. Training on so few rows mostly waits, so they run together."""
+    runs = [
+        partial(churn_forward_model, spark, warehouse_dir=warehouse.path),
+        partial(churn_model_tuning, spark, warehouse_dir=warehouse.path),
+        partial(churn_band_calibration, spark),
+        partial(churn_reason_codes, spark),
+        partial(churn_revenue_at_risk, spread_spark),
+    ]
+    return dict(concurrently(spark, lambda run: (run.func, run(medium_shop).toArrow()), runs))
+
+
+def test_forecast_holds_up_in_the_following_month(results, medium_shop, warehouse, december):
+    forecast = results[churn_forward_model]
     facts = ["customer_id", "will_churn", ABSENCE]
     assert_same(forecast.select(facts), december.select(facts))
     scored = rows_of(forecast)
     assert pairwise_auc(scored, "churn_probability", "will_churn") >= pairwise_auc(scored, ABSENCE, "will_churn") - 0.03
     training_rate = mean_of(rows_of(snapshot(medium_shop, "2025-11-01")), "will_churn")
     assert mean_of(scored, "churn_probability") == pytest.approx(training_rate, abs=0.1)
-    assert Warehouse(spark, warehouse_dir).model(FORECAST_MODEL).exists()
+    assert warehouse.model(FORECAST_MODEL).exists()
 
 
 def test_orders_from_the_cutoff_on_change_no_probability(spark, make_shop):
@@ -64,8 +83,8 @@ def test_orders_from_the_cutoff_on_change_no_probability(spark, make_shop):
     assert_same(with_future, without_future)
 
 
-def test_bands_mean_what_they_say(spark, medium_shop, december):
-    bands = rows_of(churn_band_calibration(spark, medium_shop))
+def test_bands_mean_what_they_say(results, december):
+    bands = rows_of(results[churn_band_calibration])
     assert sum(band["customers"] for band in bands) == bands[0]["all_customers"] == december.num_rows
     assert sum(band["churners"] for band in bands) == sum(december["will_churn"].to_pylist())
     large = [band for band in bands if band["customers"] >= 200]
@@ -82,20 +101,20 @@ def test_empty_band_is_listed_and_probability_zero_has_no_band(spark):
     ]
 
 
-def test_tuning_saves_the_depth_with_the_best_mean_auc(spark, medium_shop, warehouse_dir, december):
-    trials = churn_model_tuning(spark, medium_shop, warehouse_dir=warehouse_dir).toArrow().to_pandas()
+def test_tuning_saves_the_depth_with_the_best_mean_auc(results, warehouse, december):
+    trials = results[churn_model_tuning].to_pandas()
     depths = trials.groupby("max_depth")
     assert depths.fold.agg(list).to_dict() == dict.fromkeys((2, 4, 6), [1, 2, 3])
     assert set(depths.fold_customers.sum()) == set(trials.customers) == {december.num_rows}
     assert trials.fold_churners.max() - trials.fold_churners.min() <= 1
     assert np.allclose(trials.mean_auc, depths.auc.transform("mean"))
     assert trials.mean_auc.max() >= pairwise_auc(rows_of(december), ABSENCE, "will_churn") - 0.03
-    saved = Warehouse(spark, warehouse_dir).model(TUNED_MODEL).load().stages[-1]
+    saved = warehouse.model(TUNED_MODEL).load().stages[-1]
     assert set(trials.max_depth[trials.is_best]) == {depths.auc.mean().idxmax()} == {saved.getMaxDepth()}
 
 
-def test_revenue_at_risk_ranks_recent_revenue_times_risk(spread_spark, medium_shop, december):
-    ranked = rows_of(churn_revenue_at_risk(spread_spark, medium_shop).toArrow().sort_by("risk_rank"))
+def test_revenue_at_risk_ranks_recent_revenue_times_risk(results, medium_shop, december):
+    ranked = rows_of(results[churn_revenue_at_risk].sort_by("risk_rank"))
     recent = "sum(order_total) FILTER (is_completed AND order_date >= '2025-10-03')"
     buyers = f"""
         WITH {STAGED} SELECT customer_id, greatest({recent}, 0) AS revenue, max(order_date) < '2025-12-01' AS absent
@@ -112,8 +131,8 @@ def test_revenue_at_risk_ranks_recent_revenue_times_risk(spread_spark, medium_sh
     assert mean_of(ranked, "churn_probability") == pytest.approx(mean_of(rows_of(december), "will_churn"), abs=0.1)
 
 
-def test_each_high_risk_customer_gets_three_reasons_in_order_of_effect(spark, medium_shop):
-    reasons = churn_reason_codes(spark, medium_shop).toArrow().sort_by("reason_rank").to_pandas()
+def test_each_high_risk_customer_gets_three_reasons_in_order_of_effect(results):
+    reasons = results[churn_reason_codes].sort_by("reason_rank").to_pandas()
     assert reasons.churn_probability.min() > 0.6
     for _, listed in reasons.groupby("customer_id"):
         assert list(listed.reason_rank) == [1, 2, 3]

@@ -12,6 +12,7 @@ from tillwise.sources.raw import read_raw
 from tillwise.sources.schemas import raw_schema
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialized
 
 INGESTED_ORDERS = "store_orders"
 REJECTED_LINES = "store_orders_quarantine"
@@ -54,8 +55,10 @@ def order_export_ingest(spark: SparkSession, data_dir: str, *, warehouse_dir: st
     Lines are known by ``line_id``, so loading a file again adds nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    parsed = parse_order_lines(read_raw(spark, data_dir, "raw_order_export"))
     is_valid = F.col("reject_reason").isNull()
+    lines = parse_order_lines(read_raw(spark, data_dir, "raw_order_export"))
+    # Stored so that a line is parsed once, not again for each output and for each test in its filter.
+    parsed = materialized(lines.withColumn("line", F.when(~is_valid, F.col("line"))))
     outputs = [
         (warehouse.table(INGESTED_ORDERS), parsed.where(is_valid).drop("line", "reject_reason")),
         (warehouse.table(REJECTED_LINES), parsed.where(~is_valid).drop(*raw_schema("raw_orders").names)),

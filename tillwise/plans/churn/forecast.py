@@ -210,10 +210,10 @@ def churn_reason_codes(
     stayers = forecast.learned_from.where(F.col(OUTCOME) == 0)
     medians = stayers.approxQuantile(list(FEATURES), [0.5], 1e-4)
     typical = {feature: median for feature, (median,) in zip(FEATURES, medians, strict=True)}
-    at_risk = forecast.scored.where(risk_band(PROBABILITY) == HIGH_RISK).select("customer_id", PROBABILITY, *FEATURES)
+    scored = materialized(forecast.scored.select("customer_id", PROBABILITY, *FEATURES))
     by_effect = Window.partitionBy("customer_id").orderBy(F.desc("probability_increase"), "feature")
     return (
-        feature_effects(forecast.model, materialized(at_risk), typical)
+        feature_effects(forecast.model, scored.where(risk_band(PROBABILITY) == HIGH_RISK), typical)
         .withColumn("reason_rank", F.row_number().over(by_effect))
         .where(F.col("reason_rank") <= reasons)
         .withColumn("raises_risk", F.col("probability_increase") > 0)

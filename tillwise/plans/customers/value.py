@@ -71,7 +71,8 @@ def winback_targets(
 def _top_categories(shop: Shop, customers: DataFrame) -> DataFrame:
     """The category on the most completed lines of each customer; ties go to the first by name."""
     orders = lookup(completed(shop.orders).select("order_id", "customer_id"), customers, "customer_id", "left_semi")
-    lines = weighted_lines(orders, shop.items.select("order_id", "product_id"))
+    # Once stored, these orders have a known size, and if they are few the items are not shuffled to meet them.
+    lines = weighted_lines(materialized(orders), shop.items.select("order_id", "product_id"))
     categories = shop.products.select("product_id", "category").dropna()
     return (
         lookup(lines, categories, "product_id", "inner")

@@ -1,6 +1,6 @@
 """Sales by category and by product."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import CANCELLED, COMPLETED, RETURNED
@@ -9,42 +9,50 @@ from tillwise.functions.numbers import money_total, or_zero, ratio, total
 from tillwise.functions.text import ALL, UNKNOWN
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import weighted_lines
+from tillwise.operators.unions import labelled_union
 from tillwise.plans.staging.models import Shop, completed
+from tillwise.storage import materialized
 
-# The levels of the category report: whether each is by category, and whether by month.
-ROLLUP_LEVELS = {
-    "category_month": (True, True),
-    "category": (True, False),
-    "month": (False, True),
-    "total": (False, False),
+# For each level of the category report: the categories and months of its rows that cover some `cells`.
+_ROLLUP_LEVELS = {
+    "category_month": ("cells.category", "cells.order_month"),
+    "category": ("array_distinct(cells.category)", "array(NULL)"),
+    "month": ("array(NULL)", "array_distinct(cells.order_month)"),
+    "total": ("array(NULL)", "array(NULL)"),
 }
+_CELL = ["category", "order_month"]
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report units, revenue and exact distinct orders and buyers by category and month, with all subtotals."""
+    """Report units, revenue and exact distinct orders and buyers by category and month, with all subtotals.
+
+    A cube with two distinct counts would copy every line twelve times. Instead each order and each buyer
+    is reduced to the set of (category, month) cells that it touches, which is never larger than the report.
+    """
     shop = Shop(spark, data_dir)
-    orders = completed(shop.orders).select("order_id", "customer_id", month_of("order_date").alias("month"))
+    order_month = month_label(month_of("order_date")).alias("order_month")
+    orders = completed(shop.orders).select("order_id", "customer_id", order_month)
     lines = weighted_lines(orders, shop.items.select("order_id", "product_id", "quantity", "subtotal"))
-    cube = (
-        lookup(lines, shop.products.select("product_id", "category"), "product_id")
-        .withColumn("category", F.coalesce("category", F.lit(UNKNOWN)))
-        .cube("category", "month")
-        .agg(
-            F.grouping_id().alias("grouping"),
-            total("quantity").alias("units"),
-            money_total("subtotal").alias("revenue"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-    )
-    return cube.select(
-        F.get(F.lit(list(ROLLUP_LEVELS)), F.col("grouping").cast("int")).alias("level"),
-        F.coalesce("category", F.lit(ALL)).alias("category"),
-        F.when(F.col("grouping") % 2 == 0, month_label(F.col("month"))).otherwise(ALL).alias("order_month"),
-        "units",
-        "revenue",
-        "orders",
-        "customers",
+    categorized = lookup(lines, shop.products.select("product_id", "category"), "product_id")
+    sales = materialized(categorized.fillna({"category": UNKNOWN}).drop("product_id", "lines"))
+
+    def distinct(id_column: str, name: str) -> DataFrame:
+        touched = sales.groupBy(id_column).agg(F.collect_set(F.struct(*_CELL)).alias("cells"))
+        return _by_report_row(touched).agg(F.count("*").alias(name))
+
+    sums = [total("quantity").alias("quantity"), money_total("subtotal").alias("subtotal")]
+    cell_sums = sales.groupBy(*_CELL).agg(F.array(F.struct(*_CELL)).alias("cells"), *sums).drop(*_CELL)
+    parts = {
+        "amounts": _by_report_row(cell_sums).agg(*sums),
+        "orders": distinct("order_id", "orders"),
+        "customers": distinct("customer_id", "customers"),
+    }
+    return (
+        labelled_union("part", parts)
+        .groupBy("level", *_CELL)
+        .agg(*sums, F.sum("orders").alias("orders"), F.sum("customers").alias("customers"))
+        .withColumnsRenamed({"quantity": "units", "subtotal": "revenue"})
+        .fillna(ALL, _CELL)
     )
 
 
@@ -82,3 +90,13 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     zero_if_unsold = {name: or_zero(name) for name in ("line_count", "units", "revenue", "buyers", "repeat_buyers")}
     return shop.products.select("product_id", "category").join(sales, "product_id", "left").withColumns(zero_if_unsold)
+
+
+def _by_report_row(rows: DataFrame) -> GroupedData:
+    """Group rows so that each counts once in every row of the report that covers one of its ``cells``."""
+    levels = ", ".join(
+        f"struct('{level}' AS level, {categories} AS categories, {months} AS months)"
+        for level, (categories, months) in _ROLLUP_LEVELS.items()
+    )
+    listed = rows.selectExpr("*", f"inline(array({levels}))")
+    return listed.select("*", F.inline(F.arrays_zip("categories", "months")).alias(*_CELL)).groupBy("level", *_CELL)

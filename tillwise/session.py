@@ -24,6 +24,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One batch of a stream generates more classes than the default of 100, and would compile them all anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

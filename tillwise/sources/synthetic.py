@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tillwise.config import CANCELLED, COMPLETED, DEFAULT_AS_OF, INACTIVE_DAYS, OPEN, RETURNED, SEED
 from tillwise.functions.dates import moment
 from tillwise.operators.joins import lookup
-from tillwise.operators.sampling import with_sample_flag
+from tillwise.operators.sampling import random_order
 from tillwise.operators.windows import SlicedWindow, row_number
-from tillwise.session import small_frame
+from tillwise.session import side_by_side, small_frame
 from tillwise.sources.schemas import RAW_SCHEMAS, raw_schema
 from tillwise.storage import materialized
 
@@ -76,8 +76,11 @@ def generate_orders(
     Every customer is equally likely to place an order, and every priced product to be on it. An order's
     total is the sum of its items.
     """
-    buyers, buyer_count = _numbered(customers.select("customer_id").dropna(), "customer_id", "buyer")
-    goods, goods_count = _numbered(products.where("preco > 0").select("product_id", "preco"), "product_id", "good")
+    (buyers, buyer_count), (goods, goods_count) = side_by_side(
+        customers.sparkSession,
+        lambda: _numbered(customers.select("customer_id").dropna(), "customer_id", "buyer", seed),
+        lambda: _numbered(products.where("preco > 0").select("product_id", "preco"), "product_id", "good", seed),
+    )
     if not buyer_count or not goods_count:
         raise ValueError("Orders need at least one customer and one product with a price")
 
@@ -99,8 +102,8 @@ def generate_orders(
         .withColumns({"buyer": _draw(buyer_count, seed, "buyer", "order_id"), "status": _status(seed)})
     )
     lapsed, recent = (_time_within(period, as_of, seed, "order_id") for period in (LAPSED_PERIOD, RECENT_PERIOD))
-    orders = lookup(headers, with_sample_flag(buyers, "customer_id", LAPSED_PERCENT, seed), "buyer", "inner")
-    orders = orders.withColumn("created_at", F.when(F.col("in_sample"), lapsed).otherwise(recent))
+    created_at = F.when(F.col("buyer") < buyer_count * LAPSED_PERCENT // 100, lapsed).otherwise(recent)
+    orders = lookup(headers.withColumn("created_at", created_at), buyers, "buyer", "inner")
     return orders.to(raw_schema("raw_orders")), items.to(raw_schema("raw_order_items"))
 
 
@@ -131,8 +134,8 @@ def _distinct_draws(count: Column, limit: int, seed: int) -> Column:
     return F.aggregate(F.sequence(limit - count, F.lit(limit - 1)), F.array().cast("array<bigint>"), add_one)
 
 
-def _numbered(rows: DataFrame, id_column: str, name: str) -> tuple[DataFrame, int]:
-    """The rows numbered from 0 in the order of their ids, and how many there are."""
-    ranked = SlicedWindow.over(rows, [id_column]).with_columns(**{name: row_number()}).rows
+def _numbered(rows: DataFrame, id_column: str, name: str, seed: int) -> tuple[DataFrame, int]:
+    """The rows numbered from 0 in a random order, and how many there are."""
+    ranked = SlicedWindow.over(rows, random_order(id_column, seed, name)).with_columns(**{name: row_number()}).rows
     numbered = materialized(ranked.withColumn(name, F.col(name) - 1))
     return numbered, numbered.count()
