@@ -68,12 +68,13 @@ def deletion(change_id: int, at: datetime, row: tuple) -> tuple:
 
 
 def land(data_dir: str | Path, table: str, rows: Iterable[tuple]) -> None:
-    """Add one file to a raw table."""
+    """Add one file to a raw table, in such a way that a running stream never sees half of it."""
     schema, folder = raw_schema(table), Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    file = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), file)
+    draft, file = folder / ".landing", folder / f"part-{len(list(folder.iterdir())):03}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), draft)
+    draft.rename(file)
 
 
 def write_shop(folder: Path, **tables: Iterable[tuple]) -> str:

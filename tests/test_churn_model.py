@@ -76,6 +76,8 @@ def test_model_without_the_absence_is_tested_on_a_fifth_of_each_class(spread_spa
     assert report["macro avg"]["customers"] == report["weighted avg"]["customers"] == sizes.total()
     assert 0.5 < report["1"]["auc"] < 0.95
     assert model_features(Warehouse(spread_spark, warehouse_dir).model(CHURN_MODEL).load()) == list(honest)
+    ranked = churn_feature_importance(spread_spark, odd_shop, warehouse_dir=warehouse_dir)
+    assert by_key(ranked, "feature").keys() == set(honest)
 
 
 def test_absence_is_the_most_important_feature(spark, small_shop):

@@ -49,6 +49,15 @@ def test_failed_replacement_leaves_the_table_as_it_was(spark, database):
     assert_same(database.read("numbers", "id"), rows)
 
 
+def test_upload_that_a_retried_task_doubled_is_done_again(spark, database, monkeypatch):
+    counts = iter([4, 2])
+    monkeypatch.setattr(Database, "count", lambda self, table: next(counts))
+    rows = small_frame(spark, [(1,), (2,)], "id bigint")
+    database.replace("numbers", rows)
+    assert next(counts, None) is None
+    assert_same(database.read("numbers", "id"), rows)
+
+
 def test_run_extracts_the_raw_tables_and_publishes_both_marts(spark, database, small_shop, warehouse_dir):
     for table in CORE_TABLES:
         database.replace(table, read_raw(spark, small_shop, table))

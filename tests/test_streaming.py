@@ -1,5 +1,7 @@
 """Streams end with the batch result, whatever the batches, the order of arrival and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -8,9 +10,10 @@ from tests.compare import assert_same, rows_of, run_sql, sql_of
 from tests.shops import days_ago, land, money, odd_tables, order
 from tillwise.plans.churn.mart import MART_BOOSTING
 from tillwise.plans.churn.sql import CHURN_FEATURES
+from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.customers import stream_customers_upsert
 from tillwise.streaming.features import stream_churn_scoring, stream_customer_items
-from tillwise.streaming.orders import stream_daily_revenue, stream_rfm_base, stream_stg_orders
+from tillwise.streaming.orders import LIVE_ORDERS, stream_daily_revenue, stream_rfm_base, stream_stg_orders
 from tillwise.streaming.spells import stream_churn_episodes
 
 STREAMED = ("raw_orders", "raw_order_items", "raw_customer_changes")
@@ -48,6 +51,27 @@ def test_batch_that_was_written_before_the_stop_counts_once(spark, make_shop, wa
     assert [row.frequency for row in stream_rfm_base(spark, shop, warehouse_dir=warehouse_dir).collect()] == [2]
 
 
+def test_stream_with_an_interval_follows_new_files_until_it_is_stopped(spark, make_shop, warehouse_dir):
+    shop, staged = make_shop(raw_orders=[order(1, 1)]), Warehouse(spark, warehouse_dir).table(LIVE_ORDERS)
+
+    def wait_for(rows: int) -> None:
+        deadline = time.monotonic() + 120
+        while not staged.exists() or staged.read().count() < rows:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_stg_orders, spark, shop, warehouse_dir=warehouse_dir, every="1 second")
+        try:
+            wait_for(1)
+            land(shop, "raw_orders", [order(1, 1), order(2, 1)])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row.order_id for row in running.result().collect()) == [1, 2]
+
+
 def test_late_order_unites_two_spells(spark, make_shop, warehouse_dir):
     shop = make_shop(raw_orders=[order(1, 1, days_ago(61)), order(2, 1, days_ago(30))])
     assert sorted(stream_churn_episodes(spark, shop, warehouse_dir=warehouse_dir).collect()) == [

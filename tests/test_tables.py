@@ -1,11 +1,12 @@
 """Warehouse tables change all at once, and only where they must."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.session import small_frame
+from tillwise.session import shared_folder, small_frame
 from tillwise.sources import tables
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import Folder, materialized
@@ -95,3 +96,9 @@ def test_small_file_is_never_replaced(spark, tmp_path):
 def test_intermediate_results_lie_in_the_shared_folder(spark, notes):
     (file,) = materialized(notes((1, "a"))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -31,10 +31,8 @@ def fresh_changes(changes: DataFrame, applied: DataFrame | None, key: str) -> Da
     return deciding.join(stamps, key, "left").where(is_newer).select(*changes.columns)
 
 
-def apply_changes(rows: DataFrame, deciding: DataFrame | None, key: str) -> DataFrame:
+def apply_changes(rows: DataFrame, deciding: DataFrame, key: str) -> DataFrame:
     """``rows`` after the changes: each removes all rows of its key and, unless a deletion, adds itself."""
-    if deciding is None:
-        return rows
     untouched = lookup(rows, deciding.select(key), key, "left_anti").select(*rows.columns)
     return untouched.unionByName(deciding.where(~F.col("is_deleted")).select(*rows.columns))
 

@@ -10,15 +10,18 @@ from tillwise.operators.windows import SlicedWindow, last_known
 from tillwise.session import fits_broadcast
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", source: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` of any size that has few rows per key.
 
     Spark broadcasts a table that is within its threshold, and then hot keys do no harm. Beyond the
-    threshold the join shuffles, and the hot keys are salted.
+    threshold the join shuffles, and the hot keys are salted. If ``rows`` are costly to compute, name the
+    ``source`` that their keys come from, and the hot keys are sampled there.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    return salted_join(rows, table, key, how, hot_keys(rows, key))
+    return salted_join(rows, table, key, how, hot_keys(rows if source is None else source, key))
 
 
 def salted_join(

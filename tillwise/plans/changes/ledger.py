@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators.changes import apply_changes, fresh_changes, touched_rows
+from tillwise.operators.changes import apply_changes, deciding_changes, fresh_changes, touched_rows
 from tillwise.sources.tables import Table
 from tillwise.storage import materialized
 
@@ -20,10 +20,18 @@ class PendingChanges:
         self._applied = ledger.read() if ledger.exists() else None
         self.changes = materialized(fresh_changes(feed, self._applied, key))
 
-    def replay(self, original: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From the rows before any change: the rows after all of them, and the ``touched_rows`` of the pending."""
-        before = apply_changes(original, self._applied, self._key)
-        return apply_changes(before, self.changes, self._key), touched_rows(before, self.changes, self._key)
+    def touched(self, original: DataFrame) -> DataFrame:
+        """The rows of the keys that have a pending change: as they were at first, as they are, and as they will be."""
+        if self._applied is not None:
+            original = original.unionByName(self._applied.select(*original.columns))
+        return touched_rows(original, self.changes, self._key)
+
+    def outcome(self, original: DataFrame) -> DataFrame:
+        """The ``original`` rows after all changes, both applied and pending."""
+        deciding = self.changes
+        if self._applied is not None:
+            deciding = deciding_changes(deciding.unionByName(self._applied), self._key)
+        return apply_changes(original, deciding, self._key)
 
     def mark_applied(self) -> None:
         """Enter the pending changes in the ledger."""

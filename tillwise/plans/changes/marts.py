@@ -15,7 +15,7 @@ from tillwise.plans.changes.ledger import PendingChanges
 from tillwise.plans.churn.features import features_as_of, profiles
 from tillwise.plans.rfm.mart import publish_rfm_mart
 from tillwise.plans.rfm.scoring import purchase_totals
-from tillwise.plans.staging.models import CUSTOMERS, ORDERS, Shop
+from tillwise.plans.staging.models import CUSTOMERS, ORDERS, Shop, StagingModel
 from tillwise.session import side_by_side
 from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
@@ -39,9 +39,8 @@ def rfm_incremental_refresh(
         lambda: totals.create_if_absent(lambda: purchase_totals(shop.orders)),
         lambda: PendingChanges(ledger, shop.raw("raw_order_changes"), "order_id"),
     )
-    orders, touched = pending.replay(shop.raw("raw_orders"))
-    with _stale_customers(warehouse.table(f"{RFM_TOTALS}_stale"), touched) as stale:
-        updated = purchase_totals(_of_customers(ORDERS.stage(orders), stale))
+    with _stale_customers(warehouse.table(f"{RFM_TOTALS}_stale"), pending.touched(shop.raw("raw_orders"))) as stale:
+        updated = purchase_totals(_staged_after(pending, shop, ORDERS, stale))
         side_by_side(spark, lambda: totals.upsert(updated, "customer_id", cleared=stale), pending.mark_applied)
     return publish_rfm_mart(warehouse, totals.read(), as_of)
 
@@ -68,13 +67,12 @@ def churn_features_incremental(
         lambda: PendingChanges(order_ledger, shop.raw("raw_order_changes"), "order_id"),
         lambda: PendingChanges(account_ledger, shop.raw("raw_customer_changes"), "customer_id"),
     )
-    orders, touched_orders = order_changes.replay(shop.raw("raw_orders"))
-    customers, _ = account_changes.replay(shop.raw("raw_customers"))
+    touched_orders = order_changes.touched(shop.raw("raw_orders"))
     touched = touched_orders.select("customer_id").union(account_changes.changes.select("customer_id"))
     with _stale_customers(warehouse.table(f"{CHURN_PROFILES}_stale"), touched) as stale:
         # Once stored, these orders have a known size, and if they are few the items are not shuffled to meet them.
-        their_orders = materialized(_of_customers(ORDERS.stage(orders), stale).drop("order_month", "is_completed"))
-        updated = profiles(_of_customers(CUSTOMERS.stage(customers), stale), their_orders, shop.items)
+        orders = materialized(_staged_after(order_changes, shop, ORDERS, stale).drop("order_month", "is_completed"))
+        updated = profiles(_staged_after(account_changes, shop, CUSTOMERS, stale), orders, shop.items)
         side_by_side(
             spark,
             lambda: stored.upsert(updated, "customer_id", cleared=stale),
@@ -94,5 +92,7 @@ def _stale_customers(notice: Table, touched: DataFrame) -> Iterator[DataFrame]:
     notice.drop()
 
 
-def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return lookup(rows, customers, "customer_id", "left_semi")
+def _staged_after(changes: PendingChanges, shop: Shop, model: StagingModel, customers: DataFrame) -> DataFrame:
+    """The staged rows of some customers, as they are after the changes."""
+    original = shop.raw(model.source)
+    return lookup(model.stage(changes.outcome(original)), customers, "customer_id", "left_semi", source=original)

@@ -75,7 +75,7 @@ def _top_categories(shop: Shop, customers: DataFrame) -> DataFrame:
     lines = weighted_lines(materialized(orders), shop.items.select("order_id", "product_id"))
     categories = shop.products.select("product_id", "category").dropna()
     return (
-        lookup(lines, categories, "product_id", "inner")
+        lookup(lines, categories, "product_id", "inner", source=shop.items)
         .groupBy("customer_id", "category")
         .agg(F.sum("lines").alias("lines"))
         .groupBy("customer_id")

@@ -43,7 +43,7 @@ def with_reasons(raw_orders: DataFrame, raw_customers: DataFrame, as_of: datetim
         "bad_date": F.col("created_at") <= moment(as_of),
     }
     reasons = F.concat_ws(",", *(F.when(is_met, F.lit(None)).otherwise(reason) for reason, is_met in rules.items()))
-    flagged = lookup(lookup(raw_orders, unknown, "customer_id"), repeated, "order_id")
+    flagged = lookup(lookup(raw_orders, unknown, "customer_id"), repeated, "order_id", source=raw_orders)
     return flagged.select(*raw_orders.columns, reasons.alias("reasons"))
 
 

@@ -38,7 +38,7 @@ def pair_affinity(orders: DataFrame, items: DataFrame, min_baskets: int) -> Data
     pairs = sightings.groupBy("product_a", "product_b").agg(F.sum("ordinary").alias("ordinary"))
     for side in "ab":
         figures = products.toDF(*(f"{column}_{side}" for column in products.columns))
-        pairs = lookup(pairs, figures, f"product_{side}", "inner")
+        pairs = pairs.join(figures, f"product_{side}")
 
     all_baskets = baskets.agg(F.count_if(F.isnull("heavy_basket")) + F.count_distinct("heavy_basket")).scalar()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")

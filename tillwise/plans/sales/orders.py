@@ -29,7 +29,7 @@ def fact_order_lines(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
     orders = shop.orders.select("order_id", "customer_id", "status", "order_date")
     located = lookup(orders, shop.customers.select("customer_id", "state"), "customer_id")
     pairs = salted_join(located, shop.items, "order_id", "inner", *hot_order_ids(orders, shop.items))
-    facts = lookup(pairs, shop.products.drop("list_price"), "product_id").select(
+    facts = lookup(pairs, shop.products.drop("list_price"), "product_id", source=shop.items).select(
         *shop.items.columns,
         "customer_id",
         "status",

@@ -33,7 +33,7 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     order_month = month_label(month_of("order_date")).alias("order_month")
     orders = completed(shop.orders).select("order_id", "customer_id", order_month)
     lines = weighted_lines(orders, shop.items.select("order_id", "product_id", "quantity", "subtotal"))
-    categorized = lookup(lines, shop.products.select("product_id", "category"), "product_id")
+    categorized = lookup(lines, shop.products.select("product_id", "category"), "product_id", source=shop.items)
     sales = materialized(categorized.fillna({"category": UNKNOWN}).drop("product_id", "lines"))
 
     def distinct(id_column: str, name: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillwise.config import CANCELLED, COMPLETED, DEFAULT_AS_OF, INACTIVE_DAYS, OPEN, RETURNED, SEED
 from tillwise.functions.dates import moment
-from tillwise.operators.joins import lookup
 from tillwise.operators.sampling import random_order
 from tillwise.operators.windows import SlicedWindow, row_number
 from tillwise.session import side_by_side, small_frame
@@ -92,7 +91,7 @@ def generate_orders(
         .withColumn("item_id", (F.col("order_id") - 1) * MAX_LINES + F.col("line") + 1)
         .withColumn("quantidade", _draw(MAX_UNITS, seed, "units", "item_id") + 1)
     )
-    items = lookup(lines, goods, "good", "inner").withColumns(
+    items = lines.join(goods, "good").withColumns(
         {"preco_unit": F.col("preco"), "subtotal": F.col("preco") * F.col("quantidade")}
     )
 
@@ -103,7 +102,7 @@ def generate_orders(
     )
     lapsed, recent = (_time_within(period, as_of, seed, "order_id") for period in (LAPSED_PERIOD, RECENT_PERIOD))
     created_at = F.when(F.col("buyer") < buyer_count * LAPSED_PERCENT // 100, lapsed).otherwise(recent)
-    orders = lookup(headers.withColumn("created_at", created_at), buyers, "buyer", "inner")
+    orders = headers.withColumn("created_at", created_at).join(buyers, "buyer")
     return orders.to(raw_schema("raw_orders")), items.to(raw_schema("raw_order_items"))
 
 

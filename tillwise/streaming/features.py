@@ -19,7 +19,7 @@ from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import cached
 from tillwise.streaming.orders import order_stream
-from tillwise.streaming.runner import run_stream, sharing_key, within_id_range
+from tillwise.streaming.runner import of_same_customers, run_stream, within_id_range
 
 LIVE_CUSTOMER_ITEMS = "live_customer_items"
 LIVE_CHURN_SCORES = "live_churn_scores"
@@ -92,7 +92,7 @@ def stream_churn_scores(
             return
         shop = Shop(orders.sparkSession, data_dir)
         lines = customer_lines(orders, within_id_range(shop.items, orders, "order_id"))
-        accounts = sharing_key(shop.customers.select("customer_id", "signup_date"), orders, "customer_id")
+        accounts = of_same_customers(shop.customers.select("customer_id", "signup_date"), orders)
         order_increments = orders.groupBy("customer_id").agg(*order_aggregates())
         with _purchases(lines, owned) as purchases:
             increments = order_increments.unionByName(_item_increments(purchases), allowMissingColumns=True)
@@ -141,7 +141,7 @@ def _purchases(lines: DataFrame, owned: Table) -> Iterator[DataFrame]:
         if not owned.exists():
             yield purchases
             return
-        earlier = sharing_key(owned.read(), purchases, "customer_id").withColumn("is_owned", F.lit(True))
+        earlier = of_same_customers(owned.read(), purchases).withColumn("is_owned", F.lit(True))
         is_first = F.col("is_first") & F.isnull("is_owned")
         with cached(purchases.join(earlier, _PURCHASE, "left").withColumn("is_first", is_first)) as compared:
             yield compared
@@ -162,5 +162,5 @@ def _added_to_stored(increments: DataFrame, totals: Table) -> DataFrame:
         for name, data_type in increments.drop("customer_id").dtypes
     ]
     if totals.exists():
-        increments = increments.unionByName(sharing_key(totals.read(), increments, "customer_id"))
+        increments = increments.unionByName(of_same_customers(totals.read(), increments))
     return increments.groupBy("customer_id").agg(*merged)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULT_AS_OF
 from tillwise.functions.dates import day_of
+from tillwise.operators.joins import lookup
 from tillwise.plans.rfm.scoring import as_published, purchase_totals, with_recency
 from tillwise.plans.sales.orders import outcome_aggregates
 from tillwise.plans.staging.models import ORDERS
 from tillwise.sources.raw import stream_raw
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.runner import once_into, run_stream, sharing_key, upsert_into, within_id_range
+from tillwise.streaming.runner import once_into, run_stream, upsert_into, within_id_range
 
 LIVE_ORDERS = "live_orders"
 LIVE_RFM_TOTALS = "live_rfm_totals"
@@ -39,7 +40,7 @@ def stream_stg_orders(
         unseen = orders.distinct()
         if staged.exists():
             nearby = within_id_range(staged.read(), orders, "order_id")
-            unseen = unseen.subtract(sharing_key(nearby, orders, "order_id"))
+            unseen = unseen.subtract(lookup(nearby, orders.select("order_id").distinct(), "order_id", "left_semi"))
         staged.append(unseen, batch)
 
     orders = order_stream(spark, data_dir, files_per_batch)

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
 from tillwise.sources.tables import Table
 
 
@@ -51,6 +50,6 @@ def within_id_range(stored: DataFrame, arrivals: DataFrame, column: str) -> Data
     return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
-def sharing_key(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is among the arrivals. A small batch does not shuffle the table."""
-    return lookup(stored, arrivals.select(key).distinct(), key, "left_semi").select(*stored.columns)
+def of_same_customers(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """From a table with few rows per customer, those of the arrivals. A small batch does not shuffle the table."""
+    return stored.join(arrivals.select("customer_id").distinct(), "customer_id", "left_semi")
