@@ -12,6 +12,8 @@ from tillwise.plans.changes.orders import MONTHLY_ORDERS, orders_month_refresh,
 from tillwise.plans.rfm.history import rfm_monthly_snapshots
 from tillwise.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.slow
+
 FEEDS = ("raw_order_changes", "raw_customer_changes")
 
 

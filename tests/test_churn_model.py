@@ -29,6 +29,8 @@ from tillwise.plans.rfm.sql import MART_RFM, SEGMENT_CHURN_RATES
 from tillwise.session import small_frame
 from tillwise.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.slow
+
 # For tests of what surrounds the training. The full run below trains the real model.
 FEW_TREES = replace(MART_BOOSTING, trees=3)
 LABELS = f"SELECT customer_id, is_churned FROM ({CHURN_FEATURES})"

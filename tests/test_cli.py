@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ def test_help_lists_every_job():
     assert JOBS.keys() <= listed
 
 
+def test_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_are_parsed_by_the_types_of_the_parameters():
     arguments = ["--data-dir", "raw", "--as-of", "2025-06-01", "--depths", "3", "5", "--boosting", '{"trees": 7}']
     settings = build_parser().parse_args(["churn_model_tuning", *arguments])

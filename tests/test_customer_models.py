@@ -13,6 +13,8 @@ from tillwise.plans.customers.modelling import CLUSTER_AXES, customer_lifetime_m
 from tillwise.plans.rfm.sql import measures_of
 from tillwise.plans.staging.sql import AS_OF, STAGED
 
+pytestmark = pytest.mark.slow
+
 KNOWN = f"WITH {STAGED}, known AS (FROM delivered WHERE order_date < {AS_OF})"
 
 

@@ -15,6 +15,8 @@ from tillwise.sources.raw import read_raw
 from tillwise.sources.schemas import CORE_TABLES
 from tillwise.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def database(spark, monkeypatch) -> Database:

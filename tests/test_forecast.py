@@ -30,6 +30,8 @@ from tillwise.plans.staging.sql import STAGED
 from tillwise.session import concurrently, small_frame
 from tillwise.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.slow
+
 
 def snapshot(shop: str, cutoff: str):
     return run_sql(f"FROM ({CHURN_TRAINING_SNAPSHOTS}) WHERE cutoff_date = '{cutoff}' ORDER BY customer_id", shop)

@@ -8,6 +8,8 @@ import pytest
 from tests.compare import assert_same, run_sql, sql_of
 from tillwise.jobs import JOBS
 
+pytestmark = pytest.mark.slow
+
 # Each shop with the session that it is run in.
 SESSIONS = {"medium_shop": "spark", "odd_shop": "spread_spark", "empty_shop": "spark"}
 STATED_JOBS = [name for name, job in JOBS.items() if sql_of(job)]

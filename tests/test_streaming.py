@@ -16,6 +16,8 @@ from tillwise.streaming.features import stream_churn_scoring, stream_customer_it
 from tillwise.streaming.orders import LIVE_ORDERS, stream_daily_revenue, stream_rfm_base, stream_stg_orders
 from tillwise.streaming.spells import stream_churn_episodes
 
+pytestmark = pytest.mark.slow
+
 STREAMED = ("raw_orders", "raw_order_items", "raw_customer_changes")
 
 
