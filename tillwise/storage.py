@@ -42,12 +42,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small text file, as ``create_bytes`` does."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         file_system, target = _resolve(self / name)
         _, draft = _resolve(self / f".{uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(target) or not file_system.rename(draft, target):
