@@ -1,0 +1,34 @@
+"""The bounded sample of labelled documents that a classifier is fitted on."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.storage import materialized
+
+MAX_EXAMPLES = 20_000
+# Each takes four bytes.
+MAX_HASHES = 16_000_000
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, features: Column, max_examples: int, max_hashes: int
+) -> pa.Table:
+    """The ``label`` and the fields of the struct ``features`` for a sample of the labelled documents.
+
+    ``docs`` has an ``id``, a ``text`` and whatever else the features read; ``labels`` has an ``id`` and a ``label``.
+    The sample has at most ``max_examples`` rows, whose ``hashes`` together number at most ``max_hashes``, and is the
+    same under any partitioning. Null ids and null labels are ignored, the highest of a document's labels counts, and
+    repeated rows count once. Only the texts in the sample are shuffled.
+    """
+    known = labels.dropna().groupBy("id").agg(F.max("label").alias("label"))
+    known = known.join(docs.select("id").distinct(), "id", "left_semi")
+    chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_examples))
+    examples = docs.join(chosen, "id").withColumn("draw", F.xxhash64(*docs.columns)).dropDuplicates(["draw"])
+    examples = materialized(examples.withColumn("features", features).select("draw", "label", "features.*"))
+
+    sizes = examples.select("draw", F.size("hashes").alias("size")).orderBy("draw").limit(max_examples).toArrow()
+    fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_hashes]
+    within_bounds = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
+    return examples.where(within_bounds).toArrow().sort_by("draw")
