@@ -55,7 +55,7 @@ def arrange(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             owners = net(points[order[run]], math.ldexp(2, -level))
             by_owner = np.argsort(owners, kind="stable")
             order[run] = order[run][by_owner]
-            levels[run][run_offsets(owners[by_owner])[:-1]] = level
+            levels[run][run_offsets(owners[by_owner])[1:-1]] = level
     return order, levels
 
 
