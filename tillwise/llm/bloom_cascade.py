@@ -43,13 +43,19 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
     return reduce(DataFrame.union, levels).agg(F.sort_array(F.collect_list("level")).alias("levels"))
 
 
-def is_listed(key: Column, levels: Column) -> Column:
-    """Whether the cascade lists the key. The answer is exact for listed keys and for keys of its universe.
+def with_listed(rows: DataFrame, name: str, keys: Column, cascade: DataFrame) -> DataFrame:
+    """Add a column with those of an array of keys that the cascade lists.
 
-    ``levels`` is a column made with ``cascade.scalar()``. As long as a query uses that column once, Spark turns
-    it into a constant and does not copy it into the rows.
+    The answer is exact for listed keys and for keys of the cascade's universe. A null key is not listed.
     """
+    # A subquery reaches a lambda only as a column. The explode keeps that column apart from earlier projections,
+    # so that Spark puts the subquery back in its one place of use instead of copying it into every row.
+    bound = rows.withColumn(name, F.explode_outer(F.array(keys))).withColumn(f"{name}_levels", cascade.scalar())
+    listed = F.filter(name, lambda key: _is_listed(key, F.col(f"{name}_levels")))
+    return bound.select(*rows.drop(name).columns, listed.alias(name))
 
+
+def _is_listed(key: Column, levels: Column) -> Column:
     def descend(passed: Column, level: Column) -> Column:
         return F.when((passed == level["depth"]) & _passes(key, level), passed + 1).otherwise(passed)
 
@@ -83,7 +89,7 @@ def _bloom_filter(keys: DataFrame, depth: int, hashes: int, words: int) -> DataF
 
 def _passing(keys: DataFrame, level: DataFrame) -> DataFrame:
     with_filter = keys.withColumn("levels", level.select(F.array("level")).scalar())
-    return with_filter.where(is_listed(F.col("key"), F.col("levels"))).select("key")
+    return with_filter.where(F.exists("levels", lambda only: _passes(F.col("key"), only))).select("key")
 
 
 def _without(keys: DataFrame, unwanted: DataFrame) -> DataFrame:

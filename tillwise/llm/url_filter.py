@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.bloom_cascade import MAX_BYTES, build_cascade, is_listed
+from tillwise.llm.bloom_cascade import MAX_BYTES, build_cascade, with_listed
 from tillwise.llm.columns import unwrapped, wrapped
 from tillwise.session import side_by_side
 
@@ -47,12 +47,11 @@ def with_verdicts(
         lambda: build_cascade(rules.where(F.col("verdict") == BLOCK).select("key"), rules.select("key"), max_bytes),
     )
 
-    fitting = F.filter(keys, lambda key: is_listed(key, F.col("listed")))
-    longest = F.array_max(F.transform(fitting, lambda key, place: F.struct(F.length(key), place, key.alias("key"))))
-    ruled = parsed.withColumn("listed", listed.scalar()).select("row", "host", "path", longest["key"].alias("rule"))
-    verdict = F.when(F.isnull("rule"), unlisted).when(is_listed(F.col("rule"), F.col("blocking")), BLOCK)
-    results = {name: F.col(name) for name in ("host", "path", "rule")}
-    return unwrapped(ruled.withColumn("blocking", blocking.scalar()), **results, verdict=verdict.otherwise(ALLOW))
+    ranked = F.transform("fitting", lambda key, place: F.struct(F.length(key), place, key.alias("key")))
+    ruled = with_listed(parsed, "fitting", keys, listed).withColumn("rule", F.array_max(ranked)["key"])
+    judged = with_listed(ruled, "blocking", F.array("rule"), blocking)
+    verdict = F.when(F.isnull("rule"), unlisted).when(F.size("blocking") > 0, BLOCK).otherwise(ALLOW)
+    return unwrapped(judged, host=F.col("host"), path=F.col("path"), rule=F.col("rule"), verdict=verdict)
 
 
 def _usable(rules: DataFrame) -> DataFrame:
