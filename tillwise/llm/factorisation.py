@@ -19,7 +19,7 @@ EPOCHS = 1
 FEWEST_STEPS = 300
 STEP_SIZE = 0.05
 SPARSE_STEP_SIZE = 0.5
-DECAY = 1e-4
+DECAY = 1e-3
 
 
 @dataclass(frozen=True)

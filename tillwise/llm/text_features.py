@@ -97,7 +97,8 @@ def words_and_statistics(texts: pa.Array) -> tuple[Bags, np.ndarray]:
     data, offsets = flat_bytes(texts)
     cells = segment_numbers(offsets) * (_LINE_BREAK + 1) + _classes(data)
     by_class = np.bincount(cells, minlength=len(texts) * (_LINE_BREAK + 1)).reshape(len(texts), -1)
-    byte_shares = by_class[:, _CAPITAL:] / np.maximum(np.diff(offsets), 1)[:, None]
+    # Square roots let a small share, such as one junk line among good ones, stand out from none at all.
+    byte_shares = np.sqrt(by_class[:, _CAPITAL:] / np.maximum(np.diff(offsets), 1)[:, None])
     per_word = 1 / np.maximum(word_count, 1)
     word_figures = [
         np.log1p(word_count),

@@ -19,8 +19,8 @@ from tillwise.llm.text_features import words_and_stems
 
 # A feature is a candidate if it is in this many toxic examples, and this many times likelier there than in others.
 FEWEST_EXAMPLES = 3
-LEAST_LIFT = 5
-PENALTY = 0.1
+LEAST_LIFT = 20
+PENALTY = 0.3
 
 
 @dataclass(frozen=True)
