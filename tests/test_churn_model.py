@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same, by_key, pairwise_auc, rows_of, run_sql
 from tests.shops import customer
-from tillwise.models.boosting import SingleClassError, model_features
+from tillwise.models.boosting import SingleClassError, fit_classifier, model_features, with_probability
 from tillwise.models.scaling import Scaler
 from tillwise.plans.admin.full_run import analytics_full_run
 from tillwise.plans.churn.features import ABSENCE, FEATURES
@@ -118,3 +118,14 @@ def test_column_that_is_constant_in_training_is_only_shifted(spark):
     rows = small_frame(spark, [(0.1,), (0.1,), (0.1,), (2.1,), (None,)], "value double")
     scaler = Scaler.fit(rows.where("value < 1"), ["value"])
     assert [value for (value,) in scaler.transform(rows).collect()] == [0, 0, 0, 2, -0.1]
+
+
+def test_model_is_the_same_on_clusters_of_any_size(spark, monkeypatch):
+    columns = ["id AS customer_id", "hash(id, 1) / 1e6 AS a", "hash(id, 2) / 1e6 AS b", "hash(id, 3) / 1e6 AS noise"]
+    customers = spark.range(45_000).selectExpr(*columns).selectExpr("*", "int(a + b > noise) AS churns")
+    scores = []
+    for cores in (1, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = fit_classifier(customers.repartition(cores), ["a", "b"], "churns", replace(MART_BOOSTING, trees=3, bins=32))
+        scores.append(with_probability(model, customers).toArrow().sort_by("customer_id")["churn_probability"].to_numpy())
+    assert np.abs(scores[0] - scores[1]).max() < 1e-12

@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_same, rows_of, run_sql
 from tests.shops import days_ago, order
+from tillwise.models import ConvergenceWarning, clustering, lifetime
 from tillwise.plans.customers.cohorts import customer_cohort_sample
 from tillwise.plans.customers.modelling import CLUSTER_AXES, customer_lifetime_model, rfm_clusters
 from tillwise.plans.rfm.sql import measures_of
@@ -92,3 +93,10 @@ def test_cohort_sample_draws_from_all_accounts_with_an_id(spread_spark, odd_shop
     ids = run_sql("SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL", odd_shop)
     assert_same(sample.drop("in_sample"), ids)
     assert sum(sample["in_sample"].to_pylist()) == ids.num_rows * 3 // 10
+
+
+@pytest.mark.parametrize(("job", "module"), [(rfm_clusters, clustering), (customer_lifetime_model, lifetime)])
+def test_fit_that_runs_out_of_steps_says_so(spark, small_shop, monkeypatch, job, module):
+    monkeypatch.setattr(module, "MAX_STEPS", 1)
+    with pytest.warns(ConvergenceWarning, match="had not settled after 1 steps"):
+        job(spark, small_shop)

@@ -1 +1,5 @@
 """Statistical models. All are fitted on the executors; only parameters and totals are collected."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit reached its limit of steps before it had settled. Its result is the best that was found."""

@@ -1,6 +1,7 @@
 """K-means groups that are the same on every run."""
 
 import math
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import SEED
+from tillwise.models import ConvergenceWarning
 from tillwise.session import concurrently, shared_folder
 
 ROWS_PER_TASK = 200_000
 RESTARTS = 3
+MAX_STEPS = 200
 
 Centres = list[list[float]]
 
@@ -31,7 +34,9 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], id_column: str, k: in
     shared_folder(rows.sparkSession)
     points = laid_out.select(array_to_vector(F.array(*columns)).alias("features")).checkpoint()
     runs = concurrently(rows.sparkSession, lambda start: _fit(points, k, seed + start), range(RESTARTS))
-    _, centres = min(runs, key=lambda run: float(f"{run[0]:.9g}"))
+    _, centres, steps = min(runs, key=lambda run: float(f"{run[0]:.9g}"))
+    if steps >= MAX_STEPS:
+        warnings.warn(f"K-means had not settled after {MAX_STEPS} steps", ConvergenceWarning, stacklevel=2)
 
     assigned = rows.withColumn("cluster_id", _nearest(columns, centres))
     groups = assigned.groupBy("cluster_id").agg(-F.count("*"), F.min(id_column)).collect()
@@ -39,9 +44,9 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], id_column: str, k: in
     return assigned.withColumn("cluster_id", F.array_position(F.lit(by_size), F.col("cluster_id")).cast("int"))
 
 
-def _fit(points: DataFrame, k: int, seed: int) -> tuple[float, Centres]:
-    model = KMeans(k=k, seed=seed, initSteps=4, maxIter=200, tol=2e-3).fit(points)
-    return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+def _fit(points: DataFrame, k: int, seed: int) -> tuple[float, Centres, int]:
+    model = KMeans(k=k, seed=seed, initSteps=4, maxIter=MAX_STEPS, tol=2e-3).fit(points)
+    return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()], model.summary.numIter
 
 
 def _nearest(columns: Sequence[str], centres: Centres) -> Column:

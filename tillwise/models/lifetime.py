@@ -6,6 +6,7 @@ three columns: ``repeat_days``, the ``span_days`` from first to last purchase, a
 """
 
 import itertools
+import warnings
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.models import ConvergenceWarning
 from tillwise.storage import materialized
 
 # Parameters are fitted as logarithms within these bounds; data without any dropout pushes them outward.
@@ -105,12 +107,13 @@ def _maximize(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray)
         step = axes @ np.clip(axes.T @ slope / np.maximum(np.abs(bends), 1e-9), -radius, radius)
         trial = np.clip(point + step, -LOG_BOUND, LOG_BOUND)
         if slope @ step < TOLERANCE:
-            break
+            return point
         shape = _local_shape(objective, trial)
         if shape[0] > value:
             point, (value, slope, curvature), radius = trial, shape, min(2 * radius, 2.0)
         else:
             radius = min(radius, np.abs(step).max()) / 4
+    warnings.warn(f"The lifetime model had not settled after {MAX_STEPS} steps", ConvergenceWarning, stacklevel=2)
     return point
 
 
