@@ -47,19 +47,19 @@ def spread_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     """The smallest sample data set."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop() -> str:
     """A sample data set with enough customers to test a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
     """A sample data set that is too large for sketches to hold exactly."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -98,6 +98,12 @@ def stop_after() -> Callable[[str], AbstractContextManager]:
     return partial(_stopping, shown=True)
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample data sets")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @contextmanager
 def _stopping(table: str, shown: bool) -> Iterator[None]:
     create_text = Folder.create_text

@@ -50,7 +50,7 @@ def test_stopped_write_leaves_the_old_table_and_an_unused_folder(table, notes, s
 
 @pytest.mark.parametrize("pending_limit", [2, 32])
 def test_upserts_insert_update_and_clear(table, notes, monkeypatch, pending_limit):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", pending_limit)
+    monkeypatch.setattr(tables, "UPSERTS_PER_MERGE", pending_limit)
     table.upsert(notes((1, "a"), (1, "b"), (2, "c"), (3, "d")), "id")
     table.upsert(notes((1, "e"), (4, "f")), "id", cleared=notes((1, None), (2, None)))
     assert stored(table) == [(1, "e"), (3, "d"), (4, "f")]
@@ -59,6 +59,25 @@ def test_upserts_insert_update_and_clear(table, notes, monkeypatch, pending_limi
     assert stored(table) == [(1, "i"), (2, "g"), (2, "h"), (3, "d")]
 
 
+def test_merging_upserts_never_rewrites_the_table_and_keeps_removals(table, notes, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_MERGE", 2)
+    (base,) = table.replace(notes((0, "removed"), (9, "kept"))).inputFiles()
+    for number in range(1, 6):
+        table.upsert(notes((number, "a")), "id", cleared=notes((number - 1, None)))
+    assert stored(table) == [(5, "a"), (9, "kept")]
+    assert base in table.read().inputFiles()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_purge_deletes_only_unused_folders_that_this_application_wrote(table, notes):
+    table.replace(notes((1, "old")))
+    table.replace(notes((2, "new")))
+    foreign = Path(table.folder.path, "from-an-earlier-run")
+    foreign.mkdir()
+    assert table.purge() == table.unused_folders() == [str(foreign)]
+    assert stored(table) == [(2, "new")]
+
+
 def test_many_appends_are_merged_into_few_folders(table, notes, monkeypatch):
     monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 2)
     rows = [(number, "a") for number in range(5)]

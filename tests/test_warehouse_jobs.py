@@ -20,10 +20,13 @@ from tillwise.plans.admin.lifecycle import (
 from tillwise.plans.admin.order_files import INGESTED_ORDERS, REJECTED_LINES, order_export_ingest
 from tillwise.plans.quality.checks import EmptyCatalogError, raw_quality_suite
 from tillwise.plans.quality.orders import CLEAN_ORDERS, orders_quarantine
+from tillwise.plans.rfm.mart import mart_rfm
+from tillwise.plans.staging.models import STAGING_MODELS, Shop
 from tillwise.plans.staging.views import staging_layer_build
+from tillwise.sources.catalog import ABSENT
 from tillwise.sources.raw import read_raw
 from tillwise.sources.schemas import CORE_TABLES, SchemaError
-from tillwise.sources.warehouse import ABSENT, Warehouse
+from tillwise.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -78,6 +81,39 @@ def test_catalog_views_follow_the_published_tables(spark, warehouse_dir):
         assert spark.newSession().table("dashboard.mart_rfm").count() == size
 
 
+def test_new_sessions_see_the_staging_views_and_the_current_raw_rows(loaded, small_shop):
+    register_in_catalog(loaded.spark, warehouse_dir=loaded.path, database="staged")
+    for model in STAGING_MODELS:
+        assert_same(loaded.spark.newSession().table(f"staged.{model.name}"), Shop(loaded.spark, small_shop).staged(model))
+    dashboard, orders = loaded.spark.newSession(), loaded.table("raw_orders")
+    assert dashboard.table("staged.stg_orders").count() > 7
+    orders.replace(orders.read().dropna().limit(7))
+    assert dashboard.table("staged.stg_orders").count() == 7
+
+
+def test_reset_empties_the_catalog_of_the_warehouse_s_objects_only(loaded):
+    spark = loaded.spark
+    mart_rfm(spark, loaded.path, warehouse_dir=loaded.path)
+    register_in_catalog(spark, warehouse_dir=loaded.path, database="resetting")
+    for name in ("mart_churn", "keep_me"):
+        spark.range(4).write.saveAsTable(f"resetting.{name}")
+    files = spark.table("resetting.mart_churn").inputFiles()
+    report = {name: figures for name, *figures in reset_warehouse(spark.newSession(), warehouse_dir=loaded.path).collect()}
+    assert report["mart_churn"] == ["table", 4, False]
+    assert report["stg_orders"][::2] == ["view", False]
+    assert [table.name for table in spark.newSession().catalog.listTables("resetting")] == ["keep_me"]
+    assert spark.read.parquet(*files).count() == 4
+
+
+def test_catalog_never_serves_the_rows_of_an_earlier_load(loaded, make_shop):
+    spark = loaded.spark
+    mart_rfm(spark, loaded.path, warehouse_dir=loaded.path)
+    register_in_catalog(spark, warehouse_dir=loaded.path, database="reloading")
+    raw_load_replace(spark, make_shop(raw_customers=[customer(1)]), warehouse_dir=loaded.path)
+    assert {table.name for table in spark.newSession().catalog.listTables("reloading")} == set(CORE_TABLES)
+    assert spark.newSession().table("reloading.raw_customers").collect() == [customer(1)]
+
+
 def test_reset_drops_each_object_by_its_kind_and_spares_other_tables(loaded):
     staging_layer_build(loaded.spark, loaded.path)
     loaded.table("notes").replace(loaded.spark.range(3))

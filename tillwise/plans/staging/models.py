@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import COMPLETED
 from tillwise.sources.raw import read_raw
+from tillwise.sources.schemas import raw_schema
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ class StagingModel:
         """Stage raw rows, from a table or a stream."""
         return self.shape(raw.where(self.condition))
 
+    def definition(self, database: str) -> str:
+        """The model as a query over the raw table in a catalog database."""
+        columns = ", ".join(f"{name} AS {self.renamed.get(name, name)}" for name in raw_schema(self.source).names)
+        kept = f"SELECT {columns} FROM `{database}`.{self.source} WHERE {self.condition}"
+        return f"SELECT {', '.join(['*', *self.derived])} FROM ({kept})"
+
 
 CUSTOMERS = StagingModel(
     name="stg_customers",

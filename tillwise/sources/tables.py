@@ -2,7 +2,7 @@
 
 Every write goes to a new folder. Only when it is complete does a small pointer file name the folders
 that now make up the table. A job that stops midway therefore leaves the old table in view, a job may
-read the table it replaces, and no file is ever overwritten or removed. One job writes a table at a time.
+read the table it replaces, and no write overwrites or removes a file. One job writes a table at a time.
 """
 
 import json
@@ -10,21 +10,21 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.operators.joins import lookup
 from tillwise.session import small_frame
-from tillwise.storage import Folder
+from tillwise.storage import Folder, remove_if_own
 
 POINTERS = "_pointers"
 IS_REMOVAL = "_is_removal"
-# Upserts are kept beside the table and applied on reading. At this many, they are folded into it.
-MAX_PENDING_UPSERTS = 32
-# This many appended folders are merged into one, this many of those again, and so on.
+# This many appended folders are merged into one, this many of those again, and so on. Upserts, which are kept
+# beside the table and applied on reading, are merged in the same way, so no write ever costs the whole table.
 APPENDS_PER_MERGE = 32
+UPSERTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,7 @@ class Contents:
         appends: how many appends the table has taken.
         key: the column that ``upserts`` are matched on.
         upserts: folders of changed rows, oldest first.
+        upsert_count: how many upserts the table has taken.
         partition_by: the column that the table is divided by.
         partitions: for each value of that column, the folder that holds its current rows.
         batch: the latest streaming batch that the table includes.
@@ -47,6 +48,7 @@ class Contents:
     appends: int = 0
     key: str | None = None
     upserts: list[str] = field(default_factory=list)
+    upsert_count: int = 0
     partition_by: str | None = None
     partitions: dict[str, str] = field(default_factory=dict)
     batch: int | None = None
@@ -73,6 +75,10 @@ class Stored:
         used = {POINTERS, *contents.folders, *contents.upserts, *contents.partitions.values()}
         return [(self.folder / name).path for name in self.folder.names() if name not in used]
 
+    def purge(self) -> list[str]:
+        """Delete the unused folders that this application wrote, and return the others."""
+        return [path for path in self.unused_folders() if not remove_if_own(path.rpartition("/")[2])]
+
     def _pointer_count(self) -> int:
         """Found by bisection, because a long-running stream leaves too many pointers to list."""
         pointers = self.folder / POINTERS
@@ -101,33 +107,50 @@ class Stored:
 
 
 class Table(Stored):
-    """A warehouse table."""
+    """A warehouse table. ``on_change`` is called whenever a write or a drop has taken effect."""
+
+    def __init__(self, folder: Folder, on_change: Callable[[], None] = lambda: None):
+        super().__init__(folder)
+        self._on_change = on_change
 
     def read(self) -> DataFrame:
         """The rows as they are now. The frame goes on showing them after later writes."""
         return self._rows(self._required())
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The rows, or none under ``schema`` if the table does not exist yet."""
+        return self.read() if self.exists() else small_frame(self.folder.spark, [], schema)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         contents = Contents(_ddl(rows), [self._write(rows)])
         self._switch_to(contents)
         return self._rows(contents)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, but keep its division into partitions and its place in a stream."""
+        contents = self._required()
+        if contents.partition_by:
+            self.replace_partitions(rows, contents.partition_by, cleared=contents.partitions)
+        else:
+            self._switch_to(Contents(contents.schema, [self._write(rows)], batch=contents.batch))
+
     def create_if_absent(self, first_rows: Callable[[], DataFrame]) -> None:
         """Give the table its first rows, unless it exists already."""
         if not self.exists():
             self.replace(first_rows())
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, sorted_by: str | None = None) -> None:
         """Add rows, creating the table if need be. A streaming ``batch`` is added only once."""
         if batch is not None and not self.lacks_batch(batch):
             return
         contents = self._current() or Contents(_ddl(rows))
-        folders, appends = [*contents.folders, self._write(rows)], contents.appends + 1
-        merged_appends = APPENDS_PER_MERGE
-        while appends % merged_appends == 0:
-            folders[-APPENDS_PER_MERGE:] = [self._write(self._scan(contents.schema, folders[-APPENDS_PER_MERGE:]))]
-            merged_appends *= APPENDS_PER_MERGE
+
+        def write(part: DataFrame) -> str:
+            return self._write(part.sortWithinPartitions(sorted_by) if sorted_by else part)
+
+        folders, appends = [*contents.folders, write(rows)], contents.appends + 1
+        folders = _merged(folders, appends, APPENDS_PER_MERGE, lambda names: write(self._scan(contents.schema, names)))
         self._switch_to(replace(contents, folders=folders, appends=appends, batch=batch))
 
     def upsert(self, rows: DataFrame, key: str, cleared: DataFrame | None = None, batch: int | None = None) -> None:
@@ -146,10 +169,13 @@ class Table(Stored):
         if cleared is not None:
             removals = cleared.select(key, F.lit(True).alias(IS_REMOVAL))
             changed = changed.unionByName(removals, allowMissingColumns=True)
-        contents = replace(contents, key=key, upserts=[*contents.upserts, self._write(changed)], batch=batch)
-        if len(contents.upserts) >= MAX_PENDING_UPSERTS:
-            contents = replace(contents, folders=[self._write(self._rows(contents))], upserts=[])
-        self._switch_to(contents)
+        contents = replace(contents, key=key, upsert_count=contents.upsert_count + 1, batch=batch)
+
+        def merge(names: list[str]) -> str:
+            return self._write(self._latest(contents, names))
+
+        upserts = _merged([*contents.upserts, self._write(changed)], contents.upsert_count, UPSERTS_PER_MERGE, merge)
+        self._switch_to(replace(contents, upserts=upserts))
 
     def replace_partitions(self, rows: DataFrame, column: str, cleared: Iterable[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and empty the other ``cleared`` ones.
@@ -163,8 +189,8 @@ class Table(Stored):
         self._switch_to(replace(contents, partitions=kept | dict.fromkeys(written, folder)))
 
     def location(self) -> str | None:
-        """The folder of plain Parquet files that is the table, or None if the table is in several parts."""
-        contents = self._required()
+        """The folder of plain Parquet files that is the table, or None if it is absent or in several parts."""
+        contents = self._current() or Contents()
         is_plain = len(contents.folders) == 1 and not contents.upserts
         return (self.folder / contents.folders[0]).path if is_plain else None
 
@@ -180,9 +206,15 @@ class Table(Stored):
             raise RuntimeError(f"{self.folder.path} awaits batch {expected}, but its stream is at batch {batch}")
         return batch == expected
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        name = uuid4().hex
-        rows.write.parquet((self.folder / name).path, partitionBy=list(partition_by) or None)
+    def _switch_to(self, contents: Contents | None) -> None:
+        super()._switch_to(contents)
+        self._on_change()
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        name = self.folder.new_name()
+        # Without this every task would write a file into every partition.
+        gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+        gathered.write.parquet((self.folder / name).path, partitionBy=partition_by)
         return name
 
     def _rows(self, contents: Contents) -> DataFrame:
@@ -199,16 +231,19 @@ class Table(Stored):
         return reduce(DataFrame.unionByName, scans, small_frame(self.folder.spark, [], contents.schema))
 
     def _with_upserts(self, rows: DataFrame, contents: Contents) -> DataFrame:
+        changed_keys = self._scan(contents.schema, contents.upserts).select(contents.key)
+        changed = self._latest(contents, contents.upserts).where(f"NOT {IS_REMOVAL}").select(*rows.columns)
+        return changed.unionByName(lookup(rows, changed_keys, contents.key, "left_anti"))
+
+    def _latest(self, contents: Contents, names: list[str]) -> DataFrame:
+        """Of some upserts, each key's rows in the last one that has the key."""
         schema = f"{contents.schema}, {IS_REMOVAL} boolean"
-        upserts = [
-            self._scan(schema, [name]).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(contents.upserts)
-        ]
+        upserts = [self._scan(schema, [name]).withColumn("_turn", F.lit(turn)) for turn, name in enumerate(names)]
         changed = reduce(DataFrame.unionByName, upserts)
-        untouched = lookup(rows, changed.select(contents.key), contents.key, "left_anti")
         if len(upserts) > 1:
             last_turn = F.max("_turn").over(Window.partitionBy(contents.key))
             changed = changed.withColumn("_last", last_turn).where(F.col("_turn") == F.col("_last"))
-        return changed.where(f"NOT {IS_REMOVAL}").select(*rows.columns).unionByName(untouched)
+        return changed.drop("_turn", "_last")
 
     def _scan(self, schema: str, names: list[str], base: str | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(schema)
@@ -217,5 +252,12 @@ class Table(Stored):
         return reader.parquet(*((self.folder / name).path for name in names))
 
 
+def _merged(names: list[str], writes: int, per_merge: int, merge: Callable[[list[str]], str]) -> list[str]:
+    """The folders after any merges that are due: one for each trailing zero of ``writes`` in base ``per_merge``."""
+    while writes % per_merge == 0:
+        names, writes = [*names[:-per_merge], merge(names[-per_merge:])], writes // per_merge
+    return names
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

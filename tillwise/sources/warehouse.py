@@ -1,30 +1,39 @@
-"""The warehouse: one folder of tables, models and stream checkpoints, plus the session's views."""
+"""The warehouse: one folder of tables, models and stream checkpoints, plus its views and catalog entries."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import concurrently
+from tillwise.sources.catalog import ABSENT, TABLE, VIEW, Catalog
 from tillwise.sources.tables import POINTERS, Contents, Stored, Table
 from tillwise.storage import Folder, scratch_folder
 
-TABLE, VIEW, ABSENT = "table", "view", "absent"
-
+_CATALOGS = "_catalogs"
 _MODELS = "_models"
 _STREAMS = "_streams"
+_CUTOFF = "cutoff.txt"
 
 
 class SavedModel(Stored):
     """A fitted MLlib pipeline. Scoring jobs see the earlier one until a new one is saved in full."""
 
-    def save(self, model: PipelineModel) -> None:
-        """Save ``model`` in place of the earlier one."""
+    def save(self, model: PipelineModel, cutoff: datetime | None = None) -> None:
+        """Save ``model`` in place of the earlier one, with the ``cutoff`` of the snapshot that it learned from."""
         name = uuid4().hex
         model.write().session(self.folder.spark).save((self.folder / name).path)
+        if cutoff:
+            (self.folder / name).create_text(_CUTOFF, cutoff.isoformat())
         self._switch_to(Contents(folders=[name]))
 
+    def cutoff(self) -> datetime | None:
+        """The cutoff that the model was saved with, if there is a model and it has one."""
+        saved = self.folder / self._required().folders[0] if self.exists() else None
+        return datetime.fromisoformat(saved.read_text(_CUTOFF)) if saved and saved.has(_CUTOFF) else None
+
     def load(self) -> PipelineModel:
         """The model saved last."""
         (name,) = self._required().folders
@@ -37,6 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path) if path else scratch_folder(spark)
+        self.catalog = Catalog(self.folder / _CATALOGS)
 
     @property
     def path(self) -> str:
@@ -45,7 +55,16 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.folder / name)
+        return Table(self.folder / name, on_change=lambda: self.update_catalog(name))
+
+    def update_catalog(self, name: str) -> None:
+        """Point the registered databases at a table's current files. A table in several parts is left out of them."""
+        if not self.catalog.databases():
+            return
+        if location := self.table(name).location():
+            self.catalog.point(name, location)
+        else:
+            self.catalog.drop(name)
 
     def model(self, name: str) -> SavedModel:
         """The model of that name, whether or not it exists yet."""
@@ -65,19 +84,22 @@ class Warehouse:
         return [name for name in self.folder.names() if self.table(name).exists()]
 
     def kind(self, name: str) -> str:
-        """Whether a name stands for a ``table``, a ``view`` or is ``absent``."""
+        """Whether a name stands for a ``table`` or a ``view``, here or in a registered database, or is ``absent``."""
         if self.table(name).exists():
             return TABLE
-        catalog = self.spark.catalog
-        return VIEW if catalog.tableExists(name) and catalog.getTable(name).isTemporary else ABSENT
+        return VIEW if self._is_session_view(name) else next(iter(self.catalog.objects(name).values()), ABSENT)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""
-        return self.spark.table(name) if self.kind(name) == VIEW else self.table(name).read()
+        if not self.table(name).exists():
+            for full_name in [name] if self._is_session_view(name) else self.catalog.objects(name):
+                return self.spark.table(full_name)
+        return self.table(name).read()
 
     def drop(self, name: str) -> None:
-        """Drop whatever goes by that name, be it a view, a table or nothing."""
+        """Drop whatever goes by that name in the session, the registered databases and the warehouse itself."""
         self.spark.catalog.dropTempView(name)
+        self.catalog.drop(name)
         self.table(name).drop()
 
     def expose_tables(self) -> None:
@@ -90,3 +112,6 @@ class Warehouse:
         tables = [self.table(name) for name in self.folder.names() if (self.folder / name).has(POINTERS)]
         models = [self.model(name) for name in (self.folder / _MODELS).names()]
         return [path for stored in [*tables, *models] for path in stored.unused_folders()]
+
+    def _is_session_view(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).isTemporary

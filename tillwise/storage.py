@@ -1,7 +1,5 @@
 """Folders on any storage that Spark can reach, and intermediate results that outlive an executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -9,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import shared_folder
 
+_OWN_FOLDERS: dict[str, "Folder"] = {}
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store, through Hadoop's file system API."""
@@ -47,16 +47,35 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        file_system, target = _resolve(self / name)
-        _, draft = _resolve(self / f".{uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
+        draft = f".{uuid4().hex}.draft"
+        file_system, path = _resolve(self / draft)
+        stream = file_system.create(path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if file_system.exists(target) or not file_system.rename(draft, target):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished draft in this folder its name. What already has that name is never replaced."""
+        (file_system, source), (_, target) = _resolve(self / draft), _resolve(self / name)
+        if file_system.exists(target) or not file_system.rename(source, target):
             raise FileExistsError(f"{self.path}/{name} already exists")
 
+    def new_name(self) -> str:
+        """A name for a subfolder that this application is about to create."""
+        name = uuid4().hex
+        _OWN_FOLDERS[name] = self / name
+        return name
+
+
+def remove_if_own(name: str) -> bool:
+    """Delete the subfolder that got this name from ``new_name`` in this application. No other is ever deleted."""
+    if name not in _OWN_FOLDERS:
+        return False
+    file_system, path = _resolve(_OWN_FOLDERS.pop(name))
+    return file_system.delete(path, True)
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder under ``spark.checkpoint.dir``, which goes away when the application ends."""
@@ -74,16 +93,6 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` for the length of a block. It leaves no files behind, which suits an endless stream."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @cache
 def _scratch_root(spark: SparkSession, parent: str) -> Folder:
     root = Folder(spark, parent) / f"tillwise-{uuid4().hex}"
