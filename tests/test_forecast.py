@@ -4,12 +4,15 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.compare import assert_same, by_key, pairwise_auc, rows_of, run_sql
 from tests.shops import customer, days_ago, odd_tables, order
+from tillwise.models.boosting import Boosting, fit_classifier, with_probability
+from tillwise.models.explain import base_log_odds, with_contributions
 from tillwise.plans.churn.baselines import churn_logistic_baseline
 from tillwise.plans.churn.features import ABSENCE
 from tillwise.plans.churn.forecast import (
@@ -23,6 +26,7 @@ from tillwise.plans.churn.forecast import (
     churn_reason_codes,
     churn_revenue_at_risk,
     forecast_at,
+    top_reasons,
 )
 from tillwise.plans.churn.sql import CHURN_TRAINING_SNAPSHOTS
 from tillwise.plans.staging.models import Shop
@@ -133,17 +137,58 @@ def test_revenue_at_risk_ranks_recent_revenue_times_risk(results, medium_shop, d
     assert mean_of(ranked, "churn_probability") == pytest.approx(mean_of(rows_of(december), "will_churn"), abs=0.1)
 
 
-def test_each_high_risk_customer_gets_three_reasons_in_order_of_effect(results):
+def test_each_high_risk_customer_gets_up_to_three_reasons_that_all_raise_the_risk(results):
     reasons = results[churn_reason_codes].sort_by("reason_rank").to_pandas()
-    assert reasons.churn_probability.min() > 0.6
+    at_risk = [row["customer_id"] for row in rows_of(results[churn_revenue_at_risk]) if row["churn_probability"] > 0.6]
+    assert set(reasons.customer_id) == set(at_risk)
+    assert reasons.log_odds_increase.min() > 0
+    assert len(reasons) > 2.5 * len(at_risk)
     for _, listed in reasons.groupby("customer_id"):
-        assert list(listed.reason_rank) == [1, 2, 3]
-        assert listed.feature.is_unique and listed.probability_increase.is_monotonic_decreasing
+        assert list(listed.reason_rank) == [1, 2, 3][: len(listed)]
+        assert listed.feature.is_unique and listed.log_odds_increase.is_monotonic_decreasing
     first = reasons[reasons.reason_rank == 1]
     assert first.feature.mode()[0] == ABSENCE
     assert (first.value > first.typical_value)[first.feature == ABSENCE].all()
 
 
+def test_contributions_of_a_tree_that_can_be_worked_by_hand(spark):
+    # Only a = b = 1 churns. Labels count as -1 and 1, so the root is -0.6, the side a = 1 is 0 and its leaves -1 and 1.
+    cells = [(0, 0), (0, 1), (0, 1), (1, 0), (1, 1)]
+    rows = [(number, a, b, 7, a * b) for number, (a, b) in enumerate(cells)]
+    customers = small_frame(spark, rows, "customer_id long, a int, b int, c int, churns int")
+    model = fit_classifier(customers, ["a", "b", "c"], "churns", Boosting(trees=1, depth=2, learning_rate=1))
+    explained = with_contributions(model, with_probability(model, customers))
+    reasons = top_reasons(explained, {"a": 0, "b": 0, "c": 7}, 3).orderBy("customer_id", "reason_rank").collect()
+    assert base_log_odds(model) == pytest.approx(-1.2)
+    assert [(row.customer_id, row.reason_rank, row.feature) for row in reasons] == [(3, 1, "a"), (4, 1, "b"), (4, 2, "a")]
+    assert [row.log_odds_increase for row in reasons] == pytest.approx([1.2, 2, 1.2])
+
+
+def test_contributions_add_up_to_the_log_odds(spark, results, warehouse, december):
+    model = warehouse.model(FORECAST_MODEL).load()
+    rows = with_contributions(model, with_probability(model, spark.createDataFrame(december))).collect()
+    totals = base_log_odds(model) + np.array([sum(row.contributions) for row in rows])
+    assert 1 / (1 + np.exp(-totals)) == pytest.approx([row.churn_probability for row in rows])
+
+
+def test_calibration_uses_the_saved_forecast_of_its_month_only(spark, results, medium_shop, warehouse, monkeypatch):
+    monkeypatch.setattr("tillwise.plans.churn.forecast.fit_classifier", Mock(side_effect=RuntimeError("trained")))
+    assert_same(churn_band_calibration(spark, medium_shop, warehouse_dir=warehouse.path), results[churn_band_calibration])
+    with pytest.raises(RuntimeError, match="trained"):
+        churn_band_calibration(spark, medium_shop, warehouse_dir=warehouse.path, as_of=datetime(2025, 12, 1))
+
+
+def test_forecast_takes_the_tuned_depth_unless_tuning_saw_its_outcomes(spark, results, medium_shop, warehouse):
+    def depth_at(cutoff: datetime) -> int:
+        stump = replace(FORECAST_BOOSTING, trees=1, depth=1)
+        return forecast_at(Shop(spark, medium_shop), cutoff, stump, warehouse, retrain=True).model.stages[-1].getMaxDepth()
+
+    tuned = warehouse.model(TUNED_MODEL).load().stages[-1]
+    assert tuned.getMaxIter() >= FORECAST_BOOSTING.trees and tuned.getMaxBins() >= FORECAST_BOOSTING.bins
+    assert depth_at(datetime(2026, 1, 1)) == tuned.getMaxDepth()
+    assert depth_at(datetime(2025, 12, 1)) == 1
+
+
 def test_logistic_baseline_reaches_the_optimum_of_its_objective(spark, medium_shop, december):
     known = december.to_pandas()
     failed_share = (known.cancelled_orders + known.returned_orders) / known.total_orders

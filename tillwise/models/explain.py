@@ -1,33 +1,62 @@
-"""Why a classifier gives a row the probability that it does."""
+"""Why boosted trees give a row the probability that they do.
 
-from collections.abc import Mapping
+Every node of a tree has a value, the mean over the training rows that reached it. On a row's way from the root to
+its leaf, each split changes that value, and the change is credited to the split's feature. Summed over the trees,
+these path contributions and the roots' values add up exactly to the row's log-odds, so features that matter only
+together each get their part.
+"""
 
+from collections import defaultdict
+
+from py4j.java_gateway import JavaObject
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.models.boosting import PROBABILITY, with_probability
-
-
-def feature_effects(model: PipelineModel, scored: DataFrame, typical: Mapping[str, float]) -> DataFrame:
-    """One row per scored row and ``feature``, with the feature's ``value`` and ``typical_value``.
-
-    ``probability_increase`` is how much higher the row's probability is than it would be with the
-    typical value in that one feature. The rows are scored again where they lie; nothing is shuffled.
-    """
-    feature = F.col("feature")
-    trials = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(name).cast("double").alias("value"),
-            F.lit(float(value)).alias("typical_value"),
-        )
-        for name, value in typical.items()
-    ]
-    swapped = {name: F.when(feature == name, F.col("typical_value")).otherwise(F.col(name)) for name in typical}
-    altered = scored.select("*", F.inline(F.array(*trials))).withColumns(swapped)
-    return (
-        with_probability(model, altered, "_if_typical")
-        .withColumn("probability_increase", F.col(PROBABILITY) - F.col("_if_typical"))
-        .drop("_if_typical", *typical)
-    )
+from tillwise.models.boosting import model_features
+
+# MLlib's trees add up to half of the log-odds.
+_LOG_ODDS_PER_MARGIN = 2
+
+
+def base_log_odds(model: PipelineModel) -> float:
+    """The log-odds that the model gives before it has looked at any feature."""
+    return sum(weight * root.prediction() for weight, root in _weighted_roots(model))
+
+
+def with_contributions(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``contributions``, a struct of what each feature adds to the row's log-odds. Nothing is shuffled."""
+    scaler, assembler, _ = model.stages
+    terms = defaultdict(list)
+    for weight, root in _weighted_roots(model):
+        for index, formula in _contributions_below(root, weight, assembler.getInputCols()).items():
+            terms[index].append(formula)
+    sums = [F.expr(_sum(terms[index])).alias(name) for index, name in enumerate(model_features(model))]
+    return scaler.transform(rows).select(*rows.columns, F.struct(*sums).alias("contributions"))
+
+
+def _weighted_roots(model: PipelineModel) -> list[tuple[float, JavaObject]]:
+    ensemble = model.stages[-1]
+    weights = [_LOG_ODDS_PER_MARGIN * weight for weight in ensemble.treeWeights]
+    return [(weight, tree._java_obj.rootNode()) for weight, tree in zip(weights, ensemble.trees, strict=True)]
+
+
+def _contributions_below(node: JavaObject, weight: float, inputs: list[str]) -> dict[int, str]:
+    """By feature index, SQL for what the splits from this node down credit to the feature."""
+    if not node.numDescendants():
+        return {}
+    split, sides = node.split(), []
+    index = split.featureIndex()
+    for child in (node.leftChild(), node.rightChild()):
+        below = _contributions_below(child, weight, inputs)
+        change = weight * (child.prediction() - node.prediction())
+        sides.append(below | {index: f"({change!r}D + {below.get(index, '0D')})"})
+    (left, right), goes_left = sides, f"`{inputs[index]}` <= {split.threshold()!r}D"
+    return {each: f"if({goes_left}, {left.get(each, '0D')}, {right.get(each, '0D')})" for each in left | right}
+
+
+def _sum(terms: list[str]) -> str:
+    """A balanced sum, which stays shallow for hundreds of trees."""
+    if len(terms) < 2:
+        return terms[0] if terms else "0D"
+    return f"({_sum(terms[::2])} + {_sum(terms[1::2])})"

@@ -4,7 +4,7 @@ The model learns at one cutoff and is applied at a later one, so no feature can
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import product
@@ -12,7 +12,7 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF
@@ -21,7 +21,7 @@ from tillwise.functions.labels import HIGH_RISK, RISK_BANDS, risk_band
 from tillwise.functions.numbers import MONEY_TOTAL, total
 from tillwise.functions.ordering import by_number
 from tillwise.models.boosting import PROBABILITY, Boosting, fit_classifier, with_probability
-from tillwise.models.explain import feature_effects
+from tillwise.models.explain import with_contributions
 from tillwise.operators.metrics import roc_areas
 from tillwise.operators.sampling import with_folds
 from tillwise.operators.unions import labelled_union
@@ -40,16 +40,18 @@ TUNED_MODEL = "churn_forecast_tuned"
 
 # The outcome is noisy, so the trees are few and their leaves large.
 FORECAST_BOOSTING = Boosting(trees=20, depth=3, learning_rate=0.1, min_leaf_rows=40)
-TUNING_BOOSTING = Boosting(trees=12, depth=4, learning_rate=0.05, bins=32, min_leaf_rows=30)
+# Tuning covers the same distance in twice as many steps of half the size.
+TUNING_BOOSTING = replace(FORECAST_BOOSTING, trees=40, learning_rate=0.05)
 
 REVENUE_MONTHS = 3
 
 
 @dataclass(frozen=True)
 class Forecast:
-    """A model, the snapshot it ``learned_from``, and the later snapshot it ``scored``."""
+    """A model, the snapshot that it ``learned_from`` with its cutoff, and the later snapshot it ``scored``."""
 
     model: PipelineModel
+    training_cutoff: datetime
     learned_from: DataFrame
     scored: DataFrame
 
@@ -64,13 +66,29 @@ class Trial(NamedTuple):
     auc: float | None = None
 
 
-def forecast_at(shop: Shop, cutoff: datetime, boosting: Boosting = FORECAST_BOOSTING) -> Forecast:
-    """Score the customers at ``cutoff`` with a model trained only on outcomes that were known by then."""
-    training_cutoff = settled_cutoff(cutoff, CHURN_DAYS)
+def forecast_at(
+    shop: Shop,
+    cutoff: datetime,
+    boosting: Boosting = FORECAST_BOOSTING,
+    warehouse: Warehouse | None = None,
+    retrain: bool = False,
+) -> Forecast:
+    """Score the customers at ``cutoff`` with a model trained only on outcomes that were known by then.
+
+    The ``warehouse``'s saved forecast serves if it learned from the same month, unless the caller asks to
+    ``retrain``. A new model takes its depth from the warehouse's tuning, if that saw no later outcomes.
+    """
+    training_cutoff, warehouse = settled_cutoff(cutoff, CHURN_DAYS), warehouse or Warehouse(shop.spark)
     snapshots = materialized(feature_snapshots(shop, [training_cutoff, cutoff]))
     earlier = at_cutoff(snapshots, training_cutoff)
-    model = fit_classifier(earlier, FEATURES, OUTCOME, boosting)
-    return Forecast(model, earlier, with_probability(model, at_cutoff(snapshots, cutoff)))
+    saved, tuned = warehouse.model(FORECAST_MODEL), warehouse.model(TUNED_MODEL)
+    if not retrain and saved.cutoff() == training_cutoff:
+        model = saved.load()
+    else:
+        if (tuned.cutoff() or datetime.max) <= training_cutoff:
+            boosting = replace(boosting, depth=tuned.load().stages[-1].getMaxDepth())
+        model = fit_classifier(earlier, FEATURES, OUTCOME, boosting)
+    return Forecast(model, training_cutoff, earlier, with_probability(model, at_cutoff(snapshots, cutoff)))
 
 
 def churn_forward_model(
@@ -85,8 +103,9 @@ def churn_forward_model(
 
     Returns each customer's probability beside what happened, and logs the AUC beside the baseline's.
     """
-    forecast = forecast_at(Shop(spark, data_dir), settled_cutoff(as_of, CHURN_DAYS), boosting)
-    Warehouse(spark, warehouse_dir).model(FORECAST_MODEL).save(forecast.model)
+    warehouse = Warehouse(spark, warehouse_dir)
+    forecast = forecast_at(Shop(spark, data_dir), settled_cutoff(as_of, CHURN_DAYS), boosting, warehouse, retrain=True)
+    warehouse.model(FORECAST_MODEL).save(forecast.model, forecast.training_cutoff)
     scored = materialized(forecast.scored.select("customer_id", OUTCOME, ABSENCE, PROBABILITY))
     rivals = scored.unpivot(OUTCOME, [PROBABILITY, ABSENCE], "rival", "score")
     areas = {area.rival: area.auc for area in roc_areas(rivals, "score", OUTCOME, by=["rival"]).collect()}
@@ -114,10 +133,19 @@ def band_calibration(scored: DataFrame) -> DataFrame:
 
 
 def churn_band_calibration(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, boosting: Boosting = FORECAST_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    boosting: Boosting = FORECAST_BOOSTING,
 ) -> DataFrame:
-    """Check whether the risk bands mean what they say, on the latest month with a known outcome."""
-    return band_calibration(forecast_at(Shop(spark, data_dir), settled_cutoff(as_of, CHURN_DAYS), boosting).scored)
+    """Check whether the risk bands mean what they say, on the latest month with a known outcome.
+
+    The model that ``churn_forward_model`` saved for that month is used if there is one; otherwise one is trained.
+    """
+    cutoff, warehouse = settled_cutoff(as_of, CHURN_DAYS), Warehouse(spark, warehouse_dir)
+    return band_calibration(forecast_at(Shop(spark, data_dir), cutoff, boosting, warehouse).scored)
 
 
 def cross_validate(snapshot: DataFrame, depths: Sequence[int], folds: int, boosting: Boosting) -> list[Trial]:
@@ -150,8 +178,12 @@ def churn_model_tuning(
     folds: int = 3,
     boosting: Boosting = TUNING_BOOSTING,
 ) -> DataFrame:
-    """Choose the forecast's tree depth by stratified cross-validation, then refit and save the best."""
-    snapshot = materialized(feature_snapshots(Shop(spark, data_dir), [settled_cutoff(as_of, CHURN_DAYS)]))
+    """Choose the forecast's tree depth by stratified cross-validation, then refit and save the best.
+
+    Forecasts that use the same warehouse grow their trees to that depth from then on.
+    """
+    cutoff = settled_cutoff(as_of, CHURN_DAYS)
+    snapshot = materialized(feature_snapshots(Shop(spark, data_dir), [cutoff]))
     trials = cross_validate(snapshot, depths, folds, boosting)
 
     def mean_auc(depth: int) -> float | None:
@@ -160,7 +192,7 @@ def churn_model_tuning(
 
     best = max(sorted(depths), key=lambda depth: mean_auc(depth) or 0.0)
     refitted = fit_classifier(snapshot, FEATURES, OUTCOME, replace(boosting, depth=best))
-    Warehouse(spark, warehouse_dir).model(TUNED_MODEL).save(refitted)
+    Warehouse(spark, warehouse_dir).model(TUNED_MODEL).save(refitted, cutoff)
 
     customers = snapshot.count()
     return small_frame(
@@ -172,7 +204,12 @@ def churn_model_tuning(
 
 
 def churn_revenue_at_risk(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF, boosting: Boosting = FORECAST_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    boosting: Boosting = FORECAST_BOOSTING,
 ) -> DataFrame:
     """Rank customers by their chance of not ordering next month times their recent monthly revenue."""
     shop = Shop(spark, data_dir)
@@ -184,7 +221,7 @@ def churn_revenue_at_risk(
         .agg(F.sum("order_total").alias("revenue"))
     )
     exposed = (
-        forecast_at(shop, as_of, boosting)
+        forecast_at(shop, as_of, boosting, Warehouse(spark, warehouse_dir))
         .scored.join(recent, "customer_id", "left")
         .select("customer_id", F.greatest("revenue", F.lit(0)).cast(MONEY_TOTAL).alias("revenue_90d"), PROBABILITY)
         .withColumn("revenue_at_risk", F.col(PROBABILITY) * F.col("revenue_90d") / REVENUE_MONTHS)
@@ -193,28 +230,40 @@ def churn_revenue_at_risk(
     return by_risk.with_columns(risk_rank=row_number()).rows
 
 
+def top_reasons(explained: DataFrame, typical: Mapping[str, float], reasons: int) -> DataFrame:
+    """A row for each of a customer's largest positive ``contributions``; ties go by the feature's name."""
+    candidates = [
+        F.struct(
+            (-F.col("contributions")[name]).alias("order"),
+            F.lit(name).alias("feature"),
+            F.col(name).cast("double").alias("value"),
+            F.lit(value).cast("double").alias("typical_value"),
+            F.col("contributions")[name].alias("log_odds_increase"),
+        )
+        for name, value in typical.items()
+    ]
+    largest = F.posexplode(F.slice(F.sort_array(F.array(*candidates)), 1, reasons)).alias("place", "reason")
+    listed = explained.select("customer_id", PROBABILITY, largest).where("reason.log_odds_increase > 0")
+    return listed.selectExpr("customer_id", PROBABILITY, "place + 1 AS reason_rank", "reason.*").drop("order")
+
+
 def churn_reason_codes(
     spark: SparkSession,
     data_dir: str,
     *,
+    warehouse_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     reasons: int = 3,
     boosting: Boosting = FORECAST_BOOSTING,
 ) -> DataFrame:
     """Give each customer with a high forecast risk the features that raise it most.
 
-    A feature's effect is how far the probability would fall if that feature alone were at the median of
-    the customers who came back in the training month. ``raises_risk`` is false if it would not fall.
+    A feature's effect is its path contribution to the log-odds. A feature that does not raise the risk is never
+    named, so a customer can have fewer reasons. ``typical_value`` is the median of the customers who came back.
     """
-    forecast = forecast_at(Shop(spark, data_dir), as_of, boosting)
+    forecast = forecast_at(Shop(spark, data_dir), as_of, boosting, Warehouse(spark, warehouse_dir))
     stayers = forecast.learned_from.where(F.col(OUTCOME) == 0)
-    medians = stayers.approxQuantile(list(FEATURES), [0.5], 1e-4)
-    typical = {feature: median for feature, (median,) in zip(FEATURES, medians, strict=True)}
+    typical = stayers.agg(*(F.percentile_approx(name, 0.5).alias(name) for name in FEATURES)).first().asDict()
     scored = materialized(forecast.scored.select("customer_id", PROBABILITY, *FEATURES))
-    by_effect = Window.partitionBy("customer_id").orderBy(F.desc("probability_increase"), "feature")
-    return (
-        feature_effects(forecast.model, scored.where(risk_band(PROBABILITY) == HIGH_RISK), typical)
-        .withColumn("reason_rank", F.row_number().over(by_effect))
-        .where(F.col("reason_rank") <= reasons)
-        .withColumn("raises_risk", F.col("probability_increase") > 0)
-    )
+    at_risk = scored.where(risk_band(PROBABILITY) == HIGH_RISK)
+    return top_reasons(with_contributions(forecast.model, at_risk), typical, reasons)
