@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.measure import work_done
 from tillwise.plans.churn.features import churn_features
 from tillwise.plans.rfm.mart import rfm_base, rfm_recent_first
 from tillwise.plans.rfm.reports import segment_top_products
@@ -28,6 +29,14 @@ def test_scores_are_given_without_moving_or_sorting_the_customers(spread_spark,
     assert not re.search("Exchange|Window|Sort|Join", plan_of(rfm_recent_first(spread_spark, small_shop)))
 
 
+def test_every_sort_behind_the_scores_is_spread_by_range(spread_spark, small_shop):
+    with work_done(spread_spark) as work:
+        rfm_recent_first(spread_spark, small_shop).collect()
+    (sorting,) = [plan for plan in work.plans if "Sort [" in plan]
+    assert sorting.count("Sort [") == sorting.count("Exchange rangepartitioning") >= 3
+    assert not any(re.search("SinglePartition|Window", plan) for plan in work.plans)
+
+
 def test_features_read_only_what_they_need_and_force_no_broadcast(spread_spark, odd_shop, plan_of):
     plan = plan_of(churn_features(spread_spark, odd_shop))
     assert not re.search("ReadSchema: .*(nome|cidade|preco_unit|subtotal)", plan)

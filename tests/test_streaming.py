@@ -3,16 +3,19 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same, rows_of, run_sql, sql_of
-from tests.shops import days_ago, land, money, odd_tables, order
-from tillwise.plans.churn.mart import MART_BOOSTING
+from tests.measure import work_done
+from tests.shops import days_ago, item, land, money, odd_tables, order
+from tillwise.plans.admin.lifecycle import raw_load_replace
+from tillwise.plans.churn.mart import MART_BOOSTING, churn_model_train
 from tillwise.plans.churn.sql import CHURN_FEATURES
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.customers import stream_customers_upsert
-from tillwise.streaming.features import stream_churn_scoring, stream_customer_items
+from tillwise.streaming.features import stream_churn_scores, stream_churn_scoring, stream_customer_items
 from tillwise.streaming.orders import LIVE_ORDERS, stream_daily_revenue, stream_rfm_base, stream_stg_orders
 from tillwise.streaming.spells import stream_churn_episodes
 
@@ -29,7 +32,7 @@ STREAMED = ("raw_orders", "raw_order_items", "raw_customer_changes")
         (stream_daily_revenue, "live_daily_revenue"),
         (stream_churn_episodes, "live_activity_spells"),
         (stream_customers_upsert, "live_customers"),
-        (stream_customer_items, "live_customer_items_products"),
+        (stream_customer_items, "live_customer_items"),
         (stream_customer_items, "live_customer_items_items"),
     ],
 )
@@ -74,6 +77,57 @@ def test_stream_with_an_interval_follows_new_files_until_it_is_stopped(spark, ma
     assert sorted(row.order_id for row in running.result().collect()) == [1, 2]
 
 
+def test_rows_read_per_batch_do_not_grow_with_the_history(spark, make_shop, warehouse_dir):
+    shop, rows_read = make_shop(), []
+
+    def land_batch(number: int) -> None:
+        ids = range(512 * number, 512 * (number + 1))
+        # One item has an unknown, huge order id. One order comes two batches after its item.
+        land(shop, "raw_order_items", [item(each, each, each % 50) for each in [*ids, 10**9 + 7919 * number]])
+        land(shop, "raw_orders", [order(each, each // 3) for each in [*ids[1:], ids[0] - 1024]])
+
+    for numbers in (range(4), range(4, 5), range(5, 36), range(36, 37)):
+        for number in numbers:
+            land_batch(number)
+        with work_done(spark) as work:
+            totals = stream_customer_items(spark, shop, warehouse_dir=warehouse_dir, files_per_batch=1)
+        rows_read.append(work.rows_read)
+    assert 0 < rows_read[3] <= 1.1 * rows_read[1]
+    assert list(Path(warehouse_dir).rglob("*.changelog")), "The state is not in RocksDB"
+    land(shop, "raw_order_items", [item(-1, 5, 99)])
+    totals = stream_customer_items(spark, shop, warehouse_dir=warehouse_dir)
+    assert_same(totals, run_sql(sql_of(stream_customer_items), shop))
+
+
+def test_a_batch_of_spells_reads_no_other_customer(spark, make_shop, warehouse_dir):
+    shop = make_shop(raw_orders=[order(number, number) for number in range(1000)])
+    stream_churn_episodes(spark, shop, warehouse_dir=warehouse_dir)
+    land(shop, "raw_orders", [order(1000, 1)])
+    with work_done(spark) as work:
+        stream_churn_episodes(spark, shop, warehouse_dir=warehouse_dir)
+    assert 0 < work.rows_read < 10
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(
+    "job", [stream_stg_orders, stream_rfm_base, stream_daily_revenue, stream_churn_episodes, stream_customer_items]
+)
+def test_before_any_file_has_landed_the_table_is_empty(spark, tmp_path, empty_shop, job):
+    assert_same(job(spark, str(tmp_path)), run_sql(sql_of(job), empty_shop))
+
+
+def test_before_any_file_has_landed_there_are_no_scores(spark, small_shop, tmp_path, warehouse_dir):
+    churn_model_train(spark, small_shop, warehouse_dir=warehouse_dir, boosting=replace(MART_BOOSTING, trees=1))
+    scores = stream_churn_scores(spark, str(tmp_path), warehouse_dir=warehouse_dir)
+    assert scores.select("customer_id", "churn_probability").collect() == []
+
+
+def test_a_loaded_warehouse_is_refused_as_a_landing_folder(spark, small_shop, warehouse_dir):
+    raw_load_replace(spark, small_shop, warehouse_dir=warehouse_dir)
+    with pytest.raises(ValueError, match="landing folder"):
+        stream_rfm_base(spark, warehouse_dir)
+
+
 def test_late_order_unites_two_spells(spark, make_shop, warehouse_dir):
     shop = make_shop(raw_orders=[order(1, 1, days_ago(61)), order(2, 1, days_ago(30))])
     assert sorted(stream_churn_episodes(spark, shop, warehouse_dir=warehouse_dir).collect()) == [
@@ -91,7 +145,7 @@ def test_streamed_scores_equal_batch_scores_across_a_stop(spark, make_shop, ware
     settings = {"warehouse_dir": warehouse_dir, "boosting": replace(MART_BOOSTING, trees=2)}
     stream_churn_scoring(spark, shop, **settings)
     land(shop, "raw_orders", tables["raw_orders"][1::2])
-    with stop_before("live_churn_scores_products"):
+    with stop_before("live_churn_scores"):
         stream_churn_scoring(spark, shop, **settings)
     scores = stream_churn_scoring(spark, shop, **settings).toArrow()
     columns = ["customer_id", "total_orders", "days_since_last_order"]

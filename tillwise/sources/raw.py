@@ -37,6 +37,8 @@ def read_core_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def stream_raw(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A raw table as a stream of the files that land in it."""
+    if _loaded_table(spark, data_dir, table):
+        raise ValueError(f"{data_dir} is a warehouse, in which no files land; stream {table} from its landing folder")
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,9 +1,9 @@
 """Jobs that keep warehouse tables current as raw files land.
 
-No row is ever dropped for being late, so there are no watermarks. To stay affordable without them,
-Spark's state store only ever holds a row per customer or per day. Anything as large as the order
-history lives in Parquet tables, of which a batch reads the part that it can match.
+No row is ever dropped for being late, so there are no watermarks. A batch still costs only what it holds.
+What is known per customer lies in keyed RocksDB state. The order history lies in Parquet, sorted by blocks of
+ids, and a batch reads only the blocks that it can match.
 
-By default a job works through the files that have landed, stops, and returns its table; run again on
-the same ``warehouse_dir`` it goes on from there. With ``every`` it keeps running at that interval.
+By default a job works through the files that have landed, stops, and returns its table, which is empty if none
+have. Run again on the same ``warehouse_dir`` it goes on from there. With ``every`` it keeps running at that interval.
 """

@@ -8,7 +8,7 @@ from tillwise.plans.staging.models import CUSTOMERS, Shop
 from tillwise.sources.raw import stream_raw
 from tillwise.sources.tables import IS_REMOVAL
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.runner import once_into, run_stream
+from tillwise.streaming.runner import Stream, once_into, run_streams
 
 LIVE_CUSTOMERS = "live_customers"
 
@@ -35,5 +35,5 @@ def stream_customers_upsert(
         customers.upsert(edited.drop("changed_at", "is_deleted"), "customer_id", batch=batch)
 
     deciding = deciding_changes(stream_raw(spark, data_dir, "raw_customer_changes", files_per_batch), "customer_id")
-    run_stream(deciding, warehouse.stream_checkpoint(LIVE_CUSTOMERS), once_into(customers, merge), every)
+    run_streams(warehouse, Stream(LIVE_CUSTOMERS, deciding, once_into(customers, merge)), every=every)
     return customers.read()

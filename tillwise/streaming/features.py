@@ -1,10 +1,12 @@
-"""Churn features and scores that grow with each batch, without going back over a customer's history."""
+"""Churn features and scores that grow with each batch, without going back over a customer's history.
+
+Each job is two streams. The first matches new orders and items with each other and with the history of their ids,
+and sums the new pairs by customer and product. The second adds those sums up in keyed state.
+"""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_AS_OF
@@ -12,14 +14,13 @@ from tillwise.functions.numbers import total
 from tillwise.models.boosting import PROBABILITY, Boosting, with_probability
 from tillwise.plans.churn.features import customer_lines, features_as_of, order_aggregates, shop_features
 from tillwise.plans.churn.mart import CHURN_MODEL, MART_BOOSTING, train, with_risk
-from tillwise.plans.staging.models import ORDER_ITEMS, Shop
-from tillwise.session import side_by_side
+from tillwise.plans.staging.models import CUSTOMERS, ORDER_ITEMS, Shop
+from tillwise.session import side_by_side, small_frame
 from tillwise.sources.raw import stream_raw
-from tillwise.sources.tables import Table
 from tillwise.sources.warehouse import Warehouse
-from tillwise.storage import cached
+from tillwise.streaming.history import OrderHistory
 from tillwise.streaming.orders import order_stream
-from tillwise.streaming.runner import of_same_customers, run_stream, within_id_range
+from tillwise.streaming.runner import Relay, Stream, once_into, run_streams, upsert_into
 
 LIVE_CUSTOMER_ITEMS = "live_customer_items"
 LIVE_CHURN_SCORES = "live_churn_scores"
@@ -41,32 +42,11 @@ def stream_customer_items(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     totals = warehouse.table(LIVE_CUSTOMER_ITEMS)
-    owned, seen_orders, seen_items = (
-        warehouse.table(f"{LIVE_CUSTOMER_ITEMS}_{part}") for part in ("products", "orders", "items")
-    )
-
-    def new_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-        if not seen_orders.exists():
-            return customer_lines(orders, items)
-        all_items = items.unionByName(within_id_range(seen_items.read(), orders, "order_id"))
-        earlier_orders = within_id_range(seen_orders.read(), items, "order_id")
-        return customer_lines(orders, all_items).unionByName(customer_lines(earlier_orders, items))
-
-    def update(arrivals: DataFrame, batch: int) -> None:
-        is_order = F.col("customer_id").isNotNull()
-        orders = arrivals.where(is_order).select("order_id", "customer_id")
-        items = arrivals.where(~is_order).drop("customer_id")
-        if owned.lacks_batch(batch):
-            with _purchases(new_lines(orders, items), owned) as purchases:
-                totals.upsert(_added_to_stored(_item_increments(purchases), totals), "customer_id", batch=batch)
-                owned.append(purchases.where("is_first").select(*_PURCHASE), batch)
-        side_by_side(spark, lambda: seen_orders.append(orders, batch), lambda: seen_items.append(items, batch))
-
-    orders = order_stream(spark, data_dir, files_per_batch).select("order_id", "customer_id")
-    items = ORDER_ITEMS.stage(stream_raw(spark, data_dir, ORDER_ITEMS.source, files_per_batch))
-    both = orders.unionByName(items.select("order_id", "product_id", "quantity"), allowMissingColumns=True)
-    run_stream(both, warehouse.stream_checkpoint(LIVE_CUSTOMER_ITEMS), update, every)
-    return totals.read()
+    matching, increments = _item_increments(warehouse, LIVE_CUSTOMER_ITEMS, data_dir, files_per_batch)
+    changed = increments.groupBy("customer_id").agg(*_item_aggregates())
+    adding = Stream(LIVE_CUSTOMER_ITEMS, changed, upsert_into(totals, "customer_id"))
+    run_streams(warehouse, matching, adding, every=every)
+    return totals.read_or_empty(changed.schema)
 
 
 def stream_churn_scores(
@@ -80,31 +60,28 @@ def stream_churn_scores(
 ) -> DataFrame:
     """Score a customer with the warehouse's saved classifier whenever one of their orders arrives.
 
-    Accounts and items are read as they stand at each batch, so they should land before their orders.
+    An account or item that lands after its order brings the score up to date as well.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     model = warehouse.model(CHURN_MODEL).load()
     scores = warehouse.table(LIVE_CHURN_SCORES)
-    totals, owned = (warehouse.table(f"{LIVE_CHURN_SCORES}_{part}") for part in ("totals", "products"))
-
-    def update(orders: DataFrame, batch: int) -> None:
-        if not owned.lacks_batch(batch):
-            return
-        shop = Shop(orders.sparkSession, data_dir)
-        lines = customer_lines(orders, within_id_range(shop.items, orders, "order_id"))
-        accounts = of_same_customers(shop.customers.select("customer_id", "signup_date"), orders)
-        order_increments = orders.groupBy("customer_id").agg(*order_aggregates())
-        with _purchases(lines, owned) as purchases:
-            increments = order_increments.unionByName(_item_increments(purchases), allowMissingColumns=True)
-            with cached(_added_to_stored(increments, totals)) as updated:
-                features = features_as_of(updated.join(accounts, "customer_id"), as_of)
-                scores.upsert(with_risk(model, features), "customer_id", batch=batch)
-                totals.upsert(updated, "customer_id", batch=batch)
-            owned.append(purchases.where("is_first").select(*_PURCHASE), batch)
-
-    orders = order_stream(spark, data_dir, files_per_batch).drop("order_month", "is_completed")
-    run_stream(orders, warehouse.stream_checkpoint(LIVE_CHURN_SCORES), update, every)
-    return scores.read()
+    matching, arrivals = _item_increments(warehouse, LIVE_CHURN_SCORES, data_dir, files_per_batch)
+    accounts = CUSTOMERS.stage(stream_raw(spark, data_dir, CUSTOMERS.source, files_per_batch))
+    for rows in (order_stream(spark, data_dir, files_per_batch), accounts.withColumn("is_account", F.lit(True))):
+        arrivals = arrivals.unionByName(rows, allowMissingColumns=True)
+    profiles = arrivals.groupBy("customer_id").agg(
+        *order_aggregates(where="order_id IS NOT NULL"),
+        *_item_aggregates(),
+        F.max("signup_date").alias("signup_date"),
+        F.max("is_account").alias("has_account"),
+    )
+
+    def scored(changed: DataFrame) -> DataFrame:
+        return with_risk(model, features_as_of(changed.where("has_account AND total_orders > 0"), as_of))
+
+    publish = once_into(scores, lambda changed, batch: scores.upsert(scored(changed), "customer_id", batch=batch))
+    run_streams(warehouse, matching, Stream(LIVE_CHURN_SCORES, profiles, publish), every=every)
+    return scores.read() if scores.exists() else scored(small_frame(spark, [], profiles.schema))
 
 
 def stream_churn_scoring(
@@ -133,34 +110,41 @@ def stream_churn_scoring(
     )
 
 
-@contextmanager
-def _purchases(lines: DataFrame, owned: Table) -> Iterator[DataFrame]:
-    """A batch's lines per customer and product; ``is_first`` if the customer never bought it before."""
-    summed = lines.groupBy(*_PURCHASE).agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
-    with cached(summed.withColumn("is_first", F.isnotnull("product_id"))) as purchases:
-        if not owned.exists():
-            yield purchases
-            return
-        earlier = of_same_customers(owned.read(), purchases).withColumn("is_owned", F.lit(True))
-        is_first = F.col("is_first") & F.isnull("is_owned")
-        with cached(purchases.join(earlier, _PURCHASE, "left").withColumn("is_first", is_first)) as compared:
-            yield compared
+def _item_increments(
+    warehouse: Warehouse, name: str, data_dir: str, files_per_batch: int | None
+) -> tuple[Stream, DataFrame]:
+    """The stream that matches orders with items, and the stream of what its pairs add to each customer's figures."""
+    spark = warehouse.spark
+    seen_orders, seen_items = (OrderHistory(warehouse.table(f"{name}_{part}")) for part in ("orders", "items"))
+    relay = Relay(warehouse, name, "customer_id bigint, product_id bigint, lines bigint, quantity bigint")
 
+    def new_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
+        if seen_orders.table.exists():
+            of_new_orders = customer_lines(orders, items.unionByName(seen_items.near(orders)))
+            lines = of_new_orders.unionByName(customer_lines(seen_orders.near(items), items))
+        else:
+            lines = customer_lines(orders, items)
+        return lines.groupBy(*_PURCHASE).agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
 
-def _item_increments(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("customer_id").agg(
-        F.sum("lines").alias("line_count"),
-        total("quantity").alias("total_items"),
-        F.count_if("is_first").alias("unique_products"),
-    )
+    def match(arrivals: DataFrame, batch: int) -> None:
+        is_order = F.col("customer_id").isNotNull()
+        orders = arrivals.where(is_order).select("order_id", "customer_id")
+        items = arrivals.where(~is_order).drop("customer_id")
+        relay.put(lambda: new_purchases(orders, items), batch)
+        side_by_side(spark, lambda: seen_orders.add(orders, batch), lambda: seen_items.add(items, batch))
+
+    orders = order_stream(spark, data_dir, files_per_batch).select("order_id", "customer_id")
+    items = ORDER_ITEMS.stage(stream_raw(spark, data_dir, ORDER_ITEMS.source, files_per_batch))
+    both = orders.unionByName(items.select("order_id", "product_id", "quantity"), allowMissingColumns=True)
+    purchases = relay.rows()
+    firsts = purchases.select(*_PURCHASE).dropna().dropDuplicates().withColumnRenamed("product_id", "new_product")
+    increments = purchases.drop("product_id").unionByName(firsts, allowMissingColumns=True)
+    return Stream(f"{name}_matching", both, match), increments
 
 
-def _added_to_stored(increments: DataFrame, totals: Table) -> DataFrame:
-    """The new totals of the customers among ``increments``. Every column adds up, except the latest date."""
-    merged = [
-        (F.max(name) if name == "last_order_date" else F.sum(name)).cast(data_type).alias(name)
-        for name, data_type in increments.drop("customer_id").dtypes
+def _item_aggregates() -> list[Column]:
+    return [
+        total("lines").alias("line_count"),
+        total("quantity").alias("total_items"),
+        F.count("new_product").alias("unique_products"),
     ]
-    if totals.exists():
-        increments = increments.unionByName(of_same_customers(totals.read(), increments))
-    return increments.groupBy("customer_id").agg(*merged)

@@ -12,7 +12,8 @@ from tillwise.plans.sales.orders import outcome_aggregates
 from tillwise.plans.staging.models import ORDERS
 from tillwise.sources.raw import stream_raw
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.runner import once_into, run_stream, upsert_into, within_id_range
+from tillwise.streaming.history import OrderHistory
+from tillwise.streaming.runner import Stream, once_into, run_streams, upsert_into
 
 LIVE_ORDERS = "live_orders"
 LIVE_RFM_TOTALS = "live_rfm_totals"
@@ -34,18 +35,18 @@ def stream_stg_orders(
 ) -> DataFrame:
     """Stage orders as they land. A row that is delivered again, however much later, is stored once."""
     warehouse = Warehouse(spark, warehouse_dir)
-    staged = warehouse.table(LIVE_ORDERS)
+    staged = OrderHistory(warehouse.table(LIVE_ORDERS))
 
     def append_unseen(orders: DataFrame, batch: int) -> None:
         unseen = orders.distinct()
-        if staged.exists():
-            nearby = within_id_range(staged.read(), orders, "order_id")
-            unseen = unseen.subtract(lookup(nearby, orders.select("order_id").distinct(), "order_id", "left_semi"))
-        staged.append(unseen, batch)
+        if staged.table.exists():
+            ids = orders.select("order_id").distinct()
+            unseen = unseen.subtract(lookup(staged.near(orders), ids, "order_id", "left_semi"))
+        staged.add(unseen, batch)
 
     orders = order_stream(spark, data_dir, files_per_batch)
-    run_stream(orders, warehouse.stream_checkpoint(LIVE_ORDERS), once_into(staged, append_unseen), every)
-    return staged.read()
+    run_streams(warehouse, Stream(LIVE_ORDERS, orders, once_into(staged.table, append_unseen)), every=every)
+    return staged.read(like=orders)
 
 
 def stream_rfm_base(
@@ -61,8 +62,8 @@ def stream_rfm_base(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(LIVE_RFM_TOTALS)
     totals = purchase_totals(order_stream(spark, data_dir, files_per_batch))
-    run_stream(totals, warehouse.stream_checkpoint(LIVE_RFM_TOTALS), upsert_into(table, "customer_id"), every)
-    return as_published(with_recency(table.read(), as_of))
+    run_streams(warehouse, Stream(LIVE_RFM_TOTALS, totals, upsert_into(table, "customer_id")), every=every)
+    return as_published(with_recency(table.read_or_empty(totals.schema), as_of))
 
 
 def stream_daily_revenue(
@@ -78,5 +79,5 @@ def stream_daily_revenue(
     table = warehouse.table(LIVE_DAILY_REVENUE)
     dated = order_stream(spark, data_dir, files_per_batch).dropna(subset="order_date")
     days = dated.groupBy(day_of("order_date").alias("order_day")).agg(*outcome_aggregates())
-    run_stream(days, warehouse.stream_checkpoint(LIVE_DAILY_REVENUE), upsert_into(table, "order_day"), every)
-    return table.read()
+    run_streams(warehouse, Stream(LIVE_DAILY_REVENUE, days, upsert_into(table, "order_day")), every=every)
+    return table.read_or_empty(days.schema)

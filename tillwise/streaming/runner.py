@@ -1,4 +1,4 @@
-"""Running a stream into warehouse tables exactly once.
+"""Running streams into warehouse tables exactly once.
 
 After a stop Spark replays the last batch. Every table records the latest batch that it includes, and
 ignores a write for a batch that it already has. A batch that writes several tables writes the
@@ -6,27 +6,75 @@ ones that it also reads last; the earlier steps of a replay therefore see what t
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from threading import Lock
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.sources.tables import Table
+from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import Folder
 
+OnBatch = Callable[[DataFrame, int], None]
 
-def run_stream(
-    rows: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], every: str | None = None
-) -> None:
-    """Pass the new or changed ``rows`` of each batch to ``on_batch``, with the batch's number."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    query = writer.foreachBatch(on_batch).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+# State is kept on disk, and a batch uploads only what it changed. The session's own settings come first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = Lock()
+
+
+class Stream(NamedTuple):
+    """New or changed ``rows``, passed to ``on_batch`` with each batch's number. The ``name`` is the checkpoint's."""
+
+    name: str
+    rows: DataFrame
+    on_batch: OnBatch
+
+
+class Relay:
+    """Hands what one stream makes of each batch to another stream, exactly once.
+
+    The first stream can then use any batch operator, such as a salted join or a pre-aggregation, and the second
+    can keep state. The storage must rename folders atomically, as Spark's own checkpoints need too.
+    """
 
+    def __init__(self, warehouse: Warehouse, name: str, schema: str):
+        self._folder = Folder(warehouse.spark, warehouse.stream_checkpoint(f"{name}_relay"))
+        self._schema = schema
 
-def once_into(table: Table, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    def put(self, rows: Callable[[], DataFrame], batch: int) -> None:
+        """Pass on the rows of a batch, unless that was done before a stop."""
+        if not self._folder.has(f"batch-{batch}"):
+            draft = f"draft-{uuid4().hex}"
+            rows().write.parquet((self._folder / draft).path)
+            self._folder.publish(draft, f"batch-{batch}")
+
+    def rows(self) -> DataFrame:
+        """The stream of all that is put."""
+        return self._folder.spark.readStream.schema(self._schema).parquet((self._folder / "batch-*").path)
+
+
+def run_streams(warehouse: Warehouse, *streams: Stream, every: str | None = None) -> None:
+    """Let each stream in turn catch up, or with ``every`` keep them all running until one of them ends."""
+    for together in [streams] if every else zip(streams):
+        with ExitStack() as running:
+            queries = []
+            for stream in together:
+                queries.append(_start(warehouse, stream, every))
+                running.callback(queries[-1].stop)
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+
+def once_into(table: Table, write: OnBatch) -> OnBatch:
     """An ``on_batch`` that calls ``write`` unless ``table`` already includes the batch."""
 
     def on_batch(rows: DataFrame, batch: int) -> None:
@@ -39,17 +87,19 @@ def once_into(table: Table, write: Callable[[DataFrame, int], None]) -> Callable
     return on_batch
 
 
-def upsert_into(table: Table, key: str) -> Callable[[DataFrame, int], None]:
-    """An ``on_batch`` that upserts the rows that a streaming aggregate has changed."""
+def upsert_into(table: Table, key: str) -> OnBatch:
+    """An ``on_batch`` that upserts the rows that a stateful operator has changed."""
     return once_into(table, lambda changed, batch: table.upsert(changed, key, batch=batch))
 
 
-def within_id_range(stored: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
-    """The stored rows that arrivals can match. Ids grow with time, so Parquet skips nearly all old files."""
-    low, high = arrivals.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
-
-
-def of_same_customers(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """From a table with few rows per customer, those of the arrivals. A small batch does not shuffle the table."""
-    return stored.join(arrivals.select("customer_id").distinct(), "customer_id", "left_semi")
+def _start(warehouse: Warehouse, stream: Stream, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(stream.on_batch)
+    settings = stream.rows.sparkSession.conf
+    # A query copies the session's settings as it starts, so the session can be left as it was.
+    with _STARTING, ExitStack() as changes:
+        for key, value in STATE_SETTINGS.items():
+            if settings.get(key, None) is None:
+                settings.set(key, value)
+                changes.callback(settings.unset, key)
+        return writer.start(checkpointLocation=warehouse.stream_checkpoint(stream.name))

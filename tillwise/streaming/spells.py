@@ -1,23 +1,36 @@
 """Spells of activity: runs of a customer's orders with no gap long enough to count as churn.
 
 Spark's session windows need a watermark to emit anything, and drop what arrives behind it. Here a late
-order can extend a spell or unite two, however old they are.
+order can extend a spell or unite two, however old they are. One stream sums each batch into pieces, so that even
+the busiest customer is a few rows, and a second merges the pieces into the spells in each customer's state.
 """
 
+import json
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF
 from tillwise.functions.dates import day_of, moment
-from tillwise.functions.numbers import money_total
+from tillwise.functions.numbers import MONEY_TOTAL, money_total
+from tillwise.shipping import ship_library
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.orders import order_stream
-from tillwise.streaming.runner import of_same_customers, once_into, run_stream
+from tillwise.streaming.runner import Relay, Stream, run_streams, upsert_into
 
 LIVE_SPELLS = "live_activity_spells"
 
+# In the state a spell is four whole numbers: its start and end in microseconds, its orders, and its cents.
+Spell = list[int]
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+_PACKED = "customer_id bigint, spells string"
+
 
 def spell_pieces(dated_orders: DataFrame, gap: timedelta) -> DataFrame:
     """Orders summed per customer and stretch of the calendar as long as ``gap``, a whole number of days.
@@ -38,22 +51,16 @@ def spell_pieces(dated_orders: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def merge_spells(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Unite a customer's pieces and spells that overlap or are less than ``gap`` apart."""
-    in_order = Window.partitionBy("customer_id").orderBy("spell_start", "spell_end")
-    reach = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
-    return (
-        pieces.withColumn("after_gap", F.col("spell_start") >= reach)
-        .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .groupBy("customer_id", "spell")
-        .agg(
-            F.min("spell_start").alias("spell_start"),
-            F.max("spell_end").alias("spell_end"),
-            F.sum("orders").alias("orders"),
-            money_total("spent").alias("spent"),
-        )
-        .drop("spell")
-    )
+def merge_spells(pieces: Iterable[Spell], gap: int) -> list[Spell]:
+    """Unite a customer's pieces and spells that overlap or are less than ``gap`` microseconds apart."""
+    spells = []
+    for start, end, orders, cents in sorted(pieces):
+        if spells and start < spells[-1][1] + gap:
+            first, last, earlier_orders, earlier_cents = spells.pop()
+            spells.append([first, max(last, end), earlier_orders + orders, earlier_cents + cents])
+        else:
+            spells.append([start, end, orders, cents])
+    return spells
 
 
 def stream_churn_episodes(
@@ -71,15 +78,46 @@ def stream_churn_episodes(
     spells = warehouse.table(LIVE_SPELLS)
     # Churn means more than `churn_days` whole days of absence.
     gap = timedelta(days=churn_days + 1)
+    relay, gap_length = Relay(warehouse, LIVE_SPELLS, _PACKED), gap // timedelta(microseconds=1)
+
+    def sum_up(orders: DataFrame, batch: int) -> None:
+        relay.put(lambda: _packed(spell_pieces(orders, gap)), batch)
 
-    def update_spells(orders: DataFrame, batch: int) -> None:
-        pieces = spell_pieces(orders, gap)
-        if spells.exists():
-            pieces = pieces.unionByName(of_same_customers(spells.read(), orders))
-        spells.upsert(merge_spells(pieces, gap), "customer_id", batch=batch)
+    def absorb(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = [*(state.getOption or ()), *(text for rows in arrivals for text in rows["spells"])]
+        merged = json.dumps(merge_spells((spell for text in known for spell in json.loads(text)), gap_length))
+        state.update((merged,))
+        yield pd.DataFrame({"customer_id": key, "spells": [merged]})
 
+    ship_library()
     dated = order_stream(spark, data_dir, files_per_batch).dropna(subset="order_date")
-    orders = dated.select("customer_id", "order_date", "order_total")
-    run_stream(orders, warehouse.stream_checkpoint(LIVE_SPELLS), once_into(spells, update_spells), every)
+    by_customer = relay.rows().groupBy("customer_id")
+    changed = _unpacked(
+        by_customer.applyInPandasWithState(absorb, _PACKED, "spells string", "update", GroupStateTimeout.NoTimeout)
+    )
+    run_streams(
+        warehouse,
+        Stream(f"{LIVE_SPELLS}_pieces", dated.select("customer_id", "order_date", "order_total"), sum_up),
+        Stream(LIVE_SPELLS, changed, upsert_into(spells, "customer_id")),
+        every=every,
+    )
     churned_at = F.col("spell_end") + F.lit(gap)
-    return spells.read().withColumn("churned_at", F.when(churned_at <= moment(as_of), churned_at))
+    return spells.read_or_empty(changed.schema).withColumn("churned_at", F.when(churned_at <= moment(as_of), churned_at))
+
+
+def _packed(pieces: DataFrame) -> DataFrame:
+    """Each customer's pieces as JSON, which carries times and money through Python exactly."""
+    start, end = (f"({column} - {_EPOCH}) DIV {_MICROSECOND}" for column in ("spell_start", "spell_end"))
+    spell = F.expr(f"array({start}, {end}, orders, CAST(spent * 100 AS decimal(30, 0)))")
+    return pieces.groupBy("customer_id").agg(F.to_json(F.collect_list(spell)).alias("spells"))
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
+    spell = F.explode(F.from_json("spells", "array<array<decimal(30, 0)>>")).alias("spell")
+    return packed.select("customer_id", spell).selectExpr(
+        "customer_id",
+        f"{_EPOCH} + bigint(spell[0]) * {_MICROSECOND} AS spell_start",
+        f"{_EPOCH} + bigint(spell[1]) * {_MICROSECOND} AS spell_end",
+        "bigint(spell[2]) AS orders",
+        f"CAST(spell[3] * 0.01 AS {MONEY_TOTAL}) AS spent",
+    )
