@@ -5,11 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from tests.compare import assert_same, run_sql, sql_of
+from tests.measure import work_done
 from tests.shops import change, customer, days_ago, deletion, land, money, odd_tables, order
 from tillwise.plans.changes.history import customer_history
+from tillwise.plans.changes.ledger import PendingChanges
 from tillwise.plans.changes.marts import churn_features_incremental, rfm_incremental_refresh
 from tillwise.plans.changes.orders import MONTHLY_ORDERS, orders_month_refresh, orders_upsert
 from tillwise.plans.rfm.history import rfm_monthly_snapshots
+from tillwise.plans.staging.models import Shop
 from tillwise.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.slow
@@ -54,6 +57,20 @@ def test_change_that_is_overtaken_during_a_stop_leaves_no_trace(
     assert_same(job(spark, shop, warehouse_dir=warehouse_dir), run_sql(sql_of(job), shop))
 
 
+def test_only_the_stale_customers_orders_are_shuffled_to_meet_the_ledger(spread_spark, make_shop, warehouse_dir):
+    def pending(*changes: tuple) -> PendingChanges:
+        return PendingChanges(ledger, Shop(spread_spark, make_shop(raw_order_changes=changes)).raw(FEEDS[0]), "order_id")
+
+    ledger = Warehouse(spread_spark, warehouse_dir).table("applied")
+    pending(change(1, days_ago(2), order(10, 2)), change(2, days_ago(2), order(20, 1))).mark_applied()
+    orders = Shop(spread_spark, make_shop(raw_orders=[order(n, n // 10) for n in range(20_000)])).raw("raw_orders")
+    latest = pending(deletion(3, days_ago(1), order(11, 1)))
+    with work_done(spread_spark) as work:
+        theirs = latest.outcome(orders, lambda rows: rows.where("customer_id = 1")).collect()
+    assert sorted(row.order_id for row in theirs) == list(range(12, 21))
+    assert work.rows_shuffled < 1000
+
+
 def test_older_change_never_revives_a_deleted_order(spark, make_shop, warehouse_dir):
     orders = [order(1, 1), order(1, 1), order(2, 1)]
     for delivery in (deletion(1, days_ago(-5), orders[0]), change(2, days_ago(-4), orders[0])):

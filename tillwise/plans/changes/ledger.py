@@ -1,8 +1,11 @@
 """Remembering which changes a stored table already reflects."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from tillwise.operators.changes import apply_changes, deciding_changes, fresh_changes, touched_rows
+from tillwise.operators.changes import fresh_changes, touched_rows
+from tillwise.operators.joins import lookup
 from tillwise.sources.tables import Table
 from tillwise.storage import materialized
 
@@ -26,12 +29,21 @@ class PendingChanges:
             original = original.unionByName(self._applied.select(*original.columns))
         return touched_rows(original, self.changes, self._key)
 
-    def outcome(self, original: DataFrame) -> DataFrame:
-        """The ``original`` rows after all changes, both applied and pending."""
-        deciding = self.changes
+    def outcome(self, original: DataFrame, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The ``chosen`` part of the ``original`` rows after all changes, both applied and pending.
+
+        ``chosen`` must decide row by row. It comes first, so only the rows that it keeps meet the ledger.
+        """
+        rows = chosen(original)
         if self._applied is not None:
-            deciding = deciding_changes(deciding.unionByName(self._applied), self._key)
-        return apply_changes(original, deciding, self._key)
+            # Once stored, these rows have a known size, and if they are few the ledger is not shuffled to meet them.
+            rows = materialized(rows)
+            overridden = self._applied.join(rows.select(self._key).distinct(), self._key, "left_semi")
+            current = chosen(self._applied.where("NOT is_deleted").select(*original.columns))
+            rows = lookup(rows, materialized(overridden.select(self._key)), self._key, "left_anti").unionByName(current)
+        untouched = lookup(rows, self.changes.select(self._key), self._key, "left_anti", source=original)
+        added = chosen(self.changes.where("NOT is_deleted").select(*original.columns))
+        return untouched.unionByName(added).select(*original.columns)
 
     def mark_applied(self) -> None:
         """Enter the pending changes in the ledger."""

@@ -94,5 +94,5 @@ def _stale_customers(notice: Table, touched: DataFrame) -> Iterator[DataFrame]:
 
 def _staged_after(changes: PendingChanges, shop: Shop, model: StagingModel, customers: DataFrame) -> DataFrame:
     """The staged rows of some customers, as they are after the changes."""
-    original = shop.raw(model.source)
-    return lookup(model.stage(changes.outcome(original)), customers, "customer_id", "left_semi", source=original)
+    theirs = changes.outcome(shop.raw(model.source), lambda rows: lookup(rows, customers, "customer_id", "left_semi"))
+    return model.stage(theirs)
