@@ -1,22 +1,58 @@
 """Reading from and publishing to a relational database, here the in-process Derby that ships with Spark."""
 
+import shutil
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from tests.compare import assert_same, run_sql
+from tests.shops import days_ago, money, order
+from tillwise.plans.admin.database import check_database, reset_database
 from tillwise.plans.admin.full_run import run_against_database
 from tillwise.plans.churn.mart import MART_BOOSTING
 from tillwise.plans.rfm.sql import MART_RFM
 from tillwise.session import small_frame
 from tillwise.sources.database import Database
 from tillwise.sources.raw import read_raw
-from tillwise.sources.schemas import CORE_TABLES
+from tillwise.sources.schemas import CORE_TABLES, SchemaError
 from tillwise.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.slow
 
+# A JDBC class that connects to nothing and only reports that it was reached.
+STUB_CLASS = """
+import java.sql.*;
+public class Stub implements Driver {
+    static { try { DriverManager.registerDriver(new Stub()); } catch (SQLException e) { throw new Error(e); } }
+    public Connection connect(String url, java.util.Properties p) throws SQLException {
+        if (acceptsURL(url)) throw new SQLException("reached the stub");
+        return null;
+    }
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:stub:"); }
+    public DriverPropertyInfo[] getPropertyInfo(String url, java.util.Properties p) { return null; }
+    public int getMajorVersion() { return 1; }
+    public int getMinorVersion() { return 0; }
+    public boolean jdbcCompliant() { return false; }
+    public java.util.logging.Logger getParentLogger() { return null; }
+}
+"""
+STUB_CLIENT = """
+import sys
+import pytest
+from tillwise.session import build_session
+from tillwise.sources.database import Database
+
+spark = build_session("local[1]", {"spark.jars": sys.argv[1]})
+database = Database.from_environment(spark, {"TILLWISE_JDBC_URL": "jdbc:stub:shop", "TILLWISE_JDBC_CLASS": "Stub"})
+for use in (lambda: database.drop(["mart_rfm"]), lambda: database.read("raw_orders", "order_id")):
+    with pytest.raises(Exception, match="reached the stub"):
+        use()
+"""
+
 
 @pytest.fixture
 def database(spark, monkeypatch) -> Database:
@@ -69,3 +105,45 @@ def test_run_extracts_the_raw_tables_and_publishes_both_marts(spark, database, s
         assert_same(warehouse.read(table), read_raw(spark, small_shop, table))
     assert_same(database.read("mart_rfm", "customer_id"), run_sql(MART_RFM, small_shop))
     assert_same(database.read("mart_churn", "customer_id"), warehouse.read("mart_churn"))
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="The stub needs a Java compiler")
+def test_jdbc_class_that_is_only_in_a_submitted_jar_is_reached(tmp_path):
+    (tmp_path / "Stub.java").write_text(STUB_CLASS)
+    subprocess.run(["javac", "Stub.java"], cwd=tmp_path, check=True)
+    subprocess.run(["jar", "cf", "stub.jar", "Stub.class"], cwd=tmp_path, check=True)
+    client = [sys.executable, "-c", STUB_CLIENT, str(tmp_path / "stub.jar")]
+    subprocess.run(client, cwd=Path(__file__).parents[1], check=True, timeout=300)
+
+
+def test_money_in_floats_is_cast_but_a_wrong_type_is_refused(spark, database):
+    def store_product(*columns: str) -> None:
+        database.drop(["raw_products"])
+        database.replace("raw_products", spark.range(1).selectExpr("'a' AS nome", "'b' AS categoria", *columns))
+
+    store_product("7 AS product_id", "9.9D AS preco")
+    assert database.read_raw("raw_products").collect() == [(7, "a", "b", money("9.90"))]
+    store_product("'x7' AS product_id", "'9.9' AS preco")
+    with pytest.raises(SchemaError, match="product_id is string, not bigint; preco is string"):
+        database.read_raw("raw_products")
+
+
+def test_check_changes_nothing_and_reset_drops_by_kind_and_spares_other_tables(spark, database, make_shop):
+    orders = [order(1, 1, days_ago(30)), order(None, 1, days_ago(31)), order(3, 1, None), order(4, None, days_ago(-1))]
+    database.replace("raw_orders", read_raw(spark, make_shop(raw_orders=orders), "raw_orders"))
+    for name in ("mart_churn", "keep_me"):
+        database.replace(name, spark.range(2))
+    database._execute(
+        'CREATE VIEW stg_orders AS SELECT * FROM raw_orders WHERE "order_id" IS NOT NULL',
+        'CREATE VIEW mart_rfm AS SELECT "customer_id" FROM stg_orders',
+    )
+    assert check_database(spark).collect() == [
+        ("keep_me", "table", 2, None, None, None),
+        ("mart_churn", "table", 2, None, None, None),
+        ("mart_rfm", "view", 3, None, None, None),
+        ("raw_orders", "table", 4, 1, days_ago(31), days_ago(-1)),
+        ("stg_orders", "view", 3, None, None, None),
+    ]
+    first = {name: figures for name, *figures in reset_database(spark).collect()}
+    assert (first["mart_rfm"], first["mart_churn"]) == (["view", False], ["table", False])
+    assert reset_database(spark).where("kind_before <> 'absent' OR exists_after").collect() == [("keep_me", "table", True)]

@@ -1,6 +1,9 @@
 """The declared schemas of the raw tables. Nothing is inferred, and any column may be null."""
 
-from pyspark.sql.types import StructType
+import operator
+from collections.abc import Callable
+
+from pyspark.sql.types import DataType, StructType
 
 _PROFILE = "nome string, email string, cidade string, estado string, signup_date timestamp_ntz, is_active boolean"
 _ORDER = "order_id bigint, customer_id bigint, status string, total decimal(18,2), created_at timestamp_ntz"
@@ -37,15 +40,18 @@ def raw_schema(table: str) -> StructType:
     return StructType.fromDDL(RAW_SCHEMAS[table])
 
 
-def require_schema(table: str, actual: StructType) -> None:
-    """Raise a ``SchemaError`` naming every declared column that ``actual`` gets wrong. Extras are fine."""
+def require_schema(table: str, actual: StructType, fits: Callable[[DataType, DataType], bool] = operator.eq) -> None:
+    """Raise a ``SchemaError`` naming every declared column that ``actual`` gets wrong. Extras are fine.
+
+    ``fits`` says whether a type that was found will do for the declared one.
+    """
     found = {field.name: field.dataType for field in actual}
     problems = [
         f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
         if field.name in found
         else f"{field.name} is missing"
         for field in raw_schema(table)
-        if found.get(field.name) != field.dataType
+        if field.name not in found or not fits(found[field.name], field.dataType)
     ]
     if problems:
         raise SchemaError(f"{table}: " + "; ".join(problems))
