@@ -25,4 +25,5 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
-    return write_corpus(tmp_path_factory.mktemp("empty_corpus"), {name: rows[:0] for name, rows in odd_corpus().items()})
+    tables = {name: rows[:0] for name, rows in odd_corpus().items()}
+    return write_corpus(tmp_path_factory.mktemp("empty_corpus"), tables)

@@ -64,7 +64,8 @@ def test_severity_rises_with_the_insults_in_unseen_texts(spark, highest_label):
     docs = texts_frame(spark, [insulting(chance, prose(chance, chance.randint(5, 80)), grade) for grade in grades])
     model = ToxicityModel.fit(docs, labels_frame(spark, "toxic", [min(grade, highest_label) for grade in grades[:600]]))
     assessed = column_values(docs, model.assess("text"))[600:]
-    means = [np.mean([row["severity"] for row, own in zip(assessed, grades[600:]) if own == grade]) for grade in range(4)]
+    severities = np.array([row["severity"] for row in assessed])
+    means = [severities[np.equal(grades[600:], grade)].mean() for grade in range(4)]
     assert len(model.ordinal.thresholds) > 1
     assert [row["grade"] > 0 for row in assessed] == [grade > 0 for grade in grades[600:]]
     assert means == sorted(means)
@@ -110,7 +111,7 @@ def test_quality_of_unseen_texts(spark):
 def test_quality_learns_what_only_an_interaction_with_metadata_can_tell(spark):
     chance = random.Random(3)
     cases = [(chance.choice(["telegram", None]), chance.random() < 0.5) for _ in range(900)]
-    rows = [(number, (str.upper if loud else str)(prose(chance, 50)), kind) for number, (kind, loud) in enumerate(cases)]
+    rows = [(at, (str.upper if loud else str)(prose(chance, 50)), kind) for at, (kind, loud) in enumerate(cases)]
     good = [loud == (kind == "telegram") for kind, loud in cases]
     docs = small_frame(spark, rows, "doc_id long, text string, kind string")
     model = QualityModel.fit(docs, labels_frame(spark, "quality", map(int, good[:600])), metadata=["kind"])

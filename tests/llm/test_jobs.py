@@ -60,7 +60,9 @@ def test_digests_of_the_sample_documents(spark, small_shop, tokenizer_dir):
     for number, row in table_by_id(small_shop, "documents").items():
         text = row["text"] or ""
         ids, spans = library.encode(text), by_patterns(text)
-        assert list(coded[number].values())[1:] == [len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))]
+        assert coded[number]["n_tokens"] == len(ids)
+        assert coded[number]["ids_sha256"] == digest(",".join(map(str, ids)))
+        assert coded[number]["decoded_sha256"] == digest(library.decode(ids))
         assert personal[number]["base_sha256"] == digest(",".join(":".join(map(str, span)) for span in spans))
         assert personal[number]["n_email"] == sum(kind == "email" for kind, _, _ in spans)
         assert groups[number]["fingerprint"] == format(by_definition(text), "016x")

@@ -116,7 +116,8 @@ def test_repeated_rows_each_get_a_place_and_impossible_lengths_get_none(spark):
     rows = [(None, 0, 5)] * 4 + [(1, 0, None), (2, 0, 0), (3, 0, 11)]
     placed = with_places(with_clashing(small_frame(spark, rows, "doc_id long, piece int, length long")), 10)
     places = Counter((row["sequence_id"], row["offset"], row["rank"]) for row in rows_of(placed))
-    assert places == {(sequence, offset, "rank"): 1 for sequence in (0, 1) for offset in (0, 5)} | {(None, None, "rank"): 3}
+    assert places.pop((None, None, "rank")) == 3
+    assert places == {(sequence, offset, "rank"): 1 for sequence in (0, 1) for offset in (0, 5)}
 
 
 def test_no_documents_give_no_sequences(spark, vocabulary):

@@ -27,7 +27,8 @@ PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda text: 14 <= len(digits_of(text)) <= 19 and luhn(digits_of(text))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(digits_of(text)) <= 15),
 }
-FRAGMENTS = "@ @ . . - + + ( ) a Z _ % é ٣ 😀 0 1 7 25 255 256 007 1.2 0.0.0 a.b x@y.z 555 0000000 4111111111111111 : ::".split()
+FRAGMENTS = "@ @ . . - + + ( ) : :: a Z _ % é ٣ 😀 a.b x@y.z".split()
+FRAGMENTS += "0 1 7 25 255 256 007 1.2 0.0.0 555 0000000 4111111111111111".split()
 
 
 def by_patterns(text):
@@ -50,7 +51,8 @@ def test_base_kinds_equal_the_leftmost_matches_of_their_patterns(text):
 
 @pytest.mark.parametrize(
     "text",
-    ["a@b.c@d.e", "a@b.c.@d.e", "a@b@c.d", "999.1.1.1.1", "1.2.3.4.5.6.7.8", "1.2.3..4", "1 4111111111111111", "+1+12345678901"],
+    ["a@b.c@d.e", "a@b.c.@d.e", "a@b@c.d", "999.1.1.1.1", "1.2.3.4.5.6.7.8", "1.2.3..4"]
+    + ["1 4111111111111111", "+1+12345678901"],
 )
 def test_matches_never_overlap_and_failures_are_not_retried(text):
     assert SCANNER.spans(text) == by_patterns(text)
@@ -93,7 +95,9 @@ def test_lookalikes_are_left_alone(text):
     assert SCANNER.spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "1:", "1 ", "+1", "a@", "@a.", "://a", "tel ", "login:", "iban A", "SSN.", "address "])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "1:", "1 ", "+1", "a@", "@a.", "://a", "tel ", "login:", "iban A", "SSN.", "address "]
+)
 def test_hostile_repeats_take_linear_time(unit):
     start = time.process_time()
     SCANNER.spans(unit * 50_000)

@@ -74,7 +74,8 @@ def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spread_spar
     rows = [(1, "a"), (1, "a"), (2, "A"), (2, "b"), (None, "a"), (None, "c"), (None, "c"), (3, None), (4, ""), (5, "d")]
     kept = drop_near_duplicates(with_clashing(small_frame(spread_spark, rows, "doc_id long, text string")))
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert sorted((row[:2] for row in kept.collect()), key=str) == [(1, "a"), (2, "b"), (3, None), (5, "d"), (None, "c")]
+    expected = [(1, "a"), (2, "b"), (3, None), (5, "d"), (None, "c")]
+    assert sorted((row[:2] for row in kept.collect()), key=str) == expected
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -36,7 +36,8 @@ class ByteTokenizer:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
+        vocabulary = {"mergeable_ranks": self._ranks, "special_tokens": self._special}
+        return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, **vocabulary)
 
     @cached_property
     def _general(self) -> Tokenizer:

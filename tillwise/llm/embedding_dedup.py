@@ -93,7 +93,11 @@ def _findings(vectors: DataFrame, threshold: float, block_rows: int, max_centres
     return traversed.union(_link_whole_cells(members, cells, is_linked))
 
 
-def _into_cells(vectors: DataFrame, centres: np.ndarray, crowd_radius: float, crowd_rows: int) -> tuple[DataFrame, Cells]:
+def _into_cells(
+    vectors: DataFrame, centres: np.ndarray, crowd_radius: float, crowd_rows: int
+) -> tuple[DataFrame, Cells]:
+    """The vectors with their ``cell``, and the figures of the cells."""
+
     def nearest_centre(batch: pa.Array) -> pa.Array:
         points = unit_rows(matrix(batch))
         nearest = (points @ centres.T).argmax(axis=1)
@@ -121,7 +125,8 @@ def _link_whole_cells(members: DataFrame, cells: Cells, is_linked: np.ndarray) -
 def _traverse(members: DataFrame, cells: Cells, is_open: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
     tasks, blocks = shuffle_partitions(members.sparkSession), -(-cells.sizes // block_rows)
     first_blocks = offsets_of(blocks)
-    layout = _broadcast(members, cell=cells.numbers, first=first_blocks[:-1], blocks=blocks, is_open=is_open.any(axis=1))
+    is_needed = is_open.any(axis=1)
+    layout = _broadcast(members, cell=cells.numbers, first=first_blocks[:-1], blocks=blocks, is_open=is_needed)
     in_blocks = members.join(layout.where("is_open"), "cell")
     in_blocks = in_blocks.selectExpr("id", "vector", "cell", "first + pmod(xxhash64(id, cell), blocks) AS block")
     tree_schema = in_blocks.selectExpr("*", "0 AS place", "0Y AS level").schema.toNullable()

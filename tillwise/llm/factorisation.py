@@ -68,7 +68,7 @@ class FactorisationMachine:
             self.bias[:] -= pace * STEP_SIZE * bias_steps.direction(errors.mean())
             self.dense[:] -= pace * STEP_SIZE * dense_steps.direction(by_dense / BATCH_ROWS + DECAY * self.dense)
             for parameters, slopes in zip(self.sparse, by_sparse):
-                np.subtract.at(parameters, rows.slots, (pace * SPARSE_STEP_SIZE / BATCH_ROWS * slopes).astype(np.float32))
+                np.subtract.at(parameters, rows.slots, np.float32(pace * SPARSE_STEP_SIZE / BATCH_ROWS * slopes))
 
     def _forward(self, rows: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The probabilities, each row's sum of parameters times values, and the sparse terms of those sums."""

@@ -9,6 +9,7 @@ overloaded.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -78,7 +79,11 @@ class NeighbourIndex:
         return cls(materialized(contenders.withColumn("leaves", leaves)), forest, k)
 
     def search(
-        self, queries: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", tile_rows: int = TILE_ROWS
+        self,
+        queries: DataFrame,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+        tile_rows: int = TILE_ROWS,
     ) -> DataFrame:
         """``query_id, rank, id, score`` for the ``k`` nearest rows found, or all rows if there are fewer.
 
@@ -94,7 +99,7 @@ class NeighbourIndex:
         asking = usable_vectors(queries, id_column, vector_column).where(F.size("vector") == forest.normals.shape[2])
         asking = materialized(asking.withColumn("leaves", map_batches(choose_leaves, "array<int>", "vector")))
         tiles = _tiles(self.rows, asking, tile_rows)
-        found = map_groups(tiles, ["leaf", "tile"], lambda groups: _rerank(groups, k), "query_id long, score double, id long")
+        found = map_groups(tiles, ["leaf", "tile"], partial(_rerank, k=k), "query_id long, score double, id long")
         # A row that was found through several trees keeps one rank.
         rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "id"))
         return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k).distinct()

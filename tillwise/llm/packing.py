@@ -66,7 +66,9 @@ def cut_into_pieces(
     return numbered.select("doc_id", "piece", "fields.*")
 
 
-def with_places(pieces: DataFrame, capacity: int = CAPACITY, identity: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def with_places(
+    pieces: DataFrame, capacity: int = CAPACITY, identity: Sequence[str] = ("doc_id", "piece")
+) -> DataFrame:
     """Add the ``sequence_id`` that each row goes to by its ``length``, and its ``offset`` there, without gaps.
 
     Rows of equal length take their places in the order of a hash of ``identity``, which mixes the corpus and does

@@ -44,7 +44,8 @@ class ProjectionForest:
                 normals[tree, first : 2 * first] = lines / np.linalg.norm(lines, axis=1, keepdims=True)
                 along = np.einsum("ij,ij->i", sample, normals[tree, nodes])
                 ranked = along[np.lexsort((along, nodes))]
-                heights[tree, first : 2 * first] = (ranked[starts + (counts - 1) // 2] + ranked[starts + counts // 2]) / 2
+                middles = ranked[starts + (counts - 1) // 2], ranked[starts + counts // 2]
+                heights[tree, first : 2 * first] = np.mean(middles, axis=0)
                 nodes = 2 * nodes + (along > heights[tree, nodes])
             sampled[tree] = np.bincount(nodes - width, minlength=width)
         return cls(normals, heights, sampled.ravel(), probes=trees)
@@ -72,7 +73,8 @@ class ProjectionForest:
         for tree in range(trees):
             nodes = np.ones(len(points), np.int64)
             for _ in range(width.bit_length() - 1):
-                nodes = 2 * nodes + (np.einsum("ij,ij->i", points, self.normals[tree, nodes]) > self.heights[tree, nodes])
+                along = np.einsum("ij,ij->i", points, self.normals[tree, nodes])
+                nodes = 2 * nodes + (along > self.heights[tree, nodes])
             leaves[:, tree] = nodes + (tree - 1) * width
         return leaves
 

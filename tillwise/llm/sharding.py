@@ -102,7 +102,8 @@ def _with_range(keyed: DataFrame, splitters: Sequence[Splitter]) -> DataFrame:
     ranged = keyed.withColumn("range", F.lit(0))
     for power in reversed(range(len(splitters).bit_length())):
         ahead = F.col("range") + (1 << power)
-        ranged = ranged.withColumn("range", F.when(F.array(*KEY) >= F.get(bounds, ahead - 1), ahead).otherwise(F.col("range")))
+        is_reached = F.array(*KEY) >= F.get(bounds, ahead - 1)
+        ranged = ranged.withColumn("range", F.when(is_reached, ahead).otherwise(F.col("range")))
     return ranged
 
 

@@ -39,7 +39,11 @@ def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[sl
 
 
 def map_texts(
-    work: Callable[..., pa.Array], result_type: str, text: Column | str, *more: Column, portion_bytes: int = PORTION_BYTES
+    work: Callable[..., pa.Array],
+    result_type: str,
+    text: Column | str,
+    *more: Column,
+    portion_bytes: int = PORTION_BYTES,
 ) -> Column:
     """A column that ``work`` computes from a portion of texts and the same rows of ``more`` columns."""
     has_more = bool(more)
