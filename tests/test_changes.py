@@ -59,7 +59,8 @@ def test_change_that_is_overtaken_during_a_stop_leaves_no_trace(
 
 def test_only_the_stale_customers_orders_are_shuffled_to_meet_the_ledger(spread_spark, make_shop, warehouse_dir):
     def pending(*changes: tuple) -> PendingChanges:
-        return PendingChanges(ledger, Shop(spread_spark, make_shop(raw_order_changes=changes)).raw(FEEDS[0]), "order_id")
+        feed = Shop(spread_spark, make_shop(raw_order_changes=changes)).raw("raw_order_changes")
+        return PendingChanges(ledger, feed, "order_id")
 
     ledger = Warehouse(spread_spark, warehouse_dir).table("applied")
     pending(change(1, days_ago(2), order(10, 2)), change(2, days_ago(2), order(20, 1))).mark_applied()

@@ -126,6 +126,8 @@ def test_model_is_the_same_on_clusters_of_any_size(spark, monkeypatch):
     scores = []
     for cores in (1, 16):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        model = fit_classifier(customers.repartition(cores), ["a", "b"], "churns", replace(MART_BOOSTING, trees=3, bins=32))
-        scores.append(with_probability(model, customers).toArrow().sort_by("customer_id")["churn_probability"].to_numpy())
+        boosting = replace(MART_BOOSTING, trees=3, bins=32)
+        model = fit_classifier(customers.repartition(cores), ["a", "b"], "churns", boosting)
+        scored = with_probability(model, customers).toArrow().sort_by("customer_id")
+        scores.append(scored["churn_probability"].to_numpy())
     assert np.abs(scores[0] - scores[1]).max() < 1e-12

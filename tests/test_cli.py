@@ -24,12 +24,31 @@ def test_readme_lists_every_job():
 
 def test_options_are_parsed_by_the_types_of_the_parameters():
     arguments = ["--data-dir", "raw", "--as-of", "2025-06-01", "--depths", "3", "5", "--boosting", '{"trees": 7}']
-    settings = build_parser().parse_args(["churn_model_tuning", *arguments])
+    settings = build_parser().parse_args(["churn_model_tuning", "--warehouse-dir", "shop", *arguments])
     assert (settings.as_of, settings.depths, settings.folds) == (datetime(2025, 6, 1), [3, 5], 3)
     assert settings.boosting == replace(TUNING_BOOSTING, trees=7)
 
 
-@pytest.mark.parametrize("arguments", [["mart_rfm"], ["mart_churn", "--data-dir", "raw", "--boosting", '{"tres": 7}']])
+def test_now_is_read_once_for_all_times_of_a_run():
+    times = ["--trained-as-of", "now", "--as-of", "now"]
+    folders = ["--data-dir", "raw", "--warehouse-dir", "shop"]
+    settings = build_parser().parse_args(["churn_score_saved_model", *folders, *times])
+    assert settings.as_of is settings.trained_as_of
+    assert abs(datetime.now() - settings.as_of).total_seconds() < 60
+
+
+def test_job_that_only_reads_models_needs_no_warehouse():
+    assert build_parser().parse_args(["churn_reason_codes", "--data-dir", "raw"]).warehouse_dir is None
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["rfm_base"],
+        ["mart_rfm", "--data-dir", "raw"],
+        ["mart_churn", "--data-dir", "raw", "--warehouse-dir", "shop", "--boosting", '{"tres": 7}'],
+    ],
+)
 def test_missing_or_unknown_setting_is_refused(arguments):
     with pytest.raises(SystemExit):
         build_parser().parse_args(arguments)
@@ -41,3 +60,8 @@ def test_result_is_shown_or_saved(spark, make_shop, tmp_path, capsys):
     assert "4711" in capsys.readouterr().out
     main([*command, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).first().recency_days == 3
+
+
+def test_run_at_the_default_time_says_so(spark, make_shop, caplog):
+    main(["rfm_base", "--data-dir", make_shop()])
+    assert "--as-of now" in caplog.text

@@ -146,4 +146,5 @@ def test_check_changes_nothing_and_reset_drops_by_kind_and_spares_other_tables(s
     ]
     first = {name: figures for name, *figures in reset_database(spark).collect()}
     assert (first["mart_rfm"], first["mart_churn"]) == (["view", False], ["table", False])
-    assert reset_database(spark).where("kind_before <> 'absent' OR exists_after").collect() == [("keep_me", "table", True)]
+    second = reset_database(spark).where("kind_before <> 'absent' OR exists_after")
+    assert second.collect() == [("keep_me", "table", True)]

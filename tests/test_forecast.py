@@ -160,7 +160,8 @@ def test_contributions_of_a_tree_that_can_be_worked_by_hand(spark):
     explained = with_contributions(model, with_probability(model, customers))
     reasons = top_reasons(explained, {"a": 0, "b": 0, "c": 7}, 3).orderBy("customer_id", "reason_rank").collect()
     assert base_log_odds(model) == pytest.approx(-1.2)
-    assert [(row.customer_id, row.reason_rank, row.feature) for row in reasons] == [(3, 1, "a"), (4, 1, "b"), (4, 2, "a")]
+    named = [(row.customer_id, row.reason_rank, row.feature) for row in reasons]
+    assert named == [(3, 1, "a"), (4, 1, "b"), (4, 2, "a")]
     assert [row.log_odds_increase for row in reasons] == pytest.approx([1.2, 2, 1.2])
 
 
@@ -173,7 +174,8 @@ def test_contributions_add_up_to_the_log_odds(spark, results, warehouse, decembe
 
 def test_calibration_uses_the_saved_forecast_of_its_month_only(spark, results, medium_shop, warehouse, monkeypatch):
     monkeypatch.setattr("tillwise.plans.churn.forecast.fit_classifier", Mock(side_effect=RuntimeError("trained")))
-    assert_same(churn_band_calibration(spark, medium_shop, warehouse_dir=warehouse.path), results[churn_band_calibration])
+    from_saved = churn_band_calibration(spark, medium_shop, warehouse_dir=warehouse.path)
+    assert_same(from_saved, results[churn_band_calibration])
     with pytest.raises(RuntimeError, match="trained"):
         churn_band_calibration(spark, medium_shop, warehouse_dir=warehouse.path, as_of=datetime(2025, 12, 1))
 
@@ -181,7 +183,8 @@ def test_calibration_uses_the_saved_forecast_of_its_month_only(spark, results, m
 def test_forecast_takes_the_tuned_depth_unless_tuning_saw_its_outcomes(spark, results, medium_shop, warehouse):
     def depth_at(cutoff: datetime) -> int:
         stump = replace(FORECAST_BOOSTING, trees=1, depth=1)
-        return forecast_at(Shop(spark, medium_shop), cutoff, stump, warehouse, retrain=True).model.stages[-1].getMaxDepth()
+        forecast = forecast_at(Shop(spark, medium_shop), cutoff, stump, warehouse, retrain=True)
+        return forecast.model.stages[-1].getMaxDepth()
 
     tuned = warehouse.model(TUNED_MODEL).load().stages[-1]
     assert tuned.getMaxIter() >= FORECAST_BOOSTING.trees and tuned.getMaxBins() >= FORECAST_BOOSTING.bins

@@ -13,7 +13,8 @@ pytestmark = pytest.mark.slow
 ALL_CANDIDATES = f"""
 WITH {STAGED},
 purchases AS (
-    SELECT customer_id, product_id, coalesce(lower(trim(categoria)), '') AS category, min(order_date) < '2025-12-01' AS known
+    SELECT customer_id, product_id, coalesce(lower(trim(categoria)), '') AS category,
+           min(order_date) < '2025-12-01' AS known
     FROM delivered JOIN items USING (order_id) JOIN accounts USING (customer_id) JOIN raw_products USING (product_id)
     WHERE order_date IS NOT NULL GROUP BY ALL),
 known AS (FROM purchases WHERE known),
@@ -37,7 +38,8 @@ def top_ten(shop: str, by: str):
 @pytest.mark.parametrize(("shop_name", "session"), [("medium_shop", "spark"), ("odd_shop", "spread_spark")])
 def test_shortlists_hold_the_true_top_ten(request, shop_name, session):
     shop = request.getfixturevalue(shop_name)
-    lists = product_recommendations(request.getfixturevalue(session), shop).orderBy("customer_id", "product_rank").toPandas()
+    offered = product_recommendations(request.getfixturevalue(session), shop)
+    lists = offered.orderBy("customer_id", "product_rank").toPandas()
     assert np.allclose(lists.astype(float), top_ten(shop, "score")[lists.columns].astype(float), rtol=1e-12)
     if shop_name == "medium_shop":
         assert lists.is_hit.sum() > top_ten(shop, "sales").is_hit.sum()

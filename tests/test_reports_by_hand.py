@@ -246,7 +246,7 @@ REPORTS = {
 }
 
 # Days absent on December 1: 31, 31, 30, 1 and 91. Customers 1 and 4 order within the next 30 days.
-DECEMBER_ORDERS = {1: ["10-31", "12-01"], 2: ["10-31", "12-31"], 3: ["11-01", None], 4: ["11-30", "12-30"], 5: ["09-01"]}
+ORDER_DAYS = {1: ["10-31", "12-01"], 2: ["10-31", "12-31"], 3: ["11-01", None], 4: ["11-30", "12-30"], 5: ["09-01"]}
 BASELINES = {
     "churn_baseline_roc": [
         (91, 1, 0, 1 / 3, 0, 0.75),
@@ -289,7 +289,7 @@ def test_report(spark, shop, name):
 
 @pytest.mark.parametrize("name", BASELINES)
 def test_baseline(spark, make_shop, name):
-    days = DECEMBER_ORDERS | {6: [None], 7: ["10-01"]}
+    days = ORDER_DAYS | {6: [None], 7: ["10-01"]}
     orders = [order(1, buyer, day and on(day)) for buyer in days for day in days[buyer]]
     accounts = [*map(customer, range(1, 7)), customer(7, email=None)]
     report = JOBS[name](spark, make_shop(raw_customers=accounts, raw_orders=orders))

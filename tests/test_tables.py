@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.session import shared_folder, small_frame
 from tillwise.sources import tables
 from tillwise.sources.warehouse import Warehouse
-from tillwise.storage import Folder, materialized
+from tillwise.storage import Folder, materialized, superseding
 
 
 @pytest.fixture
@@ -117,6 +117,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, notes):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_superseded_scratch_table_is_freed_but_no_other_table(table, notes):
+    first = superseding(table.replace(notes((1, "a"))), table.read())
+    (file,) = first.inputFiles()
+    assert superseding(first, first.select("id")).collect() == [(1,)]
+    assert not Path(file.removeprefix("file:")).exists()
+    assert stored(table) == [(1, "a")]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -84,7 +84,8 @@ def test_catalog_views_follow_the_published_tables(spark, warehouse_dir):
 def test_new_sessions_see_the_staging_views_and_the_current_raw_rows(loaded, small_shop):
     register_in_catalog(loaded.spark, warehouse_dir=loaded.path, database="staged")
     for model in STAGING_MODELS:
-        assert_same(loaded.spark.newSession().table(f"staged.{model.name}"), Shop(loaded.spark, small_shop).staged(model))
+        published = loaded.spark.newSession().table(f"staged.{model.name}")
+        assert_same(published, Shop(loaded.spark, small_shop).staged(model))
     dashboard, orders = loaded.spark.newSession(), loaded.table("raw_orders")
     assert dashboard.table("staged.stg_orders").count() > 7
     orders.replace(orders.read().dropna().limit(7))
@@ -98,7 +99,8 @@ def test_reset_empties_the_catalog_of_the_warehouse_s_objects_only(loaded):
     for name in ("mart_churn", "keep_me"):
         spark.range(4).write.saveAsTable(f"resetting.{name}")
     files = spark.table("resetting.mart_churn").inputFiles()
-    report = {name: figures for name, *figures in reset_warehouse(spark.newSession(), warehouse_dir=loaded.path).collect()}
+    outcome = reset_warehouse(spark.newSession(), warehouse_dir=loaded.path)
+    report = {name: figures for name, *figures in outcome.collect()}
     assert report["mart_churn"] == ["table", 4, False]
     assert report["stg_orders"][::2] == ["view", False]
     assert [table.name for table in spark.newSession().catalog.listTables("resetting")] == ["keep_me"]

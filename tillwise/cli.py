@@ -4,28 +4,35 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from itertools import chain
 from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
 import tillwise
-from tillwise.jobs import JOBS, JOBS_BY_SUBJECT
+from tillwise.jobs import JOBS_BY_SUBJECT, READING_JOBS
 from tillwise.models.boosting import Boosting
 from tillwise.session import build_session
 
-_PARSERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
+log = logging.getLogger(__name__)
 
+NOW = "now"
 
-def main(arguments: Sequence[str] | None = None) -> None:
+Subjects = Mapping[str, Sequence[Callable]]
+
+
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = JOBS_BY_SUBJECT) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    settings = vars(build_parser().parse_args(arguments))
-    job, output, show = JOBS[settings.pop("job")], settings.pop("output"), settings.pop("show")
+    settings = vars(build_parser(subjects).parse_args(arguments))
+    job, output, show = settings.pop("job"), settings.pop("output"), settings.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(tillwise.__name__).setLevel(logging.INFO)
+    if "as_of" in settings and settings["as_of"] is inspect.signature(job).parameters["as_of"].default:
+        log.warning("Running as of %s, the default. For current figures pass --as-of %s.", settings["as_of"], NOW)
 
     result = job(SparkSession.getActiveSession() or build_session(), **settings)
     if output:
@@ -34,21 +41,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
-def build_parser() -> ArgumentParser:
-    """A parser with one command for each job."""
+def build_parser(subjects: Subjects = JOBS_BY_SUBJECT) -> ArgumentParser:
+    """A parser with one command for each job. The clock is read once, here, for all times that are given as ``now``."""
+    now = datetime.now().replace(microsecond=0)
+
+    def time(text: str) -> datetime:
+        return now if text == NOW else datetime.fromisoformat(text)
+
     layout = {"formatter_class": RawDescriptionHelpFormatter}
-    parser = ArgumentParser(prog="tillwise", description=tillwise.__doc__, epilog=_job_list(), **layout)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), **layout)
+    parser = ArgumentParser(prog="tillwise", description=tillwise.__doc__, epilog=_job_list(subjects), **layout)
+    commands = parser.add_subparsers(metavar="JOB", required=True, help="one of the jobs below")
+    for job in chain(*subjects.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), **layout)
+        command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
-            _add_option(command, parameter)
+            # Without a warehouse, what a job publishes would vanish with the application.
+            is_needed = parameter.name == "warehouse_dir" and job not in READING_JOBS
+            _add_option(command, parameter.replace(default=parameter.empty) if is_needed else parameter, time)
         command.add_argument("--output", metavar="FOLDER", help="save the whole result as Parquet in a new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --output")
     return parser
 
 
-def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: ArgumentParser, parameter: inspect.Parameter, time: Callable[[str], datetime]) -> None:
     """Offer a parameter as an option, unless it takes an object that only Python code can pass."""
     flag, kind, default = "--" + parameter.name.replace("_", "-"), parameter.annotation, parameter.default
     if get_origin(kind) is UnionType:
@@ -60,12 +75,14 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         command.add_argument(flag, metavar="JSON", type=lambda text: replace(default, **json.loads(text)), **usage)
     elif get_origin(kind) is tuple:
         command.add_argument(flag, nargs="+", type=get_args(kind)[0], **usage)
-    elif kind in _PARSERS:
-        command.add_argument(flag, type=_PARSERS[kind], **usage)
+    elif kind is datetime:
+        command.add_argument(flag, metavar=f"TIME|{NOW}", type=time, **usage)
+    elif kind in (str, int, float):
+        command.add_argument(flag, type=kind, **usage)
 
 
-def _job_list() -> str:
+def _job_list(subjects: Subjects) -> str:
     lines = []
-    for subject, jobs in JOBS_BY_SUBJECT.items():
+    for subject, jobs in subjects.items():
         lines += ["", f"{subject}:", *(f"  {job.__name__:32}{job.__doc__.splitlines()[0]}" for job in jobs)]
     return "\n".join(lines)

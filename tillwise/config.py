@@ -3,6 +3,7 @@
 from datetime import datetime
 
 # Jobs never read the clock: every figure is computed for an explicit as-of time, so reruns agree.
+# The command line turns `--as-of now` into such a time.
 DEFAULT_AS_OF = datetime(2026, 1, 1)
 # The as-of time of jobs that run after the change feeds have been applied.
 DEFAULT_REFRESH_AS_OF = datetime(2026, 1, 15)

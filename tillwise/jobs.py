@@ -1,6 +1,8 @@
 """Every job in one place, by subject. The command line offers exactly these."""
 
+from tillwise.plans.admin.database import check_database, reset_database
 from tillwise.plans.admin.demo import load_demo_shop, synthetic_order_history
+from tillwise.plans.admin.erasure import erase_deleted_customers
 from tillwise.plans.admin.full_run import analytics_full_run, run_against_database
 from tillwise.plans.admin.lifecycle import (
     list_unused_folders,
@@ -82,6 +84,7 @@ from tillwise.plans.rfm.reports import (
 from tillwise.plans.sales.baskets import product_pair_affinity
 from tillwise.plans.sales.orders import fact_order_lines, monthly_order_summary
 from tillwise.plans.sales.products import category_revenue_rollup, product_performance
+from tillwise.plans.sales.recommendations import product_recommendations
 from tillwise.plans.staging.views import staging_layer_build, stg_customers, stg_order_items, stg_orders
 from tillwise.streaming.customers import stream_customers_upsert
 from tillwise.streaming.features import stream_churn_scores, stream_churn_scoring, stream_customer_items
@@ -98,8 +101,11 @@ JOBS_BY_SUBJECT = {
         order_export_ingest,
         analytics_full_run,
         run_against_database,
+        check_database,
+        reset_database,
         query_warehouse,
         register_in_catalog,
+        erase_deleted_customers,
         list_unused_folders,
     ),
     "Staging": (
@@ -158,6 +164,7 @@ JOBS_BY_SUBJECT = {
         category_revenue_rollup,
         product_performance,
         product_pair_affinity,
+        product_recommendations,
     ),
     "Churn": (
         churn_features,
@@ -202,4 +209,7 @@ JOBS_BY_SUBJECT = {
     ),
 }
 
+# Jobs that publish nothing, and take a warehouse only to use the models that are saved there.
+READING_JOBS = (churn_feature_importance, churn_band_calibration, churn_revenue_at_risk, churn_reason_codes)
+
 JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}

@@ -42,7 +42,7 @@ _ORDER_TOTALS = {
 
 
 def order_aggregates(before: datetime | None = None, where: str | None = None) -> list[Column]:
-    """The order part of a profile, as aggregates over all rows, those ``before`` a time or those ``where`` SQL holds."""
+    """The order part of a profile, as aggregates over all rows, those ``before`` a time or ``where`` SQL holds."""
     condition = f"order_date < {moment_sql(before)}" if before else where
     only = f"FILTER (WHERE {condition})" if condition else ""
     return [F.expr(f"{aggregate} {only} AS {name}") for name, aggregate in _ORDER_TOTALS.items()]

@@ -55,7 +55,8 @@ def product_recommendations(
     ranked = described.withColumn("score", F.col("purchases") * pull / (F.col("known_products") + prior_purchases))
     ranked = ranked.withColumns({"product_rank": _rank_by("score"), "baseline_rank": _rank_by("purchases")})
     columns = ["customer_id", "product_rank", "product_id", "score", "known_products", "is_known IS NOT NULL AS is_hit"]
-    lists = materialized(ranked.where(f"least(product_rank, baseline_rank) <= {offers}").selectExpr(*columns, "baseline_rank"))
+    on_either_list = ranked.where(f"least(product_rank, baseline_rank) <= {offers}")
+    lists = materialized(on_either_list.selectExpr(*columns, "baseline_rank"))
 
     hits = lists.where("is_hit").agg(*(F.count_if(F.col(rank) <= offers) for rank in ("product_rank", "baseline_rank")))
     log.info("Offers that were bought later: %d, against %d for best sellers", *hits.first())
@@ -63,7 +64,7 @@ def product_recommendations(
 
 
 def _purchases(shop: Shop, cutoff: datetime) -> DataFrame:
-    """Each staged customer's catalog products, with their category and whether they were first bought before the cutoff."""
+    """Each staged customer's catalog products with their category; known if first bought before the cutoff."""
     orders = completed(shop.dated_orders).select("order_id", "customer_id", "order_date")
     lines = weighted_lines(orders, shop.items.select("order_id", "product_id"))
     pairs = lines.groupBy(*_PURCHASE).agg((F.min("order_date") < moment(cutoff)).alias("is_known"))
@@ -76,7 +77,8 @@ def _ranked_products(known: DataFrame) -> DataFrame:
     """Each product's ``shop_place`` by purchases, and its ``shelf_place`` when the categories are laid end to end."""
     sold = materialized(known.groupBy("product_id", "category").agg(F.count("*").alias("purchases")))
     best_first, purchases = [-F.col("purchases"), "product_id"], F.col("purchases")
-    in_shop = SlicedWindow.over(sold, best_first).with_columns(shop_place=row_number(), all_purchases=group_sum(purchases))
+    overall = {"shop_place": row_number(), "all_purchases": group_sum(purchases)}
+    in_shop = SlicedWindow.over(sold, best_first).with_columns(**overall)
     on_shelf = SlicedWindow.over(in_shop.rows, ["category", *best_first]).with_columns(shelf_place=row_number())
     return lookup(on_shelf.rows, sold.groupBy("category").agg(F.sum(purchases).alias("category_purchases")), "category")
 

@@ -1,13 +1,18 @@
 """Folders on any storage that Spark can reach, and intermediate results that outlive an executor."""
 
+from collections import OrderedDict
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import shared_folder
 
-_OWN_FOLDERS: dict[str, "Folder"] = {}
+# The folders that this application made, by name. An endless stream forgets its oldest, which then simply stay.
+MAX_OWN_FOLDERS = 100_000
+_OWN_FOLDERS: OrderedDict[str, "Folder"] = OrderedDict()
+_SCRATCH_NAMES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Folder:
@@ -66,6 +71,8 @@ class Folder:
         """A name for a subfolder that this application is about to create."""
         name = uuid4().hex
         _OWN_FOLDERS[name] = self / name
+        if len(_OWN_FOLDERS) > MAX_OWN_FOLDERS:
+            _OWN_FOLDERS.popitem(last=False)
         return name
 
 
@@ -79,7 +86,8 @@ def remove_if_own(name: str) -> bool:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder under ``spark.checkpoint.dir``, which goes away when the application ends."""
-    return _scratch_root(spark, shared_folder(spark)) / uuid4().hex
+    root = _scratch_root(spark, shared_folder(spark))
+    return root / root.new_name()
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -90,7 +98,16 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession).path
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _SCRATCH_NAMES[stored] = path.rpartition("/")[2]
+    return stored
+
+
+def superseding(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, then free the scratch table of ``earlier``, if it has one. Nothing may read it again."""
+    stored = materialized(rows)
+    remove_if_own(_SCRATCH_NAMES.pop(earlier, ""))
+    return stored
 
 
 @cache

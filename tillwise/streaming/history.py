@@ -48,4 +48,5 @@ def _is_among(blocks: list[int]) -> str:
     """Parquet holds pages against only the extremes of a list, so the list is cut at its widest gaps."""
     cuts = sorted(nlargest(MAX_CLUSTERS - 1, range(1, len(blocks)), key=lambda at: blocks[at] - blocks[at - 1]))
     clusters = [blocks[start:end] for start, end in pairwise([0, *cuts, len(blocks)]) if start < end]
-    return " OR ".join(f"{_BLOCK} IN ({', '.join(f'{block}L' for block in cluster)})" for cluster in clusters) or "false"
+    tests = [f"{_BLOCK} IN ({', '.join(map(str, cluster))})" for cluster in clusters]
+    return " OR ".join(tests) or "false"

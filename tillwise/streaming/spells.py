@@ -102,7 +102,8 @@ def stream_churn_episodes(
         every=every,
     )
     churned_at = F.col("spell_end") + F.lit(gap)
-    return spells.read_or_empty(changed.schema).withColumn("churned_at", F.when(churned_at <= moment(as_of), churned_at))
+    stored = spells.read_or_empty(changed.schema)
+    return stored.withColumn("churned_at", F.when(churned_at <= moment(as_of), churned_at))
 
 
 def _packed(pieces: DataFrame) -> DataFrame:
