@@ -2,12 +2,11 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpora import CLASHING, with_clashing
-from tillwise.llm.bloom_cascade import build_cascade, with_listed
+from tillwise.llm.bloom_cascade import build_cascades, with_listed
 from tillwise.llm.jobs import URL_RULES
 from tillwise.llm.url_filter import with_verdicts
 from tillwise.session import small_frame
@@ -23,17 +22,21 @@ def judge(spark, urls, rules, **options):
 
 def test_a_cascade_is_exact_over_its_universe_and_far_smaller(spark):
     universe = spark.range(300_000).select(F.concat(F.lit("key "), "id").alias("key"), "id")
-    cascade = build_cascade(universe.where("id % 50 = 0").select("key"), universe.select("key"))
+    (cascade,) = build_cascades(universe.where("id % 50 = 0").select("key"), universe.select("key"))
     levels = cascade.first().levels
-    answers = with_listed(universe, "found", F.array("key"), cascade).where("size(found) > 0")
+    answers = with_listed(universe, "found", F.array("key"), [cascade]).where("size(found) > 0")
     assert sorted(row.id for row in answers.select("id").collect()) == list(range(0, 300_000, 50))
     assert len(levels) >= 3
     assert sum(64 * len(level.words) for level in levels) < 20 * 6000
 
 
-def test_a_cascade_over_its_size_bound_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 64 bytes"):
-        build_cascade(spark.range(1000), spark.range(2000), max_bytes=64)
+def test_a_list_beyond_the_size_bound_is_divided_and_stays_exact(spark):
+    cascades = build_cascades(spark.range(0, 2000, 5), spark.range(2000), max_bytes=240)
+    pairs = spark.range(0, 2000, 2).selectExpr("array(id, id + 1, NULL) AS pair")
+    found = with_listed(pairs, "found", F.col("pair"), cascades).select(F.explode("found")).collect()
+    assert sorted(key for (key,) in found) == list(range(0, 2000, 5))
+    assert len(cascades) > 1
+    assert all(sum(8 * len(level.words) for level in cascade.first().levels) <= 240 for cascade in cascades)
 
 
 def test_hosts_paths_and_rules_of_odd_urls(spark):

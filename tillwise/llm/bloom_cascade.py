@@ -7,6 +7,7 @@ of the universe is listed if it passes an odd number of filters before one stops
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,45 +15,66 @@ from pyspark.sql import functions as F
 
 from tillwise.storage import materialized
 
-# Every task is sent the cascade. This much holds about ten million keys out of a hundred billion.
+# Tasks are sent one cascade at a time. This much holds about ten million keys out of a hundred billion.
 MAX_BYTES = 48 << 20
 FEWEST_HASHES = 4
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """One row with the ``levels`` that tell the ``listed`` keys from all other keys of the ``universe``.
+def build_cascades(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> list[DataFrame]:
+    """Cascades that together tell the ``listed`` keys from all other keys of the ``universe``; usually just one.
 
-    Both tables have one column of the same type; nulls and repeats in them are ignored. The universe is scanned
-    twice and never shuffled. The size follows the list and only the logarithm of the universe; a list that
-    needs more than ``max_bytes`` raises ``ValueError`` before its filter is built.
+    Both tables have one column of the same type; nulls and repeats in them are ignored. The universe is scanned but
+    never shuffled. A cascade's size follows the list and only the logarithm of the universe. If it would exceed
+    ``max_bytes``, the keys are divided by hash among as many cascades as it takes.
     """
-    held = listed_keys = materialized(listed.toDF("key").dropna().distinct())
-    others = universe.toDF("key").dropna()
-    held_count, other_count = held.count(), others.agg(F.approx_count_distinct("key")).first()[0]
-    levels, words_left = [], max_bytes // 8
+    listed_keys, others = materialized(listed.toDF("key").dropna().distinct()), universe.toDF("key").dropna()
+    other_count, shares = others.agg(F.approx_count_distinct("key")).first()[0], 1
+    cascades = []
+    while len(cascades) < shares:
+        in_share = _is_in_share(F.col("key"), len(cascades), shares)
+        cascade = _cascade(listed_keys.where(in_share), others.where(in_share), other_count // shares, max_bytes)
+        cascades, shares = ([], 2 * shares) if cascade is None else ([*cascades, cascade], shares)
+    return cascades
+
+
+def with_listed(rows: DataFrame, name: str, keys: Column, cascades: Sequence[DataFrame]) -> DataFrame:
+    """Add a column with those of an array of keys that are listed. Each further cascade costs a pass over the rows.
+
+    The answer is exact for listed keys and for keys of the universe. A null key is not listed.
+    """
+    for share, cascade in enumerate(cascades):
+        rows = _sift(materialized(rows) if share else rows, name, keys, cascade, share, len(cascades))
+        keys = F.col(name)
+    return rows
+
+
+def _cascade(listed: DataFrame, others: DataFrame, other_count: int, max_bytes: int) -> DataFrame | None:
+    """One row with the ``levels`` of a cascade, or nothing if they would not fit."""
+    held, held_count, levels, words_left = listed, listed.count(), [], max(max_bytes // 8, 16)
     while held_count or not levels:
         # An error rate of held / others makes the next filter no larger than this one.
         hashes = max(FEWEST_HASHES, (other_count // max(held_count, 1)).bit_length())
         words = max(1, math.ceil(held_count * hashes / math.log(2) / 64))
         if (words_left := words_left - words) < 0:
-            raise ValueError(f"The cascade needs more than {max_bytes} bytes; raise max_bytes or split the list")
+            return None
         levels.append(materialized(_bloom_filter(held, len(levels), hashes, words)))
         passing = _passing(others, levels[-1])
-        errors = materialized(_without(passing, listed_keys) if len(levels) == 1 else passing)
+        errors = materialized(_without(passing, listed) if len(levels) == 1 else passing)
         held, others, held_count, other_count = errors, held, errors.count(), held_count
     return reduce(DataFrame.union, levels).agg(F.sort_array(F.collect_list("level")).alias("levels"))
 
 
-def with_listed(rows: DataFrame, name: str, keys: Column, cascade: DataFrame) -> DataFrame:
-    """Add a column with those of an array of keys that the cascade lists.
-
-    The answer is exact for listed keys and for keys of the cascade's universe. A null key is not listed.
-    """
+def _sift(rows: DataFrame, name: str, keys: Column, cascade: DataFrame, share: int, shares: int) -> DataFrame:
+    """Remove from ``keys`` those of one share that its cascade does not list."""
     # A subquery reaches a lambda only as a column. The explode keeps that column apart from earlier projections,
     # so that Spark puts the subquery back in its one place of use instead of copying it into every row.
     bound = rows.withColumn(name, F.explode_outer(F.array(keys))).withColumn(f"{name}_levels", cascade.scalar())
-    listed = F.filter(name, lambda key: _is_listed(key, F.col(f"{name}_levels")))
-    return bound.select(*rows.drop(name).columns, listed.alias(name))
+    sifted = F.filter(name, lambda key: ~_is_in_share(key, share, shares) | _is_listed(key, F.col(f"{name}_levels")))
+    return bound.select(*rows.drop(name).columns, sifted.alias(name))
+
+
+def _is_in_share(key: Column, share: int, shares: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(shares)) == share if shares > 1 else F.lit(True)
 
 
 def _is_listed(key: Column, levels: Column) -> Column:

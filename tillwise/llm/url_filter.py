@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.bloom_cascade import MAX_BYTES, build_cascade, with_listed
+from tillwise.llm.bloom_cascade import MAX_BYTES, build_cascades, with_listed
 from tillwise.llm.columns import unwrapped, wrapped
 from tillwise.session import side_by_side
 
@@ -43,8 +43,8 @@ def with_verdicts(
     parsed = wrapped(pages, host=_lower_ascii(host), path=path)
     listed, blocking = side_by_side(
         pages.sparkSession,
-        lambda: build_cascade(rules.select("key"), parsed.select(F.explode(keys)), max_bytes),
-        lambda: build_cascade(rules.where(F.col("verdict") == BLOCK).select("key"), rules.select("key"), max_bytes),
+        lambda: build_cascades(rules.select("key"), parsed.select(F.explode(keys)), max_bytes),
+        lambda: build_cascades(rules.where(F.col("verdict") == BLOCK).select("key"), rules.select("key"), max_bytes),
     )
 
     ranked = F.transform("fitting", lambda key, place: F.struct(F.length(key), place, key.alias("key")))
