@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
-from tillwise.storage import materialized
+from tillwise.storage import materialized, superseding
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
     edges = materialized(downward.where("node != root").distinct())
     while not _are_stars(edges):
-        edges = materialized(_small_star(materialized(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = superseding(edges, step(edges))
     return edges
 
 
