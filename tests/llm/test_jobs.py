@@ -13,6 +13,7 @@ from tests.compare import assert_same, by_key, pairwise_auc, rows_of
 from tests.llm.corpora import odd_corpus, write_corpus
 from tests.llm.test_personal_data import by_patterns
 from tests.llm.test_simhash import by_definition
+from tillwise.cli import main
 from tillwise.llm import jobs, sql
 from tillwise.storage import materialized
 
@@ -48,6 +49,11 @@ def test_empty_tables_give_empty_results(spark, empty_folder, job):
     assert rows_of(job(spark, empty_folder)) == []
 
 
+def test_a_job_runs_from_the_command_line(spark, odd_folder, capsys):
+    main(["url_verdicts", "--data-dir", odd_folder], jobs.JOBS_BY_SUBJECT)
+    assert "example.org/es/" in capsys.readouterr().out
+
+
 def test_only_usable_multiples_of_100_are_queries(spark, odd_folder):
     found = sorted(row[:2] for row in jobs.nearest_embeddings(spark, odd_folder).collect())
     assert found == [(query, rank) for query in (0, 100, 200) for rank in range(1, 11)]

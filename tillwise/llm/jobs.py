@@ -160,3 +160,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+JOBS_BY_SUBJECT = {
+    "Filtering": (toxicity_grades, quality_scores, url_verdicts, personal_data_report),
+    "Similarity": (simhash_groups, embedding_duplicates, nearest_embeddings),
+    "Training files": (sentencepiece_round_trip, packed_pieces, document_shards),
+}
