@@ -28,6 +28,8 @@ from tillwise.session import shuffle_partitions, small_frame
 from tillwise.storage import materialized
 
 BLOCK_ROWS = 8192
+FEWEST_BLOCK_ROWS = 256
+PAIRS_PER_TASK = 2
 MAX_CENTRES = 512
 
 _FINDINGS = "id long, links long, other long"
@@ -80,6 +82,9 @@ def _findings(vectors: DataFrame, threshold: float, block_rows: int, max_centres
     if not count:
         return small_frame(vectors.sparkSession, [], _FINDINGS)
     vectors, reach = vectors.where(F.size("vector") == dimension), float(chord(threshold))
+    # A small table gets smaller blocks, so that there are pairs of them for every task.
+    blocks = math.sqrt(2 * PAIRS_PER_TASK * shuffle_partitions(vectors.sparkSession))
+    block_rows = min(block_rows, max(FEWEST_BLOCK_ROWS, math.ceil(count / blocks)))
     sample = unit_rows(sample_of(vectors, min(max_centres, math.ceil(1.25 * count / block_rows))))
     centres = sample[np.unique(net(sample, reach / 2))]
     members, cells = _into_cells(vectors, centres, crowd_radius=reach / 2 - SLACK, crowd_rows=block_rows // 4)
