@@ -1,20 +1,20 @@
 """Approximate nearest neighbours by Euclidean distance, through a forest of random-projection trees.
 
 The planes are fitted on a bounded sample, and every row is then filed under one leaf of each tree. Each query
-picks its leaves through the forest's priority queue. Rows and queries meet leaf by leaf, where the candidates are
-ranked by their exact distance. A crowded leaf is cut into tiles, so no candidate is dropped and no task is
-overloaded.
+picks its leaves through the forest's priority queue; how many is settled by measuring recall against brute force.
+Rows and queries meet leaf by leaf, where the candidates are ranked by their exact distance. A crowded leaf is cut
+into tiles, so no candidate is dropped and no task is overloaded.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import SEED
@@ -22,13 +22,15 @@ from tillwise.llm.arrays import list_array, run_offsets
 from tillwise.llm.projection_forest import ProjectionForest
 from tillwise.llm.tasks import Groups, map_batches, map_groups
 from tillwise.llm.vectors import commonest_dimension, matrix, sample_of, usable_vectors
-from tillwise.storage import materialized
+from tillwise.operators.joins import lookup
+from tillwise.storage import materialized, superseding
 
 TILE_ROWS = 1024
-FEWEST_SAMPLED_PER_LEAF = 8
+CALIBRATION_QUERIES = 200
 MATCHES_HELD = 1_000_000
 
 _MATCH = np.dtype([("query_id", np.int64), ("score", np.float64), ("id", np.int64)])
+_MATCHES = "query_id long, score double, id long"
 
 
 @dataclass(frozen=True)
@@ -58,25 +60,21 @@ class NeighbourIndex:
     ) -> "NeighbourIndex":
         """Index every row for searches of ``k`` neighbours that aim at ``recall``.
 
-        The forest is fitted on at most ``sample_rows`` vectors and has an eighth as many leaves per tree at most.
-        That bounds what is collected and sent to tasks; raise it with the table to keep the leaves small.
+        The forest is fitted on at most ``sample_rows`` vectors, which bounds what is collected and sent to tasks. Its
+        depth follows the whole table, so that a leaf holds about ``leaf_rows`` rows.
         """
         vectors = materialized(usable_vectors(rows, id_column, vector_column))
-        dimension, count = commonest_dimension(vectors)
-        vectors = vectors.where(F.size("vector") == dimension)
-        sample = sample_of(vectors, sample_rows) if count else np.zeros((0, 0))
-        depth = int(math.log2(max(1, min(count / leaf_rows, len(sample) / FEWEST_SAMPLED_PER_LEAF))))
-        forest = ProjectionForest.fit(sample, trees if depth else 1, depth, SEED).calibrated(sample, k, recall)
-
-        def file_under_leaves(batch: pa.Array) -> pa.Array:
-            leaves = forest.leaves_of(matrix(batch))
-            return list_array(leaves.ravel(), np.arange(len(leaves) + 1) * leaves.shape[1])
-
+        dimension, _ = commonest_dimension(vectors)
         # Ties go to smaller ids, so of many equal vectors only the first k + 1 can be anyone's neighbours.
         copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        contenders = vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-        leaves = map_batches(file_under_leaves, "array<int>", "vector")
-        return cls(materialized(contenders.withColumn("leaves", leaves)), forest, k)
+        numbered = vectors.where(F.size("vector") == dimension).withColumn("copy", copy)
+        vectors = superseding(vectors, numbered.where(F.col("copy") <= k + 1).drop("copy"))
+        depth = int(math.log2(max(1, vectors.count() / leaf_rows)))
+        if not depth:
+            return cls._of_one_leaf(vectors, dimension, k)
+        forest = ProjectionForest.fit(sample_of(vectors, sample_rows), trees, depth, SEED)
+        filed = superseding(vectors, vectors.withColumn("leaves", _leaves(forest.leaves_of)))
+        return cls(filed, forest.calibrated(*_true_neighbours_of_a_few(filed, k), recall), k)
 
     def search(
         self,
@@ -88,58 +86,108 @@ class NeighbourIndex:
         """``query_id, rank, id, score`` for the ``k`` nearest rows found, or all rows if there are fewer.
 
         ``score`` is the exact distance in double precision. Ranks start at 1, ties go to the smaller id, and the row
-        with the query's own id is never returned.
+        with the query's own id is never returned. A query whose leaves hold too few rows is compared with all.
         """
-        forest, k = self.forest, self.k
-
-        def choose_leaves(batch: pa.Array) -> pa.Array:
-            chosen = [np.array(forest.leaves_to_search(query, k + 1), np.int32) for query in matrix(batch)]
-            return pa.array(chosen, pa.list_(pa.int32()))
-
-        asking = usable_vectors(queries, id_column, vector_column).where(F.size("vector") == forest.normals.shape[2])
-        asking = materialized(asking.withColumn("leaves", map_batches(choose_leaves, "array<int>", "vector")))
-        tiles = _tiles(self.rows, asking, tile_rows)
-        found = map_groups(tiles, ["leaf", "tile"], partial(_rerank, k=k), "query_id long, score double, id long")
-        # A row that was found through several trees keeps one rank.
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "id"))
-        return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k).distinct()
+        asking = self._usable(queries, id_column, vector_column)
+        found = materialized(self._search(asking, tile_rows))
+        complete = found.where(F.col("rank") == self.k).select("query_id")
+        short = materialized(asking.join(complete.toDF("id"), "id", "left_anti"))
+        if short.isEmpty():
+            return found
+        return found.join(complete, "query_id", "left_semi").union(self._brute_force(short))
 
     def measure_recall(self, queries: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> float:
         """The share of the true neighbours that ``search`` finds, by comparing these queries with all rows in tiles."""
-        one_leaf = ProjectionForest.fit(np.zeros((0, self.forest.normals.shape[2])), trees=1, depth=0, seed=SEED)
-        brute_force = replace(self, rows=self.rows.withColumn("leaves", F.array(F.lit(0))), forest=one_leaf)
-        true, found = (index.search(queries, id_column, vector_column) for index in (brute_force, self))
-        compared = true.join(found.selectExpr("query_id", "id", "1 AS hit"), ["query_id", "id"], "left")
-        hits, total = compared.agg(F.count("hit"), F.count("*")).first()
+        true = self._brute_force(self._usable(queries, id_column, vector_column))
+        found = self.search(queries, id_column, vector_column).selectExpr("query_id", "id", "1 AS hit")
+        hits, total = true.join(found, ["query_id", "id"], "left").agg(F.count("hit"), F.count("*")).first()
         return hits / total if total else 1.0
 
+    @classmethod
+    def _of_one_leaf(cls, vectors: DataFrame, dimension: int, k: int) -> "NeighbourIndex":
+        stump = ProjectionForest.fit(np.zeros((0, dimension)), trees=1, depth=0, seed=SEED)
+        return cls(vectors.withColumn("leaves", F.expr("array(0L)")), stump, k)
+
+    def _usable(self, queries: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+        fitting = F.size("vector") == self.forest.normals.shape[2]
+        return materialized(usable_vectors(queries, id_column, vector_column).where(fitting))
+
+    def _search(self, queries: DataFrame, tile_rows: int) -> DataFrame:
+        routed = materialized(queries.withColumn("leaves", _leaves(self.forest.leaves_to_search)))
+        tiles = _tiles(self.rows, routed, tile_rows)
+        return _ranked(map_groups(tiles, ["leaf", "tile"], partial(_rerank, k=self.k), _MATCHES), self.k)
+
+    def _brute_force(self, queries: DataFrame) -> DataFrame:
+        return self._of_one_leaf(self.rows, self.forest.normals.shape[2], self.k)._search(queries, TILE_ROWS)
+
+
+def _leaves(choose: Callable[[np.ndarray], np.ndarray]) -> Column:
+    def choose_leaves(batch: pa.Array) -> pa.Array:
+        leaves = choose(matrix(batch))
+        return list_array(leaves.ravel(), np.arange(len(leaves) + 1) * leaves.shape[1])
+
+    return map_batches(choose_leaves, "array<long>", "vector")
+
+
+def _true_neighbours_of_a_few(filed: DataFrame, k: int) -> tuple[np.ndarray, list[list[set]]]:
+    """Some rows' vectors, and the leaves of each of their neighbours, from one brute-force pass over all rows."""
+    few = filed.select("id", "vector").orderBy(F.xxhash64("id").desc(), "id").limit(CALIBRATION_QUERIES).toArrow()
+    query_ids, queries = few["id"].to_numpy(), matrix(few["vector"])
+
+    def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (batch[start : start + TILE_ROWS] for batch in batches for start in range(0, len(batch), TILE_ROWS))
+        matches = (_nearest(query_ids, queries, tile["id"].to_numpy(), matrix(tile["vector"]), k) for tile in tiles)
+        return _best_in_lots(matches, k)
+
+    true = _ranked(filed.select("id", "vector").mapInArrow(compare_with_all, _MATCHES), k)
+    homes = {query_id: [] for query_id in query_ids.tolist()}
+    for query_id, leaves in filed.join(F.broadcast(true), "id").select("query_id", "leaves").collect():
+        homes[query_id].append(set(leaves))
+    return queries, list(homes.values())
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    # A row that was found through several trees keeps one rank.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "id"))
+    return matches.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k).distinct()
+
 
 def _tiles(rows: DataFrame, queries: DataFrame, tile_rows: int) -> DataFrame:
     """Rows and queries by ``leaf`` and ``tile``, such that each row of a leaf meets each of its queries once."""
     both = rows.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
     visits = both.select("id", "vector", "is_query", F.explode("leaves").alias("leaf"))
-    parts = [F.ceil(F.count_if(F.col("is_query") == side) / tile_rows) for side in (False, True)]
-    # One row for each leaf of the forest at most.
+    parts = [F.greatest(F.ceil(F.count_if(F.col("is_query") == side) / tile_rows), F.lit(1)) for side in (False, True)]
     grids = visits.groupBy("leaf").agg(*parts).toDF("leaf", "row_parts", "query_parts")
+    crowded = materialized(grids.where("row_parts * query_parts > 1"))
     tiles = F.expr(
         "if(is_query,"
         " transform(sequence(0, row_parts - 1), part -> part * query_parts + pmod(xxhash64(id), query_parts)),"
         " transform(sequence(0, query_parts - 1), part -> pmod(xxhash64(id), row_parts) * query_parts + part))"
     )
-    meeting = visits.join(F.broadcast(grids.where("row_parts > 0 AND query_parts > 0")), "leaf")
-    return meeting.select("id", "vector", "is_query", "leaf", F.explode(tiles).alias("tile"))
+    tiled = lookup(visits, crowded, "leaf").select(*visits.columns, F.explode_outer(tiles).alias("tile"))
+    return tiled.fillna(0, "tile")
 
 
 def _rerank(groups: Iterator[Groups], k: int) -> Iterator[pa.RecordBatch]:
     """The best matches of each query over the tiles of a task."""
+
+    def matches() -> Iterator[np.ndarray]:
+        for table, offsets in groups:
+            ids, is_query, points = table["id"].to_numpy(), table["is_query"].to_numpy(), matrix(table["vector"])
+            for start, end in pairwise(offsets):
+                queries, rows = (start + np.flatnonzero(is_query[start:end] == side) for side in (True, False))
+                if len(queries) and len(rows):
+                    yield _nearest(ids[queries], points[queries], ids[rows], points[rows], k)
+
+    return _best_in_lots(matches(), k)
+
+
+def _best_in_lots(found: Iterator[np.ndarray], k: int) -> Iterator[pa.RecordBatch]:
+    """Cut matches down to each query's best, whenever enough have gathered and at the end."""
     held, held_count = [], 0
-    for table, offsets in groups:
-        ids, is_query, points = table["id"].to_numpy(), table["is_query"].to_numpy(), matrix(table["vector"])
-        for start, end in pairwise(offsets):
-            queries, rows = (start + np.flatnonzero(is_query[start:end] == side) for side in (True, False))
-            held.append(_nearest(ids[queries], points[queries], ids[rows], points[rows], k))
-            held_count += len(held[-1])
-        if held_count >= MATCHES_HELD:
+    for matches in found:
+        held.append(matches)
+        if (held_count := held_count + len(matches)) >= MATCHES_HELD:
             yield _best(held, k)
             held, held_count = [], 0
     if held:

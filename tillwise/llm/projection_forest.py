@@ -1,102 +1,125 @@
-"""A forest of random-projection trees, searched best-first through one priority queue for all trees."""
+"""A forest of random-projection trees, searched best-first through one priority queue for all trees.
+
+The upper levels have a plane of their own for each node, fitted to a sample. Below the depth that the sample
+supports, all nodes of a level share one random direction and cut through the middle of the sampled rows above them.
+The trees can thus be as deep as a table of any size needs, while the forest stays as small as its sample.
+"""
 
 import heapq
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 
 from tillwise.llm.arrays import offsets_of
 
-CALIBRATION_QUERIES = 200
+FEWEST_SAMPLED_PER_NODE = 8
 
 
 @dataclass(frozen=True)
 class ProjectionForest:
     """Complete binary trees whose nodes cut space by a plane. Node 1 is a root; node n has children 2n and 2n + 1.
 
+    Leaves are numbered through the whole forest.
+
     Attributes:
-        normals: the unit normal of each plane, by tree and node.
-        heights: where each plane lies along its normal.
-        sampled: how many rows of the sample lie in each leaf. Leaves are numbered through the whole forest.
+        normals: the unit normal of each upper plane, by tree and node.
+        heights: where each upper plane lies along its normal.
+        deep_normals: the unit normal of the lower planes, by tree and level.
+        deep_heights: where the lower planes lie, by tree, subtree and level.
         probes: how many leaves a search visits.
     """
 
     normals: np.ndarray
     heights: np.ndarray
-    sampled: np.ndarray
+    deep_normals: np.ndarray
+    deep_heights: np.ndarray
     probes: int
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int) -> "ProjectionForest":
-        """Cut each node at the median of its rows, along the line between two of them chosen at random."""
-        random, width = np.random.default_rng(seed), 1 << depth
-        normals, heights = np.zeros((trees, width, sample.shape[1]), np.float32), np.zeros((trees, width))
-        sampled = np.zeros((trees, width), np.int64)
-        for tree in range(trees):
-            nodes = np.ones(len(sample), np.int64)
-            for first in (1 << level for level in range(depth)):
-                counts = np.bincount(nodes - first, minlength=first)
-                starts = np.minimum(offsets_of(counts)[:-1], len(sample) - 1)
-                picks = starts + random.integers(np.maximum(counts, 1), size=(2, first))
-                lines = np.subtract(*sample[np.argsort(nodes, kind="stable")[picks]])
-                lines = np.where(lines.any(axis=1, keepdims=True), lines, random.normal(size=lines.shape))
-                normals[tree, first : 2 * first] = lines / np.linalg.norm(lines, axis=1, keepdims=True)
-                along = np.einsum("ij,ij->i", sample, normals[tree, nodes])
-                ranked = along[np.lexsort((along, nodes))]
-                middles = ranked[starts + (counts - 1) // 2], ranked[starts + counts // 2]
-                heights[tree, first : 2 * first] = np.mean(middles, axis=0)
-                nodes = 2 * nodes + (along > heights[tree, nodes])
-            sampled[tree] = np.bincount(nodes - width, minlength=width)
-        return cls(normals, heights, sampled.ravel(), probes=trees)
-
-    def calibrated(self, sample: np.ndarray, k: int, recall: float) -> "ProjectionForest":
-        """Probe as many leaves as it takes to reach ``recall`` within the sample, measured against brute force.
-
-        Neighbours in the whole table are nearer than in a sample of it and part ways less often, so recall there is
-        usually higher.
+        """Grow trees of ``depth`` levels. A search visits one leaf in each until the forest is ``calibrated``."""
+        random = np.random.default_rng(seed)
+        upper = min(depth, max(1, len(sample) // FEWEST_SAMPLED_PER_NODE).bit_length() - 1)
+        planes = [_grow_tree(sample, upper, depth - upper, random) for _ in range(trees)]
+        return cls(*map(np.stack, zip(*planes)), probes=trees)
+
+    def calibrated(self, queries: np.ndarray, homes: Sequence[Sequence[set]], recall: float) -> "ProjectionForest":
+        """Probe as many leaves as it takes to find the share ``recall`` of some queries' true neighbours.
+
+        ``homes`` has, for each query and each of its neighbours, the leaves that the neighbour lies in.
         """
-        leaves, squares, needed = self.leaves_of(sample), np.einsum("ij,ij->i", sample, sample), []
-        for query in range(0, len(sample), max(1, len(sample) // CALIBRATION_QUERIES)):
-            nearest = np.argsort(squares - 2 * (sample @ sample[query]))[: k + 1]
-            missing = [set(row) for row in leaves[nearest[nearest != query][:k]].tolist()]
-            for visited, leaf in enumerate(self._best_first(sample[query]), 1):
-                needed += [visited for homes in missing if leaf in homes]
-                if not (missing := [homes for homes in missing if leaf not in homes]):
-                    break
-        return replace(self, probes=max(self.probes, int(np.quantile(needed or [0], recall, method="higher"))))
+        searches = [(self._best_first(query), missing) for query, missing in zip(queries, homes, strict=True)]
+        tolerated, probes = (1 - recall) * sum(map(len, homes)), 0
+        while sum(len(missing) for _, missing in searches) > tolerated:
+            visited = [(leaves, next(leaves), missing) for leaves, missing in searches if missing]
+            searches = [(leaves, [each for each in missing if leaf not in each]) for leaves, leaf, missing in visited]
+            probes += 1
+        return replace(self, probes=max(self.probes, probes))
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf of each point in each tree."""
-        trees, width = self.heights.shape
-        leaves = np.empty((len(points), trees), np.int32)
+        trees, width, deep_levels = self.deep_heights.shape
+        leaves = np.empty((len(points), trees), np.int64)
         for tree in range(trees):
             nodes = np.ones(len(points), np.int64)
             for _ in range(width.bit_length() - 1):
                 along = np.einsum("ij,ij->i", points, self.normals[tree, nodes])
                 nodes = 2 * nodes + (along > self.heights[tree, nodes])
-            leaves[:, tree] = nodes + (tree - 1) * width
+            for is_above in (points @ self.deep_normals[tree].T > self.deep_heights[tree, nodes - width]).T:
+                nodes = 2 * nodes + is_above
+            leaves[:, tree] = nodes + (tree - 1) * (width << deep_levels)
         return leaves
 
-    def leaves_to_search(self, query: np.ndarray, at_least: int) -> list[int]:
-        """The ``probes`` most promising leaves, and more until those of some tree are known to hold enough rows."""
-        trees, width = self.heights.shape
-        leaves, rows_by_tree = [], [0] * trees
-        for leaf in self._best_first(query):
-            leaves.append(leaf)
-            rows_by_tree[leaf // width] += self.sampled[leaf]
-            if len(leaves) >= self.probes and max(rows_by_tree) >= at_least:
-                break
-        return leaves
+    def leaves_to_search(self, queries: np.ndarray) -> np.ndarray:
+        """The ``probes`` most promising leaves of each query."""
+        return np.array([np.fromiter(islice(self._best_first(query), self.probes), np.int64) for query in queries])
 
     def _best_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, by the sum of the squared distances to the planes that separate them from the query."""
-        trees, width = self.heights.shape
-        queue = [(0.0, tree, 1) for tree in range(trees)]
+        trees, width, deep_levels = self.deep_heights.shape
+        queue, deep_along = [(0.0, tree, 1) for tree in range(trees)], self.deep_normals @ query
         while queue:
             cost, tree, node = heapq.heappop(queue)
-            while node < width:
-                margin = float(self.normals[tree, node] @ query - self.heights[tree, node])
+            while node < width << deep_levels:
+                if (level := node.bit_length() - width.bit_length()) < 0:
+                    margin = float(self.normals[tree, node] @ query - self.heights[tree, node])
+                else:
+                    margin = float(deep_along[tree, level] - self.deep_heights[tree, (node >> level) - width, level])
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield node + (tree - 1) * width
+                # Even a plane through the query costs a little, so its own leaves always come first.
+                heapq.heappush(queue, (math.nextafter(cost + margin * margin, math.inf), tree, node ^ 1))
+            yield node + (tree - 1) * (width << deep_levels)
+
+
+def _grow_tree(sample: np.ndarray, upper: int, lower: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Cut each upper node at the median of its rows, along the line between two of them chosen at random."""
+    width = 1 << upper
+    normals, heights = np.zeros((width, sample.shape[1]), np.float32), np.zeros(width)
+    nodes = np.ones(len(sample), np.int64)
+    for first in (1 << level for level in range(upper)):
+        starts, counts = _runs(nodes - first, first)
+        picks = starts + random.integers(np.maximum(counts, 1), size=(2, first))
+        lines = np.subtract(*sample[np.argsort(nodes, kind="stable")[picks]])
+        lines = np.where(lines.any(axis=1, keepdims=True), lines, random.normal(size=lines.shape))
+        normals[first : 2 * first] = lines / np.linalg.norm(lines, axis=1, keepdims=True)
+        along = np.einsum("ij,ij->i", sample, normals[nodes])
+        heights[first : 2 * first] = _medians(along, nodes - first, first)
+        nodes = 2 * nodes + (along > heights[nodes])
+    deep_normals = random.normal(size=(lower, sample.shape[1]))
+    deep_normals /= np.linalg.norm(deep_normals, axis=1, keepdims=True)
+    deep_heights = [_medians(sample @ normal, nodes - width, width) for normal in deep_normals]
+    return normals, heights, deep_normals, np.reshape(deep_heights, (lower, width)).T
+
+
+def _runs(groups: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each group starts once the rows are sorted, and its size. An empty group points at a neighbour's row."""
+    sizes = np.bincount(groups, minlength=count)
+    return np.minimum(offsets_of(sizes)[:-1], len(groups) - 1), sizes
+
+
+def _medians(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    (starts, sizes), ranked = _runs(groups, count), values[np.lexsort((values, groups))]
+    return (ranked[starts + (sizes - 1) // 2] + ranked[starts + sizes // 2]) / 2
