@@ -30,17 +30,14 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def hot_keys_of_each(tables: Sequence[DataFrame], key: str) -> list[HotKeys]:
-    """The hot values of ``key`` in each of several tables, from one query."""
-    keys = labelled_union("_table", {index: table.select(key) for index, table in enumerate(tables)})
-    heaviest = (
-        keys.sample(SAMPLED_SHARE, seed=0)
-        .groupBy("_table", key)
-        .count()
-        .where(f"count >= {MIN_SAMPLED_ROWS}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
+    """The hot values of ``key`` in each of several tables, from one query. Each has its own limit."""
+
+    def heaviest_of(table: DataFrame) -> DataFrame:
+        counts = table.select(key).sample(SAMPLED_SHARE, seed=0).groupBy(key).count()
+        return counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+
+    keys = labelled_union("_table", dict(enumerate(map(heaviest_of, tables))))
+    heaviest = sorted(keys.collect(), key=lambda row: -row["count"])
     most_salts = SALTS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
     found = [{} for _ in tables]
     for index, value, sampled in heaviest:

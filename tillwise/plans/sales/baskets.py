@@ -36,6 +36,8 @@ def pair_affinity(orders: DataFrame, items: DataFrame, min_baskets: int) -> Data
     if len(hot) >= min_baskets:
         sightings = sightings.unionByName(_heavy_candidates(products, min_baskets))
     pairs = sightings.groupBy("product_a", "product_b").agg(F.sum("ordinary").alias("ordinary"))
+    # Most pairs would fall short even if they were in every heavy basket, and need not be joined.
+    pairs = pairs.where(F.col("ordinary") + len(hot) >= min_baskets)
     for side in "ab":
         figures = products.toDF(*(f"{column}_{side}" for column in products.columns))
         pairs = pairs.join(figures, f"product_{side}")
