@@ -61,7 +61,7 @@ def test_groups_and_counts_are_exact_across_cells_and_blocks(spread_spark, dimen
     rows = small_frame(spread_spark, enumerate((units * np.arange(1, 901)[:, None]).tolist()), SCHEMA)
     linked = units @ units.T >= 0.9
     roots = smallest_reachable(range(900), np.argwhere(linked).tolist())
-    found = with_duplicate_groups(rows, block_rows=64, max_centres=max_centres).drop("embedding")
+    found = with_duplicate_groups(rows, block_values=64 * dimension, max_centres=max_centres).drop("embedding")
     assert sorted(found.collect()) == [(row, linked[row].sum() - 1, root, row == root) for row, root in roots.items()]
 
 

@@ -28,10 +28,11 @@ def net(points: np.ndarray, radius: float) -> np.ndarray:
     least, owners, centres = 1 - radius**2 / 2, np.arange(len(points)), np.zeros(1, np.int64)
     for start in range(1, len(points), TILE_NODES):
         tile = np.arange(start, min(len(points), start + TILE_NODES))
-        cosines = points[tile] @ points[centres].T
-        covered = cosines.max(axis=1) >= least
-        owners[tile[covered]] = centres[cosines[covered].argmax(axis=1)]
-        tile = tile[~covered]
+        for first in range(0, len(centres), TILE_NODES):
+            cosines = points[tile] @ points[centres[first : first + TILE_NODES]].T
+            covered = cosines.max(axis=1) >= least
+            owners[tile[covered]] = centres[first + cosines[covered].argmax(axis=1)]
+            tile = tile[~covered]
         near, is_centre = np.triu(points[tile] @ points[tile].T >= least, 1), np.ones(len(tile), bool)
         for row in np.flatnonzero(near.any(axis=1)):
             if is_centre[row]:

@@ -27,7 +27,8 @@ from tillwise.operators.joins import lookup
 from tillwise.session import shuffle_partitions, small_frame
 from tillwise.storage import materialized
 
-BLOCK_ROWS = 8192
+# A task holds two blocks, each with about this many numbers.
+BLOCK_VALUES = 1 << 21
 FEWEST_BLOCK_ROWS = 256
 PAIRS_PER_TASK = 2
 MAX_CENTRES = 512
@@ -50,7 +51,7 @@ def with_duplicate_groups(
     threshold: float = 0.9,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    block_rows: int = BLOCK_ROWS,
+    block_values: int = BLOCK_VALUES,
     max_centres: int = MAX_CENTRES,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least ``threshold``, and add what that gives.
@@ -65,7 +66,7 @@ def with_duplicate_groups(
     if not -1 < threshold < 1:
         raise ValueError("The threshold must lie strictly between -1 and 1")
     vectors = materialized(usable_vectors(rows, id_column, vector_column))
-    findings = materialized(_findings(vectors, threshold, block_rows, max_centres))
+    findings = materialized(_findings(vectors, threshold, block_values, max_centres))
     roots = connected_components(findings.select("id", "other")).selectExpr("node AS id", "0L AS links", "root")
     together = findings.selectExpr("id", "links", "id AS root").union(roots)
     linked = together.groupBy("id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
@@ -76,7 +77,7 @@ def with_duplicate_groups(
     return unwrapped(found, n_links=F.coalesce("links", F.lit(0)), component_id=component_id, kept=kept)
 
 
-def _findings(vectors: DataFrame, threshold: float, block_rows: int, max_centres: int) -> DataFrame:
+def _findings(vectors: DataFrame, threshold: float, block_values: int, max_centres: int) -> DataFrame:
     """Rows that add ``links`` to the count of an ``id`` and connect it to some ``other`` id of its component."""
     dimension, count = commonest_dimension(vectors)
     if not count:
@@ -84,7 +85,7 @@ def _findings(vectors: DataFrame, threshold: float, block_rows: int, max_centres
     vectors, reach = vectors.where(F.size("vector") == dimension), float(chord(threshold))
     # A small table gets smaller blocks, so that there are pairs of them for every task.
     blocks = math.sqrt(2 * PAIRS_PER_TASK * shuffle_partitions(vectors.sparkSession))
-    block_rows = min(block_rows, max(FEWEST_BLOCK_ROWS, math.ceil(count / blocks)))
+    block_rows = min(math.ceil(block_values / dimension), max(FEWEST_BLOCK_ROWS, math.ceil(count / blocks)))
     sample = unit_rows(sample_of(vectors, min(max_centres, math.ceil(1.25 * count / block_rows))))
     centres = sample[np.unique(net(sample, reach / 2))]
     members, cells = _into_cells(vectors, centres, crowd_radius=reach / 2 - SLACK, crowd_rows=block_rows // 4)
