@@ -44,7 +44,7 @@ def test_a_huge_group_and_a_much_repeated_row_are_subdivided(spread_spark):
     rows = [(number, "hot" if number % 2 else str(number), 10) for number in range(8000)] + [(None, None, 10)] * 4000
     shards = shards_of(with_shards(small_frame(spread_spark, rows, SCHEMA), 12, F.col("bytes")))
     assert sum(map(len, shards.values())) == len(rows)
-    assert_balanced(shards, 12, 0.05)
+    assert_balanced(shards, 12, 0.02)
 
 
 def test_odd_sizes_one_huge_row_and_clashing_columns(spark):

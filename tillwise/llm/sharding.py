@@ -47,7 +47,7 @@ def with_shards(
     id_column: str = "doc_id",
     group_column: str = "text",
     tolerance: float = 0.005,
-    group_share: float = 0.05,
+    group_share: float = 0.02,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard, from 0 and without gaps.
 
