@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import CLASHING, smallest_reachable, with_clashing
+from tests.measure import work_done
 from tillwise.llm.cover_tree import LEVELS, CoverTree, DualTraversal, arrange
 from tillwise.llm.embedding_dedup import with_duplicate_groups
 from tillwise.llm.vectors import unit_rows
@@ -65,6 +66,16 @@ def test_groups_and_counts_are_exact_across_cells_and_blocks(spread_spark, dimen
     assert sorted(found.collect()) == [(row, linked[row].sum() - 1, root, row == root) for row, root in roots.items()]
 
 
+def test_a_crowd_of_near_copies_is_linked_without_being_paired_up(spark):
+    points = np.random.default_rng(2).normal(size=(30_000, 32))
+    points[300:] = points[300] + 0.01 * points[300:]
+    rows = small_frame(spark, enumerate(points.tolist()), SCHEMA)
+    with work_done(spark) as work:
+        found = with_duplicate_groups(rows, block_values=100 * 32).groupBy("n_links").count().collect()
+    assert dict(found) == {0: 300, 29_699: 29_700}
+    assert work.rows_shuffled < 6 * len(points)
+
+
 def test_odd_vectors_link_with_nothing_and_a_repeated_id_counts_once(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 1e299]), (3, [1e-300, 0.0]), (4, [0.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0], [1.0, 0.0, 0.0]]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import offsets_of, unite
+from tillwise.llm.arrays import list_array, offsets_of, unite
 from tillwise.llm.columns import unwrapped, wrapped
 from tillwise.llm.components import connected_components
 from tillwise.llm.cover_tree import SLACK, CoverTree, DualTraversal, arrange, chord, net
@@ -38,12 +38,16 @@ _FINDINGS = "id long, links long, other long"
 
 @dataclass(frozen=True)
 class Cells:
-    """The figures of the cells, one array entry each. Cell ``2c`` is the crowd at centre ``c``, ``2c + 1`` the rest."""
+    """The figures of the cells, one array entry each. Cell ``2c`` is the crowd at centre ``c``, ``2c + 1`` the rest.
+
+    ``approaches[a, b]`` is false if ``b`` is a crowd and no vector of ``a`` is near enough to link with any of it.
+    """
 
     numbers: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
     first_ids: np.ndarray
+    approaches: np.ndarray
 
 
 def with_duplicate_groups(
@@ -88,36 +92,42 @@ def _findings(vectors: DataFrame, threshold: float, block_values: int, max_centr
     block_rows = min(math.ceil(block_values / dimension), max(FEWEST_BLOCK_ROWS, math.ceil(count / blocks)))
     sample = unit_rows(sample_of(vectors, min(max_centres, math.ceil(1.25 * count / block_rows))))
     centres = sample[np.unique(net(sample, reach / 2))]
-    members, cells = _into_cells(vectors, centres, crowd_radius=reach / 2 - SLACK, crowd_rows=block_rows // 4)
+    members, cells = _into_cells(vectors, centres, reach, crowd_rows=block_rows // 4)
 
     directions = centres[cells.numbers // 2]
     excess, spread = chord(directions @ directions.T) - reach, cells.radii[:, None] + cells.radii
     excess = np.maximum(excess, excess.T)
     is_linked = excess + spread < -SLACK
-    is_open = ~is_linked & (excess - spread <= SLACK)
+    is_open = ~is_linked & (excess - spread <= SLACK) & cells.approaches & cells.approaches.T
     traversed = _traverse(members, cells, is_open, threshold, block_rows)
     return traversed.union(_link_whole_cells(members, cells, is_linked))
 
 
-def _into_cells(
-    vectors: DataFrame, centres: np.ndarray, crowd_radius: float, crowd_rows: int
-) -> tuple[DataFrame, Cells]:
-    """The vectors with their ``cell``, and the figures of the cells."""
+def _into_cells(vectors: DataFrame, centres: np.ndarray, reach: float, crowd_rows: int) -> tuple[DataFrame, Cells]:
+    """The vectors with their ``cell``, and the cells. A crowd is at least ``crowd_rows`` within half the ``reach``."""
 
-    def nearest_centre(batch: pa.Array) -> pa.Array:
+    def locate(batch: pa.Array) -> pa.Array:
         points = unit_rows(matrix(batch))
-        nearest = (points @ centres.T).argmax(axis=1)
+        cosines = points @ centres.T
+        nearest, is_nearby = cosines.argmax(axis=1), chord(cosines) <= 1.5 * reach + SLACK
         distances = np.linalg.norm(points - centres[nearest], axis=1)
-        return pa.StructArray.from_arrays([nearest, distances], ["centre", "distance"])
+        nearby = list_array(np.nonzero(is_nearby)[1], offsets_of(is_nearby.sum(axis=1)))
+        return pa.StructArray.from_arrays([nearest, distances, nearby], ["centre", "distance", "nearby"])
 
-    place = map_batches(nearest_centre, "centre long, distance double", "vector")
+    place = map_batches(locate, "centre long, distance double, nearby array<long>", "vector")
     placed = materialized(vectors.withColumn("place", place).select("id", "vector", "place.*"))
-    is_near = F.col("distance") < crowd_radius
-    crowds = placed.where(is_near).groupBy("centre").count().where(F.col("count") >= crowd_rows).collect()
-    in_crowd = is_near & F.col("centre").isin([centre for centre, _ in crowds])
-    members = placed.withColumn("cell", 2 * F.col("centre") + (~in_crowd).cast("long"))
+    is_near = F.col("distance") < reach / 2 - SLACK
+    crowded = placed.where(is_near).groupBy("centre").count().where(F.col("count") >= crowd_rows).collect()
+    crowds = [centre for centre, _ in crowded]
+    members = placed.withColumn("cell", 2 * F.col("centre") + (~(is_near & F.col("centre").isin(crowds))).cast("long"))
     figures = members.groupBy("cell").agg(F.count("*"), F.max("distance"), F.min("id")).collect()
-    return members.select("id", "vector", "cell"), Cells(*map(np.array, zip(*sorted(figures))))
+    numbers, *others = map(np.array, zip(*sorted(figures)))
+
+    visits = members.select("cell", F.explode("nearby").alias("crowd")).where(F.col("crowd").isin(crowds))
+    approaches = np.tile(numbers % 2 == 1, (len(numbers), 1))
+    for cell, crowd in visits.distinct().collect():
+        approaches[tuple(np.searchsorted(numbers, [cell, 2 * crowd]))] = True
+    return members.select("id", "vector", "cell"), Cells(numbers, *others, approaches)
 
 
 def _link_whole_cells(members: DataFrame, cells: Cells, is_linked: np.ndarray) -> DataFrame:
