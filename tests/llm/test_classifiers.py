@@ -40,10 +40,10 @@ def test_words_are_counted_and_hashed_alike_wherever_a_text_lies_in_a_batch():
 def test_the_sample_keeps_to_both_bounds_under_any_partitioning(spark):
     docs = spark.range(500).selectExpr("id", "string(id) AS text")
     labels, features = docs.selectExpr("id", "1 AS label"), F.expr("named_struct('hashes', array(1, 2, 3))")
-    sample = labelled_sample(docs.union(docs), labels.union(labels), features, max_examples=50, max_hashes=1000)
-    assert len(set(sample["draw"].to_pylist())) == len(sample) == 50
-    assert sample == labelled_sample(docs.repartition(7), labels, features, max_examples=50, max_hashes=1000)
-    assert len(labelled_sample(docs, labels, features, max_examples=50, max_hashes=31)) == 10
+    sample = sorted(labelled_sample(docs.union(docs), labels.union(labels), features, 50, max_hashes=1000).collect())
+    assert len({row.draw for row in sample}) == len(sample) == 50
+    assert sample == sorted(labelled_sample(docs.repartition(7), labels, features, 50, max_hashes=1000).collect())
+    assert labelled_sample(docs, labels, features, 50, max_hashes=31).count() == 10
 
 
 def test_ordinal_regression_recovers_shared_weights_and_ordered_thresholds():

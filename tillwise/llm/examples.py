@@ -1,7 +1,6 @@
 """The bounded sample of labelled documents that a classifier is fitted on."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +13,8 @@ MAX_HASHES = 16_000_000
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, features: Column, max_examples: int, max_hashes: int
-) -> pa.Table:
-    """The ``label`` and the fields of the struct ``features`` for a sample of the labelled documents.
+) -> DataFrame:
+    """A sample of the labelled documents: a random ``draw``, the ``label`` and the fields of the struct ``features``.
 
     ``docs`` has an ``id``, a ``text`` and whatever else the features read; ``labels`` has an ``id`` and a ``label``.
     The sample has at most ``max_examples`` rows, whose ``hashes`` together number at most ``max_hashes``, and is the
@@ -31,4 +30,4 @@ def labelled_sample(
     sizes = examples.select("draw", F.size("hashes").alias("size")).orderBy("draw").limit(max_examples).toArrow()
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_hashes]
     within_bounds = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return examples.where(within_bounds).toArrow().sort_by("draw")
+    return examples.where(within_bounds)

@@ -55,7 +55,7 @@ class QualityModel:
         known = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label").where("label IN (0, 1)")
         feature_type = "hashes array<int>, statistics array<double>, categories array<int>"
         features = map_texts(_describe, feature_type, "text", F.col("categories"))
-        examples = labelled_sample(inputs, known, features, max_examples, max_hashes)
+        examples = labelled_sample(inputs, known, features, max_examples, max_hashes).toArrow().sort_by("draw")
 
         random, answers = np.random.default_rng(SEED), examples["label"].to_numpy()
         machine = FactorisationMachine.untrained(len(STATISTICS), slots, rank, random)

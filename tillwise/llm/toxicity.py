@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import flat_lists, list_array, reduce_segments
 from tillwise.llm.examples import MAX_EXAMPLES, MAX_HASHES, labelled_sample
 from tillwise.llm.ordinal import OrdinalModel, is_among
-from tillwise.llm.tasks import map_texts
+from tillwise.llm.tasks import map_batches, map_texts
 from tillwise.llm.text_features import words_and_stems
 
 # A feature is a candidate if it is in this many toxic examples, and this many times likelier there than in others.
@@ -55,9 +55,9 @@ class ToxicityModel:
         texts = docs.select(id_column, text_column).toDF("id", "text")
         graded = labels.select(id_column, F.col(grade_column).cast("int")).toDF("id", "label").where("label >= 0")
         features = map_texts(hash_words, "hashes array<int>", "text")
-        examples = labelled_sample(texts, graded, features, max_examples, max_hashes)
-        grades = examples["label"].to_numpy()
-        hashes, offsets = _candidate_cues(*flat_lists(examples["hashes"]), grades > 0)
+        sample = labelled_sample(texts, graded, features, max_examples, max_hashes)
+        examples = _narrowed_to_cues(sample).toArrow().sort_by("draw")
+        grades, (hashes, offsets) = examples["label"].to_numpy(), flat_lists(examples["hashes"])
         ordinal = OrdinalModel.fit(hashes, offsets, grades, PENALTY)
         if grades.max(initial=0) == 1 < toxic_grades:
             cues = reduce_segments(np.add, np.sign(ordinal.weights_of(hashes)), offsets)
@@ -80,16 +80,20 @@ class ToxicityModel:
         return map_texts(grade_texts, "severity double, probability double, grade int", text)
 
 
-def _candidate_cues(hashes: np.ndarray, offsets: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _narrowed_to_cues(examples: DataFrame) -> DataFrame:
     """The examples with only those features that are markedly more common in toxic ones."""
-    in_toxic = np.repeat(is_toxic, np.diff(offsets))
-    seen, toxic_counts = np.unique(hashes[in_toxic], return_counts=True)
-    others = hashes[~in_toxic]
-    others.sort()
-    other_counts = np.searchsorted(others, seen, "right") - np.searchsorted(others, seen)
-    stands_out = toxic_counts * np.count_nonzero(~is_toxic) >= LEAST_LIFT * other_counts * np.count_nonzero(is_toxic)
-    kept = np.flatnonzero(is_among(hashes, seen[stands_out & (toxic_counts >= FEWEST_EXAMPLES)]))
-    return hashes[kept], np.searchsorted(kept, offsets)
+    by_class = [F.count_if(F.col("label") > 0).alias("toxic"), F.count_if(F.col("label") == 0).alias("harmless")]
+    toxic, harmless = examples.agg(*by_class).first()
+    counts = examples.select("label", F.explode("hashes").alias("hash")).groupBy("hash").agg(*by_class)
+    stands_out = F.col("toxic") * harmless >= F.col("harmless") * toxic * LEAST_LIFT
+    cues = counts.where(stands_out & (F.col("toxic") >= FEWEST_EXAMPLES)).select("hash").toArrow()["hash"].to_numpy()
+
+    def keep_cues(batch: pa.Array) -> pa.Array:
+        hashes, offsets = flat_lists(batch)
+        kept = np.flatnonzero(is_among(hashes, cues))
+        return list_array(hashes[kept], np.searchsorted(kept, offsets))
+
+    return examples.withColumn("hashes", map_batches(keep_cues, "array<int>", "hashes"))
 
 
 def _banded(cues: np.ndarray, is_toxic: np.ndarray, bands: int) -> np.ndarray:
