@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import column_values, insulting, junk, prose, texts_frame, with_clashing
+from tests.measure import work_done
 from tillwise.llm.arrays import offsets_of
-from tillwise.llm.examples import labelled_sample
 from tillwise.llm.factorisation import FactorisationMachine, Rows
 from tillwise.llm.optimizer import sigmoid
 from tillwise.llm.ordinal import OrdinalModel
 from tillwise.llm.quality import QualityModel
+from tillwise.llm.samples import hash_sample, labelled_sample
 from tillwise.llm.text_features import words_and_statistics
 from tillwise.llm.toxicity import ToxicityModel
 from tillwise.session import small_frame
@@ -46,6 +47,12 @@ def test_the_sample_keeps_to_both_bounds_under_any_partitioning(spark):
     assert labelled_sample(docs, labels, features, 50, max_hashes=31).count() == 10
 
 
+def test_a_sample_gathers_few_more_rows_than_it_keeps(spark):
+    with work_done(spark) as work:
+        assert hash_sample(spark.range(100_000, numPartitions=20), 1000).agg(F.count("id")).first() == (1000,)
+    assert work.rows_shuffled < 2000
+
+
 def test_ordinal_regression_recovers_shared_weights_and_ordered_thresholds():
     chance, weights, thresholds = np.random.default_rng(0), np.array([0.5, 1, 2, 3]), np.array([1, 2.5, 4.5])
     present = chance.random((20_000, 4)) < 0.4

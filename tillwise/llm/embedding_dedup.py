@@ -90,8 +90,8 @@ def _findings(vectors: DataFrame, threshold: float, block_values: int, max_centr
     # A small table gets smaller blocks, so that there are pairs of them for every task.
     blocks = math.sqrt(2 * PAIRS_PER_TASK * shuffle_partitions(vectors.sparkSession))
     block_rows = min(math.ceil(block_values / dimension), max(FEWEST_BLOCK_ROWS, math.ceil(count / blocks)))
-    sample = unit_rows(sample_of(vectors, min(max_centres, math.ceil(1.25 * count / block_rows))))
-    centres = sample[np.unique(net(sample, reach / 2))]
+    _, sample = sample_of(vectors, min(max_centres, math.ceil(1.25 * count / block_rows)))
+    centres = unit_rows(sample[np.unique(net(unit_rows(sample), reach / 2))])
     members, cells = _into_cells(vectors, centres, reach, crowd_rows=block_rows // 4)
 
     directions = centres[cells.numbers // 2]

@@ -72,7 +72,8 @@ class NeighbourIndex:
         depth = int(math.log2(max(1, vectors.count() / leaf_rows)))
         if not depth:
             return cls._of_one_leaf(vectors, dimension, k)
-        forest = ProjectionForest.fit(sample_of(vectors, sample_rows), trees, depth, SEED)
+        _, sample = sample_of(vectors, sample_rows)
+        forest = ProjectionForest.fit(sample, trees, depth, SEED)
         filed = superseding(vectors, vectors.withColumn("leaves", _leaves(forest.leaves_of)))
         return cls(filed, forest.calibrated(*_true_neighbours_of_a_few(filed, k), recall), k)
 
@@ -131,8 +132,7 @@ def _leaves(choose: Callable[[np.ndarray], np.ndarray]) -> Column:
 
 def _true_neighbours_of_a_few(filed: DataFrame, k: int) -> tuple[np.ndarray, list[list[set]]]:
     """Some rows' vectors, and the leaves of each of their neighbours, from one brute-force pass over all rows."""
-    few = filed.select("id", "vector").orderBy(F.xxhash64("id").desc(), "id").limit(CALIBRATION_QUERIES).toArrow()
-    query_ids, queries = few["id"].to_numpy(), matrix(few["vector"])
+    query_ids, queries = sample_of(filed, CALIBRATION_QUERIES, salt=1)
 
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (batch[start : start + TILE_ROWS] for batch in batches for start in range(0, len(batch), TILE_ROWS))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillwise.config import SEED
 from tillwise.llm.arrays import flat_lists, list_array
-from tillwise.llm.examples import MAX_EXAMPLES, MAX_HASHES, labelled_sample
 from tillwise.llm.factorisation import FactorisationMachine, Rows
+from tillwise.llm.samples import MAX_EXAMPLES, MAX_HASHES, labelled_sample
 from tillwise.llm.tasks import map_texts
 from tillwise.llm.text_features import STATISTICS, words_and_statistics
 

@@ -1,4 +1,4 @@
-"""The bounded sample of labelled documents that a classifier is fitted on."""
+"""The bounded samples that classifiers and indexes are fitted on."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,16 @@ MAX_EXAMPLES = 20_000
 MAX_HASHES = 16_000_000
 
 
+def hash_sample(rows: DataFrame, size: int, salt: int = 0) -> DataFrame:
+    """The ``size`` rows whose ``id`` has the lowest hash, which are the same under any partitioning.
+
+    A bare top-k would send that many rows from every partition to one task, so all but a few more than needed are
+    first ruled out where they lie.
+    """
+    draw = F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1 << 53)) / (1 << 53)
+    return rows.where(draw * rows.count() < 1.5 * size + 100).orderBy(draw, "id").limit(size)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, features: Column, max_examples: int, max_hashes: int
 ) -> DataFrame:
@@ -22,8 +32,8 @@ def labelled_sample(
     repeated rows count once. Only the texts in the sample are shuffled.
     """
     known = labels.dropna().groupBy("id").agg(F.max("label").alias("label"))
-    known = known.join(docs.select("id").distinct(), "id", "left_semi")
-    chosen = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_examples))
+    known = materialized(known.join(docs.select("id").distinct(), "id", "left_semi"))
+    chosen = F.broadcast(hash_sample(known, max_examples))
     examples = docs.join(chosen, "id").withColumn("draw", F.xxhash64(*docs.columns)).dropDuplicates(["draw"])
     examples = materialized(examples.withColumn("features", features).select("draw", "label", "features.*"))
 

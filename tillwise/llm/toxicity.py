@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import flat_lists, list_array, reduce_segments
-from tillwise.llm.examples import MAX_EXAMPLES, MAX_HASHES, labelled_sample
 from tillwise.llm.ordinal import OrdinalModel, is_among
+from tillwise.llm.samples import MAX_EXAMPLES, MAX_HASHES, labelled_sample
 from tillwise.llm.tasks import map_batches, map_texts
 from tillwise.llm.text_features import words_and_stems
 

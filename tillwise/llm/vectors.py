@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tillwise.llm.arrays import flat_lists
+from tillwise.llm.samples import hash_sample
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -28,11 +29,11 @@ def commonest_dimension(vectors: DataFrame) -> tuple[int, int]:
     return tuple(counts.orderBy(F.desc("count"), F.desc("dimension")).first() or (0, 0))
 
 
-def sample_of(vectors: DataFrame, rows: int) -> np.ndarray:
-    """At most ``rows`` vectors, chosen by a hash of their ids and so the same under any partitioning."""
-    order = [F.xxhash64("id"), "id"]
-    chosen = F.broadcast(vectors.select("id").orderBy(*order).limit(rows))
-    return matrix(vectors.join(chosen, "id").toArrow().sort_by("id")["vector"])
+def sample_of(vectors: DataFrame, rows: int, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the matrix of at most ``rows`` vectors, the same under any partitioning."""
+    chosen = F.broadcast(hash_sample(vectors.select("id"), rows, salt))
+    sample = vectors.select("id", "vector").join(chosen, "id").toArrow().sort_by("id")
+    return sample["id"].to_numpy(), matrix(sample["vector"])
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
