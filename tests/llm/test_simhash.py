@@ -7,9 +7,10 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import CLASHING, column_values, prose, smallest_reachable, texts_frame, with_clashing
+from tests.measure import work_done
 from tillwise.llm import simhash
 from tillwise.llm.components import connected_components
-from tillwise.llm.simhash import block_masks, close_fingerprints, drop_near_duplicates, near_duplicate_groups
+from tillwise.llm.simhash import block_masks, drop_near_duplicates, fingerprint_roots, near_duplicate_groups
 from tillwise.session import small_frame
 
 
@@ -44,18 +45,28 @@ def test_close_fingerprints_share_a_block_key_at_every_corpus_size(corpus, table
         assert any(difference & mask == 0 for mask in masks)
 
 
-def test_crowded_buckets_lose_no_connection_and_give_few_links(spread_spark):
+def test_crowded_buckets_lose_no_connection(spread_spark):
     chance = random.Random(1)
     values = {flipped(chance, 12345, chance.randint(0, 3), range(0, 64, 4)) for _ in range(700)}
     for _ in range(100):
         value = flipped(chance, 0, 32)
         for _ in range(6):
             values.add(value := flipped(chance, value, chance.choice([3, 4, 4, 5])))
+    # Pairs that differ in four blocks, and meet only in the crowded bucket of the first.
+    for value in (flipped(chance, 12345, 25, range(12, 63)) for _ in range(60)):
+        values |= {value, value ^ (1 << 20 | 1 << 30 | 1 << 40 | 1 << 60)}
     pairs = [pair for pair in combinations(values, 2) if distance(*pair) <= 4]
-    links = close_fingerprints(small_frame(spread_spark, zip(values), "fingerprint long"), tile_rows=16)
+    roots = fingerprint_roots(small_frame(spread_spark, zip(values), "fingerprint long"), tile_rows=16)
     expected = {node: root for node, root in smallest_reachable(values, pairs).items() if node != root}
-    assert dict(connected_components(links).collect()) == expected
-    assert links.count() < len(pairs) / 5
+    assert dict(roots.collect()) == expected
+
+
+def test_a_huge_group_of_near_copies_is_not_paired_up(spark):
+    # Pairing the 128 parts of each of four crowded buckets would shuffle every fingerprint 500 times.
+    with work_done(spark) as work:
+        roots = fingerprint_roots(spark.range(4096).toDF("fingerprint"), tile_rows=32).collect()
+    assert sorted(roots) == [(node, 0) for node in range(1, 4096)]
+    assert work.rows_shuffled < 100 * 4096
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):

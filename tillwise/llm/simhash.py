@@ -5,8 +5,10 @@ If a fingerprint is cut into ``distance + k`` blocks, two fingerprints within ``
 have their Hamming distance verified. ``k`` grows with the corpus so that chance meetings stay few; it never
 changes the result. See Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007).
 
-Texts are read once and never shuffled. Equal fingerprints are merged before the join, crowded buckets are cut
-into tiles, and a task returns a spanning forest of what it verified instead of all pairs.
+Texts are read once and never shuffled. Equal fingerprints are merged before the join, and a task returns a spanning
+forest of what it verified instead of all pairs. A bucket crowded by near copies is never paired up as a whole: its
+parts are verified separately, which connects nearly all of it, and only the strays that are left outside its largest
+group are then compared with every part. No link is lost, since all other pairs are already connected.
 """
 
 import re
@@ -73,9 +75,7 @@ def near_duplicate_groups(
     rows = docs.select(F.col(id_column).alias("id"), fingerprint(text_column, shingle_words).alias("fingerprint"))
     rows = materialized(rows)
     distinct = materialized(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = connected_components(close_fingerprints(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = materialized(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = _with_roots(distinct, fingerprint_roots(distinct.select("fingerprint"), max_distance))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = lookup(rooted.drop("first_id"), names, "root")
     return lookup(rows, named, "fingerprint").select("id", "fingerprint", "root", "component_id")
@@ -112,10 +112,10 @@ def drop_near_duplicates(
     return kept.union(unwrapped(rivals.withColumn("place", place).where("place = 1")))
 
 
-def close_fingerprints(
+def fingerprint_roots(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Links that connect distinct values of ``fingerprint`` just as all pairs within ``max_distance`` bits would."""
+    """The ``connected_components`` of distinct values of ``fingerprint`` that link within ``max_distance`` bits."""
     masks = block_masks(fingerprints.count(), max_distance)
     bucket = F.explode(F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)))
     # A sample finds the crowded buckets. It decides only how work is spread.
@@ -124,17 +124,12 @@ def close_fingerprints(
     loads = sampled.groupBy("bucket").agg(F.ceil(F.count("*") * stride / tile_rows).cast("int").alias("parts"))
     crowded = materialized(loads.where("parts > 2"))
     members = lookup(fingerprints.select("fingerprint", bucket.alias("bucket")), crowded, "bucket")
-
-    # A tile holds two parts of a crowded bucket, so any two of its fingerprints meet in some tile.
-    parted = members.withColumn("part", F.pmod(F.xxhash64("fingerprint", "bucket"), "parts"))
-    paired = parted.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = F.expr("coalesce(least(part, other) * parts + greatest(part, other), 0) AS tile")
-    tiled = paired.where("parts IS NULL OR part != other").select("fingerprint", "bucket", tile)
-
-    def verify(tiles: Iterator[Groups]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_links(table["fingerprint"].to_numpy(), offsets, max_distance) for table, offsets in tiles)
-
-    return map_groups(tiled, ["bucket", "tile"], verify, "fingerprint long, other long")
+    members = members.withColumn("tile", F.expr("coalesce(pmod(xxhash64(fingerprint, bucket), parts), 0)"))
+    roots = connected_components(_verified_links(members, max_distance))
+    if crowded.isEmpty():
+        return roots
+    remaining = _strays_with_every_part(_with_roots(members.where("parts IS NOT NULL"), roots), tile_rows)
+    return connected_components(roots.union(_verified_links(remaining, max_distance)))
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -149,6 +144,31 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return materialized(joined.withColumn("root", F.coalesce("root", "fingerprint")))
+
+
+def _strays_with_every_part(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which each fingerprint outside its bucket's largest group meets each part of the bucket."""
+    sizes = members.groupBy("bucket", "root").count()
+    lots = F.ceil((F.sum("count") - F.max("count")) / tile_rows)
+    buckets = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"), lots.alias("lots"))
+    as_member = "transform(sequence(0, lots - 1), lot -> lot * parts + tile)"
+    as_stray = "transform(sequence(0, parts - 1), part -> pmod(xxhash64(fingerprint), lots) * parts + part)"
+    tiles = f"explode(if(root = main, {as_member}, array_union({as_member}, {as_stray}))) AS tile"
+    unsettled = lookup(members, materialized(buckets.where("lots > 0")), "bucket", "inner")
+    return unsettled.selectExpr("fingerprint", "bucket", tiles)
+
+
+def _verified_links(members: DataFrame, max_distance: int) -> DataFrame:
+    def verify(tiles: Iterator[Groups]) -> Iterator[pa.RecordBatch]:
+        return (_spanning_links(table["fingerprint"].to_numpy(), offsets, max_distance) for table, offsets in tiles)
+
+    tiled = members.select("fingerprint", "bucket", "tile")
+    return map_groups(tiled, ["bucket", "tile"], verify, "fingerprint long, other long")
+
+
 def _spanning_links(values: np.ndarray, offsets: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Compare the fingerprints within each tile, and link each to the smallest one that it is connected to."""
     distinct, nodes = np.unique(values, return_inverse=True)
