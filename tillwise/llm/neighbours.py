@@ -27,7 +27,8 @@ from tillwise.storage import materialized, superseding
 
 TILE_ROWS = 1024
 CALIBRATION_QUERIES = 200
-MATCHES_HELD = 1_000_000
+# How many matches, and how many leaf numbers, a task holds before it passes them on.
+MATCHES_HELD = LEAVES_HELD = 1_000_000
 
 _MATCH = np.dtype([("query_id", np.int64), ("score", np.float64), ("id", np.int64)])
 _MATCHES = "query_id long, score double, id long"
@@ -74,7 +75,7 @@ class NeighbourIndex:
             return cls._of_one_leaf(vectors, dimension, k)
         _, sample = sample_of(vectors, sample_rows)
         forest = ProjectionForest.fit(sample, trees, depth, SEED)
-        filed = superseding(vectors, vectors.withColumn("leaves", _leaves(forest.leaves_of)))
+        filed = superseding(vectors, vectors.withColumn("leaves", _leaves(forest.leaves_of, trees)))
         return cls(filed, forest.calibrated(*_true_neighbours_of_a_few(filed, k), recall), k)
 
     def search(
@@ -114,7 +115,7 @@ class NeighbourIndex:
         return materialized(usable_vectors(queries, id_column, vector_column).where(fitting))
 
     def _search(self, queries: DataFrame, tile_rows: int) -> DataFrame:
-        routed = materialized(queries.withColumn("leaves", _leaves(self.forest.leaves_to_search)))
+        routed = materialized(queries.withColumn("leaves", _leaves(self.forest.leaves_to_search, self.forest.probes)))
         tiles = _tiles(self.rows, routed, tile_rows)
         return _ranked(map_groups(tiles, ["leaf", "tile"], partial(_rerank, k=self.k), _MATCHES), self.k)
 
@@ -122,10 +123,13 @@ class NeighbourIndex:
         return self._of_one_leaf(self.rows, self.forest.normals.shape[2], self.k)._search(queries, TILE_ROWS)
 
 
-def _leaves(choose: Callable[[np.ndarray], np.ndarray]) -> Column:
-    def choose_leaves(batch: pa.Array) -> pa.Array:
-        leaves = choose(matrix(batch))
-        return list_array(leaves.ravel(), np.arange(len(leaves) + 1) * leaves.shape[1])
+def _leaves(choose: Callable[[np.ndarray], np.ndarray], per_vector: int) -> Column:
+    step = max(1, LEAVES_HELD // per_vector)
+
+    def choose_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            leaves = choose(matrix(vectors))
+            yield list_array(leaves.ravel(), np.arange(len(leaves) + 1) * leaves.shape[1])
 
     return map_batches(choose_leaves, "array<long>", "vector")
 

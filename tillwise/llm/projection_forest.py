@@ -68,7 +68,9 @@ class ProjectionForest:
             for _ in range(width.bit_length() - 1):
                 along = np.einsum("ij,ij->i", points, self.normals[tree, nodes])
                 nodes = 2 * nodes + (along > self.heights[tree, nodes])
-            for is_above in (points @ self.deep_normals[tree].T > self.deep_heights[tree, nodes - width]).T:
+            # Unlike a matrix product, einsum rounds alike whatever batch a point comes in.
+            along = np.einsum("ij,kj->ik", points, self.deep_normals[tree])
+            for is_above in (along > self.deep_heights[tree, nodes - width]).T:
                 nodes = 2 * nodes + is_above
             leaves[:, tree] = nodes + (tree - 1) * (width << deep_levels)
         return leaves
