@@ -1,6 +1,7 @@
 """Hashed words and structure statistics of whole texts, computed for many texts at once."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ STATISTICS = (
     "distinct_pair_share",
 )
 
+_STRETCH_BYTES = 1 << 18
 _BASE, _MIXER = 0x100000001B3, np.uint64(0x9E3779B97F4A7C15)
 # The classes of bytes. The first three make up words.
 _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _SPACE, _LINE_BREAK = range(7)
@@ -50,24 +52,20 @@ class Bags:
 
 
 class Words:
-    """The words of some texts: runs of letters and digits, in lower case."""
+    """The words of some texts: runs of letters and digits, in lower case.
+
+    Each has a length, a 64-bit hash, and another hash of its first bytes, which stands in for its stem.
+    """
 
     def __init__(self, texts: pa.Array):
         data, text_offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " "))
-        edges = np.flatnonzero(np.diff(_classes(data) <= _DIGIT, prepend=False))
-        self._starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
-        self.offsets = np.searchsorted(self._starts, text_offsets)
-        # With running sums of byte times power, the polynomial hash of any stretch is a difference, scaled back.
-        powers = np.cumprod(np.full(len(data) + 1, _BASE, np.uint64))
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(data * powers[:-1], out=self._sums[1:])
-        self._scales = powers[len(data) - self._starts] * np.uint64(pow(_BASE, -len(data), 1 << 64))
-
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or another hash of its first bytes, which stands in for its stem."""
-        lengths = np.minimum(self.lengths, first_bytes) if first_bytes else self.lengths
-        plain = (self._sums[self._starts + lengths] - self._sums[self._starts]) * self._scales
-        return _mixed(plain + np.uint64(first_bytes or 0))
+        starts, ends = np.flatnonzero(np.diff(_classes(data) <= _DIGIT, prepend=False)).reshape(-1, 2).T
+        self.lengths, self.offsets = ends - starts, np.searchsorted(starts, text_offsets)
+        self.hashes, self.stems = np.empty((2, len(starts)), np.uint64)
+        # Hashing takes many bytes for each byte of text, so even one text is hashed a stretch of words at a time.
+        for first, last in pairwise(run_offsets(starts // _STRETCH_BYTES)):
+            some, stretch = slice(first, last), data[starts[first] : ends[last - 1]]
+            self.hashes[some], self.stems[some] = _hashed(stretch, starts[some] - starts[first], self.lengths[some])
 
     def bags(self, *hashes: np.ndarray) -> Bags:
         """Count hashes text by text, after cutting them to ``HASH_BITS``. Each argument has one for every word."""
@@ -83,22 +81,22 @@ class Words:
 def words_and_stems(texts: pa.Array) -> Bags:
     """The words of each text, and their stems."""
     words = Words(texts)
-    return words.bags(words.hashes(), words.hashes(STEM_BYTES))
+    return words.bags(words.hashes, words.stems)
 
 
 def words_and_statistics(texts: pa.Array) -> tuple[Bags, np.ndarray]:
     """The words of each text, and a row of its ``STATISTICS``. Those of an empty text are all 0."""
     words = Words(texts)
-    hashes, word_count = words.hashes(), np.diff(words.offsets)
+    hashes, word_count = words.hashes, np.diff(words.offsets)
     following = np.roll(hashes, -1)
     following[words.offsets[1:][word_count > 0] - 1] = 0
     bags, pairs = words.bags(hashes), words.bags(_mixed(hashes) + following)
 
     data, offsets = flat_bytes(texts)
-    cells = segment_numbers(offsets) * (_LINE_BREAK + 1) + _classes(data)
-    by_class = np.bincount(cells, minlength=len(texts) * (_LINE_BREAK + 1)).reshape(len(texts), -1)
+    classes, counted = _classes(data), range(_CAPITAL, _LINE_BREAK + 1)
+    by_class = np.column_stack([np.diff(np.searchsorted(np.flatnonzero(classes == kind), offsets)) for kind in counted])
     # Square roots let a small share, such as one junk line among good ones, stand out from none at all.
-    byte_shares = np.sqrt(by_class[:, _CAPITAL:] / np.maximum(np.diff(offsets), 1)[:, None])
+    byte_shares = np.sqrt(by_class / np.maximum(np.diff(offsets), 1)[:, None])
     per_word = 1 / np.maximum(word_count, 1)
     word_figures = [
         np.log1p(word_count),
@@ -121,6 +119,15 @@ def _classes(data: np.ndarray) -> np.ndarray:
     return classes
 
 
+def _hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of words and of their stems. With running sums of byte times power, each is a scaled difference."""
+    powers, sums = np.cumprod(np.full(len(data) + 1, _BASE, np.uint64)), np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * powers[:-1], out=sums[1:])
+    scales = powers[len(data) - starts] * np.uint64(pow(_BASE, -len(data), 1 << 64))
+    whole, stem = ((sums[starts + size] - sums[starts]) * scales for size in (lengths, np.minimum(lengths, STEM_BYTES)))
+    return _mixed(whole), _mixed(stem + np.uint64(STEM_BYTES))
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(32)) * _MIXER
     return (values ^ values >> np.uint64(29)) * _MIXER
