@@ -83,6 +83,16 @@ def test_severity_rises_with_the_insults_in_unseen_texts(spark, highest_label):
     assert column_values(odd, model.assess("text")["grade"]) == [0, 0, 0, 1, 1, 1]
 
 
+def test_a_huge_toxic_group_of_near_copies_does_not_taint_its_harmless_words(spark):
+    chance = random.Random(4)
+    hot, toxic = insulting(chance, prose(chance, 100), 2), [at % 3 == 0 or at % 10 == 1 for at in range(900)]
+    texts = [insulting(chance, prose(chance, 40), 2 * is_toxic) for is_toxic in toxic]
+    texts[::3] = [f"{hot} {number % 150}" for number in range(300)]
+    docs = texts_frame(spark, texts)
+    model = ToxicityModel.fit(docs, labels_frame(spark, "toxic", map(int, toxic[:600])))
+    assert column_values(docs, model.assess("text")["grade"] > 0) == toxic
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([None, -1], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_toxicity_without_two_grades_is_constant(spark, labels, grade):
     docs = texts_frame(spark, ["grobnik", None])

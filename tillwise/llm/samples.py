@@ -29,12 +29,14 @@ def labelled_sample(
     ``docs`` has an ``id``, a ``text`` and whatever else the features read; ``labels`` has an ``id`` and a ``label``.
     The sample has at most ``max_examples`` rows, whose ``hashes`` together number at most ``max_hashes``, and is the
     same under any partitioning. Null ids and null labels are ignored, the highest of a document's labels counts, and
-    repeated rows count once. Only the texts in the sample are shuffled.
+    copies with the same label count once, so that a large group of them cannot sway the model. Only the texts in
+    the sample are shuffled.
     """
     known = labels.dropna().groupBy("id").agg(F.max("label").alias("label"))
     known = materialized(known.join(docs.select("id").distinct(), "id", "left_semi"))
     chosen = F.broadcast(hash_sample(known, max_examples))
-    examples = docs.join(chosen, "id").withColumn("draw", F.xxhash64(*docs.columns)).dropDuplicates(["draw"])
+    examples = docs.join(chosen, "id").drop("id")
+    examples = examples.withColumn("draw", F.xxhash64(*examples.columns)).dropDuplicates(["draw"])
     examples = materialized(examples.withColumn("features", features).select("draw", "label", "features.*"))
 
     sizes = examples.select("draw", F.size("hashes").alias("size")).orderBy("draw").limit(max_examples).toArrow()
