@@ -14,7 +14,7 @@ from tillwise.session import small_frame
 RULE_SCHEMA = "verdict string, host string, path string"
 
 
-def judge(spark, urls, rules, **options):
+def filtered(spark, urls, rules, **options):
     pages = small_frame(spark, enumerate(urls), "page_id long, url string")
     judged = with_verdicts(pages, small_frame(spark, rules, RULE_SCHEMA), **options)
     return [tuple(row[2:]) for row in sorted(judged.collect())]
@@ -55,7 +55,7 @@ def test_hosts_paths_and_rules_of_odd_urls(spark):
         ("://com/fr/", ("com", "/fr/", "com/fr/", "allow")),
         ("http://example.org" + long_path, ("example.org", long_path, "example.org/es/", "block")),
     ]
-    assert judge(spark, [url for url, _ in cases], URL_RULES) == [expected for _, expected in cases]
+    assert filtered(spark, [url for url, _ in cases], URL_RULES) == [expected for _, expected in cases]
 
 
 def test_many_rules_agree_with_trying_each_rule_in_turn(spark):
@@ -77,15 +77,15 @@ def test_many_rules_agree_with_trying_each_rule_in_turn(spark):
         return host, path, *max(fitting, default=(0, 0, None, "review"))[2:]
 
     urls = [f"https://{host}{path}" for host, path in pages]
-    assert judge(spark, urls, rules, unlisted="review") == [expected(*page) for page in pages]
+    assert filtered(spark, urls, rules, unlisted="review") == [expected(*page) for page in pages]
 
 
 def test_odd_rules_and_empty_tables(spark):
     rules = [("block", "NET", None), ("block", None, "/"), (None, "org", "/"), ("block", "or", "g/"), ("block", "", "")]
     urls = ["http://a.net", "http://org/", None]
-    assert [row[2:] for row in judge(spark, urls, rules)] == [("net", "block"), (None, "allow"), (None, "allow")]
-    assert judge(spark, urls[:1], []) == [("a.net", "", None, "allow")]
-    assert judge(spark, [], rules) == []
+    assert [row[2:] for row in filtered(spark, urls, rules)] == [("net", "block"), (None, "allow"), (None, "allow")]
+    assert filtered(spark, urls[:1], []) == [("a.net", "", None, "allow")]
+    assert filtered(spark, [], rules) == []
 
 
 def test_pages_keep_their_columns_and_meet_no_join_no_python_and_no_copy_of_the_filter(spark):
