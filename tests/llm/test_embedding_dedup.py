@@ -92,3 +92,11 @@ def test_a_cosine_exactly_at_the_threshold_links():
     left, right = planted(np.array([[1.0, 0, 0, 0]])), planted(np.array([[0.5] * 4, [0.5] * 4]))
     assert DualTraversal(left, right, 0.5).links.tolist() == [2, 1, 1]
     assert DualTraversal(left, right, np.nextafter(0.5, 1)).links.tolist() == [0, 0, 0]
+
+
+def test_cosines_closer_to_the_threshold_than_single_precision_are_told_apart():
+    chance = np.random.default_rng(3)
+    axes = np.linalg.qr(chance.normal(size=(400, 400)))[0]
+    cosines = 0.9 + chance.choice([-1e-12, 1e-12], size=(200, 1))
+    left, right = planted(axes[:200]), planted(cosines * axes[:200] + np.sqrt(1 - cosines**2) * axes[200:])
+    assert DualTraversal(left, right, 0.9).links[:200].tolist() == (cosines[:, 0] > 0.9).tolist()

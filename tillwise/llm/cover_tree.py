@@ -14,8 +14,6 @@ from tillwise.llm.arrays import index_ranges, offsets_of, run_offsets, unite
 # Below this level, of radius 1/64, every point is a leaf.
 LEVELS = 7
 TILE_NODES = 512
-# Bounds decide only what rounding cannot overturn; everything nearer the threshold is left to the cosine itself.
-SLACK = 1e-6
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -70,7 +68,7 @@ class CoverTree:
         runs = [np.append(np.flatnonzero(levels <= level), len(points)) for level in range(LEVELS + 2)]
         first_nodes = offsets_of([len(run) - 1 for run in runs])
         below = [np.searchsorted(finer, run) for run, finer in zip(runs, runs[1:])]
-        self.points = points
+        self.points, self.rough_points = points, points.astype(np.float32)
         self.start = np.concatenate([run[:-1] for run in runs])
         self.size = np.concatenate([np.diff(run) for run in runs])
         self.radius = np.concatenate([self._radii(run) for run in runs])
@@ -83,6 +81,10 @@ class CoverTree:
         order = np.argsort(self.radius[children] > 0, kind="stable")
         return children[order], np.repeat(np.arange(len(nodes)), self._child_count[nodes])[order]
 
+    def radii(self, nodes: np.ndarray) -> np.ndarray:
+        """The radii of nodes. If all are zero there is just one, so that bounds need not be computed pair by pair."""
+        return self.radius[nodes] if self.radius[nodes].any() else np.zeros(1)
+
     def spread(self, values: np.ndarray) -> np.ndarray:
         """For each point, the sum of the values of the nodes that hold it."""
         changes = np.zeros(len(self.points) + 1, np.int64)
@@ -133,16 +135,18 @@ class DualTraversal:
     def _compare(self, lefts: np.ndarray, rights: np.ndarray, is_open: np.ndarray) -> None:
         left, right = self._left, self._right
         self.compared += is_open.size
-        cosines = left.points[left.start[lefts]] @ right.points[right.start[rights]].T
-        left_radii, right_radii = left.radius[lefts, None], right.radius[rights]
-        if not left_radii.any() and not right_radii.any():
-            self._link(lefts, rights, is_open & (cosines >= self._threshold))
+        left_radii, right_radii = left.radii(lefts)[:, None], right.radii(rights)
+        radii = left_radii + right_radii
+        all_link, some_may = self._bounds(lefts, rights, radii)
+        self._link(*_marked(lefts, rights, is_open & all_link))
+        is_open = is_open & some_may & ~all_link
+        if not is_open.any():
             return
-        excess, reach = chord(cosines) - chord(self._threshold), left_radii + right_radii
-        is_linked = is_open & np.where(reach > 0, excess + reach < -SLACK, cosines >= self._threshold)
-        self._link(lefts, rights, is_linked)
-        is_open = is_open & ~is_linked & (reach > 0) & (excess - reach <= SLACK)
-        del cosines, excess, reach
+        # Between nodes without extent only rounding is in doubt, and double precision decides.
+        ones, others = _marked(lefts, rights, is_open & (radii == 0))
+        cosines = np.einsum("ij,ij->i", left.points[left.start[ones]], right.points[right.start[others]])
+        self._link(ones[cosines >= self._threshold], others[cosines >= self._threshold])
+        is_open &= radii > 0
         opens_left = is_open & (left_radii >= right_radii)
         if len(rows := np.flatnonzero(opens_left.any(axis=1))):
             children, parents = left.children(lefts[rows])
@@ -152,9 +156,24 @@ class DualTraversal:
             children, parents = right.children(rights[columns])
             self._visit(lefts, children, opens_right.take(columns[parents], axis=1))
 
-    def _link(self, lefts: np.ndarray, rights: np.ndarray, is_linked: np.ndarray) -> None:
-        rows, columns = np.divmod(np.flatnonzero(is_linked), len(rights))
-        lefts, rights = lefts[rows], rights[columns]
+    def _bounds(self, lefts: np.ndarray, rights: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By their centres and summed radii, the pairs of nodes whose points all link, and those in which some may.
+
+        Bounds need only single precision, which is twice as fast, once they allow for its worst rounding.
+        """
+        left, right, reach = self._left, self._right, chord(self._threshold)
+        cosines = left.rough_points[left.start[lefts]] @ right.rough_points[right.start[rights]].T
+        rounding = (left.points.shape[1] + 4) * np.finfo(np.float32).eps
+        all_from = 1 - np.square(np.maximum(reach - radii, 0)) / 2 + rounding
+        some_from = 1 - np.square(reach + radii) / 2 - rounding
+        return cosines > all_from.astype(np.float32), cosines >= some_from.astype(np.float32)
+
+    def _link(self, lefts: np.ndarray, rights: np.ndarray) -> None:
         np.add.at(self._left_links, lefts, self._right.size[rights])
         np.add.at(self._right_links, rights, self._left.size[lefts])
         unite(self.roots, self._left.start[lefts], len(self._left.points) + self._right.start[rights])
+
+
+def _marked(lefts: np.ndarray, rights: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows, columns = np.divmod(np.flatnonzero(marks), len(rights))
+    return lefts[rows], rights[columns]

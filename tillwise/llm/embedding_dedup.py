@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import list_array, offsets_of, unite
 from tillwise.llm.columns import unwrapped, wrapped
 from tillwise.llm.components import connected_components
-from tillwise.llm.cover_tree import SLACK, CoverTree, DualTraversal, arrange, chord, net
+from tillwise.llm.cover_tree import CoverTree, DualTraversal, arrange, chord, net
 from tillwise.llm.tasks import map_batches
 from tillwise.llm.vectors import commonest_dimension, matrix, sample_of, unit_rows, usable_vectors
 from tillwise.operators.joins import lookup
@@ -32,6 +32,8 @@ BLOCK_VALUES = 1 << 21
 FEWEST_BLOCK_ROWS = 256
 PAIRS_PER_TASK = 2
 MAX_CENTRES = 512
+# Bounds on cells decide only what rounding cannot overturn.
+SLACK = 1e-6
 
 _FINDINGS = "id long, links long, other long"
 
