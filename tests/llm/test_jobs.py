@@ -13,6 +13,7 @@ from tests.compare import assert_same, by_key, pairwise_auc, rows_of
 from tests.llm.corpora import odd_corpus, write_corpus
 from tests.llm.test_personal_data import by_patterns
 from tests.llm.test_simhash import by_definition
+from tests.measure import work_done
 from tillwise.cli import main
 from tillwise.llm import jobs, sql
 from tillwise.storage import materialized
@@ -40,8 +41,11 @@ def table_by_id(folder, name):
 
 
 @pytest.mark.parametrize("job", ROW_FOR_ROW)
-def test_every_odd_row_gets_a_result(spark, odd_folder, job):
-    assert len(rows_of(job(spark, odd_folder))) == jobs.read_table(spark, odd_folder, ROW_FOR_ROW[job]).count()
+def test_every_odd_row_gets_a_result_without_a_cross_join(spark, odd_folder, job):
+    with work_done(spark) as work:
+        results = rows_of(job(spark, odd_folder))
+    assert len(results) == jobs.read_table(spark, odd_folder, ROW_FOR_ROW[job]).count()
+    assert not any("NestedLoop" in plan or "Cartesian" in plan for plan in work.plans)
 
 
 @pytest.mark.parametrize("job", [*ROW_FOR_ROW, jobs.nearest_embeddings, jobs.packed_pieces, corpus_pipeline.run])

@@ -100,7 +100,8 @@ def _with_range(keyed: DataFrame, splitters: Sequence[Splitter]) -> DataFrame:
     """Add ``range``, the number of splitters that the key has reached, by binary search."""
     bounds = small_frame(keyed.sparkSession, [(splitters,)], "bounds array<array<long>>").scalar()
     ranged = keyed.withColumn("range", F.lit(0))
-    for power in reversed(range(len(splitters).bit_length())):
+    # Even without splitters there is one step, or Spark would turn a join on this constant into a nested loop.
+    for power in reversed(range(max(1, len(splitters).bit_length()))):
         ahead = F.col("range") + (1 << power)
         is_reached = F.array(*KEY) >= F.get(bounds, ahead - 1)
         ranged = ranged.withColumn("range", F.when(is_reached, ahead).otherwise(F.col("range")))
