@@ -77,6 +77,24 @@ def test_stream_with_an_interval_follows_new_files_until_it_is_stopped(spark, ma
     assert sorted(row.order_id for row in running.result().collect()) == [1, 2]
 
 
+def test_both_streams_of_a_job_run_together_and_stop_together(spark, make_shop, warehouse_dir):
+    shop, totals = make_shop(raw_orders=[order(1, 7)]), Warehouse(spark, warehouse_dir).table("live_customer_items")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_customer_items, spark, shop, warehouse_dir=warehouse_dir, every="1 second")
+        try:
+            for lines in (1, 2):
+                land(shop, "raw_order_items", [item(lines, 1)])
+                deadline = time.monotonic() + 120
+                while not totals.exists() or totals.read().collect() != [(7, lines, lines, 1)]:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert running.result().collect() == [(7, 2, 2, 1)]
+    assert not spark.streams.active
+
+
 def test_rows_read_per_batch_do_not_grow_with_the_history(spark, make_shop, warehouse_dir):
     shop, rows_read = make_shop(), []
 
