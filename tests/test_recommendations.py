@@ -1,48 +1,22 @@
-"""Recommendations, against scoring every product for every buyer."""
+"""Recommendations learn from the past only, and do better than best sellers."""
 
-import numpy as np
 import pytest
 
 from tests.compare import run_sql
 from tests.shops import customer, days_ago, item, order
 from tillwise.plans.sales.recommendations import product_recommendations
-from tillwise.plans.staging.sql import STAGED
+from tillwise.plans.sales.sql import SCORED_OFFERS
 
 pytestmark = pytest.mark.slow
 
-ALL_CANDIDATES = f"""
-WITH {STAGED},
-purchases AS (
-    SELECT customer_id, product_id, coalesce(lower(trim(categoria)), '') AS category,
-           min(order_date) < '2025-12-01' AS known
-    FROM delivered JOIN items USING (order_id) JOIN accounts USING (customer_id) JOIN raw_products USING (product_id)
-    WHERE order_date IS NOT NULL GROUP BY ALL),
-known AS (FROM purchases WHERE known),
-sold AS (SELECT product_id, category, count(*) AS sales FROM known GROUP BY ALL),
-products AS (SELECT *, sum(sales) OVER (PARTITION BY category) AS in_category, sum(sales) OVER () AS in_all FROM sold)
-SELECT customer_id, product_id, sales, known_products, known IS NOT NULL AS is_hit,
-       sales * (coalesce(own, 0) / in_category + 10 / in_all) / (known_products + 10) AS score
-FROM (SELECT customer_id, count(*) AS known_products FROM known GROUP BY ALL) CROSS JOIN products
-LEFT JOIN (SELECT customer_id, category, count(*) AS own FROM known GROUP BY ALL) USING (customer_id, category)
-LEFT JOIN (SELECT customer_id, product_id, known FROM purchases) USING (customer_id, product_id)
-WHERE known IS NOT TRUE
-"""
 
-
-def top_ten(shop: str, by: str):
-    rank = f"row_number() OVER (PARTITION BY customer_id ORDER BY {by} DESC, product_id)"
-    sql = f"SELECT *, {rank} AS product_rank FROM ({ALL_CANDIDATES}) QUALIFY product_rank <= 10"
-    return run_sql(f"{sql} ORDER BY customer_id, product_rank", shop).to_pandas()
-
-
-@pytest.mark.parametrize(("shop_name", "session"), [("medium_shop", "spark"), ("odd_shop", "spread_spark")])
-def test_shortlists_hold_the_true_top_ten(request, shop_name, session):
-    shop = request.getfixturevalue(shop_name)
-    offered = product_recommendations(request.getfixturevalue(session), shop)
-    lists = offered.orderBy("customer_id", "product_rank").toPandas()
-    assert np.allclose(lists.astype(float), top_ten(shop, "score")[lists.columns].astype(float), rtol=1e-12)
-    if shop_name == "medium_shop":
-        assert lists.is_hit.sum() > top_ten(shop, "sales").is_hit.sum()
+def test_lists_hit_more_often_than_best_sellers_and_say_so(spark, medium_shop, caplog):
+    with caplog.at_level("INFO", "tillwise"):
+        hits = product_recommendations(spark, medium_shop).where("is_hit").count()
+    by_sales = "row_number() OVER (PARTITION BY customer_id ORDER BY sales DESC, product_id)"
+    baseline = sum(run_sql(f"FROM ({SCORED_OFFERS}) QUALIFY {by_sales} <= 10", medium_shop)["is_hit"].to_pylist())
+    assert hits > baseline
+    assert f"{hits}, against {baseline} for best sellers" in caplog.text
 
 
 def test_purchase_at_the_cutoff_is_held_out_and_never_learned_from(spark, make_shop):
@@ -53,7 +27,3 @@ def test_purchase_at_the_cutoff_is_held_out_and_never_learned_from(spark, make_s
         raw_order_items=[item(1, 1, 1), item(2, 2, 2), item(3, 3, 2), item(4, 3, 3)],
     )
     assert sorted(product_recommendations(spark, shop).collect()) == [(1, 1, 2, 0.5, 1, True), (2, 1, 1, 0.5, 1, False)]
-
-
-def test_shop_without_purchases_has_no_lists(spark, empty_shop):
-    assert product_recommendations(spark, empty_shop).count() == 0

@@ -71,3 +71,28 @@ SELECT *, pair_baskets / baskets_a AS confidence_a_to_b, pair_baskets / baskets_
        pair_baskets * (SELECT count(DISTINCT order_id) FROM contents) / (baskets_a * baskets_b) AS lift
 FROM pairs
 """
+
+# Every product that a buyer could be offered, with its score.
+SCORED_OFFERS = f"""
+WITH {STAGED},
+purchases AS (
+    SELECT customer_id, product_id, coalesce(lower(trim(categoria)), '') AS category,
+           min(order_date) < '2025-12-01' AS known
+    FROM delivered JOIN items USING (order_id) JOIN accounts USING (customer_id) JOIN raw_products USING (product_id)
+    WHERE order_date IS NOT NULL GROUP BY ALL),
+known AS (FROM purchases WHERE known),
+sold AS (SELECT product_id, category, count(*) AS sales FROM known GROUP BY ALL),
+products AS (SELECT *, sum(sales) OVER (PARTITION BY category) AS in_category, sum(sales) OVER () AS in_all FROM sold)
+SELECT customer_id, product_id, sales, known_products, known IS NOT NULL AS is_hit,
+       sales * (coalesce(own, 0) / in_category + 10 / in_all) / (known_products + 10) AS score
+FROM (SELECT customer_id, count(*) AS known_products FROM known GROUP BY ALL) CROSS JOIN products
+LEFT JOIN (SELECT customer_id, category, count(*) AS own FROM known GROUP BY ALL) USING (customer_id, category)
+LEFT JOIN (SELECT customer_id, product_id, known FROM purchases) USING (customer_id, product_id)
+WHERE known IS NOT TRUE
+"""
+
+PRODUCT_RECOMMENDATIONS = f"""
+SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id))::INT AS product_rank,
+       product_id, score, known_products, is_hit
+FROM ({SCORED_OFFERS}) QUALIFY product_rank <= 10
+"""
