@@ -25,6 +25,8 @@ IS_REMOVAL = "_is_removal"
 # beside the table and applied on reading, are merged in the same way, so no write ever costs the whole table.
 APPENDS_PER_MERGE = 32
 UPSERTS_PER_MERGE = 16
+# Looking up one key in sorted rows reads a whole page.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 256}
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ class Table(Stored):
         contents = self._current() or Contents(_ddl(rows))
 
         def write(part: DataFrame) -> str:
-            return self._write(part.sortWithinPartitions(sorted_by) if sorted_by else part)
+            return self._write(part.sortWithinPartitions(sorted_by), **_SMALL_PAGES) if sorted_by else self._write(part)
 
         folders, appends = [*contents.folders, write(rows)], contents.appends + 1
         folders = _merged(folders, appends, APPENDS_PER_MERGE, lambda names: write(self._scan(contents.schema, names)))
@@ -210,11 +212,11 @@ class Table(Stored):
         super()._switch_to(contents)
         self._on_change()
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None = None, **options: int) -> str:
         name = self.folder.new_name()
         # Without this every task would write a file into every partition.
         gathered = rows.hint("rebalance", partition_by) if partition_by else rows
-        gathered.write.parquet((self.folder / name).path, partitionBy=partition_by)
+        gathered.write.options(**options).parquet((self.folder / name).path, partitionBy=partition_by)
         return name
 
     def _rows(self, contents: Contents) -> DataFrame:

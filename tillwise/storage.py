@@ -1,6 +1,8 @@
 """Folders on any storage that Spark can reach, and intermediate results that outlive an executor."""
 
 from collections import OrderedDict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -110,6 +112,16 @@ def superseding(earlier: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` for the length of a block. It leaves no files behind, which suits an endless stream."""
+    rows.persist().count()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _scratch_root(spark: SparkSession, parent: str) -> Folder:
     root = Folder(spark, parent) / f"tillwise-{uuid4().hex}"

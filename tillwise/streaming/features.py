@@ -18,6 +18,7 @@ from tillwise.plans.staging.models import CUSTOMERS, ORDER_ITEMS, Shop
 from tillwise.session import side_by_side, small_frame
 from tillwise.sources.raw import stream_raw
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import cached
 from tillwise.streaming.history import OrderHistory
 from tillwise.streaming.orders import order_stream
 from tillwise.streaming.runner import Relay, Stream, once_into, run_streams, upsert_into
@@ -118,20 +119,25 @@ def _item_increments(
     seen_orders, seen_items = (OrderHistory(warehouse.table(f"{name}_{part}")) for part in ("orders", "items"))
     relay = Relay(warehouse, name, "customer_id bigint, product_id bigint, lines bigint, quantity bigint")
 
-    def new_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
-        if seen_orders.table.exists():
-            of_new_orders = customer_lines(orders, items.unionByName(seen_items.near(orders)))
-            lines = of_new_orders.unionByName(customer_lines(seen_orders.near(items), items))
-        else:
-            lines = customer_lines(orders, items)
-        return lines.groupBy(*_PURCHASE).agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"))
-
-    def match(arrivals: DataFrame, batch: int) -> None:
-        is_order = F.col("customer_id").isNotNull()
-        orders = arrivals.where(is_order).select("order_id", "customer_id")
-        items = arrivals.where(~is_order).drop("customer_id")
-        relay.put(lambda: new_purchases(orders, items), batch)
-        side_by_side(spark, lambda: seen_orders.add(orders, batch), lambda: seen_items.add(items, batch))
+    def pass_on(lines: DataFrame, batch: int) -> None:
+        relay.put(lines.groupBy(*_PURCHASE).agg(*(F.sum(each).alias(each) for each in ("lines", "quantity"))), batch)
+
+    def pair_up(orders: DataFrame, items: DataFrame, batch: int) -> None:
+        if not seen_orders.table.exists():
+            pass_on(customer_lines(orders, items), batch)
+            return
+        with cached(seen_orders.matching(items)) as old_orders, cached(seen_items.matching(orders)) as old_items:
+            of_new_orders = customer_lines(orders, items.unionByName(old_items))
+            pass_on(of_new_orders.unionByName(customer_lines(old_orders, items)), batch)
+
+    def match(rows: DataFrame, batch: int) -> None:
+        with cached(rows) as arrivals:
+            is_order = F.col("customer_id").isNotNull()
+            orders = arrivals.where(is_order).select("order_id", "customer_id")
+            items = arrivals.where(~is_order).drop("customer_id")
+            if relay.lacks_batch(batch):
+                pair_up(orders, items, batch)
+            side_by_side(spark, lambda: seen_orders.add(orders, batch), lambda: seen_items.add(items, batch))
 
     orders = order_stream(spark, data_dir, files_per_batch).select("order_id", "customer_id")
     items = ORDER_ITEMS.stage(stream_raw(spark, data_dir, ORDER_ITEMS.source, files_per_batch))

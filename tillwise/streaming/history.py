@@ -5,12 +5,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from tillwise.operators.joins import lookup
 from tillwise.sources.tables import Table
 
-BLOCK_IDS = 256
+BLOCK_IDS = 64
 # A batch that touches more blocks, such as a backfill, reads the whole history.
-MAX_LISTED_BLOCKS = 50_000
-MAX_CLUSTERS = 32
+MAX_LISTED_BLOCKS = 100_000
+MAX_CLUSTERS = 64
 
 _BLOCK = "id_block"
 
@@ -33,11 +34,12 @@ class OrderHistory:
         """All rows; before the first batch there are none, under the columns of ``like``."""
         return self.table.read_or_empty(like.schema).drop(_BLOCK)
 
-    def near(self, arrivals: DataFrame) -> DataFrame:
-        """The stored rows in the blocks of the arrivals' ids."""
+    def matching(self, arrivals: DataFrame) -> DataFrame:
+        """The stored rows that share an id with the arrivals."""
         touched = _with_block(arrivals).select(_BLOCK).distinct().limit(MAX_LISTED_BLOCKS + 1)
         blocks, stored = sorted(block for (block,) in touched.collect()), self.table.read()
-        return (stored if len(blocks) > MAX_LISTED_BLOCKS else stored.where(_is_among(blocks))).drop(_BLOCK)
+        nearby = (stored if len(blocks) > MAX_LISTED_BLOCKS else stored.where(_is_among(blocks))).drop(_BLOCK)
+        return lookup(nearby, arrivals.select("order_id").distinct(), "order_id", "left_semi")
 
 
 def _with_block(rows: DataFrame) -> DataFrame:

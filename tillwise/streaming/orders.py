@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULT_AS_OF
 from tillwise.functions.dates import day_of
-from tillwise.operators.joins import lookup
 from tillwise.plans.rfm.scoring import as_published, purchase_totals, with_recency
 from tillwise.plans.sales.orders import outcome_aggregates
 from tillwise.plans.staging.models import ORDERS
@@ -38,11 +37,7 @@ def stream_stg_orders(
     staged = OrderHistory(warehouse.table(LIVE_ORDERS))
 
     def append_unseen(orders: DataFrame, batch: int) -> None:
-        unseen = orders.distinct()
-        if staged.table.exists():
-            ids = orders.select("order_id").distinct()
-            unseen = unseen.subtract(lookup(staged.near(orders), ids, "order_id", "left_semi"))
-        staged.add(unseen, batch)
+        staged.add(orders.subtract(staged.matching(orders)) if staged.table.exists() else orders.distinct(), batch)
 
     orders = order_stream(spark, data_dir, files_per_batch)
     run_streams(warehouse, Stream(LIVE_ORDERS, orders, once_into(staged.table, append_unseen)), every=every)

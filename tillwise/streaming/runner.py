@@ -50,11 +50,15 @@ class Relay:
         self._folder = Folder(warehouse.spark, warehouse.stream_checkpoint(f"{name}_relay"))
         self._schema = schema
 
-    def put(self, rows: Callable[[], DataFrame], batch: int) -> None:
-        """Pass on the rows of a batch, unless that was done before a stop."""
-        if not self._folder.has(f"batch-{batch}"):
+    def lacks_batch(self, batch: int) -> bool:
+        """Whether a batch is still to be put; it is not when Spark replays it after a stop."""
+        return not self._folder.has(f"batch-{batch}")
+
+    def put(self, rows: DataFrame, batch: int) -> None:
+        """Pass on the rows of a batch, once."""
+        if self.lacks_batch(batch):
             draft = f"draft-{uuid4().hex}"
-            rows().write.parquet((self._folder / draft).path)
+            rows.write.parquet((self._folder / draft).path)
             self._folder.publish(draft, f"batch-{batch}")
 
     def rows(self) -> DataFrame:

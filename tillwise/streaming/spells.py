@@ -81,7 +81,7 @@ def stream_churn_episodes(
     relay, gap_length = Relay(warehouse, LIVE_SPELLS, _PACKED), gap // timedelta(microseconds=1)
 
     def sum_up(orders: DataFrame, batch: int) -> None:
-        relay.put(lambda: _packed(spell_pieces(orders, gap)), batch)
+        relay.put(_packed(spell_pieces(orders, gap)), batch)
 
     def absorb(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         known = [*(state.getOption or ()), *(text for rows in arrivals for text in rows["spells"])]
