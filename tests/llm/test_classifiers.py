@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import column_values, insulting, junk, prose, texts_frame, with_clashing
+from tests.llm.corpora import SYLLABLES, column_values, insulting, junk, prose, texts_frame, with_clashing
 from tests.measure import work_done
 from tillwise.llm.arrays import offsets_of
 from tillwise.llm.factorisation import FactorisationMachine, Rows
@@ -18,7 +18,7 @@ from tillwise.llm.optimizer import sigmoid
 from tillwise.llm.ordinal import OrdinalModel
 from tillwise.llm.quality import QualityModel
 from tillwise.llm.samples import hash_sample, labelled_sample
-from tillwise.llm.text_features import words_and_statistics
+from tillwise.llm.text_features import STEM_BYTES, STRESS_WORDS, lexical_features, words_and_statistics
 from tillwise.llm.toxicity import ToxicityModel
 from tillwise.session import small_frame
 
@@ -38,6 +38,20 @@ def test_words_are_counted_and_hashed_alike_wherever_a_text_lies_in_a_batch():
     assert not statistics[0].any()
 
 
+def test_lexical_features_are_the_words_and_stems_and_those_that_are_stressed():
+    texts = ["", "Bakeli bakemo, BAKE été", prose(random.Random(0), 900), " ", "zu zu" + " a" * 2 * STRESS_WORDS]
+    features, offsets = lexical_features(pa.array(texts))
+    wanted = features[::7]
+    narrowed, narrowed_offsets = lexical_features(pa.array(texts), wanted)
+    for text, own, few in zip(texts, np.split(features, offsets[1:-1]), np.split(narrowed, narrowed_offsets[1:-1])):
+        words = [word.encode() for word in re.findall(r"\w+", text.lower())]
+        stems = [(word[:size], "stem") for word in words for size in STEM_BYTES if len(word) >= size]
+        counts = Counter(words + stems).values()
+        assert np.sum(own >= 0) == len(counts)
+        assert np.sum(own < 0) == sum(count >= max(2, len(words) / STRESS_WORDS) for count in counts)
+        assert set(own) & set(wanted) <= set(few) <= set(own)
+
+
 def test_the_sample_keeps_to_both_bounds_under_any_partitioning(spark):
     docs = spark.range(500).selectExpr("id", "string(id) AS text")
     labels, features = docs.selectExpr("id", "1 AS label"), F.expr("named_struct('hashes', array(1, 2, 3))")
@@ -93,6 +107,18 @@ def test_a_huge_toxic_group_of_near_copies_does_not_taint_its_harmless_words(spa
     assert column_values(docs, model.assess("text")["grade"] > 0) == toxic
 
 
+def test_a_root_that_harmless_texts_mention_is_toxic_where_it_is_stressed_in_any_inflection(spark):
+    chance, toxic = random.Random(5), [at % 5 == 0 for at in range(900)]
+
+    def text(at):
+        endings = chance.sample(SYLLABLES[:9] if at < 600 else SYLLABLES[9:], 3 if toxic[at] else at % 2)
+        return " ".join([prose(chance, chance.randint(20, 200)), *("wuxx" + ending for ending in endings)])
+
+    docs = texts_frame(spark, map(text, range(900)))
+    model = ToxicityModel.fit(docs, labels_frame(spark, "toxic", map(int, toxic[:600])))
+    assert column_values(docs, model.assess("text")["grade"] > 0) == toxic
+
+
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([None, -1], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_toxicity_without_two_grades_is_constant(spark, labels, grade):
     docs = texts_frame(spark, ["grobnik", None])

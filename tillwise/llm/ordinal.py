@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillwise.llm.arrays import reduce_segments, segment_numbers
+from tillwise.llm.arrays import is_among, reduce_segments, segment_numbers
 from tillwise.llm.optimizer import Adam, sigmoid
 
 STEPS = 400
@@ -61,12 +61,3 @@ class OrdinalModel:
     def exceedance(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each row and threshold ``k``, the probability that the row's grade is above ``k``."""
         return sigmoid(reduce_segments(np.add, self.weights_of(features), offsets)[:, None] - self.thresholds)
-
-
-def is_among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """``np.isin`` for many hashes and few known ones: a table of their low bits rules out nearly all at once."""
-    mask, table = (1 << 18) - 1, np.zeros(1 << 18, bool)
-    table[known & mask] = True
-    found = table[hashes & mask]
-    found[found] = np.isin(hashes[found], known)
-    return found

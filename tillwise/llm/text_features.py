@@ -1,16 +1,20 @@
 """Hashed words and structure statistics of whole texts, computed for many texts at once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwise.llm.arrays import flat_bytes, reduce_segments, run_offsets, segment_numbers
+from tillwise.llm.arrays import flat_bytes, is_among, reduce_segments, run_offsets, segment_numbers
 
 HASH_BITS = 31
-STEM_BYTES = 5
+# Roots differ in length between words and languages, so a word has a stem of each of these lengths that it reaches.
+STEM_BYTES = (4, 5, 6, 7)
+# A text stresses a word or stem that it repeats, and uses at least once in this many words.
+STRESS_WORDS = 200
 STATISTICS = (
     "capital_share",
     "digit_share",
@@ -26,6 +30,7 @@ STATISTICS = (
     "distinct_pair_share",
 )
 
+_HASH_MASK = (1 << HASH_BITS) - 1
 _STRETCH_BYTES = 1 << 18
 _BASE, _MIXER = 0x100000001B3, np.uint64(0x9E3779B97F4A7C15)
 # The classes of bytes. The first three make up words.
@@ -54,34 +59,50 @@ class Bags:
 class Words:
     """The words of some texts: runs of letters and digits, in lower case.
 
-    Each has a length, a 64-bit hash, and another hash of its first bytes, which stands in for its stem.
+    Each has a length, a 64-bit hash, and as its ``stems`` a hash of its first bytes for each of ``stem_bytes``.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, stem_bytes: Sequence[int] = ()):
         data, text_offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", " "))
         starts, ends = np.flatnonzero(np.diff(_classes(data) <= _DIGIT, prepend=False)).reshape(-1, 2).T
         self.lengths, self.offsets = ends - starts, np.searchsorted(starts, text_offsets)
-        self.hashes, self.stems = np.empty((2, len(starts)), np.uint64)
+        self._text_bits = segment_numbers(self.offsets) << HASH_BITS
+        hashes = np.empty((1 + len(stem_bytes), len(starts)), np.uint64)
         # Hashing takes many bytes for each byte of text, so even one text is hashed a stretch of words at a time.
         for first, last in pairwise(run_offsets(starts // _STRETCH_BYTES)):
             some, stretch = slice(first, last), data[starts[first] : ends[last - 1]]
-            self.hashes[some], self.stems[some] = _hashed(stretch, starts[some] - starts[first], self.lengths[some])
+            hashes[:, some] = _hashed(stretch, starts[some] - starts[first], self.lengths[some], stem_bytes)
+        self.hashes, *self.stems = hashes
 
-    def bags(self, *hashes: np.ndarray) -> Bags:
-        """Count hashes text by text, after cutting them to ``HASH_BITS``. Each argument has one for every word."""
-        texts = segment_numbers(self.offsets) << HASH_BITS
-        keys = np.concatenate([texts | (each >> np.uint64(64 - HASH_BITS)).view(np.int64) for each in hashes])
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """A hash of each word, cut to ``HASH_BITS``, with the number of the word's text in the bits above."""
+        return self._text_bits | (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
+
+    def bags(self, keys: np.ndarray) -> Bags:
+        """Count any selection of ``keys`` text by text. They are sorted in place."""
         keys.sort()
         runs = run_offsets(keys)
         keys = keys[runs[:-1]]
         offsets = np.searchsorted(keys, np.arange(len(self.offsets)) << HASH_BITS)
-        return Bags((keys & (1 << HASH_BITS) - 1).astype(np.int32), np.diff(runs), offsets)
+        return Bags((keys & _HASH_MASK).astype(np.int32), np.diff(runs), offsets)
 
 
-def words_and_stems(texts: pa.Array) -> Bags:
-    """The words of each text, and their stems."""
-    words = Words(texts)
-    return words.bags(words.hashes, words.stems)
+def lexical_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The yes/no features of the texts, end to end, and their offsets.
+
+    They are the hash of each word and stem in a text and, if the text stresses it, also that hash's complement.
+    Naming the ``wanted`` features saves counting the words and stems that can give none of them.
+    """
+    words = Words(texts, STEM_BYTES)
+    stems = (words.keys(hashes)[words.lengths >= size] for size, hashes in zip(STEM_BYTES, words.stems))
+    keys = chain([words.keys(words.hashes)], stems)
+    if wanted is not None:
+        keys = (some[is_among(some & _HASH_MASK, np.maximum(wanted, ~wanted))] for some in keys)
+    bags = words.bags(np.concatenate(list(keys)))
+    text_words = np.repeat(np.diff(words.offsets), np.diff(bags.offsets))
+    stressed = np.flatnonzero((bags.counts > 1) & (bags.counts * STRESS_WORDS >= text_words))
+    features = np.insert(bags.hashes, stressed, ~bags.hashes[stressed])
+    return features, bags.offsets + np.searchsorted(stressed, bags.offsets)
 
 
 def words_and_statistics(texts: pa.Array) -> tuple[Bags, np.ndarray]:
@@ -90,7 +111,7 @@ def words_and_statistics(texts: pa.Array) -> tuple[Bags, np.ndarray]:
     hashes, word_count = words.hashes, np.diff(words.offsets)
     following = np.roll(hashes, -1)
     following[words.offsets[1:][word_count > 0] - 1] = 0
-    bags, pairs = words.bags(hashes), words.bags(_mixed(hashes) + following)
+    bags, pairs = words.bags(words.keys(hashes)), words.bags(words.keys(_mixed(hashes) + following))
 
     data, offsets = flat_bytes(texts)
     classes, counted = _classes(data), range(_CAPITAL, _LINE_BREAK + 1)
@@ -119,13 +140,17 @@ def _classes(data: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, stem_bytes: Sequence[int]) -> list[np.ndarray]:
     """The hashes of words and of their stems. With running sums of byte times power, each is a scaled difference."""
     powers, sums = np.cumprod(np.full(len(data) + 1, _BASE, np.uint64)), np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * powers[:-1], out=sums[1:])
     scales = powers[len(data) - starts] * np.uint64(pow(_BASE, -len(data), 1 << 64))
-    whole, stem = ((sums[starts + size] - sums[starts]) * scales for size in (lengths, np.minimum(lengths, STEM_BYTES)))
-    return _mixed(whole), _mixed(stem + np.uint64(STEM_BYTES))
+    before = sums[starts]
+
+    def of_first(sizes: np.ndarray, salt: int) -> np.ndarray:
+        return _mixed((sums[starts + sizes] - before) * scales + np.uint64(salt))
+
+    return [of_first(lengths, 0), *(of_first(np.minimum(lengths, size), size) for size in stem_bytes)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """How toxic a text is, as an expected severity grade from cumulative-link ordinal regression.
 
-The features are the hashed words and stems that occur in a text. Their weights are sparse and never negative, so
-harmless text neither adds up to a toxic score, however long it is, nor hides abuse that it surrounds.
+The features are the hashed words and stems that occur in a text, and those that it stresses by repeating them
+densely. Their weights are sparse and never negative, so harmless text neither adds up to a toxic score, however long
+it is, nor hides a plain insult that it surrounds. A stem that harmless words share can count only where it is stressed.
 """
 
 from dataclasses import dataclass
@@ -11,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import flat_lists, list_array, reduce_segments
-from tillwise.llm.ordinal import OrdinalModel, is_among
+from tillwise.llm.arrays import flat_lists, is_among, list_array, reduce_segments
+from tillwise.llm.ordinal import OrdinalModel
 from tillwise.llm.samples import MAX_EXAMPLES, MAX_HASHES, labelled_sample
 from tillwise.llm.tasks import map_batches, map_texts
-from tillwise.llm.text_features import words_and_stems
+from tillwise.llm.text_features import lexical_features
 
 # A feature is a candidate if it is in this many toxic examples, and this many times likelier there than in others.
 FEWEST_EXAMPLES = 3
@@ -49,8 +50,7 @@ class ToxicityModel:
         """
 
         def hash_words(texts: pa.Array) -> pa.Array:
-            bags = words_and_stems(texts)
-            return pa.StructArray.from_arrays([list_array(bags.hashes, bags.offsets)], ["hashes"])
+            return pa.StructArray.from_arrays([list_array(*lexical_features(texts))], ["hashes"])
 
         texts = docs.select(id_column, text_column).toDF("id", "text")
         graded = labels.select(id_column, F.col(grade_column).cast("int")).toDF("id", "label").where("label >= 0")
@@ -72,8 +72,7 @@ class ToxicityModel:
         """
 
         def grade_texts(texts: pa.Array) -> pa.Array:
-            bags = words_and_stems(texts)
-            above = self.ordinal.exceedance(bags.hashes, bags.offsets)
+            above = self.ordinal.exceedance(*lexical_features(texts, wanted=self.ordinal.features))
             results = [above.sum(axis=1), above.max(axis=1, initial=0), (above >= 0.5).sum(axis=1, dtype=np.int32)]
             return pa.StructArray.from_arrays(results, ["severity", "probability", "grade"])
 
