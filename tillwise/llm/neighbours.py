@@ -2,15 +2,16 @@
 
 The planes are fitted on a bounded sample, and every row is then filed under one leaf of each tree. Each query
 picks its leaves through the forest's priority queue; how many is settled by measuring recall against brute force.
-Rows and queries meet leaf by leaf, where the candidates are ranked by their exact distance. A crowded leaf is cut
-into tiles, so no candidate is dropped and no task is overloaded.
+Rows and queries are shuffled by branch, a run of neighbouring leaves, so a query travels once for all its leaves
+there. In each of those the candidates are ranked by their exact distance. A crowded branch is cut into tiles, so no
+candidate is dropped and no task is overloaded.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import SEED
-from tillwise.llm.arrays import list_array, run_offsets
+from tillwise.llm.arrays import list_array, run_offsets, segment_numbers
 from tillwise.llm.projection_forest import ProjectionForest
 from tillwise.llm.tasks import Groups, map_batches, map_groups
 from tillwise.llm.vectors import commonest_dimension, matrix, sample_of, usable_vectors
 from tillwise.operators.joins import lookup
+from tillwise.session import fits_broadcast, shuffle_partitions
 from tillwise.storage import materialized, superseding
 
-TILE_ROWS = 1024
+BRANCH_LEAVES = 32
+# A task holds about a tile of rows and one of queries, and compares them a block of each at a time.
+TILE_ROWS = 8192
+BLOCK_ROWS = 1024
 CALIBRATION_QUERIES = 200
 # How many matches, and how many leaf numbers, a task holds before it passes them on.
 MATCHES_HELD = LEAVES_HELD = 1_000_000
@@ -75,7 +80,7 @@ class NeighbourIndex:
             return cls._of_one_leaf(vectors, dimension, k)
         _, sample = sample_of(vectors, sample_rows)
         forest = ProjectionForest.fit(sample, trees, depth, SEED)
-        filed = superseding(vectors, vectors.withColumn("leaves", _leaves(forest.leaves_of, trees)))
+        filed = superseding(vectors, vectors.withColumn("visits", _visits(forest.leaves_of, trees)))
         return cls(filed, forest.calibrated(*_true_neighbours_of_a_few(filed, k), recall), k)
 
     def search(
@@ -108,30 +113,41 @@ class NeighbourIndex:
     @classmethod
     def _of_one_leaf(cls, vectors: DataFrame, dimension: int, k: int) -> "NeighbourIndex":
         stump = ProjectionForest.fit(np.zeros((0, dimension)), trees=1, depth=0, seed=SEED)
-        return cls(vectors.withColumn("leaves", F.expr("array(0L)")), stump, k)
+        return cls(vectors.withColumn("visits", F.expr("array(struct(0L AS branch, 1L AS leaves))")), stump, k)
 
     def _usable(self, queries: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         fitting = F.size("vector") == self.forest.normals.shape[2]
         return materialized(usable_vectors(queries, id_column, vector_column).where(fitting))
 
     def _search(self, queries: DataFrame, tile_rows: int) -> DataFrame:
-        routed = materialized(queries.withColumn("leaves", _leaves(self.forest.leaves_to_search, self.forest.probes)))
+        # Queries are small but slow to route, so their size would give them too few tasks.
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), "id")
+        routed = materialized(spread.withColumn("visits", _visits(self.forest.leaves_to_search, self.forest.probes)))
         tiles = _tiles(self.rows, routed, tile_rows)
-        return _ranked(map_groups(tiles, ["leaf", "tile"], partial(_rerank, k=self.k), _MATCHES), self.k)
+        return _ranked(map_groups(tiles, ["branch", "tile"], partial(_rerank, k=self.k), _MATCHES), self.k)
 
     def _brute_force(self, queries: DataFrame) -> DataFrame:
         return self._of_one_leaf(self.rows, self.forest.normals.shape[2], self.k)._search(queries, TILE_ROWS)
 
 
-def _leaves(choose: Callable[[np.ndarray], np.ndarray], per_vector: int) -> Column:
+def _visits(choose: Callable[[np.ndarray], np.ndarray], per_vector: int) -> Column:
+    """The leaves that ``choose`` gives each vector, as the number of each ``branch`` with a bit for each leaf."""
     step = max(1, LEAVES_HELD // per_vector)
 
     def choose_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-            leaves = choose(matrix(vectors))
-            yield list_array(leaves.ravel(), np.arange(len(leaves) + 1) * leaves.shape[1])
+        for vectors in (block for batch in batches for block in _blocks(batch, step)):
+            leaves = np.sort(choose(matrix(vectors)))
+            offsets = np.arange(len(leaves) + 1) * leaves.shape[1]
+            branches, places = np.divmod(leaves.ravel(), BRANCH_LEAVES)
+            starts = run_offsets(segment_numbers(offsets), branches)[:-1]
+            fields = [branches[starts], np.bitwise_or.reduceat(1 << places, starts)]
+            yield list_array(pa.StructArray.from_arrays(fields, ["branch", "leaves"]), np.searchsorted(starts, offsets))
 
-    return map_batches(choose_leaves, "array<long>", "vector")
+    return map_batches(choose_leaves, "array<struct<branch: long, leaves: long>>", "vector")
+
+
+def _blocks(rows: np.ndarray | pa.Array | pa.RecordBatch, size: int = BLOCK_ROWS) -> list:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
 def _true_neighbours_of_a_few(filed: DataFrame, k: int) -> tuple[np.ndarray, list[list[set]]]:
@@ -139,14 +155,15 @@ def _true_neighbours_of_a_few(filed: DataFrame, k: int) -> tuple[np.ndarray, lis
     query_ids, queries = sample_of(filed, CALIBRATION_QUERIES, salt=1)
 
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (batch[start : start + TILE_ROWS] for batch in batches for start in range(0, len(batch), TILE_ROWS))
-        matches = (_nearest(query_ids, queries, tile["id"].to_numpy(), matrix(tile["vector"]), k) for tile in tiles)
+        blocks = (block for batch in batches for block in _blocks(batch))
+        matches = (_nearest(query_ids, queries, block["id"].to_numpy(), matrix(block["vector"]), k) for block in blocks)
         return _best_in_lots(matches, k)
 
     true = _ranked(filed.select("id", "vector").mapInArrow(compare_with_all, _MATCHES), k)
     homes = {query_id: [] for query_id in query_ids.tolist()}
-    for query_id, leaves in filed.join(F.broadcast(true), "id").select("query_id", "leaves").collect():
-        homes[query_id].append(set(leaves))
+    for query_id, visits in filed.join(F.broadcast(true), "id").select("query_id", "visits").collect():
+        places = product(visits, range(BRANCH_LEAVES))
+        homes[query_id].append({branch * BRANCH_LEAVES + at for (branch, leaves), at in places if leaves >> at & 1})
     return queries, list(homes.values())
 
 
@@ -157,30 +174,36 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _tiles(rows: DataFrame, queries: DataFrame, tile_rows: int) -> DataFrame:
-    """Rows and queries by ``leaf`` and ``tile``, such that each row of a leaf meets each of its queries once."""
+    """Rows and queries by ``branch`` and ``tile``, such that each row of a branch meets each of its queries once."""
     both = rows.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
-    visits = both.select("id", "vector", "is_query", F.explode("leaves").alias("leaf"))
-    parts = [F.greatest(F.ceil(F.count_if(F.col("is_query") == side) / tile_rows), F.lit(1)) for side in (False, True)]
-    grids = visits.groupBy("leaf").agg(*parts).toDF("leaf", "row_parts", "query_parts")
-    crowded = materialized(grids.where("row_parts * query_parts > 1"))
+    visits = both.select("id", "vector", "is_query", F.inline("visits"))
+    parts = [F.ceil(F.count_if(F.col("is_query") == side) / tile_rows) for side in (False, True)]
+    grids = visits.groupBy("branch").agg(*parts).toDF("branch", "row_parts", "query_parts")
+    searched = materialized(grids.where("row_parts * query_parts > 0"))
+    if fits_broadcast(searched):
+        # Rows in branches that no query visits stay where they are, so a few queries do not move the whole index.
+        gridded = visits.join(F.broadcast(searched), "branch")
+    else:
+        crowded = materialized(searched.where("row_parts * query_parts > 1"))
+        gridded = lookup(visits, crowded, "branch").fillna(1, ["row_parts", "query_parts"])
     tiles = F.expr(
         "if(is_query,"
         " transform(sequence(0, row_parts - 1), part -> part * query_parts + pmod(xxhash64(id), query_parts)),"
         " transform(sequence(0, query_parts - 1), part -> pmod(xxhash64(id), row_parts) * query_parts + part))"
     )
-    tiled = lookup(visits, crowded, "leaf").select(*visits.columns, F.explode_outer(tiles).alias("tile"))
-    return tiled.fillna(0, "tile")
+    return gridded.select(*visits.columns, F.explode(tiles).alias("tile"))
 
 
 def _rerank(groups: Iterator[Groups], k: int) -> Iterator[pa.RecordBatch]:
-    """The best matches of each query over the tiles of a task."""
+    """The best matches of each query among the rows of its leaves, over the tiles of a task."""
 
     def matches() -> Iterator[np.ndarray]:
         for table, offsets in groups:
-            ids, is_query, points = table["id"].to_numpy(), table["is_query"].to_numpy(), matrix(table["vector"])
-            for start, end in pairwise(offsets):
-                queries, rows = (start + np.flatnonzero(is_query[start:end] == side) for side in (True, False))
-                if len(queries) and len(rows):
+            ids, is_query, leaves = (table[name].to_numpy() for name in ("id", "is_query", "leaves"))
+            points = matrix(table["vector"])
+            for (start, end), place in product(pairwise(offsets), range(BRANCH_LEAVES)):
+                leaf = start + np.flatnonzero(leaves[start:end] >> place & 1)
+                for queries, rows in product(_blocks(leaf[is_query[leaf]]), _blocks(leaf[~is_query[leaf]])):
                     yield _nearest(ids[queries], points[queries], ids[rows], points[rows], k)
 
     return _best_in_lots(matches(), k)
@@ -208,8 +231,8 @@ def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows:
     left, right = np.nonzero(~(rough - rounding > limits) & (query_ids[:, None] != ids))
     matches = np.empty(len(left), _MATCH)
     matches["query_id"], matches["id"] = query_ids[left], ids[right]
-    for start in range(0, len(left), TILE_ROWS):
-        part = slice(start, start + TILE_ROWS)
+    for start in range(0, len(left), BLOCK_ROWS):
+        part = slice(start, start + BLOCK_ROWS)
         matches["score"][part] = np.sqrt(np.square(queries[left[part]] - rows[right[part]]).sum(axis=1))
     return matches
 
