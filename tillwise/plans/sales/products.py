@@ -9,9 +9,7 @@ from tillwise.functions.numbers import money_total, or_zero, ratio, total
 from tillwise.functions.text import ALL, UNKNOWN
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import weighted_lines
-from tillwise.operators.unions import labelled_union
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.storage import materialized
 
 # For each level of the category report: the categories and months of its rows that cover some `cells`.
 _ROLLUP_LEVELS = {
@@ -28,30 +26,26 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cube with two distinct counts would copy every line twelve times. Instead each order and each buyer
     is reduced to the set of (category, month) cells that it touches, which is never larger than the report.
+    The same pass over the lines sums the amounts of each cell.
     """
     shop = Shop(spark, data_dir)
     order_month = month_label(month_of("order_date")).alias("order_month")
     orders = completed(shop.orders).select("order_id", "customer_id", order_month)
     lines = weighted_lines(orders, shop.items.select("order_id", "product_id", "quantity", "subtotal"))
     categorized = lookup(lines, shop.products.select("product_id", "category"), "product_id", source=shop.items)
-    sales = materialized(categorized.fillna({"category": UNKNOWN}).drop("product_id", "lines"))
-
-    def distinct(id_column: str, name: str) -> DataFrame:
-        touched = sales.groupBy(id_column).agg(F.collect_set(F.struct(*_CELL)).alias("cells"))
-        return _by_report_row(touched).agg(F.count("*").alias(name))
-
-    sums = [total("quantity").alias("quantity"), money_total("subtotal").alias("subtotal")]
-    cell_sums = sales.groupBy(*_CELL).agg(F.array(F.struct(*_CELL)).alias("cells"), *sums).drop(*_CELL)
-    parts = {
-        "amounts": _by_report_row(cell_sums).agg(*sums),
-        "orders": distinct("order_id", "orders"),
-        "customers": distinct("customer_id", "customers"),
-    }
+    sales = categorized.fillna({"category": UNKNOWN}).withColumn("cell", F.struct(*_CELL))
+    reduced = sales.groupingSets([["order_id"], ["customer_id"], _CELL], "order_id", "customer_id", *_CELL).agg(
+        F.collect_set("cell").alias("cells"),
+        *(F.when(F.grouping("category") == 0, F.sum(amount)).alias(amount) for amount in ("quantity", "subtotal")),
+    )
     return (
-        labelled_union("part", parts)
-        .groupBy("level", *_CELL)
-        .agg(*sums, F.sum("orders").alias("orders"), F.sum("customers").alias("customers"))
-        .withColumnsRenamed({"quantity": "units", "subtotal": "revenue"})
+        _by_report_row(reduced.drop(*_CELL))
+        .agg(
+            total("quantity").alias("units"),
+            money_total("subtotal").alias("revenue"),
+            F.count("order_id").alias("orders"),
+            F.count("customer_id").alias("customers"),
+        )
         .fillna(ALL, _CELL)
     )
 
