@@ -71,7 +71,7 @@ def with_duplicate_groups(
     """
     if not -1 < threshold < 1:
         raise ValueError("The threshold must lie strictly between -1 and 1")
-    vectors = materialized(usable_vectors(rows, id_column, vector_column))
+    vectors = usable_vectors(rows, id_column, vector_column)
     findings = materialized(_findings(vectors, threshold, block_values, max_centres))
     roots = connected_components(findings.select("id", "other")).selectExpr("node AS id", "0L AS links", "root")
     together = findings.selectExpr("id", "links", "id AS root").union(roots)

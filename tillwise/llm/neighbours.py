@@ -22,7 +22,7 @@ from tillwise.config import SEED
 from tillwise.llm.arrays import list_array, run_offsets, segment_numbers
 from tillwise.llm.projection_forest import ProjectionForest
 from tillwise.llm.tasks import Groups, map_batches, map_groups
-from tillwise.llm.vectors import commonest_dimension, matrix, sample_of, usable_vectors
+from tillwise.llm.vectors import commonest_dimension, first_of_each, matrix, sample_of, usable_vectors
 from tillwise.operators.joins import lookup
 from tillwise.session import fits_broadcast, shuffle_partitions
 from tillwise.storage import materialized, superseding
@@ -69,18 +69,17 @@ class NeighbourIndex:
         The forest is fitted on at most ``sample_rows`` vectors, which bounds what is collected and sent to tasks. Its
         depth follows the whole table, so that a leaf holds about ``leaf_rows`` rows.
         """
-        vectors = materialized(usable_vectors(rows, id_column, vector_column))
-        dimension, _ = commonest_dimension(vectors)
+        usable = usable_vectors(rows, id_column, vector_column)
+        dimension, _ = commonest_dimension(usable)
         # Ties go to smaller ids, so of many equal vectors only the first k + 1 can be anyone's neighbours.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        numbered = vectors.where(F.size("vector") == dimension).withColumn("copy", copy)
-        vectors = superseding(vectors, numbered.where(F.col("copy") <= k + 1).drop("copy"))
+        stored = first_of_each(usable, "vector", order="id", rows=k + 1)
+        vectors = stored.where(F.size("vector") == dimension)
         depth = int(math.log2(max(1, vectors.count() / leaf_rows)))
         if not depth:
             return cls._of_one_leaf(vectors, dimension, k)
         _, sample = sample_of(vectors, sample_rows)
         forest = ProjectionForest.fit(sample, trees, depth, SEED)
-        filed = superseding(vectors, vectors.withColumn("visits", _visits(forest.leaves_of, trees)))
+        filed = superseding(stored, vectors.withColumn("visits", _visits(forest.leaves_of, trees)))
         return cls(filed, forest.calibrated(*_true_neighbours_of_a_few(filed, k), recall), k)
 
     def search(
@@ -117,7 +116,7 @@ class NeighbourIndex:
 
     def _usable(self, queries: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         fitting = F.size("vector") == self.forest.normals.shape[2]
-        return materialized(usable_vectors(queries, id_column, vector_column).where(fitting))
+        return usable_vectors(queries, id_column, vector_column).where(fitting)
 
     def _search(self, queries: DataFrame, tile_rows: int) -> DataFrame:
         # Queries are small but slow to route, so their size would give them too few tasks.

@@ -2,16 +2,18 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tillwise.llm.arrays import flat_lists
 from tillwise.llm.samples import hash_sample
+from tillwise.operators.joins import lookup
+from tillwise.storage import materialized, superseding
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """One ``(id, vector)`` for each id whose vector is filled, finite and not zero.
+    """A scratch table with one ``(id, vector)`` for each id whose vector is filled, finite and not zero.
 
     Rows with a null id are left out. Of the usable vectors of a repeated id, the smallest in array order counts.
     """
@@ -20,7 +22,22 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     narrow = rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = narrow.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    return first_of_each(materialized(usable), "id", order="vector")
+
+
+def first_of_each(stored: DataFrame, key: str, order: str, rows: int = 1) -> DataFrame:
+    """Supersede a scratch table by the first ``rows`` rows, in ``order``, of each value of ``key``.
+
+    Hashes of the keys are counted first, so only the vectors under a key that is too common have to be sorted.
+    """
+    hashed = stored.withColumn("hash", F.xxhash64(key))
+    common = materialized(hashed.groupBy("hash").count().where(F.col("count") > rows).select("hash"))
+    if common.isEmpty():
+        return stored
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    firsts = lookup(hashed, common, "hash", "left_semi").withColumn("place", place).where(F.col("place") <= rows)
+    others = lookup(hashed, common, "hash", "left_anti")
+    return superseding(stored, firsts.select(*stored.columns).union(others.select(*stored.columns)))
 
 
 def commonest_dimension(vectors: DataFrame) -> tuple[int, int]:
