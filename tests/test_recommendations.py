@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.compare import run_sql
+from tests.compare import assert_same, run_sql
+from tests.measure import work_done
 from tests.shops import customer, days_ago, item, order
 from tillwise.plans.sales.recommendations import product_recommendations
-from tillwise.plans.sales.sql import SCORED_OFFERS
+from tillwise.plans.sales.sql import PRODUCT_RECOMMENDATIONS, SCORED_OFFERS
 
 pytestmark = pytest.mark.slow
 
@@ -27,3 +28,19 @@ def test_purchase_at_the_cutoff_is_held_out_and_never_learned_from(spark, make_s
         raw_order_items=[item(1, 1, 1), item(2, 2, 2), item(3, 3, 2), item(4, 3, 3)],
     )
     assert sorted(product_recommendations(spark, shop).collect()) == [(1, 1, 2, 0.5, 1, True), (2, 1, 1, 0.5, 1, False)]
+
+
+def test_candidates_are_ranked_without_being_shuffled(spark, spread_spark, make_shop):
+    shop = make_shop(
+        raw_customers=[customer(number) for number in range(200)],
+        raw_products=[(number, None, f"Shelf {number % 5}", None) for number in range(101)],
+        raw_orders=[order(number, number % 200, days_ago(20 + number % 97)) for number in range(1000)],
+        raw_order_items=[item(number, number, number**3 // 7 % 103) for number in range(1000)],
+    )
+    with work_done(spark) as short_lists:
+        product_recommendations(spark, shop, offers=1).collect()
+    with work_done(spark) as long_lists:
+        offered = product_recommendations(spark, shop).toArrow()
+    assert 0 < long_lists.rows_shuffled <= 1.1 * short_lists.rows_shuffled
+    assert_same(offered, run_sql(PRODUCT_RECOMMENDATIONS, shop))
+    assert_same(product_recommendations(spread_spark, shop), offered)

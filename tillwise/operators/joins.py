@@ -31,21 +31,29 @@ def salted_join(
     how: str,
     hot_left: HotKeys,
     hot_right: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An equi-join in which the rows of a hot key are spread and their partners copied to meet them.
 
     Copying rows of ``left`` is sound in an inner join only, so no other join takes ``hot_right``.
+    With ``tasks`` both sides are shuffled into that many parts, which Spark does not merge.
     """
+
+    def join(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
+        if tasks:
+            first, second = first.repartition(tasks, *keys), second.repartition(tasks, *keys)
+        return first.join(second, keys, how)
+
     hot_right = hot_right or {}
     if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
         raise ValueError(f"A {how} join would repeat the rows that salting copies")
     if not hot_left and not hot_right:
-        return left.join(right, key, how)
+        return join(left, right, [key])
     spread_right = {value: salts for value, salts in hot_right.items() if salts > hot_left.get(value, 0)}
     spread_left = {value: salts for value, salts in hot_left.items() if value not in spread_right}
     salted_left = _salted(left, key, spread=spread_left, copied=spread_right)
     salted_right = _salted(right, key, spread=spread_right, copied=spread_left)
-    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+    return join(salted_left, salted_right, [key, "_salt"]).drop("_salt")
 
 
 def as_of_join(

@@ -17,21 +17,23 @@ def hot_order_ids(orders: DataFrame, items: DataFrame) -> list[HotKeys]:
     return hot_keys_of_each([orders, items], "order_id")
 
 
-def weighted_lines(orders: DataFrame, items: DataFrame, hot: Sequence[HotKeys] | None = None) -> DataFrame:
+def weighted_lines(
+    orders: DataFrame, items: DataFrame, hot: Sequence[HotKeys] | None = None, tasks: int | None = None
+) -> DataFrame:
     """The pairs of order and item that share an ``order_id``; a row may stand for several pairs.
 
     ``lines`` says how many, and ``quantity`` and ``subtotal`` cover them all. Rows under a hot order id
     are merged on each side before the join, so copies of an order and of its items multiply as
     numbers instead of as rows. Without hot ids this is a plain join. Pass only the columns needed,
-    and pass ``hot`` from the underlying tables if the inputs are costly to sample.
+    and pass ``hot`` from the underlying tables if the inputs are costly to sample. ``tasks`` sizes the join.
     """
     hot_orders, hot_items = hot or hot_order_ids(orders, items)
     amounts = ["lines", *(column for column in ITEM_AMOUNTS if column in items.columns)]
     items = _merge_hot_rows(items.withColumn("lines", F.lit(1).cast("bigint")), hot_items, amounts)
     if not hot_orders:
-        return salted_join(orders, items, "order_id", "inner", hot_orders, hot_items)
+        return salted_join(orders, items, "order_id", "inner", hot_orders, hot_items, tasks)
     orders = _merge_hot_rows(orders.withColumn("_copies", F.lit(1)), hot_orders, ["_copies"])
-    pairs = salted_join(orders, items, "order_id", "inner", hot_orders, hot_items)
+    pairs = salted_join(orders, items, "order_id", "inner", hot_orders, hot_items, tasks)
     return pairs.withColumns({amount: F.col(amount) * F.col("_copies") for amount in amounts}).drop("_copies")
 
 

@@ -6,6 +6,7 @@ so someone with few purchases is offered mostly best sellers.
 
 Within a category every customer ranks the products alike. The best ones for a customer are therefore among the first
 few of the categories they bought from and the first few of the whole shop, and only those are ever scored.
+They are listed in the task that holds the customer's purchases, and ranked there too if the catalog can be broadcast.
 """
 
 import logging
@@ -20,6 +21,7 @@ from tillwise.operators.joins import lookup
 from tillwise.operators.lines import weighted_lines
 from tillwise.operators.windows import SlicedWindow, group_sum, row_number
 from tillwise.plans.staging.models import Shop, completed
+from tillwise.session import tasks_for
 from tillwise.storage import materialized
 
 log = logging.getLogger(__name__)
@@ -41,60 +43,91 @@ def product_recommendations(
     logged beside those of offering best sellers. The shop's average counts as much as ``prior_purchases`` of one's own.
     """
     shop = Shop(spark, data_dir)
-    purchases = materialized(_purchases(shop, settled_cutoff(as_of, CHURN_DAYS)))
-    known = purchases.where("is_known")
-    products = materialized(_ranked_products(known))
-    tastes = materialized(known.groupBy("customer_id", "category").agg(F.count("*").alias("own")))
-    buyers = tastes.groupBy("customer_id").agg(F.sum("own").alias("known_products"))
-
-    outcomes = purchases.select(*_PURCHASE, "is_known")
-    candidates = _shortlist(products, tastes, buyers, offers).join(outcomes, _PURCHASE, "left")
-    described = lookup(candidates.where("is_known IS NOT TRUE"), products, "product_id", source=known)
-    described = described.join(buyers, "customer_id").join(tastes, ["customer_id", "category"], "left")
-    pull = F.coalesce("own", F.lit(0)) / F.col("category_purchases") + prior_purchases / F.col("all_purchases")
-    ranked = described.withColumn("score", F.col("purchases") * pull / (F.col("known_products") + prior_purchases))
-    ranked = ranked.withColumns({"product_rank": _rank_by("score"), "baseline_rank": _rank_by("purchases")})
-    columns = ["customer_id", "product_rank", "product_id", "score", "known_products", "is_known IS NOT NULL AS is_hit"]
-    on_either_list = ranked.where(f"least(product_rank, baseline_rank) <= {offers}")
-    lists = materialized(on_either_list.selectExpr(*columns, "baseline_rank"))
-
-    hits = lists.where("is_hit").agg(*(F.count_if(F.col(rank) <= offers) for rank in ("product_rank", "baseline_rank")))
+    tasks = tasks_for(shop.orders, shop.items)
+    purchases = materialized(_purchases(shop, settled_cutoff(as_of, CHURN_DAYS), tasks))
+    products = materialized(_ranked_products(shop, purchases.where("is_known")))
+
+    # Places in the shop count down from -1, so that one column can name a place of either kind.
+    places = products.selectExpr("product_id", "-shop_place AS shop_place", "shelf_place", "shelf", "shelf_end")
+    placed = lookup(purchases, places, "product_id", "inner").repartition(tasks, "customer_id")
+    by_place = products.withColumn("place", F.explode(F.array("shelf_place", -F.col("shop_place"))))
+    candidates = lookup(_shortlist(placed, offers), by_place, "place", "inner")
+    # A best seller from one of the customer's own categories is listed on its shelf as well.
+    candidates = candidates.where("NOT array_contains(listed_shelves, shelf)")
+
+    pull = F.col("own") / F.col("category_purchases") + prior_purchases / F.col("all_purchases")
+    scored = candidates.withColumn("score", F.col("purchases") * pull / (F.col("known_products") + prior_purchases))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = scored.withColumn("product_rank", F.row_number().over(best_first)).where(F.col("product_rank") <= offers)
+    columns = ["customer_id", "product_rank", "product_id", "score", "known_products", "is_hit"]
+    lists = materialized(ranked.select(*columns, "baseline_hits"))
+
+    hits = lists.selectExpr("count_if(is_hit)", "coalesce(sum(baseline_hits) FILTER (WHERE product_rank = 1), 0)")
     log.info("Offers that were bought later: %d, against %d for best sellers", *hits.first())
-    return lists.where(F.col("product_rank") <= offers).drop("baseline_rank")
+    return lists.select(*columns)
 
 
-def _purchases(shop: Shop, cutoff: datetime) -> DataFrame:
-    """Each staged customer's catalog products with their category; known if first bought before the cutoff."""
-    orders = completed(shop.dated_orders).select("order_id", "customer_id", "order_date")
-    lines = weighted_lines(orders, shop.items.select("order_id", "product_id"))
-    pairs = lines.groupBy(*_PURCHASE).agg((F.min("order_date") < moment(cutoff)).alias("is_known"))
-    categories = shop.products.selectExpr("product_id", "coalesce(lower(trim(category)), '') AS category")
-    in_catalog = lookup(pairs, categories, "product_id", "inner", source=shop.items)
-    return in_catalog.join(shop.customers, "customer_id", "left_semi")
+def _purchases(shop: Shop, cutoff: datetime, tasks: int) -> DataFrame:
+    """Each staged customer's products; known if first bought before the cutoff."""
+    orders = completed(shop.dated_orders).withColumn("is_known", F.col("order_date") < moment(cutoff))
+    orders, items = orders.select("order_id", "customer_id", "is_known"), shop.items.select("order_id", "product_id")
+    pairs = weighted_lines(orders, items, tasks=tasks).groupBy(*_PURCHASE).agg(F.bool_or("is_known").alias("is_known"))
+    return pairs.join(shop.customers, "customer_id", "left_semi")
+
 
+def _ranked_products(shop: Shop, known: DataFrame) -> DataFrame:
+    """Each sold catalog product's ``shop_place`` by purchases, and its ``shelf_place``.
 
-def _ranked_products(known: DataFrame) -> DataFrame:
-    """Each product's ``shop_place`` by purchases, and its ``shelf_place`` when the categories are laid end to end."""
-    sold = materialized(known.groupBy("product_id", "category").agg(F.count("*").alias("purchases")))
+    For the latter the categories are laid end to end; each has the places from its ``shelf`` to its ``shelf_end``.
+    """
+    categories = shop.products.selectExpr("product_id", "coalesce(lower(trim(category)), '') AS category")
+    counted = known.groupBy("product_id").count().join(categories, "product_id")
+    sold = materialized(counted.withColumnRenamed("count", "purchases"))
     best_first, purchases = [-F.col("purchases"), "product_id"], F.col("purchases")
     overall = {"shop_place": row_number(), "all_purchases": group_sum(purchases)}
     in_shop = SlicedWindow.over(sold, best_first).with_columns(**overall)
-    on_shelf = SlicedWindow.over(in_shop.rows, ["category", *best_first]).with_columns(shelf_place=row_number())
-    return lookup(on_shelf.rows, sold.groupBy("category").agg(F.sum(purchases).alias("category_purchases")), "category")
-
-
-def _shortlist(products: DataFrame, tastes: DataFrame, buyers: DataFrame, offers: int) -> DataFrame:
-    """Enough leading products of the shop and of each own category to fill a list after removing what is owned."""
-    shelves = products.groupBy("category").agg(F.min("shelf_place").alias("first"), F.max("shelf_place").alias("last"))
-    on_shelves = f"explode(sequence(first, least(last, first + own + {offers - 1}))) AS shelf_place"
-    in_shop = f"explode(sequence(1L, known_products + {offers})) AS shop_place"
-    wanted = {
-        "shelf_place": lookup(tastes, shelves, "category").selectExpr("customer_id", on_shelves),
-        "shop_place": buyers.selectExpr("customer_id", in_shop),
-    }
-    found = [lookup(rows, products.select(place, "product_id"), place, "inner") for place, rows in wanted.items()]
-    return DataFrame.union(*(rows.select(*_PURCHASE) for rows in found)).distinct()
-
-
-def _rank_by(column: str) -> Column:
-    return F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc(column), "product_id"))
+    on_shelf = SlicedWindow.over(in_shop.rows, ["category", *best_first]).with_columns(shelf_place=row_number()).rows
+    shelves = on_shelf.groupBy("category").agg(
+        F.sum(purchases).alias("category_purchases"),
+        F.min("shelf_place").alias("shelf"),
+        F.max("shelf_place").alias("shelf_end"),
+    )
+    return lookup(on_shelf, materialized(shelves), "category")
+
+
+def _shortlist(placed: DataFrame, offers: int) -> DataFrame:
+    """A row for each of the leading places, in the shop and on each own shelf, that a buyer does not own yet."""
+
+    def places(kind: str, condition: str) -> Column:
+        return F.collect_list(F.when(F.expr(condition), F.col(kind)))
+
+    def leading(first: str, last: str) -> Column:
+        return F.expr(f"slice(array_except(sequence({first}, {last}), owned), 1, {offers})")
+
+    shelves = placed.groupBy("customer_id", "shelf", "shelf_end").agg(
+        places("shelf_place", "is_known").alias("owned"),
+        places("shelf_place", "NOT is_known").alias("later"),
+        places("shop_place", "is_known").alias("owned_in_shop"),
+        places("shop_place", "NOT is_known").alias("later_in_shop"),
+    )
+    on_shelf = "struct(picks, later, size(owned) AS own, CAST(array() AS array<bigint>) AS listed_shelves)"
+    buyers = (
+        shelves.withColumn("picks", leading("shelf", f"least(shelf_end, shelf + size(owned) + {offers})"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr(f"collect_list(if(size(owned) > 0, {on_shelf}, NULL)) AS on_shelves"),
+            places("shelf", "size(owned) > 0").alias("listed_shelves"),
+            F.flatten(F.collect_list("owned_in_shop")).alias("owned"),
+            F.flatten(F.collect_list("later_in_shop")).alias("later"),
+        )
+        .where("size(owned) > 0")
+        .withColumn("picks", leading("-1L", f"-size(owned) - {offers}L"))
+    )
+    lists = buyers.selectExpr(
+        "customer_id",
+        "bigint(size(owned)) AS known_products",
+        "size(array_intersect(picks, later)) AS baseline_hits",
+        "concat(on_shelves, array(struct(picks, later, 0 AS own, listed_shelves))) AS lists",
+    )
+    listed = lists.select("*", F.inline("lists")).withColumn("place", F.explode("picks"))
+    return listed.withColumn("is_hit", F.array_contains("later", F.col("place"))).drop("lists", "picks", "later")

@@ -1,5 +1,6 @@
 """The Spark session, and the few things that jobs need from it."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 9
+# Narrow rows that one task sorts or aggregates in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -53,6 +56,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """The number of tasks at which a task's share of ``tables`` stays small, however large they are. Counts them."""
+    spark = tables[0].sparkSession
+    rows = sum(concurrently(spark, lambda table: table.count(), tables))
+    return max(math.ceil(rows / ROWS_PER_TASK), min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
