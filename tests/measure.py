@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The rows that tasks read from files and wrote to shuffles, and the plan of every query that ran."""
+    """The rows that tasks read from files and wrote to shuffles, and the plan of every query that ran.
+
+    ``rows_per_task`` is the mean of shuffled rows that a task read, in the stage where that is largest.
+    """
 
     rows_read: int = 0
     rows_shuffled: int = 0
+    rows_per_task: float = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -27,6 +31,7 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
         stage = stages.lastStageAttempt(number)
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.rows_per_task = max(work.rows_per_task, stage.shuffleReadRecords() / max(stage.numTasks(), 1))
     found = map(queries.execution, range(first_query, end_query))
     work.plans = [query.get().physicalPlanDescription() for query in found if query.isDefined()]
 

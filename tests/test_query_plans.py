@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from tests.compare import assert_same, run_sql, sql_of
 from tests.measure import work_done
+from tests.shops import GUEST, item, order
+from tillwise.config import CANCELLED, COMPLETED
 from tillwise.plans.churn.features import churn_features
 from tillwise.plans.rfm.mart import rfm_base, rfm_recent_first
 from tillwise.plans.rfm.reports import segment_top_products
+from tillwise.plans.sales.products import product_performance
 
 
 @pytest.fixture
@@ -46,3 +50,20 @@ def test_features_read_only_what_they_need_and_force_no_broadcast(spread_spark,
 
 def test_top_products_are_cut_before_they_are_gathered_by_segment(spread_spark, small_shop, plan_of):
     assert "WindowGroupLimit" in plan_of(segment_top_products(spread_spark, small_shop))
+
+
+def test_tasks_of_the_product_report_stay_small_and_a_hot_customer_counts_once(spark, make_shop, monkeypatch):
+    orders = [order(n, GUEST if n % 2 else n % 700, status=COMPLETED if n % 3 else CANCELLED) for n in range(6000)]
+    shop = make_shop(
+        raw_products=[(number, None, "Casa", None) for number in range(3000)],
+        raw_orders=orders,
+        raw_order_items=[item(number, number // 3, number // 2 % 2999) for number in range(18_000)],
+    )
+    monkeypatch.setattr("tillwise.session.ROWS_PER_TASK", 1000)
+    assert_same(product_performance(spark, shop), run_sql(sql_of(product_performance), shop))
+
+    items = [item(number, number // 3, number % 11) for number in range(18_000)]
+    shop = make_shop(raw_products=[(1, None, "Casa", None)], raw_orders=orders, raw_order_items=items)
+    with work_done(spark) as work:
+        product_performance(spark, shop).collect()
+    assert 0 < work.rows_per_task <= 1000

@@ -9,7 +9,9 @@ from tillwise.functions.numbers import money_total, or_zero, ratio, total
 from tillwise.functions.text import ALL, UNKNOWN
 from tillwise.operators.joins import lookup
 from tillwise.operators.lines import weighted_lines
+from tillwise.operators.skew import hot_keys, is_hot, salt_count
 from tillwise.plans.staging.models import Shop, completed
+from tillwise.session import tasks_for
 
 # For each level of the category report: the categories and months of its rows that cover some `cells`.
 _ROLLUP_LEVELS = {
@@ -51,7 +53,11 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each catalog product's sales, buyers and repeat buyers, and its cancelled and returned shares."""
+    """Show each catalog product's sales, buyers and repeat buyers, and its cancelled and returned shares.
+
+    There are nearly as many pairs of product and customer as lines, so they are summed only after the shuffle, in
+    tasks of bounded size. The orders of a hot customer are dealt into parts, which are united afterwards.
+    """
     shop = Shop(spark, data_dir)
 
     def with_status(status: str, column: str) -> Column:
@@ -60,9 +66,12 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = shop.orders.select("order_id", "customer_id", "status")
     items = shop.items.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "quantity", "subtotal")
     completed_order = with_status(COMPLETED, "order_id")
-    sales = (
-        weighted_lines(orders, items)
-        .groupBy("product_id", with_status(COMPLETED, "customer_id").alias("buyer"))
+    tasks, hot = tasks_for(orders, items), hot_keys(orders, "customer_id")
+    parts = (
+        weighted_lines(orders, items, tasks=tasks)
+        .withColumn("part", F.pmod(F.xxhash64("order_id"), salt_count("customer_id", hot)))
+        .repartition(tasks, "product_id", "customer_id", "part")
+        .groupBy("product_id", "customer_id", "part")
         .agg(
             F.sum("lines").alias("lines"),
             F.sum(with_status(CANCELLED, "lines")).alias("cancelled"),
@@ -71,6 +80,15 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(with_status(COMPLETED, "subtotal")).alias("revenue"),
             (F.min(completed_order) < F.max(completed_order)).alias("bought_again"),
         )
+    )
+    hot_customer = F.when(is_hot("customer_id", hot), F.col("customer_id")).alias("hot_customer")
+    sales = (
+        parts.groupBy("product_id", hot_customer)
+        .agg(
+            *(F.sum(amount).alias(amount) for amount in ("lines", "cancelled", "returned", "units", "revenue")),
+            F.count("bought_again").alias("buying"),
+            F.count_if("bought_again").alias("repeating"),
+        )
         .groupBy("product_id")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -78,8 +96,8 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
             ratio(total("returned"), F.sum("lines")).alias("returned_share"),
             F.sum("units").alias("units"),
             money_total("revenue").alias("revenue"),
-            F.count("buyer").alias("buyers"),
-            F.count_if("bought_again").alias("repeat_buyers"),
+            F.expr("sum(if(hot_customer IS NULL, buying, int(buying > 0))) AS buyers"),
+            F.expr("sum(if(hot_customer IS NULL, repeating, int(buying + repeating > 1))) AS repeat_buyers"),
         )
     )
     zero_if_unsold = {name: or_zero(name) for name in ("line_count", "units", "revenue", "buyers", "repeat_buyers")}
