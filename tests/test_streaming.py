@@ -17,6 +17,7 @@ from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.customers import stream_customers_upsert
 from tillwise.streaming.features import stream_churn_scores, stream_churn_scoring, stream_customer_items
 from tillwise.streaming.orders import LIVE_ORDERS, stream_daily_revenue, stream_rfm_base, stream_stg_orders
+from tillwise.streaming.runner import STATE_SETTINGS
 from tillwise.streaming.spells import stream_churn_episodes
 
 pytestmark = pytest.mark.slow
@@ -170,3 +171,26 @@ def test_streamed_scores_equal_batch_scores_across_a_stop(spark, make_shop, ware
     buyers = run_sql(f"SELECT {', '.join(columns)} FROM ({CHURN_FEATURES}) WHERE total_orders > 0", shop)
     assert_same(scores.select(columns), buyers)
     assert all(row["churn_probability"] == row["batch_probability"] for row in rows_of(scores))
+
+
+def test_state_has_one_entry_per_customer_however_many_products_they_buy(spark, make_shop, warehouse_dir):
+    items = [item(number, 1 + number % 2, number // 4) for number in range(200)]
+    shop = make_shop(raw_orders=[order(1, 7), order(2, 8)], raw_order_items=items)
+    stream_customer_items(spark, shop, warehouse_dir=warehouse_dir)
+    land(shop, "raw_order_items", [item(200, 1, 0), item(201, 1, None), item(202, 2, 50)])
+    totals = stream_customer_items(spark, shop, warehouse_dir=warehouse_dir)
+    assert sorted(totals.collect()) == [(7, 102, 102, 50), (8, 101, 101, 51)]
+    checkpoint = Warehouse(spark, warehouse_dir).stream_checkpoint("live_customer_items")
+    assert spark.read.load(checkpoint, "state-metadata").count() == 1
+    session = spark.newSession()
+    for setting in STATE_SETTINGS.items():
+        session.conf.set(*setting)
+    assert session.read.load(checkpoint, "statestore").count() == 2
+
+
+def test_batch_scores_reuse_the_features_that_training_built(spark, make_shop):
+    shop = make_shop(**odd_tables(customers=100))
+    with work_done(spark) as work:
+        scores = stream_churn_scoring(spark, shop, boosting=replace(MART_BOOSTING, trees=2)).collect()
+    assert scores and all(row.churn_probability == row.batch_probability for row in scores)
+    assert sum("count(distinct product_id" in plan for plan in work.plans) == 1

@@ -1,7 +1,8 @@
 """Churn features and scores that grow with each batch, without going back over a customer's history.
 
 Each job is two streams. The first matches new orders and items with each other and with the history of their ids,
-and sums the new pairs by customer and product. The second adds those sums up in keyed state.
+and lays out the new pairs by customer. The second adds them up in keyed state, which has one entry per customer.
+An entry holds the ids of the customer's distinct products, so its size is bounded by the shop's range of products.
 """
 
 from datetime import datetime
@@ -26,8 +27,6 @@ from tillwise.streaming.runner import Relay, Stream, once_into, run_streams, ups
 LIVE_CUSTOMER_ITEMS = "live_customer_items"
 LIVE_CHURN_SCORES = "live_churn_scores"
 
-_PURCHASE = ["customer_id", "product_id"]
-
 
 def stream_customer_items(
     spark: SparkSession,
@@ -100,12 +99,16 @@ def stream_churn_scoring(
     """
     shop, warehouse = Shop(spark, data_dir), Warehouse(spark, warehouse_dir)
     saved = warehouse.model(CHURN_MODEL)
-    if not saved.exists():
-        saved.save(train(shop, as_of, boosting=boosting).model)
+    if saved.exists():
+        features = shop_features(shop, as_of)
+    else:
+        training = train(shop, as_of, boosting=boosting)
+        saved.save(training.model)
+        features = training.customers
     streamed = stream_churn_scores(
         spark, data_dir, warehouse_dir=warehouse.path, as_of=as_of, files_per_batch=files_per_batch
     )
-    in_batch = with_probability(saved.load(), shop_features(shop, as_of), "batch_probability")
+    in_batch = with_probability(saved.load(), features, "batch_probability")
     return streamed.join(in_batch.select("customer_id", "batch_probability"), "customer_id").select(
         "customer_id", "total_orders", "days_since_last_order", PROBABILITY, "batch_probability", "churn_segment"
     )
@@ -120,7 +123,8 @@ def _item_increments(
     relay = Relay(warehouse, name, "customer_id bigint, product_id bigint, lines bigint, quantity bigint")
 
     def pass_on(lines: DataFrame, batch: int) -> None:
-        relay.put(lines.groupBy(*_PURCHASE).agg(*(F.sum(each).alias(each) for each in ("lines", "quantity"))), batch)
+        # Lines that share a file are added up before they are shuffled to the state. Spark splits a hot customer.
+        relay.put(lines.drop("order_id").hint("rebalance", "customer_id"), batch)
 
     def pair_up(orders: DataFrame, items: DataFrame, batch: int) -> None:
         if not seen_orders.table.exists():
@@ -142,15 +146,12 @@ def _item_increments(
     orders = order_stream(spark, data_dir, files_per_batch).select("order_id", "customer_id")
     items = ORDER_ITEMS.stage(stream_raw(spark, data_dir, ORDER_ITEMS.source, files_per_batch))
     both = orders.unionByName(items.select("order_id", "product_id", "quantity"), allowMissingColumns=True)
-    purchases = relay.rows()
-    firsts = purchases.select(*_PURCHASE).dropna().dropDuplicates().withColumnRenamed("product_id", "new_product")
-    increments = purchases.drop("product_id").unionByName(firsts, allowMissingColumns=True)
-    return Stream(f"{name}_matching", both, match), increments
+    return Stream(f"{name}_matching", both, match), relay.rows()
 
 
 def _item_aggregates() -> list[Column]:
     return [
         total("lines").alias("line_count"),
         total("quantity").alias("total_items"),
-        F.count("new_product").alias("unique_products"),
+        F.size(F.collect_set("product_id")).cast("bigint").alias("unique_products"),
     ]
