@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same, by_key, pairwise_auc, rows_of, run_sql
-from tests.shops import customer
+from tests.measure import work_done
+from tests.shops import customer, odd_tables
 from tillwise.models.boosting import SingleClassError, fit_classifier, model_features, with_probability
 from tillwise.models.scaling import Scaler
 from tillwise.plans.admin.full_run import analytics_full_run
@@ -101,6 +102,15 @@ def test_saved_model_scores_as_before_and_scores_later_dates(spark, medium_shop,
     assert dict(kept.collect()) == {date(2026, 1, 15): len(scores), date(2026, 2, 1): len(scores)}
 
 
+def test_training_and_later_scores_share_one_pass_over_the_order_lines(spark, make_shop, warehouse_dir):
+    shop = make_shop(**odd_tables(customers=100))
+    with work_done(spark) as work:
+        scores = churn_score_saved_model(spark, shop, warehouse_dir=warehouse_dir, boosting=FEW_TREES).toArrow()
+    assert sum("count(distinct product_id" in plan for plan in work.plans) == 1
+    from_raw_tables = churn_score(spark, shop, warehouse_dir=warehouse_dir).drop("as_of_date")
+    assert_same(scores.select(from_raw_tables.columns), from_raw_tables)
+
+
 def test_features_are_standardized_by_the_training_split_alone(spark, medium_shop, warehouse_dir):
     scaled = churn_features_standardized(spark, medium_shop, warehouse_dir=warehouse_dir).toArrow()
     scaled = scaled.sort_by("customer_id").to_pandas()
