@@ -22,14 +22,14 @@ from tillwise.functions.numbers import MONEY_TOTAL, total
 from tillwise.functions.ordering import by_number
 from tillwise.models.boosting import PROBABILITY, Boosting, fit_classifier, with_probability
 from tillwise.models.explain import with_contributions
+from tillwise.models.folds import out_of_fold_probabilities
 from tillwise.operators.metrics import roc_areas
 from tillwise.operators.sampling import with_folds
-from tillwise.operators.unions import labelled_union
 from tillwise.operators.windows import SlicedWindow, row_number
 from tillwise.plans.churn.features import ABSENCE, FEATURES
 from tillwise.plans.churn.snapshots import OUTCOME, at_cutoff, feature_snapshots
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.session import concurrently, small_frame
+from tillwise.session import small_frame
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import materialized
 
@@ -154,18 +154,10 @@ def cross_validate(snapshot: DataFrame, depths: Sequence[int], folds: int, boost
     MLlib's ``CrossValidator`` keeps only the mean of a binned AUC, so the folds are run here.
     """
     dealt = with_folds(snapshot, "customer_id", OUTCOME, folds, boosting.seed)
-
-    def scores(setting: tuple[int, int]) -> DataFrame:
-        depth, fold = setting
-        model = fit_classifier(dealt.where(F.col("fold") != fold), FEATURES, OUTCOME, replace(boosting, depth=depth))
-        return with_probability(model, dealt.where(F.col("fold") == fold)).select(OUTCOME, PROBABILITY)
-
-    settings = list(product(depths, range(1, folds + 1)))
-    tested = labelled_union("setting", dict(enumerate(concurrently(snapshot.sparkSession, scores, settings))))
-    trials = [Trial(*setting) for setting in settings]
-    for index, churners, stayers, auc in roc_areas(tested, PROBABILITY, OUTCOME, by=["setting"]).collect():
-        trials[index] = Trial(*settings[index], churners + stayers, churners, auc)
-    return trials
+    tested = out_of_fold_probabilities(dealt, FEATURES, OUTCOME, depths, folds, boosting)
+    areas = roc_areas(tested, PROBABILITY, OUTCOME, by=["depth", "fold"]).collect()
+    figures = {(depth, fold): (churners + stayers, churners, auc) for depth, fold, churners, stayers, auc in areas}
+    return [Trial(*setting, *figures.get(setting, ())) for setting in product(depths, range(1, folds + 1))]
 
 
 def churn_model_tuning(
