@@ -1,8 +1,10 @@
 """Streams end with the batch result, whatever the batches, the order of arrival and the stops."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -158,6 +160,29 @@ def test_late_order_unites_two_spells(spark, make_shop, warehouse_dir):
     assert united.collect() == [(1, days_ago(61), days_ago(30), 3, money(30), None)]
 
 
+def test_spells_are_merged_without_python_workers(spark, make_shop):
+    shop = make_shop(raw_orders=[order(number, number % 5, days_ago(number)) for number in range(100)])
+    with work_done(spark) as work:
+        assert stream_churn_episodes(spark, shop).count() == 5
+    assert not any(re.search("InPandas|InArrow|EvalPython", plan) for plan in work.plans)
+    assert any("StateStoreSave" in plan for plan in work.plans)
+
+
+def test_spells_stay_exact_when_odd_orders_come_in_separate_batches(spark, make_shop):
+    tick, huge = timedelta(microseconds=1), "9999999999999999.99"
+    shop = make_shop(raw_orders=[order(days, 1, days_ago(days), total=huge) for days in (200, 180, 160, 140)])
+    left_out = [order(None, 1), order(1, None), order(2, 1, at=None), order(3, 2, at=None)]
+    # A late order inside a spell, delivered twice, must not move the spell's end back.
+    land(shop, "raw_orders", [*[order(4, 1, days_ago(190), total=None)] * 2, *left_out])
+    land(shop, "raw_orders", [])
+    land(shop, "raw_orders", [order(5, 1, days_ago(78) - tick, total=None)])
+    land(shop, "raw_orders", [order(5, 1, days_ago(109) - tick, total="-0.01")])
+    assert sorted(stream_churn_episodes(spark, shop, files_per_batch=1).collect()) == [
+        (1, days_ago(200), days_ago(109) - tick, 7, money("39999999999999999.95"), days_ago(78) - tick),
+        (1, days_ago(78) - tick, days_ago(78) - tick, 1, money(0), days_ago(47) - tick),
+    ]
+
+
 def test_streamed_scores_equal_batch_scores_across_a_stop(spark, make_shop, warehouse_dir, stop_before):
     tables = odd_tables(customers=100)
     shop = make_shop(**tables | {"raw_orders": tables["raw_orders"][::2]})

Merge spells with Spark functions in stream_churn_episodes

Symptom: stream_churn_episodes took 10,083 CPU seconds per GB of orders to add up a few spells per customer.
Evidence: On 1.5 million orders, Python took 9,481 of those seconds; the state stage, which built pandas frames and JSON for each of 169,737 customers, took 224 of 233 task seconds.
Fix: Keep typed spells in a built-in streaming aggregate and merge them with Spark's array functions. A customer's state now gains the spells of each batch they order in instead of being compacted, and its layout changes, so start the stream in a new warehouse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2675 -> 412 s, shuffle 0.67 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.44 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 13394 -> 1105 s, shuffle 4.03 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.62 GB, longest task 86 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 3039 -> 419 s, shuffle 0.60 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.42 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,34 +2,26 @@
 
 Spark's session windows need a watermark to emit anything, and drop what arrives behind it. Here a late
 order can extend a spell or unite two, however old they are. One stream sums each batch into pieces, so that even
-the busiest customer is a few rows, and a second merges the pieces into the spells in each customer's state.
+the busiest customer is a few rows. A second gathers the pieces in each customer's state and merges them into spells.
+A customer's state grows with the batches in which they order, however many orders those hold.
 """
 
-import json
-from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillwise.config import CHURN_DAYS, DEFAULT_AS_OF
 from tillwise.functions.dates import day_of, moment
 from tillwise.functions.numbers import MONEY_TOTAL, money_total
-from tillwise.shipping import ship_library
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.orders import order_stream
 from tillwise.streaming.runner import Relay, Stream, run_streams, upsert_into
 
 LIVE_SPELLS = "live_activity_spells"
 
-# In the state a spell is four whole numbers: its start and end in microseconds, its orders, and its cents.
-Spell = list[int]
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
-_PACKED = "customer_id bigint, spells string"
+_SPELL = f"spell_start timestamp_ntz, spell_end timestamp_ntz, orders bigint, spent {MONEY_TOTAL}"
+_PACKED = f"customer_id bigint, spells array<struct<{_SPELL}>>"
 
 
 def spell_pieces(dated_orders: DataFrame, gap: timedelta) -> DataFrame:
@@ -51,16 +43,22 @@ def spell_pieces(dated_orders: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def merge_spells(pieces: Iterable[Spell], gap: int) -> list[Spell]:
-    """Unite a customer's pieces and spells that overlap or are less than ``gap`` microseconds apart."""
-    spells = []
-    for start, end, orders, cents in sorted(pieces):
-        if spells and start < spells[-1][1] + gap:
-            first, last, earlier_orders, earlier_cents = spells.pop()
-            spells.append([first, max(last, end), earlier_orders + orders, earlier_cents + cents])
-        else:
-            spells.append([start, end, orders, cents])
-    return spells
+def merge_spells(pieces: Column, gap: timedelta) -> Column:
+    """Unite those of a customer's pieces and spells that overlap or are less than ``gap`` apart."""
+
+    def absorb(spells: Column, piece: Column) -> Column:
+        latest = F.get(spells, 0)
+        united = F.struct(
+            latest.spell_start.alias("spell_start"),
+            F.greatest(latest.spell_end, piece.spell_end).alias("spell_end"),
+            (latest.orders + piece.orders).alias("orders"),
+            (latest.spent + piece.spent).cast(MONEY_TOTAL).alias("spent"),
+        )
+        extended = F.array_prepend(F.slice(spells, 2, F.size(spells)), united)
+        goes_on = piece.spell_start < latest.spell_end + F.lit(gap)
+        return F.when(goes_on, extended).otherwise(F.array_prepend(spells, piece))
+
+    return F.aggregate(F.sort_array(pieces), F.array().cast(f"array<struct<{_SPELL}>>"), absorb)
 
 
 def stream_churn_episodes(
@@ -78,23 +76,14 @@ def stream_churn_episodes(
     spells = warehouse.table(LIVE_SPELLS)
     # Churn means more than `churn_days` whole days of absence.
     gap = timedelta(days=churn_days + 1)
-    relay, gap_length = Relay(warehouse, LIVE_SPELLS, _PACKED), gap // timedelta(microseconds=1)
+    relay = Relay(warehouse, LIVE_SPELLS, _PACKED)
 
     def sum_up(orders: DataFrame, batch: int) -> None:
-        relay.put(_packed(spell_pieces(orders, gap)), batch)
+        relay.put(_packed(spell_pieces(orders, gap), gap), batch)
 
-    def absorb(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [*(state.getOption or ()), *(text for rows in arrivals for text in rows["spells"])]
-        merged = json.dumps(merge_spells((spell for text in known for spell in json.loads(text)), gap_length))
-        state.update((merged,))
-        yield pd.DataFrame({"customer_id": key, "spells": [merged]})
-
-    ship_library()
     dated = order_stream(spark, data_dir, files_per_batch).dropna(subset="order_date")
-    by_customer = relay.rows().groupBy("customer_id")
-    changed = _unpacked(
-        by_customer.applyInPandasWithState(absorb, _PACKED, "spells string", "update", GroupStateTimeout.NoTimeout)
-    )
+    merged = merge_spells(F.flatten(F.collect_list("spells")), gap)
+    changed = _unpacked(relay.rows().groupBy("customer_id").agg(merged.alias("spells")))
     run_streams(
         warehouse,
         Stream(f"{LIVE_SPELLS}_pieces", dated.select("customer_id", "order_date", "order_total"), sum_up),
@@ -106,19 +95,11 @@ def stream_churn_episodes(
     return stored.withColumn("churned_at", F.when(churned_at <= moment(as_of), churned_at))
 
 
-def _packed(pieces: DataFrame) -> DataFrame:
-    """Each customer's pieces as JSON, which carries times and money through Python exactly."""
-    start, end = (f"({column} - {_EPOCH}) DIV {_MICROSECOND}" for column in ("spell_start", "spell_end"))
-    spell = F.expr(f"array({start}, {end}, orders, CAST(spent * 100 AS decimal(30, 0)))")
-    return pieces.groupBy("customer_id").agg(F.to_json(F.collect_list(spell)).alias("spells"))
+def _packed(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per customer. Their pieces are united as far as the batch allows, which keeps the state small."""
+    piece = F.struct("spell_start", "spell_end", "orders", "spent")
+    return pieces.groupBy("customer_id").agg(merge_spells(F.collect_list(piece), gap).alias("spells"))
 
 
 def _unpacked(packed: DataFrame) -> DataFrame:
-    spell = F.explode(F.from_json("spells", "array<array<decimal(30, 0)>>")).alias("spell")
-    return packed.select("customer_id", spell).selectExpr(
-        "customer_id",
-        f"{_EPOCH} + bigint(spell[0]) * {_MICROSECOND} AS spell_start",
-        f"{_EPOCH} + bigint(spell[1]) * {_MICROSECOND} AS spell_end",
-        "bigint(spell[2]) AS orders",
-        f"CAST(spell[3] * 0.01 AS {MONEY_TOTAL}) AS spent",
-    )
+    return packed.select("customer_id", F.inline("spells"))
