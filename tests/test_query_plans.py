@@ -6,12 +6,12 @@ import pytest
 
 from tests.compare import assert_same, run_sql, sql_of
 from tests.measure import work_done
-from tests.shops import GUEST, item, order
+from tests.shops import GUEST, days_ago, item, money, order
 from tillwise.config import CANCELLED, COMPLETED
 from tillwise.plans.churn.features import churn_features
 from tillwise.plans.rfm.mart import rfm_base, rfm_recent_first
 from tillwise.plans.rfm.reports import segment_top_products
-from tillwise.plans.sales.products import product_performance
+from tillwise.plans.sales.products import category_revenue_rollup, product_performance
 
 
 @pytest.fixture
@@ -67,3 +67,33 @@ def test_tasks_of_the_product_report_stay_small_and_a_hot_customer_counts_once(s
     with work_done(spark) as work:
         product_performance(spark, shop).collect()
     assert 0 < work.rows_per_task <= 1000
+
+
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_tasks_of_the_category_report_have_room_for_three_copies_of_each_line(request, make_shop, monkeypatch, session):
+    spark = request.getfixturevalue(session)
+    shop = make_shop(
+        raw_products=[(1, None, "Casa", None), (2, None, "Moda", None)],
+        raw_orders=[order(number, GUEST) for number in range(200)],
+        raw_order_items=[item(number, number % 200, number % 3) for number in range(18_000)],
+    )
+    monkeypatch.setattr("tillwise.session.ROWS_PER_TASK", 3000)
+    with work_done(spark) as work:
+        report = category_revenue_rollup(spark, shop).toArrow()
+    (grouping,) = [plan for plan in work.plans if "Expand" in plan]
+    last_shuffle = re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", grouping.partition("Expand")[2])
+    assert last_shuffle and 3 * 18_000 / int(last_shuffle[1]) <= 3000
+    assert_same(report, run_sql(sql_of(category_revenue_rollup), shop))
+
+
+def test_category_report_counts_a_repeated_order_once_and_keeps_unknown_cells(spread_spark, make_shop):
+    repeated = [order(1, 7), order(1, 7), order(1, 8, days_ago(100))]
+    odd_items = [item(3, 2, None, None, None), item(4, 2, 99), item(None, 1), item(5, None), item(6, 3)]
+    shop = make_shop(
+        raw_products=[(1, None, "Casa", None), (2, None, None, None)],
+        raw_orders=[*repeated, order(2, 7, at=None), order(None, 7), order(3, None), order(4, 9)],
+        raw_order_items=[item(1, 1), item(1, 1), item(2, 1, 2), *odd_items],
+    )
+    report = category_revenue_rollup(spread_spark, shop)
+    assert ("total", "all", "all", 10, money(100), 2, 2) in report.collect()
+    assert_same(report, run_sql(sql_of(category_revenue_rollup), shop))

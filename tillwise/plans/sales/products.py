Size the join tasks of category_revenue_rollup by their rows

Symptom: category_revenue_rollup spills to disk on large shops.
Evidence: The task that joins a line also sorts three copies of it, for orders, buyers and amounts, and nothing bounded its share. On 5.4 million input rows that stage ran in 12 tasks and an executor peaked at 1,793 MB.
Fix: Count the orders and items and give the join three times the usual number of tasks for that many rows, so a join task holds the same amount however large the shop is. A catalog too large to broadcast is looked up before that join, so the grouping stays in its tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 683 s, shuffle 1.88 -> 2.02 GB, spill 1.51 -> 0.00 GB, read 0.76 -> 1.02 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 403 -> 78 MB; at 6 GB of input CPU 2773 -> 2580 s, shuffle 11.56 -> 12.24 GB, spill 14.47 -> 0.00 GB, read 4.54 -> 6.13 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 611 -> 708 s, shuffle 1.70 -> 1.82 GB, spill 1.55 -> 0.00 GB, read 1.06 -> 1.32 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -8,10 +8,10 @@ from tillwise.functions.dates import month_label, month_of
 from tillwise.functions.numbers import money_total, or_zero, ratio, total
 from tillwise.functions.text import ALL, UNKNOWN
 from tillwise.operators.joins import lookup
-from tillwise.operators.lines import weighted_lines
+from tillwise.operators.lines import hot_order_ids, weighted_lines
 from tillwise.operators.skew import hot_keys, is_hot, salt_count
 from tillwise.plans.staging.models import Shop, completed
-from tillwise.session import tasks_for
+from tillwise.session import fits_broadcast, tasks_for
 
 # For each level of the category report: the categories and months of its rows that cover some `cells`.
 _ROLLUP_LEVELS = {
@@ -28,15 +28,23 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cube with two distinct counts would copy every line twelve times. Instead each order and each buyer
     is reduced to the set of (category, month) cells that it touches, which is never larger than the report.
-    The same pass over the lines sums the amounts of each cell.
+    The same pass over the lines sums the amounts of each cell. The task that joins a line also sorts a copy of it
+    for each of these three groupings, so the join is cut into tasks by the number of copies.
     """
     shop = Shop(spark, data_dir)
     order_month = month_label(month_of("order_date")).alias("order_month")
     orders = completed(shop.orders).select("order_id", "customer_id", order_month)
-    lines = weighted_lines(orders, shop.items.select("order_id", "product_id", "quantity", "subtotal"))
-    categorized = lookup(lines, shop.products.select("product_id", "category"), "product_id", source=shop.items)
+    items = shop.items.select("order_id", "product_id", "quantity", "subtotal")
+    catalog = shop.products.select("product_id", "category")
+    groupings = [["order_id"], ["customer_id"], _CELL]
+    tasks, hot = len(groupings) * tasks_for(orders, items), hot_order_ids(orders, items)
+    if fits_broadcast(catalog):
+        categorized = lookup(weighted_lines(orders, items, hot, tasks), catalog, "product_id")
+    else:
+        # A lookup that shuffles comes first, so that the lines are still grouped in the tasks of bounded size.
+        categorized = weighted_lines(orders, lookup(items, catalog, "product_id"), hot, tasks)
     sales = categorized.fillna({"category": UNKNOWN}).withColumn("cell", F.struct(*_CELL))
-    reduced = sales.groupingSets([["order_id"], ["customer_id"], _CELL], "order_id", "customer_id", *_CELL).agg(
+    reduced = sales.groupingSets(groupings, "order_id", "customer_id", *_CELL).agg(
         F.collect_set("cell").alias("cells"),
         *(F.when(F.grouping("category") == 0, F.sum(amount)).alias(amount) for amount in ("quantity", "subtotal")),
     )
