@@ -213,6 +213,39 @@ def test_state_has_one_entry_per_customer_however_many_products_they_buy(spark,
     assert session.read.load(checkpoint, "statestore").count() == 2
 
 
+def test_matched_lines_are_not_read_a_second_time(spark, make_shop):
+    orders = [order(number, number % 10) for number in range(200)]
+    items = [item(number, number % 200, number % 97) for number in range(3000)]
+    shop = make_shop(raw_orders=orders, raw_order_items=items)
+    with work_done(spark) as work:
+        totals = stream_customer_items(spark, shop)
+    assert 0 < work.rows_read < 1.1 * (len(orders) + len(items))
+    assert_same(totals, run_sql(sql_of(stream_customer_items), shop))
+
+
+def test_a_large_batch_of_one_customer_is_matched_in_small_tasks(spread_spark, make_shop, monkeypatch):
+    items = [item(number, number % 500, number % 7) for number in range(6000)]
+    shop = make_shop(raw_orders=[order(number, 7) for number in range(500)], raw_order_items=items)
+    land(shop, "raw_order_items", items)
+    monkeypatch.setattr("tillwise.streaming.features.ROWS_PER_JOIN_TASK", 1000)
+    with work_done(spread_spark) as work:
+        totals = stream_customer_items(spread_spark, shop, files_per_batch=1)
+    assert 0 < work.rows_per_task <= 1000
+    assert totals.collect() == [(7, 12_000, 12_000, 7)]
+
+
+def test_item_totals_keep_repeated_rows_and_lines_without_product_or_quantity(spark, make_shop):
+    shop = make_shop(
+        raw_orders=[order(1, 7), order(1, 7), order(2, 8), order(3, None), order(None, 9), order(4, 10)],
+        raw_order_items=[item(1, 1, 1, 2), item(1, 1, 1, 2), item(2, 1, 2, -1), item(3, 2, None, None)],
+    )
+    land(shop, "raw_order_items", [item(4, 1, None, 5), item(5, 3), item(None, 4), item(6, None)])
+    land(shop, "raw_orders", [])
+    land(shop, "raw_orders", [order(1, 11)])
+    totals = stream_customer_items(spark, shop, files_per_batch=1)
+    assert sorted(totals.collect()) == [(7, 8, 16, 2), (8, 1, 0, 0), (11, 4, 8, 2)]
+
+
 def test_batch_scores_reuse_the_features_that_training_built(spark, make_shop):
     shop = make_shop(**odd_tables(customers=100))
     with work_done(spark) as work:

@@ -48,10 +48,12 @@ def order_aggregates(before: datetime | None = None, where: str | None = None) -
     return [F.expr(f"{aggregate} {only} AS {name}") for name, aggregate in _ORDER_TOTALS.items()]
 
 
-def customer_lines(orders: DataFrame, items: DataFrame, *order_columns: str) -> DataFrame:
+def customer_lines(orders: DataFrame, items: DataFrame, *order_columns: str, tasks: int | None = None) -> DataFrame:
     """What customers bought: ``weighted_lines`` with the columns that the item features need."""
     return weighted_lines(
-        orders.select("order_id", "customer_id", *order_columns), items.select("order_id", "product_id", "quantity")
+        orders.select("order_id", "customer_id", *order_columns),
+        items.select("order_id", "product_id", "quantity"),
+        tasks=tasks,
     )
 
 

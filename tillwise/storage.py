@@ -113,11 +113,11 @@ def superseding(earlier: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` for the length of a block. It leaves no files behind, which suits an endless stream."""
-    rows.persist().count()
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Hold ``rows`` for a block and give them with their number. No files are left, which suits an endless stream."""
+    count = rows.persist().count()
     try:
-        yield rows
+        yield rows, count
     finally:
         rows.unpersist()
 

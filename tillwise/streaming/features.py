@@ -1,10 +1,11 @@
 """Churn features and scores that grow with each batch, without going back over a customer's history.
 
 Each job is two streams. The first matches new orders and items with each other and with the history of their ids,
-and lays out the new pairs by customer. The second adds them up in keyed state, which has one entry per customer.
+and sums the new pairs by customer. The second adds up those sums in keyed state, which has one entry per customer.
 An entry holds the ids of the customer's distinct products, so its size is bounded by the shop's range of products.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tillwise.models.boosting import PROBABILITY, Boosting, with_probability
 from tillwise.plans.churn.features import customer_lines, features_as_of, order_aggregates, shop_features
 from tillwise.plans.churn.mart import CHURN_MODEL, MART_BOOSTING, train, with_risk
 from tillwise.plans.staging.models import CUSTOMERS, ORDER_ITEMS, Shop
-from tillwise.session import side_by_side, small_frame
+from tillwise.session import ROWS_PER_TASK, fits_broadcast, side_by_side, small_frame
 from tillwise.sources.raw import stream_raw
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import cached
@@ -26,6 +27,10 @@ from tillwise.streaming.runner import Relay, Stream, once_into, run_streams, ups
 
 LIVE_CUSTOMER_ITEMS = "live_customer_items"
 LIVE_CHURN_SCORES = "live_churn_scores"
+# A task of the join holds three sorts: of its orders, of its items, and of the lines that it sums.
+ROWS_PER_JOIN_TASK = ROWS_PER_TASK // 3
+
+_AMOUNTS = ("lines", "quantity")
 
 
 def stream_customer_items(
@@ -120,33 +125,57 @@ def _item_increments(
     """The stream that matches orders with items, and the stream of what its pairs add to each customer's figures."""
     spark = warehouse.spark
     seen_orders, seen_items = (OrderHistory(warehouse.table(f"{name}_{part}")) for part in ("orders", "items"))
-    relay = Relay(warehouse, name, "customer_id bigint, product_id bigint, lines bigint, quantity bigint")
+    relay = Relay(warehouse, name, "customer_id bigint, lines bigint, quantity bigint, products array<bigint>")
 
     def pass_on(lines: DataFrame, batch: int) -> None:
-        # Lines that share a file are added up before they are shuffled to the state. Spark splits a hot customer.
-        relay.put(lines.drop("order_id").hint("rebalance", "customer_id"), batch)
+        relay.put(_by_customer(lines), batch)
 
-    def pair_up(orders: DataFrame, items: DataFrame, batch: int) -> None:
+    def pair_up(orders: DataFrame, items: DataFrame, arrived: int, batch: int) -> None:
         if not seen_orders.table.exists():
-            pass_on(customer_lines(orders, items), batch)
+            pass_on(_joined(orders, items, arrived), batch)
             return
-        with cached(seen_orders.matching(items)) as old_orders, cached(seen_items.matching(orders)) as old_items:
-            of_new_orders = customer_lines(orders, items.unionByName(old_items))
-            pass_on(of_new_orders.unionByName(customer_lines(old_orders, items)), batch)
+        with (
+            cached(seen_orders.matching(items)) as (old_orders, old_order_count),
+            cached(seen_items.matching(orders)) as (old_items, old_item_count),
+        ):
+            of_new_orders = _joined(orders, items.unionByName(old_items), arrived + old_item_count)
+            pass_on(of_new_orders.unionByName(_joined(old_orders, items, arrived + old_order_count)), batch)
 
     def match(rows: DataFrame, batch: int) -> None:
-        with cached(rows) as arrivals:
+        with cached(rows) as (arrivals, arrived):
             is_order = F.col("customer_id").isNotNull()
             orders = arrivals.where(is_order).select("order_id", "customer_id")
             items = arrivals.where(~is_order).drop("customer_id")
             if relay.lacks_batch(batch):
-                pair_up(orders, items, batch)
+                pair_up(orders, items, arrived, batch)
             side_by_side(spark, lambda: seen_orders.add(orders, batch), lambda: seen_items.add(items, batch))
 
     orders = order_stream(spark, data_dir, files_per_batch).select("order_id", "customer_id")
     items = ORDER_ITEMS.stage(stream_raw(spark, data_dir, ORDER_ITEMS.source, files_per_batch))
     both = orders.unionByName(items.select("order_id", "product_id", "quantity"), allowMissingColumns=True)
-    return Stream(f"{name}_matching", both, match), relay.rows()
+    return Stream(f"{name}_matching", both, match), _by_product(relay.rows())
+
+
+def _joined(orders: DataFrame, items: DataFrame, rows: int) -> DataFrame:
+    """The lines of at most ``rows`` orders and items. A join that has to shuffle runs in tasks of bounded size."""
+    is_broadcast = fits_broadcast(orders) or fits_broadcast(items)
+    return customer_lines(orders, items, tasks=None if is_broadcast else math.ceil(rows / ROWS_PER_JOIN_TASK))
+
+
+def _by_customer(lines: DataFrame) -> DataFrame:
+    """One row per customer. Each task sums its own lines before the shuffle, which splits a hot customer."""
+    sums = (F.sum(amount).alias(amount) for amount in _AMOUNTS)
+    return lines.groupBy("customer_id").agg(*sums, F.collect_set("product_id").alias("products"))
+
+
+def _by_product(sums: DataFrame) -> DataFrame:
+    """A row for each product of a customer, or one if they have none. Only the first row carries the amounts.
+
+    The products are listed after the shuffle to the state, so that no task has to sort those of whole files.
+    """
+    product = F.posexplode_outer("products").alias("position", "product_id")
+    amounts = (F.when(F.col("position") > 0, 0).otherwise(F.col(amount)).alias(amount) for amount in _AMOUNTS)
+    return sums.repartition("customer_id").select("*", product).select("customer_id", "product_id", *amounts)
 
 
 def _item_aggregates() -> list[Column]:
